@@ -8,6 +8,7 @@ from meterloom.functions.measures import nan_to_null, total
 from meterloom.operators.keys import attach, first_per_key
 from meterloom.plans.readings import having
 from meterloom.schemas import MEASURES, POSITION, READING_POS
+from meterloom.sinks.scratch import materialize
 
 
 def curate(batches: DataFrame, devices: DataFrame) -> DataFrame:
@@ -18,6 +19,11 @@ def curate(batches: DataFrame, devices: DataFrame) -> DataFrame:
     return kept_readings(screen(first_copies(batches), devices))
 
 
+def curate_once(batches: DataFrame, devices: DataFrame) -> DataFrame:
+    """The curated readings as a scratch table, for plans that go over them more than once."""
+    return materialize(curate(batches, devices), "readings")
+
+
 def first_copies(batches: DataFrame) -> DataFrame:
     """Each batch's first copy by file and line, with the number of its ``copies``.
 

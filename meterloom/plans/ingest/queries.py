@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.plans.ingest import audits, curation, drift
 from meterloom.schemas import POSITION
-from meterloom.sinks.scratch import materialize
 from meterloom.sources.tables import across_cores, read_table, read_tables
 
 
-def stored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The curated readings as a scratch table, for queries that go over them more than once."""
-    batches, devices = read_tables(spark, tables_dir, "raw_batches", "devices")
-    return materialize(curation.curate(batches, devices), "readings")
-
-
 def batch_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which copy of each batch is kept, and how many copies came."""
     headers = audits.batch_headers(read_table(spark, tables_dir, "raw_batches"))

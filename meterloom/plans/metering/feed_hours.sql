@@ -10,7 +10,7 @@ SELECT device_id,
        max(value) FILTER (NOT isnan(value)) AS value_max,
        CASE
            WHEN count(*) = 1 THEN 0
-           WHEN NOT bool_or(rate IS NULL OR isnan(rate)) THEN sum(dt * (rate + next_rate) / 2)
+           WHEN NOT bool_or(rate IS NULL OR isnan(rate)) THEN nullif(sum(dt * (rate + next_rate) / 2), 'NaN'::DOUBLE)
        END AS delivered_units,
        coalesce(sum(dt) FILTER (state = 'ACTIVE'), 0)::BIGINT AS active_seconds
 FROM (

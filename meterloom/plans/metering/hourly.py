@@ -28,7 +28,7 @@ def device_hours(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     else:
         micros = micros_between("previous_ts", "ts")
     samples = F.count("*")
-    integral = F.sum(trapezoid("previous_rate", "rate", micros / MICROS))
+    integral = nan_to_null(F.sum(trapezoid("previous_rate", "rate", micros / MICROS)))
     units = F.when(samples == 1, 0.0).when(F.count("rate") == samples, integral)
     active_micros = total(F.when(settings.is_active("previous_state"), micros))
     return (

@@ -9,7 +9,7 @@ SELECT device_id,
        max(value) AS value_max,
        CASE
            WHEN count(*) = 1 THEN 0
-           WHEN NOT bool_or(rate IS NULL) THEN sum(dt * (rate + next_rate) / 2)
+           WHEN NOT bool_or(rate IS NULL) THEN nullif(sum(dt * (rate + next_rate) / 2), 'NaN'::DOUBLE)
        END AS delivered_units,
        coalesce(sum(dt) FILTER (state = 'ACTIVE'), 0)::BIGINT AS active_seconds
 FROM (SELECT *, floor(epoch(next_ts)) - floor(epoch(ts)) AS dt FROM paired_readings)

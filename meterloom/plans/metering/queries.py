@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterloom.plans.ingest.curation import curate
-from meterloom.plans.ingest.queries import stored_readings
+from meterloom.plans.ingest.curation import curate, curate_once
 from meterloom.plans.metering import billing, flow, usage
 from meterloom.plans.metering.hourly import device_hours
 from meterloom.plans.quality.anomalies import detect_anomalies
@@ -23,7 +22,7 @@ def hourly_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_aggregates_exact_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly table as it would be if timestamps kept their fractions of a second."""
-    return device_hours(stored_readings(spark, tables_dir), Settings(whole_seconds=False))
+    return device_hours(_curated(spark, tables_dir), Settings(whole_seconds=False))
 
 
 def hourly_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def billing_with_price_history(spark: SparkSession, tables_dir: str) -> DataFram
 def billing_anomaly_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each site's daily bill rests on device-hours with flagged readings."""
     devices, rate_card = read_tables(spark, tables_dir, "devices", "rate_card")
-    readings = stored_readings(spark, tables_dir)
+    readings = _curated(spark, tables_dir)
     anomalies = detect_anomalies(readings, devices)
     return billing.anomaly_exposure(device_hours(readings), anomalies, rate_card)
 
@@ -88,8 +87,12 @@ def cumulative_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _curated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return curate_once(*read_tables(spark, tables_dir, "raw_batches", "devices"))
+
+
 def _hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return device_hours(stored_readings(spark, tables_dir))
+    return device_hours(_curated(spark, tables_dir))
 
 
 def _billed(spark: SparkSession, tables_dir: str) -> DataFrame:

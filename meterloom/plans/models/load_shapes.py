@@ -43,7 +43,8 @@ def cluster_devices(readings: DataFrame, clusters: int = 4, seed: int = 0) -> Da
         .select("device_id", F.transform("curve", lambda x: x / F.col("spread")).alias("shape"))
     )
     shapes = materialize(shaped, "shapes")
-    if shapes.isEmpty():
+    # KMeans fails unless it has two different points.
+    if shapes.select("shape").distinct().limit(2).count() < 2:
         assigned = shapes.withColumn("cluster_id", F.lit(0))
     else:
         points = shapes.withColumn("features", array_to_vector(F.col("shape")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterloom import schemas
 from meterloom.functions.instants import hour_text
+from meterloom.functions.number_text import shortest_text, two_decimals
 from meterloom.operators.keys import first_per_key
 from meterloom.plans.quality.silence import reported_hours, silent_hours, watched_devices
 from meterloom.plans.quality.spikes import spikes
@@ -34,15 +35,12 @@ def detect_anomalies(
 
 def reading_anomalies(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The anomalies of R1 to R3. Of hits at one instant the first by batch and position stays."""
-    value_or_state = F.when(F.col("rule_id") == OUT_OF_RANGE, F.col("value").cast("string"))
+    value_or_state = F.when(F.col("rule_id") == OUT_OF_RANGE, shortest_text(F.col("value")))
     plain = range_and_fault_hits(readings, settings).withColumn(
         "details", value_or_state.otherwise(F.col("state"))
     )
     spiking = spikes(readings, settings).select(
-        *readings.columns,
-        *_verdict(SPIKE),
-        # With a pattern, format_number rounds the exact binary value and groups no digits.
-        F.call_function("format_number", F.col("z_score"), F.lit("0.00")).alias("details"),
+        *readings.columns, *_verdict(SPIKE), two_decimals(F.col("z_score")).alias("details")
     )
     order = reading_order(readings)
     columns = dict.fromkeys([*schemas.ANOMALIES.names, *order])

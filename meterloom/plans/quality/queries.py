@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.measures import nan_to_null
 from meterloom.plans.ingest import curation
-from meterloom.plans.ingest.queries import stored_readings
 from meterloom.plans.quality import anomalies, reports, silence, spikes
 from meterloom.plans.quality.summary import RunSummary, count_anomalies, count_ingest
 from meterloom.sinks.outputs import ANOMALIES, SUMMARY, OutputFolder
 from meterloom.sinks.scratch import cached
-from meterloom.sources.tables import read_feed, read_table, read_tables
+from meterloom.sources.tables import read_feed, read_tables
 
 _WHERE_AND_WHEN = ("device_id", "site_id", "ts", "batch_id")
 
@@ -72,14 +71,14 @@ def spike_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def anomaly_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's anomalies grouped into incidents, so that operators see one case."""
-    devices = read_table(spark, tables_dir, "devices")
-    readings = stored_readings(spark, tables_dir)
+    batches, devices = read_tables(spark, tables_dir, "raw_batches", "devices")
+    readings = curation.curate_once(batches, devices)
     return reports.incidents(anomalies.detect_anomalies(readings, devices))
 
 
 def device_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retries, kept readings and anomalies in one row per device."""
     batches, devices = read_tables(spark, tables_dir, "raw_batches", "devices")
-    readings = stored_readings(spark, tables_dir)
+    readings = curation.curate_once(batches, devices)
     found = anomalies.detect_anomalies(readings, devices)
     return reports.scorecards(batches, readings, found, devices)

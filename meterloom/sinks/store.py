@@ -21,6 +21,7 @@ from meterloom.schemas import WHOLE, record
 from meterloom.sinks import files
 from meterloom.sinks.scratch import materialize
 from meterloom.sinks.tables import EVENT_DAY, write_by_event_day, write_table
+from meterloom.sources.tables import no_rows
 
 _LOAD = "load"
 _DELETED = "deleted"
@@ -143,7 +144,7 @@ class Version:
         spark = self.store.spark
         schema = record(table.schema, **{_DELETED: BooleanType(), _LOAD: WHOLE, EVENT_DAY: DateType()})
         if self.number == 0 or not files.exists(spark, folder):
-            return spark.createDataFrame([], schema).limit(0)
+            return no_rows(spark, schema)
         return spark.read.schema(schema).parquet(folder)
 
 

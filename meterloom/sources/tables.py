@@ -1,6 +1,7 @@
 """The telemetry tables of a folder that holds each as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from meterloom import schemas
 
@@ -30,6 +31,11 @@ def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flat_readings")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, and prunes from joins and unions."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def across_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than cores before costly work per row.
 

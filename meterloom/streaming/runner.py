@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterloom.incremental.job import IncrementalJob
 from meterloom.sinks.store import Load
+from meterloom.sources.tables import no_rows
 
 
 class StatefulJob(IncrementalJob):
@@ -36,8 +37,10 @@ def follow(job: IncrementalJob, stream: DataFrame, **trigger: Any) -> StreamingQ
             # Stateful operators still have to save this batch's version of their state.
             rows.write.format("noop").mode("append").save()
             return
+        # A stateful stream's own session has adaptive execution off, which skewed joins need.
+        in_job_session = no_rows(job.store.spark, rows.schema).union(rows)
         with job.store.load(stream_batch=batch_id) as load:
-            job.apply(load, rows)
+            job.apply(load, in_job_session)
 
     writer = (
         job.prepare(stream)
