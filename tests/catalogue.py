@@ -1,0 +1,28 @@
+"""Finds the library's queries, so that a new one is tested without being listed."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from pathlib import Path
+
+import meterloom
+
+
+def _queries() -> dict[str, Callable]:
+    names = (found.name for found in pkgutil.walk_packages(meterloom.__path__, "meterloom."))
+    modules = [importlib.import_module(name) for name in names if name.endswith(".queries")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = _queries()
+WITH_SQL = [
+    name
+    for name, query in QUERIES.items()
+    if Path(inspect.getfile(query)).with_name(f"{name}.sql").exists()
+]

@@ -1,7 +1,11 @@
 """Compares Spark results with SQL definitions and with each other, ignoring row order."""
 
+from contextlib import redirect_stdout
+from io import StringIO
+
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -19,6 +23,13 @@ def run_sql(sql: str, tables_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def feed_in_pandas(tables_dir: str, *required: str) -> pd.DataFrame:
+    """The flat feed with ``hour`` and ``day``, where the required columns are present and finite."""
+    readings = pd.read_parquet(f"{tables_dir}/flat_readings.parquet")
+    readings = readings.replace([np.inf, -np.inf], np.nan).dropna(subset=list(required))
+    return readings.assign(hour=readings["ts"].dt.floor("h"), day=readings["ts"].dt.date)
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows. Doubles may differ by summation order."""
     actual, expected = _ordered(actual), _ordered(expected)
@@ -40,6 +51,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text; the final one if the frame has been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def _types(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 
