@@ -2,7 +2,7 @@
 
 ``Window.partitionBy(key)`` sorts each key in a single task, and one flooding device can hold a
 third of a feed. A ``Series`` cuts such keys into slices and evaluates the window per slice.
-What a slice needs from the others is small: a few rows on either side for frames of fixed
+What a slice needs from the others is small: a margin on either side for frames of fixed
 length, and one partial aggregate per slice for running totals. Without a long key the plan is
 an ordinary window.
 """
@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterloom.operators.keys import attach
-from meterloom.operators.slicing import Slicing, plan_slices
+from meterloom.operators.slicing import MARGIN, SLICE, Slicing, plan_slices
 
-_SLICE = "_slice"
-_BORROWED = "_borrowed"
+_LENT = "_lent"
 
 
 @dataclass(frozen=True)
@@ -88,13 +87,13 @@ class Series:
         """
         slicing = plan_slices(rows, by, order, reach, rows if sized_by is None else sized_by)
         if slicing is not None:
-            rows = rows.withColumn(_SLICE, slicing.number)
+            rows = slicing.assign(rows)
         return cls(rows, tuple(by), tuple(order), reach, slicing)
 
     @property
     def rows(self) -> DataFrame:
         """The input rows with the columns added so far."""
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(SLICE, MARGIN)
 
     def window(self, *within: str) -> WindowSpec:
         """The ordered window over a slice, or over its parts that agree in ``within``."""
@@ -121,12 +120,14 @@ class Series:
             raise ValueError(f"the series was cut for a reach of {self._reach} rows")
         if self._slicing is None:
             return replace(self, _rows=add_columns(self._rows))
-        padded = self._rows.withColumn(_BORROWED, F.lit(False))
-        if before:
-            padded = padded.unionByName(self._lend(before, self._reversed_window(), step=1))
-        if after:
-            padded = padded.unionByName(self._lend(after, self.window(), step=-1))
-        return replace(self, _rows=add_columns(padded).where(~F.col(_BORROWED)).drop(_BORROWED))
+        # A row in a margin goes to its own slice and, if that looks its way, to the one beyond.
+        margin = F.col(MARGIN)
+        wanted = margin.isin([side for side, rows in ((1, before), (-1, after)) if rows])
+        steps = F.when(wanted, F.array(F.lit(0), margin)).otherwise(F.array(F.lit(0)))
+        padded = self._rows.withColumn(_LENT, F.explode(steps)).withColumn(
+            SLICE, F.col(SLICE) + F.col(_LENT)
+        )
+        return replace(self, _rows=add_columns(padded).where(F.col(_LENT) == 0).drop(_LENT))
 
     def with_running(self, **aggregates: Running) -> "Series":
         """Add a column for each running aggregate, under a name that the rows don't have."""
@@ -144,12 +145,12 @@ class Series:
             name: running.fold.combine(F.col(name), F.col(_carry(name)))
             for name, running in aggregates.items()
         }
-        whole = attach(local, carried, [*self._by, _SLICE], "left").withColumns(combined)
+        whole = attach(local, carried, [*self._by, SLICE], "left").withColumns(combined)
         return replace(self, _rows=whole.drop(*map(_carry, aggregates)))
 
     def _partition(self, *within: str) -> WindowSpec:
-        slice_number = [] if self._slicing is None else [_SLICE]
-        return Window.partitionBy(*self._by, *slice_number, *within)
+        slice_number = [] if self._slicing is None else [SLICE]
+        return Window.partitionBy(*slice_number, *self._by, *within)
 
     def _reversed_window(self) -> WindowSpec:
         return self._partition().orderBy(*map(F.desc_nulls_first, self._order))
@@ -161,37 +162,24 @@ class Series:
         window = self._reversed_window() if over is Over.LATER else self.window()
         return window.rowsBetween(Window.unboundedPreceding, 0 if over is Over.SO_FAR else -1)
 
-    def _lend(self, count: int, window: WindowSpec, step: int) -> DataFrame:
-        """Copies of each slice's outer rows for the slice next to it.
-
-        Spark applies the rank limit before the shuffle too, so few rows are moved.
-        """
-        return (
-            self._rows.where(self._slicing.is_cut)
-            .withColumn("_depth", F.row_number().over(window))
-            .where(F.col("_depth") <= count)
-            .drop("_depth")
-            .withColumns({_SLICE: F.col(_SLICE) + step, _BORROWED: F.lit(True)})
-        )
-
     def _carried(self, aggregates: Mapping[str, Running]) -> DataFrame:
         """Per slice of a long key, what the key's other slices add to each aggregate."""
         partials = (
             self._rows.where(self._slicing.is_cut)
-            .groupBy(*self._by, _SLICE)
+            .groupBy(*self._by, SLICE)
             .agg(*(r.fold.aggregate(r.value).alias(name) for name, r in aggregates.items()))
         )
         key = Window.partitionBy(*self._by).rowsBetween(Window.unboundedPreceding, -1)
 
         def from_others(name: str, running: Running) -> Column:
-            earlier = running.fold.aggregate(name).over(key.orderBy(_SLICE))
-            later = running.fold.aggregate(name).over(key.orderBy(F.desc(_SLICE)))
+            earlier = running.fold.aggregate(name).over(key.orderBy(SLICE))
+            later = running.fold.aggregate(name).over(key.orderBy(F.desc(SLICE)))
             if running.over is Over.ALL:
                 return running.fold.combine(earlier, later)
             return later if running.over is Over.LATER else earlier
 
         carries = (from_others(name, r).alias(_carry(name)) for name, r in aggregates.items())
-        return partials.select(*self._by, _SLICE, *carries)
+        return partials.select(*self._by, SLICE, *carries)
 
 
 def _carry(name: str) -> str:

@@ -3,6 +3,12 @@
 Cutting by calendar periods wouldn't do: one hour, one timestamp or the rows without a timestamp
 can each hold a large share of a table. So the cuts are drawn from a sample of the full sort
 order, much as a range partitioner draws them, but only within keys that need it.
+
+Each cut has a margin on either side. A margin spans ``reach`` sampled rows, so it is certain to
+hold at least that many rows of the table. The three marks of each cut divide a key into zones::
+
+    ... slice 0 ................|................ slice 1 ................|... slice 2 ...
+        zone 0    |   zone 1   cut   zone 2   |   zone 3    |   zone 4   cut   zone 5
 """
 
 from collections.abc import Sequence
@@ -10,30 +16,46 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, TimestampType
+from pyspark.sql.types import DateType, TimestampType
 
+from meterloom.functions.measures import floor_div
 from meterloom.operators.keys import sort_key
 
 GROUP_ROWS_OPTION = "spark.meterloom.groupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
-# Together these bound the number of long keys and of cuts, whatever the size of the data.
+# A key's slices have consecutive numbers in sort order.
+SLICE = "_slice"
+# 1 for a row in the margin towards the next slice, -1 towards the previous one, else 0.
+MARGIN = "_margin"
+
+# These bound the number of long keys, cuts and samples, whatever the size of the data.
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 20_000
-_SAMPLES_PER_SLICE = 64
+_SAMPLES_PER_SLICE = 256
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """Expressions that place a row.
-
-    Attributes:
-        is_cut: Whether the row's key is a long one.
-        number: The row's slice. A key's slices have consecutive numbers in sort order.
-    """
+    """The cuts through a table's long keys; ``is_cut`` tells whether a row's key is one."""
 
     is_cut: Column
-    number: Column
+    _place: Column
+    _marks: Column
+    _mark_count: int
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice and margin.
+
+        The binary search for its zone is unrolled into projections, which Spark compiles.
+        """
+        zone = F.col("_zone")
+        rows = rows.withColumns({"_place": F.when(self.is_cut, self._place), "_zone": F.lit(0)})
+        for step in (1 << bit for bit in reversed(range(self._mark_count.bit_length()))):
+            passed = F.col("_place") >= F.get(self._marks, zone + (step - 1))
+            rows = rows.withColumn("_zone", F.when(passed, zone + step).otherwise(zone))
+        margin = F.when(zone % 3 == 2, -1).otherwise(zone % 3)
+        return rows.withColumns({SLICE: floor_div(zone + 1, 3), MARGIN: margin}).drop("_place", "_zone")
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -42,12 +64,12 @@ def group_rows(spark: SparkSession) -> int:
 
 
 def plan_slices(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], min_rows: int, sized_by: DataFrame
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], reach: int, sized_by: DataFrame
 ) -> Slicing | None:
     """Choose cuts for the long keys of ``rows``; ``None`` if there is nothing to cut.
 
     Runs one job over the key columns of ``sized_by``, and a second over ``rows`` only if that
-    finds a long key. Every slice between two cuts holds at least ``min_rows`` rows.
+    finds a long key.
     """
     key_hash = F.xxhash64(*by)
     long_keys, slice_rows = _long_keys(sized_by, key_hash)
@@ -56,25 +78,27 @@ def plan_slices(
 
     is_cut = key_hash.isin(long_keys)
     place = sort_key(*(_plain(rows, name) for name in (*by, *order)))
-    stride = max(1, slice_rows // max(_SAMPLES_PER_SLICE, min_rows))
-    samples_per_slice = max(min_rows, slice_rows // stride)
+    stride = max(1, slice_rows // (_SAMPLES_PER_SLICE + 3 * reach))
     sample = (
         rows.where(is_cut & (F.pmod(F.xxhash64(*by, *order), F.lit(stride)) == 0))
         .select(*by, place.alias("_place"))
         .distinct()
     )
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy("_place"))
-    cut_count, cuts_json = (
-        sample.withColumn("_rank", rank)
-        .where(F.col("_rank") % samples_per_slice == 0)
-        .agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("_place"))))
-        .first()
-    )
-    if cut_count == 0:
+    marks = _marks(sample, by, max(2 * reach + 1, slice_rows // stride), reach)
+    count, as_json = marks.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("_place")))).first()
+    if count == 0:
         return None
+    kind = sample.schema["_place"].dataType.simpleString()
+    return Slicing(is_cut, place.cast(kind), F.from_json(F.lit(as_json), f"array<{kind}>"), count)
+
 
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(sample.schema["_place"].dataType))
-    return Slicing(is_cut, F.when(is_cut, _cuts_up_to(place, cuts, cut_count)).otherwise(0))
+def _marks(sample: DataFrame, by: Sequence[str], spacing: int, reach: int) -> DataFrame:
+    """Every ``spacing``-th sample of a key and the two ``reach`` away from it, if both exist."""
+    key, rank = Window.partitionBy(*by), F.col("_rank")
+    cut = floor_div(rank + reach, spacing) * spacing
+    return sample.withColumns(
+        {"_rank": F.row_number().over(key.orderBy("_place")), "_samples": F.count("*").over(key)}
+    ).where((rank - cut).isin(-reach, 0, reach) & cut.between(1, F.col("_samples") - reach))
 
 
 def _long_keys(rows: DataFrame, key_hash: Column) -> tuple[list[int], int]:
@@ -103,13 +127,3 @@ def _plain(rows: DataFrame, name: str) -> Column:
     if isinstance(kind, TimestampType):
         return F.unix_micros(name)
     return F.unix_date(name) if isinstance(kind, DateType) else F.col(name)
-
-
-def _cuts_up_to(place: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the sorted cuts lie at or before ``place``, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(cut_count.bit_length()))))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.measures import finite, nan_to_null, total
+from meterloom.operators.rolling import with_preceding_moments
 from meterloom.operators.series import Series
 from meterloom.plans.readings import device_series
 from meterloom.settings import DEFAULTS, Settings
@@ -45,17 +46,16 @@ def threshold_sweep(
     All combinations share one shuffle and one sort of the readings.
     """
     series = device_series(readings, max(histories))
-    baselines = {f"over_{rows}": _baseline(series.window(), rows) for rows in histories}
-    judged = series.with_context(lambda rows: rows.withColumns(baselines), max(histories)).rows
+    judged = with_preceding_moments(series, finite("value"), histories)
 
     per_device, outcomes = [], []
     for rows in histories:
-        baseline = F.col(f"over_{rows}")
-        distance = F.when(baseline["sigma"] > 0, F.abs(nan_to_null("value") - baseline["mu"]))
+        mu, sigma = F.col(f"mean_{rows}"), F.col(f"deviation_{rows}")
+        distance = F.when(sigma > 0, F.abs(nan_to_null("value") - mu))
         per_device.append(F.count(distance).alias(f"judged_{rows}"))
         for index, threshold in enumerate(thresholds):
             hits = f"hits_{rows}_{index}"
-            per_device.append(F.count_if(distance > threshold * baseline["sigma"]).alias(hits))
+            per_device.append(F.count_if(distance > threshold * sigma).alias(hits))
             outcomes.append(
                 F.struct(
                     F.lit(rows).alias("history_rows"),
@@ -70,18 +70,7 @@ def threshold_sweep(
 
 
 def _baselined(series: Series, settings: Settings) -> DataFrame:
-    baseline = _baseline(series.window(), settings.spike_history)
-    extended = series.with_context(
-        lambda rows: rows.withColumn("_baseline", baseline), before=settings.spike_history
-    )
-    return extended.rows.select("*", "_baseline.*").drop("_baseline")
-
-
-def _baseline(window: WindowSpec, history_rows: int) -> Column:
-    history, value = window.rowsBetween(-history_rows, -1), finite("value")
-    values = F.count(value).over(history)
-    return F.struct(
-        values.alias("history_values"),
-        F.when(values == history_rows, F.avg(value).over(history)).alias("mu"),
-        F.when(values == history_rows, F.stddev_pop(value).over(history)).alias("sigma"),
+    rows = settings.spike_history
+    return with_preceding_moments(series, finite("value"), [rows]).withColumnsRenamed(
+        {f"count_{rows}": "history_values", f"mean_{rows}": "mu", f"deviation_{rows}": "sigma"}
     )

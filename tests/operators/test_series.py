@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterloom.operators import quantiles
 from meterloom.operators.asof import with_latest, with_next
 from meterloom.operators.series import MAX, MIN, SUM, Over, Running, Series
-from meterloom.operators.slicing import GROUP_ROWS_OPTION, plan_slices
+from meterloom.operators.slicing import GROUP_ROWS_OPTION, MARGIN, SLICE, plan_slices
 from meterloom.operators.smoothing import with_ewma
 from meterloom.operators.trailing import with_trailing
 from tests.builders import at
@@ -66,13 +66,15 @@ def test_a_hot_key_is_cut_evenly_even_if_all_its_rows_share_one_instant(spark, s
     set_option(GROUP_ROWS_OPTION, 2000)
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500).alias("key")
     rows = spark.range(300_000).select(key, F.lit(at(0)).alias("ts"), "id")
-    slicing = plan_slices(rows, ["key"], ["ts", "id"], 30, rows)
-    sizes = rows.groupBy("key", slicing.number.alias("slice")).count().toPandas()
-    hot = sizes[sizes["key"] == -1].sort_values("slice")
-    assert hot["slice"].tolist() == list(range(len(hot)))
-    assert hot["count"].max() < 100_000 / 16
-    assert hot["count"].iloc[1:-1].min() >= 30
-    assert sizes[sizes["key"] != -1]["key"].is_unique
+    assigned = plan_slices(rows, ["key"], ["ts", "id"], 30, rows).assign(rows).toPandas()
+    hot = assigned[assigned["key"] == -1]
+    sizes = hot.groupby(SLICE).size()
+    assert sizes.index.tolist() == list(range(len(sizes)))
+    assert sizes.max() < 100_000 / 16
+    margins = hot[hot[MARGIN] != 0].groupby([SLICE, MARGIN]).size()
+    assert len(margins) == 2 * (len(sizes) - 1)
+    assert 30 <= margins.min() <= margins.max() < sizes.median() / 4
+    assert assigned[assigned["key"] != -1][SLICE].nunique() == 1
 
 
 def test_chained_steps_share_one_shuffle(gappy):
@@ -81,9 +83,10 @@ def test_chained_steps_share_one_shuffle(gappy):
     assert plan_of(totals.groupBy("key").agg(F.max("so_far"))).count("Exchange") == 1
 
 
-def test_lent_rows_are_chosen_before_the_shuffle(gappy, tiny_groups):
+def test_a_cut_key_gets_its_neighbours_without_a_second_scan(gappy, tiny_groups):
     plan = plan_of(Series.of(gappy, ["key"], ["id"]).with_neighbours(["x"]).rows)
-    assert "row_number(), 1, Partial" in plan
+    assert f"hashpartitioning({SLICE}" in plan
+    assert (plan.count("Scan"), plan.count("Exchange")) == (1, 1)
 
 
 def test_as_of_joins_find_the_nearest_event(spark, either_way):
