@@ -49,7 +49,7 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     """Rebuild one UTC day of an hourly table that is stored by day."""
     batches = UploadFiles.in_folder(spark, arguments.data_dir).batches()
     devices = read_devices(spark, arguments.data_dir)
-    backfill.rebuild_day(batches, devices, arguments.out_dir, arguments.day)
+    backfill.rebuild_day(batches, devices, OutputFolder(spark, arguments.out_dir), arguments.day)
     return {"rebuilt_day": arguments.day.isoformat()}
 
 

@@ -106,4 +106,5 @@ def _plan_hours(earlier: DataFrame, deltas: DataFrame, history: int) -> DataFram
 
 
 def _in_hours(anomalies: DataFrame, hours: DataFrame) -> DataFrame:
-    return among(anomalies.withColumn("hour_utc", hour_of("ts")), hours, DEVICE_HOUR).drop("hour_utc")
+    by_hour = anomalies.withColumn("hour_utc", hour_of("ts"))
+    return among(by_hour, hours, DEVICE_HOUR).drop("hour_utc")

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from meterloom.functions.instants import day_of
 from meterloom.operators.keys import attach
 from meterloom.schemas import MEASURES
+from meterloom.sinks.outputs import OutputFolder
 from meterloom.sinks.tables import EVENT_DAY, write_by_event_day
 
+ARCHIVE = "reading_archive"
+
 _DELIVERY = ("reading_id", "ingested_at")
+_FILE_ORDER = ("device_id", "ts", "batch_id", "reading_id")
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
@@ -20,11 +24,9 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     return feed.groupBy(*keys).agg(*kept).select(*feed.columns)
 
 
-def compact(feed: DataFrame, archive_dir: str) -> DataFrame:
-    """Replace the archive, and return for each day the rows that went in and those that it holds."""
-    archive = write_by_event_day(
-        first_deliveries(feed), archive_dir, "ts", ["device_id", "ts", "batch_id", "reading_id"]
-    )
+def compact(feed: DataFrame, out: OutputFolder) -> DataFrame:
+    """Replace the folder's archive, and return each day's rows that went in and that it holds."""
+    archive = write_by_event_day(first_deliveries(feed), out.table_path(ARCHIVE), "ts", _FILE_ORDER)
     received = feed.groupBy(day_of("ts").alias("day_utc")).agg(F.count("*").alias("rows_in"))
     stored = archive.groupBy(F.col(EVENT_DAY).alias("day_utc")).agg(
         F.count("*").alias("rows_kept"),

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -12,20 +12,28 @@ from meterloom.plans.ingest.curation import curate
 from meterloom.plans.metering.hourly import device_hours
 from meterloom.schemas import DEVICE_HOUR
 from meterloom.settings import DEFAULTS, Settings
+from meterloom.sinks.outputs import OutputFolder
 from meterloom.sinks.scratch import cached
 from meterloom.sinks.tables import EVENT_DAY, by_event_day, write_by_event_day, write_table
 
+HOURLY_BY_DAY = "hourly_by_day"
+
 
 def write_all_days(
-    batches: DataFrame, devices: DataFrame, table_dir: str, settings: Settings = DEFAULTS
+    batches: DataFrame, devices: DataFrame, out: OutputFolder, settings: Settings = DEFAULTS
 ) -> None:
     """Build the whole table, replacing an earlier one."""
     with cached(curate(batches, devices)) as readings:
-        write_by_event_day(device_hours(readings, settings), table_dir, "hour_utc", DEVICE_HOUR)
+        hourly = device_hours(readings, settings)
+        write_by_event_day(hourly, out.table_path(HOURLY_BY_DAY), "hour_utc", DEVICE_HOUR)
 
 
 def rebuild_day(
-    batches: DataFrame, devices: DataFrame, table_dir: str, day: date, settings: Settings = DEFAULTS
+    batches: DataFrame,
+    devices: DataFrame,
+    out: OutputFolder,
+    day: date,
+    settings: Settings = DEFAULTS,
 ) -> None:
     """Replace one UTC day of the table, even with nothing, and touch no other.
 
@@ -39,10 +47,10 @@ def rebuild_day(
     trimmed = batches.withColumn("readings", F.when(touches_day, F.col("readings")))
     with cached(curate(trimmed, devices).where(day_of("ts") == F.lit(day))) as readings:
         hourly = by_event_day(device_hours(readings, settings), "hour_utc", DEVICE_HOUR)
-        write_table(hourly.drop(EVENT_DAY), f"{table_dir}/{EVENT_DAY}={day.isoformat()}")
+        write_table(hourly.drop(EVENT_DAY), f"{out.table_path(HOURLY_BY_DAY)}/{EVENT_DAY}={day}")
 
 
-def read_days(spark: SparkSession, table_dir: str) -> DataFrame:
+def read_days(out: OutputFolder) -> DataFrame:
     """The stored table, with the column ``event_day`` to prune by."""
     schema = schemas.record(schemas.HOURLY, **{EVENT_DAY: DateType()})
-    return spark.read.schema(schema).parquet(table_dir)
+    return out.spark.read.schema(schema).parquet(out.table_path(HOURLY_BY_DAY))

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from meterloom.jobs import archive, ingest
 from meterloom.plans.ingest.drift import member_fill
 from meterloom.sinks.outputs import CURATED, OutputFolder
-from meterloom.sinks.scratch import scratch_path
 from meterloom.sources.tables import across_cores, read_feed, read_table, read_tables
 
 
@@ -39,4 +38,4 @@ def evolving_schema_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reading_archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the flat feed by event day without redeliveries, and return the counts per day."""
-    return archive.compact(read_feed(spark, tables_dir), scratch_path(spark, "archive"))
+    return archive.compact(read_feed(spark, tables_dir), OutputFolder.in_scratch(spark))

@@ -6,8 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.operators.keys import among, not_among
-from meterloom.operators.slicing import group_rows
+from meterloom.operators.hot_keys import attach_salted, group_rows
 from meterloom.sinks.scratch import materialize
 
 
@@ -27,5 +26,8 @@ def solve_per_group(
     if large.isEmpty():
         return rows.groupBy(*by).applyInPandas(in_one_task, schema)
     large = materialize(large, "large-groups")
-    solved = not_among(rows, large, by).groupBy(*by).applyInPandas(in_one_task, schema)
-    return solved.unionByName(across_tasks(materialize(among(rows, large, by), "large-rows")))
+    in_small = attach_salted(rows, large, by, "left_anti")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    in_large = attach_salted(rows, large, by, "left_semi").repartition(cores)
+    solved = in_small.groupBy(*by).applyInPandas(in_one_task, schema)
+    return solved.unionByName(across_tasks(materialize(in_large, "large-rows")))

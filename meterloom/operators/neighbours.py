@@ -143,8 +143,9 @@ def _pairs(visitors: pd.DataFrame, residents: pd.DataFrame, count: int) -> pd.Da
     if visitors.empty or residents.empty:
         return pd.DataFrame()
     chosen, distances = _nearest(visitors, residents, count)
-    within = np.isfinite(distances) & (distances <= visitors["bound"].to_numpy()[:, None])
-    visitor, place = np.nonzero(within)
+    # At home the bound isn't applied, so that a near tie can't leave a point short of peers.
+    bound = visitors["bound"].mask(visitors["id"].isin(residents["id"]), np.inf).to_numpy()
+    visitor, place = np.nonzero(np.isfinite(distances) & (distances <= bound[:, None]))
     return pd.DataFrame(
         {
             "id": visitors["id"].to_numpy()[visitor],

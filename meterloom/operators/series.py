@@ -3,7 +3,7 @@
 ``Window.partitionBy(key)`` sorts each key in a single task, and one flooding device can hold a
 third of a feed. A ``Series`` cuts such keys into slices and evaluates the window per slice.
 What a slice needs from the others is small: a margin on either side for frames of fixed
-length, and one partial aggregate per slice for running totals. Without a long key the plan is
+length, and one partial aggregate per slice for running totals. Without a hot key the plan is
 an ordinary window.
 """
 
@@ -74,10 +74,10 @@ class Series:
         reach: int = 1,
         sized_by: DataFrame | None = None,
     ) -> "Series":
-        """Look for long keys, which runs a job, and cut them.
+        """Look for hot keys, which runs a job, and cut them.
 
         Args:
-            rows: Deterministic input; long keys are read more than once.
+            rows: Deterministic input; hot keys are read more than once.
             by: The key columns.
             order: Should tell the rows of a key apart, as ties are never cut.
             reach: The most rows that a frame of fixed length will look back or ahead.
@@ -163,7 +163,7 @@ class Series:
         return window.rowsBetween(Window.unboundedPreceding, 0 if over is Over.SO_FAR else -1)
 
     def _carried(self, aggregates: Mapping[str, Running]) -> DataFrame:
-        """Per slice of a long key, what the key's other slices add to each aggregate."""
+        """Per slice of a hot key, what the key's other slices add to each aggregate."""
         partials = (
             self._rows.where(self._slicing.is_cut)
             .groupBy(*self._by, SLICE)

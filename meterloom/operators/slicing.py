@@ -14,30 +14,25 @@ hold at least that many rows of the table. The three marks of each cut divide a
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
 from meterloom.functions.measures import floor_div
+from meterloom.operators.hot_keys import find_hot_keys
 from meterloom.operators.keys import sort_key
 
-GROUP_ROWS_OPTION = "spark.meterloom.groupRows"
-DEFAULT_GROUP_ROWS = 100_000
-
 # A key's slices have consecutive numbers in sort order.
 SLICE = "_slice"
 # 1 for a row in the margin towards the next slice, -1 towards the previous one, else 0.
 MARGIN = "_margin"
 
-# These bound the number of long keys, cuts and samples, whatever the size of the data.
-_SLICES_PER_PARTITION = 4
-_MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 256
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """The cuts through a table's long keys; ``is_cut`` tells whether a row's key is one."""
+    """The cuts through a table's hot keys; ``is_cut`` tells whether a row's key is one."""
 
     is_cut: Column
     _place: Column
@@ -55,41 +50,39 @@ class Slicing:
             passed = F.col("_place") >= F.get(self._marks, zone + (step - 1))
             rows = rows.withColumn("_zone", F.when(passed, zone + step).otherwise(zone))
         margin = F.when(zone % 3 == 2, -1).otherwise(zone % 3)
-        return rows.withColumns({SLICE: floor_div(zone + 1, 3), MARGIN: margin}).drop("_place", "_zone")
-
-
-def group_rows(spark: SparkSession) -> int:
-    """The number of rows up to which a key is always left to a single task."""
-    return int(spark.conf.get(GROUP_ROWS_OPTION, str(DEFAULT_GROUP_ROWS)))
+        placed = rows.withColumns({SLICE: floor_div(zone + 1, 3), MARGIN: margin})
+        return placed.drop("_place", "_zone")
 
 
 def plan_slices(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], reach: int, sized_by: DataFrame
 ) -> Slicing | None:
-    """Choose cuts for the long keys of ``rows``; ``None`` if there is nothing to cut.
+    """Choose cuts for the hot keys of ``rows``; ``None`` if there is nothing to cut.
 
     Runs one job over the key columns of ``sized_by``, and a second over ``rows`` only if that
-    finds a long key.
+    finds a hot key. The number of slices has a fixed bound, and so have samples and marks.
     """
-    key_hash = F.xxhash64(*by)
-    long_keys, slice_rows = _long_keys(sized_by, key_hash)
-    if not long_keys:
+    hot = find_hot_keys(sized_by, by)
+    if hot is None:
         return None
 
-    is_cut = key_hash.isin(long_keys)
     place = sort_key(*(_plain(rows, name) for name in (*by, *order)))
-    stride = max(1, slice_rows // (_SAMPLES_PER_SLICE + 3 * reach))
+    stride = max(1, hot.part_rows // (_SAMPLES_PER_SLICE + 3 * reach))
     sample = (
-        rows.where(is_cut & (F.pmod(F.xxhash64(*by, *order), F.lit(stride)) == 0))
+        rows.where(hot.holds_row & (F.pmod(F.xxhash64(*by, *order), F.lit(stride)) == 0))
         .select(*by, place.alias("_place"))
         .distinct()
     )
-    marks = _marks(sample, by, max(2 * reach + 1, slice_rows // stride), reach)
-    count, as_json = marks.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("_place")))).first()
+    count, as_json = (
+        _marks(sample, by, max(2 * reach + 1, hot.part_rows // stride), reach)
+        .agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("_place"))))
+        .first()
+    )
     if count == 0:
         return None
     kind = sample.schema["_place"].dataType.simpleString()
-    return Slicing(is_cut, place.cast(kind), F.from_json(F.lit(as_json), f"array<{kind}>"), count)
+    marks = F.from_json(F.lit(as_json), f"array<{kind}>")
+    return Slicing(hot.holds_row, place.cast(kind), marks, count)
 
 
 def _marks(sample: DataFrame, by: Sequence[str], spacing: int, reach: int) -> DataFrame:
@@ -101,26 +94,6 @@ def _marks(sample: DataFrame, by: Sequence[str], spacing: int, reach: int) -> Da
     ).where((rank - cut).isin(-reach, 0, reach) & cut.between(1, F.col("_samples") - reach))
 
 
-def _long_keys(rows: DataFrame, key_hash: Column) -> tuple[list[int], int]:
-    """The hashes of the keys to cut, and the number of rows to aim for in a slice.
-
-    A key beyond the largest ``budget`` ones is no larger than their mean, so it needs no cut.
-    """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    budget = min(_MAX_SLICES, _SLICES_PER_PARTITION * partitions)
-    limit = group_rows(spark)
-    largest = (
-        rows.groupBy(key_hash.alias("key"))
-        .agg(F.count("*").alias("size"))
-        .where(F.col("size") > limit)
-        .orderBy(F.desc("size"), "key")
-        .take(budget)
-    )
-    slice_rows = max(1, limit // 4, sum(key.size for key in largest) // budget)
-    return [key.key for key in largest if key.size > 2 * slice_rows], slice_rows
-
-
 def _plain(rows: DataFrame, name: str) -> Column:
     """The column in a form that sorts alike and passes through JSON unchanged."""
     kind = rows.schema[name].dataType

@@ -17,10 +17,11 @@ from meterloom.functions.instants import (
     shifted,
 )
 from meterloom.functions.measures import floor_div
+from meterloom.operators.hot_keys import attach_salted
 from meterloom.operators.keys import attach
 from meterloom.operators.quantiles import percentile, ranked
 from meterloom.operators.spans import explode_range
-from meterloom.plans.ingest.curation import is_premature, with_commissioning
+from meterloom.plans.ingest.curation import commissioning, is_premature
 from meterloom.plans.readings import having, placed
 
 
@@ -62,7 +63,7 @@ def completeness(readings: DataFrame, devices: DataFrame) -> DataFrame:
         return F.greatest(F.least(latest, "last_slot") + 1, F.lit(0))
 
     filled_days = (
-        attach(placed(readings).select("device_id", "ts"), scheduled, ["device_id"])
+        attach_salted(placed(readings).select("device_id", "ts"), scheduled, ["device_id"])
         .select(*schedule, slot_at(micros_between("commissioned_at", "ts")).alias("slot"))
         .where(F.col("slot") >= 0)
         .distinct()
@@ -121,7 +122,7 @@ def outages(readings: DataFrame, devices: DataFrame, quiet_s: int = HOUR) -> Dat
     """
     sited = having(placed(readings), "site_id").select("site_id", "device_id", "ts")
     heard = (
-        with_commissioning(sited, devices)
+        attach_salted(sited, commissioning(devices), ["device_id"], "left")
         .where(~is_premature())
         .groupBy("site_id", period_start("ts", quiet_s).alias("period"), "device_id")
         .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
@@ -149,7 +150,9 @@ def outages(readings: DataFrame, devices: DataFrame, quiet_s: int = HOUR) -> Dat
     )
 
 
-def clock_faults(feed: DataFrame, tolerance_s: int = 60, stale_after_s: int = 30 * DAY) -> DataFrame:
+def clock_faults(
+    feed: DataFrame, tolerance_s: int = 60, stale_after_s: int = 30 * DAY
+) -> DataFrame:
     """The devices whose clocks can't be right, judged by when their readings arrived.
 
     A reading can't be taken after it arrives, and one that claims to be older than any backlog

@@ -15,6 +15,9 @@ from meterloom.settings import DEFAULTS, Settings
 UPSERT, DELETE = "upsert", "delete"
 ENTRY = tuple(schemas.REGISTRY_ENTRY.names)
 
+# Microseconds of an instant before any that a reading can have.
+_ALWAYS = -(2**62)
+
 
 def valid_changes(changes: DataFrame) -> DataFrame:
     """The changes that name a device and a time and are of a known kind."""
@@ -68,10 +71,12 @@ def with_entry_in_force(readings: DataFrame, devices: DataFrame, changes: DataFr
     events = valid_changes(changes).select(
         "device_id", F.col("changed_at").alias("ts"), "change_id", _new_entry()
     )
-    decided = with_latest(placed(readings), events, ["device_id"], "change")
-    original = devices.select("device_id", F.struct(*ENTRY).alias("original"))
-    entry = F.when(F.col("change").isNull(), F.col("original")).otherwise(F.col("change.entry"))
-    return attach(decided, original, ["device_id"], "left").select(
+    originals = devices.select(
+        "device_id", F.timestamp_micros(F.lit(_ALWAYS)).alias("ts"), F.struct(*ENTRY).alias("entry")
+    )
+    events = events.unionByName(originals, allowMissingColumns=True)
+    entry = F.col("change.entry")
+    return with_latest(placed(readings), events, ["device_id"], "change").select(
         *readings.columns,
         "change.change_id",
         entry.isNotNull().alias("registered"),

@@ -14,7 +14,8 @@ from meterloom.functions.instants import (
 )
 from meterloom.functions.measures import finite, total
 from meterloom.operators.graph import connected_components, links_by_two_shared
-from meterloom.operators.keys import among, attach
+from meterloom.operators.hot_keys import attach_salted
+from meterloom.operators.keys import attach
 from meterloom.operators.runs import at_run_start, next_run_start, with_run_numbers
 from meterloom.operators.series import MAX, MIN, SUM, Running, Series
 from meterloom.operators.trailing import with_trailing
@@ -70,7 +71,8 @@ def lead_ups(feed: DataFrame, seconds: int = 2 * HOUR, settings: Settings = DEFA
     period = period_start("ts", seconds)
     periods = F.explode(F.array(period, shifted(period, -seconds))).alias("period")
     wanted = onsets.select("device_id", periods).distinct()
-    nearby = among(readings.withColumn("period", period), wanted, wanted.columns)
+    by_period = readings.withColumn("period", period)
+    nearby = attach_salted(by_period, wanted, wanted.columns, "left_semi")
     value, temperature = finite("value"), finite("temperature")
     aggregates = {
         "readings": (SUM, F.lit(1)),
@@ -97,7 +99,8 @@ def peak_concurrency(readings: DataFrame, settings: Settings = DEFAULTS) -> Data
     hour, so the running count of each site-hour starts from zero.
     """
     paired = hour_series(readings).with_neighbours(following=["ts"]).rows
-    active = having(paired, "site_id").where(settings.is_active() & (F.col("ts") < F.col("next_ts")))
+    lasts = F.col("ts") < F.col("next_ts")
+    active = having(paired, "site_id").where(settings.is_active() & lasts)
     edges = F.array(
         F.struct(F.col("ts").alias("at"), F.lit(1).alias("step")),
         F.struct(F.col("next_ts").alias("at"), F.lit(-1).alias("step")),

@@ -20,8 +20,9 @@ def curate(batches: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def curate_once(batches: DataFrame, devices: DataFrame) -> DataFrame:
-    """The curated readings as a scratch table, for plans that go over them more than once."""
-    return materialize(curate(batches, devices), "readings")
+    """What rules and metering need of the curated readings, stored for their several passes."""
+    readings = curate(batches.drop("ingested_at"), devices)
+    return materialize(readings.drop(*POSITION, "temperature"), "readings")
 
 
 def first_copies(batches: DataFrame) -> DataFrame:
@@ -33,10 +34,9 @@ def first_copies(batches: DataFrame) -> DataFrame:
     return first_per_key(batches, ["batch_id"], POSITION, F.count("*").alias("copies"))
 
 
-def with_commissioning(rows: DataFrame, devices: DataFrame) -> DataFrame:
-    """Add the registry's ``commissioned_at``, which is null for unknown devices."""
-    starts = having(devices, "device_id").select("device_id", "commissioned_at")
-    return attach(rows, starts, ["device_id"], "left")
+def commissioning(devices: DataFrame) -> DataFrame:
+    """When each registered device began service."""
+    return having(devices, "device_id").select("device_id", "commissioned_at")
 
 
 def is_premature() -> Column:
@@ -53,7 +53,7 @@ def screen(batches: DataFrame, devices: DataFrame) -> DataFrame:
     envelope = [name for name in batches.columns if name != "readings"]
     members = batches.schema["readings"].dataType.elementType.names
     return (
-        with_commissioning(batches, devices)
+        attach(batches, commissioning(devices), ["device_id"], "left")
         .select(
             *envelope,
             "commissioned_at",

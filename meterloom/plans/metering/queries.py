@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterloom.plans.ingest.curation import curate, curate_once
+from meterloom.plans.ingest.curation import curate_once
 from meterloom.plans.metering import billing, flow, usage
 from meterloom.plans.metering.hourly import device_hours
 from meterloom.plans.quality.anomalies import detect_anomalies
@@ -15,8 +15,7 @@ from meterloom.sources.tables import read_feed, read_table, read_tables
 
 def hourly_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each device's hourly statistics, delivered units and active time, from raw batches."""
-    batches, devices = read_tables(spark, tables_dir, "raw_batches", "devices")
-    with cached(curate(batches, devices)) as readings, cached(device_hours(readings)) as hourly:
+    with cached(_hourly(spark, tables_dir)) as hourly:
         return OutputFolder.in_scratch(spark).write(HOURLY, hourly)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.measures import finite
-from meterloom.operators.keys import attach
+from meterloom.operators.hot_keys import attach_salted
 from meterloom.schemas import MEASURES
 from meterloom.sinks.scratch import materialize
 
@@ -47,7 +47,7 @@ def stratified_sample(
     draw = F.pmod(F.xxhash64("reading_id", F.lit(seed)), F.lit(_DRAWS))
     rank = F.row_number().over(Window.partitionBy(*strata).orderBy(draw, "reading_id"))
     return (
-        attach(feed, materialize(sizes, "strata"), strata)
+        attach_salted(feed, materialize(sizes, "strata"), strata)
         .where(draw / _DRAWS < contenders / F.col("stratum_rows"))
         .withColumn("_rank", rank)
         .where(F.col("_rank") <= size)

@@ -3,12 +3,11 @@
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterloom.functions.measures import nan_to_null
 from meterloom.plans.ingest import curation
-from meterloom.plans.quality import anomalies, reports, silence, spikes
-from meterloom.plans.quality.summary import RunSummary, count_anomalies, count_ingest
+from meterloom.plans.quality import anomalies, reports, silence, spikes, summary
+from meterloom.session import side_by_side
 from meterloom.sinks.outputs import ANOMALIES, SUMMARY, OutputFolder
 from meterloom.sinks.scratch import cached
 from meterloom.sources.tables import read_feed, read_tables
@@ -19,24 +18,25 @@ _WHERE_AND_WHEN = ("device_id", "site_id", "ts", "batch_id")
 def dq_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the four rules to the curated readings and write the sorted anomaly table."""
     batches, devices = read_tables(spark, tables_dir, "raw_batches", "devices")
-    with cached(curation.curate(batches, devices)) as readings:
-        found = anomalies.detect_anomalies(readings, devices)
-        return OutputFolder.in_scratch(spark).write(ANOMALIES, found)
+    found = anomalies.detect_anomalies(curation.curate_once(batches, devices), devices)
+    return OutputFolder.in_scratch(spark).write(ANOMALIES, found)
 
 
 def dq_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the run summary as JSON, and return its counters as one row."""
     started = time.monotonic()
     batches, devices = read_tables(spark, tables_dir, "raw_batches", "devices")
-    files_read = batches.select("source_file").distinct().count()
     with cached(curation.screen(curation.first_copies(batches), devices)) as screened:
-        ingest = count_ingest(screened)
-        found = anomalies.detect_anomalies(curation.kept_readings(screened), devices)
-        by_rule = count_anomalies(found)
-    summary = RunSummary(files_read, ingest, by_rule, time.monotonic() - started)
-    OutputFolder.in_scratch(spark).write_report(SUMMARY, summary.as_report())
-    counters = (F.lit(n).cast("long").alias(name) for name, n in summary.as_counters().items())
-    return spark.range(1, numPartitions=1).select(*counters)
+        readings = curation.kept_readings(screened)
+        counts = side_by_side(
+            spark,
+            batches.select("source_file").distinct().count,
+            lambda: summary.count_ingest(screened),
+            lambda: summary.count_anomalies(anomalies.detect_anomalies(readings, devices)),
+        )
+    out = OutputFolder.in_scratch(spark)
+    out.write_report(SUMMARY, summary.RunSummary(*counts, time.monotonic() - started).as_report())
+    return summary.written_counters(out)
 
 
 def range_and_fault_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

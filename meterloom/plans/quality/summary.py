@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterloom.plans.ingest.curation import ingest_funnel
 from meterloom.plans.quality.anomalies import ERROR, SEVERITIES, WARNING, count_name, counts_by_rule
+from meterloom.sinks.outputs import SUMMARY, OutputFolder
 
 
 def count_ingest(screened: DataFrame) -> dict[str, int]:
@@ -47,8 +49,14 @@ class RunSummary:
             "duration_seconds": round(self.duration_seconds, 2),
         }
 
-    def as_counters(self) -> dict[str, int]:
-        """The flat form, without the duration."""
-        anomalies = {**self.anomalies_by_rule, **self.anomalies_by_severity}
-        named = {count_name(kind): count for kind, count in anomalies.items()}
-        return {"files_read": self.files_read, **self.ingest, **named}
+
+def written_counters(out: OutputFolder) -> DataFrame:
+    """The counters of a folder's written summary as one flat row, in the order of the record."""
+    record = out.read_report(SUMMARY)
+    plain = [name for name, value in record.items() if isinstance(value, int)]
+    nested = [
+        F.col(group)[kind].alias(count_name(kind))
+        for group in ("anomalies_by_rule", "anomalies_by_severity")
+        for kind in record[group]
+    ]
+    return out.spark.read.json(out.report_path(SUMMARY), multiLine=True).select(*plain, *nested)

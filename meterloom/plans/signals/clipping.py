@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.measures import is_finite
 from meterloom.operators.groups import solve_per_group
-from meterloom.operators.keys import attach
+from meterloom.operators.hot_keys import attach_salted
 from meterloom.plans.readings import having
 from meterloom.sinks.scratch import materialize
 
@@ -76,7 +76,7 @@ def _clip_across_tasks(values: DataFrame, sigmas: float, max_passes: int) -> Dat
         if unsettled.isEmpty():
             break
         settled.append(bands.where(~has_outlier))
-        inside = attach(values, unsettled, ["device_id"]).where(
+        inside = attach_salted(values, unsettled, ["device_id"]).where(
             value.between(low, high) & (F.abs(value - mean) <= allowed)
         )
         bands = measured(inside.groupBy("device_id", "value_count"), passes)

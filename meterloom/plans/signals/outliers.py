@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.instants import day_of
 from meterloom.functions.measures import is_finite
-from meterloom.operators.keys import attach
+from meterloom.operators.hot_keys import attach_salted
 from meterloom.operators.quantiles import median, ranked
 from meterloom.plans.readings import placed
 from meterloom.schemas import MEASURES
@@ -35,7 +35,7 @@ def median_outliers(feed: DataFrame, threshold: float = 5.0, min_rows: int = 30)
         .where(F.col("rows") >= min_rows)
     )
     deviation = F.col("value") - F.col("median_value")
-    distances = attach(values, materialize(medians, "medians"), keys).withColumn(
+    distances = attach_salted(values, materialize(medians, "medians"), keys).withColumn(
         "distance", F.abs(deviation)
     )
     spreads = (
@@ -45,7 +45,7 @@ def median_outliers(feed: DataFrame, threshold: float = 5.0, min_rows: int = 30)
         .where(F.col("mad") > 0)
     )
     return (
-        attach(values, spreads, keys)
+        attach_salted(values, materialize(spreads, "spreads"), keys)
         .withColumn("robust_z", F.try_divide(deviation, _MAD_TO_SIGMA * F.col("mad")))
         .where(F.abs("robust_z") > threshold)
         .drop("day_utc")
@@ -64,7 +64,8 @@ def joint_outliers(
     ``score`` is the squared Mahalanobis distance over value, rate and temperature. The 3 by 3
     correlation matrix is inverted in closed form, so learning is a single aggregate.
     """
-    complete = placed(feed).where(settings.in_range() & is_finite("rate") & is_finite("temperature"))
+    valid = placed(feed).where(settings.in_range())
+    complete = valid.where(is_finite("rate") & is_finite("temperature"))
     pairs = list(combinations(MEASURES, 2))
     spread = {name: F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in MEASURES}
     ab, ac, bc = (F.col(f"{left}_{right}") for left, right in pairs)
@@ -88,7 +89,7 @@ def joint_outliers(
     squares = (1 - bc * bc) * a * a + (1 - ac * ac) * b * b + (1 - ab * ab) * c * c
     products = (ac * bc - ab) * a * b + (ab * bc - ac) * a * c + (ab * ac - bc) * b * c
     return (
-        attach(complete.where(F.col("ts") >= F.lit(cut)), models, ["device_id"])
+        attach_salted(complete.where(F.col("ts") >= F.lit(cut)), models, ["device_id"])
         .withColumn("score", (squares + 2 * products) / determinant)
         .where(F.col("score") > threshold)
         .select("reading_id", "device_id", "ts", "score")

@@ -1,7 +1,8 @@
 """Starting a Spark session for the library's jobs, and keeping it busy."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -42,6 +43,17 @@ def build_session(
     return builder.config(map={**RECOMMENDED, **(overrides or {})}).getOrCreate()
 
 
+@contextmanager
+def session_option(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change an option that has a default for the length of a block; ``None`` changes nothing."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, earlier if value is None else str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's jobs fill the cores that another leaves idle.
 

@@ -63,11 +63,12 @@ class OutputFolder:
 
     def write_report(self, name: str, report: dict[str, Any]) -> None:
         """Replace the report of that name."""
-        files.write_text(self.spark, self._report_path(name), json.dumps(report, indent=2) + "\n")
+        files.write_text(self.spark, self.report_path(name), json.dumps(report, indent=2) + "\n")
 
     def read_report(self, name: str) -> dict[str, Any]:
         """The report of that name."""
-        return json.loads(files.read_text(self.spark, self._report_path(name)))
+        return json.loads(files.read_text(self.spark, self.report_path(name)))
 
-    def _report_path(self, name: str) -> str:
+    def report_path(self, name: str) -> str:
+        """Where the report of that name lies."""
         return f"{self.path}/{name}.json"

@@ -7,8 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterloom.session import session_option
 from meterloom.sinks.tables import write_table
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder that ``spark.checkpoint.dir`` names.
@@ -30,7 +33,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory or on disk for the length of a block; lost parts are recomputed."""
-    rows.persist()
+    # Otherwise Spark keeps every shuffle partition of a cached plan, however few its rows.
+    with session_option(rows.sparkSession, _COALESCE_CACHED, True):
+        rows.persist()
     try:
         yield rows
     finally:

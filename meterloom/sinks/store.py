@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StructType
 
 from meterloom.functions.instants import day_of
-from meterloom.operators.keys import among, last_per_key
+from meterloom.operators.hot_keys import attach_salted
+from meterloom.operators.keys import attach, last_per_key
 from meterloom.schemas import WHOLE, record
 from meterloom.sinks import files
 from meterloom.sinks.scratch import materialize
@@ -25,6 +26,7 @@ from meterloom.sources.tables import no_rows
 
 _LOAD = "load"
 _DELETED = "deleted"
+_BOOKKEEPING = record(**{_DELETED: BooleanType(), _LOAD: WHOLE, EVENT_DAY: DateType()})
 
 
 @dataclass(frozen=True)
@@ -98,9 +100,11 @@ class Store:
         replaces the remains of an attempt that was stopped.
         """
         number = self.last_load() + 1
-        marker = {"stream_batch": self.last_stream_batch() if stream_batch is None else stream_batch}
+        if stream_batch is None:
+            stream_batch = self.last_stream_batch()
         yield Load(self, number)
-        files.publish_text(self.spark, self._marker(number), json.dumps(marker))
+        marker = json.dumps({"stream_batch": stream_batch})
+        files.publish_text(self.spark, self._marker(number), marker)
 
     def _marker(self, number: int) -> str:
         return f"{self.path}/_commits/{number}"
@@ -121,31 +125,32 @@ class Version:
                 day = F.col(EVENT_DAY)
                 dated = day.isin([each for each in scope.days if each is not None])
                 rows = rows.where(dated | day.isNull() if None in scope.days else dated)
-            rows = among(rows, scope.keys, scope.keys.columns)
+            # Only a log can hold a flood of copies.
+            join = attach if table.key else attach_salted
+            rows = join(rows, scope.keys, scope.keys.columns, "left_semi")
         if table.key:
             rows = last_per_key(rows, table.key, [_LOAD]).where(~F.col(_DELETED))
         return rows.select(*table.schema.names)
 
     def appended_in(self, table: Table, loads: Sequence[int]) -> DataFrame:
         """The rows that the given loads added to a log."""
-        return self._stored(table).where(F.col(_LOAD).isin(loads)).select(*table.schema.names)
+        return self._scan(table, _folder(self.store, table), loads).select(*table.schema.names)
 
     def _stored(self, table: Table) -> DataFrame:
-        """The last snapshot before this version, if any, and the loads since."""
-        loads = self._scan(table, _folder(self.store, table)).where(F.col(_LOAD) <= self.number)
+        """The last snapshot before this version, if there is one, and the loads since."""
+        folder, snapshots = _folder(self.store, table), _snapshot_folder(self.store, table)
         base = (self.number - 1) // self.store.snapshot_every * self.store.snapshot_every
-        snapshots = _snapshot_folder(self.store, table)
         if base <= 0 or not files.exists(self.store.spark, f"{snapshots}/{_LOAD}={base}"):
-            return loads
-        snapshot = self._scan(table, snapshots).where(F.col(_LOAD) == base)
-        return snapshot.unionByName(loads.where(F.col(_LOAD) > base))
+            return self._scan(table, folder, range(1, self.number + 1))
+        since = self._scan(table, folder, range(base + 1, self.number + 1))
+        return self._scan(table, snapshots, [base]).unionByName(since)
 
-    def _scan(self, table: Table, folder: str) -> DataFrame:
-        spark = self.store.spark
-        schema = record(table.schema, **{_DELETED: BooleanType(), _LOAD: WHOLE, EVENT_DAY: DateType()})
-        if self.number == 0 or not files.exists(spark, folder):
-            return no_rows(spark, schema)
-        return spark.read.schema(schema).parquet(folder)
+    def _scan(self, table: Table, folder: str, loads: Sequence[int]) -> DataFrame:
+        schema = record(table.schema, _BOOKKEEPING)
+        if not loads:
+            return no_rows(self.store.spark, schema)
+        reader = self.store.spark.read.schema(schema).option("basePath", folder)
+        return reader.parquet(*(f"{folder}/{_LOAD}={number}" for number in loads))
 
 
 @dataclass(frozen=True)
@@ -170,7 +175,9 @@ class Load:
         names = table.schema.names
         return self._write(table, rows.select(*names), _folder(self.store, table)).select(*names)
 
-    def merge(self, table: Table, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
+    def merge(
+        self, table: Table, upserts: DataFrame, deletes: DataFrame | None = None
+    ) -> DataFrame:
         """Insert or replace rows of a keyed table, and delete others. No key may come twice."""
         changes = upserts.select(*table.schema.names, F.lit(False).alias(_DELETED))
         if deletes is not None:

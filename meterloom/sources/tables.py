@@ -1,7 +1,8 @@
 """The telemetry tables of a folder that holds each as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from meterloom import schemas
 
@@ -33,7 +34,7 @@ def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, and prunes from joins and unions."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.range(0).select(F.inline(F.array().cast(ArrayType(schema)))).limit(0)
 
 
 def across_cores(scan: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ class RuleAlerts(StatefulJob):
         sites = having(self.devices, "device_id").select(
             "device_id", F.col("site_id").alias("registry_site_id")
         )
-        load.append(RULE_ALERTS, attach(rows.where("is_new"), sites, ["device_id"], "left"))
+        alerts = attach(rows.where("is_new"), sites, ["device_id"], "left")
+        load.append(RULE_ALERTS, alerts.hint("rebalance"))
 
 
 @dataclass
@@ -96,7 +97,9 @@ class SpikeAlerts(IncrementalJob):
         )
 
         def alert() -> None:
-            series = Series.of(readings, ["device_id"], ["reading_id"], reach=history, sized_by=rows)
+            series = Series.of(
+                readings, ["device_id"], ["reading_id"], reach=history, sized_by=rows
+            )
             load.append(SPIKE_ALERTS, spikes_in(series, self.settings).where("is_new"))
 
         # Spark applies the rank limit before the shuffle too, so few rows per device are moved.

@@ -72,8 +72,9 @@ class FaultRecoveries(IncrementalJob):
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         period = period_start("ts", self.limit_s).alias("period")
-        relevant = placed(rows).where(self.settings.is_fault() | self.settings.is_active())
-        return relevant.select("device_id", period, "ts", self.settings.is_fault().alias("is_fault"))
+        is_fault = self.settings.is_fault()
+        relevant = placed(rows).where(is_fault | self.settings.is_active())
+        return relevant.select("device_id", period, "ts", is_fault.alias("is_fault"))
 
     def apply(self, load: Load, rows: DataFrame) -> None:
         new_active = load.append(ACTIVE_TIMES, rows.where(~F.col("is_fault")))

@@ -78,7 +78,7 @@ class OverduePages(StatefulJob):
 def _condense(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce a flooding device before the shuffle; no aggregate may precede custom state."""
     for chunk in chunks:
-        minutes = pa.Table.from_batches([chunk]).group_by(["device_id", "minute"], use_threads=False)
+        minutes = pa.Table.from_batches([chunk]).group_by(["device_id", "minute"])
         ends = minutes.aggregate([("arrival", "min"), ("arrival", "max")])
         spans = ends.select(["device_id", "arrival_min", "arrival_max"])
         yield from spans.rename_columns(["device_id", "first", "last"]).to_batches()

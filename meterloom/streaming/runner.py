@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from meterloom.incremental.job import IncrementalJob
+from meterloom.session import session_option
 from meterloom.sinks.store import Load
 from meterloom.sources.tables import no_rows
 
@@ -14,7 +15,8 @@ class StatefulJob(IncrementalJob):
     """A job whose ``prepare`` keeps its state in the stream and emits the rows that changed."""
 
     def apply(self, load: Load, rows: DataFrame) -> None:
-        load.merge(self.output, rows)
+        # Without rebalancing, every partition of the state would write a small file of its own.
+        load.merge(self.output, rows.hint("rebalance"))
 
     def update(self, rows: DataFrame) -> None:
         raise TypeError(f"{type(self).__name__} keeps streaming state; run it with follow()")
@@ -25,11 +27,16 @@ def read_inbox(job: IncrementalJob, inbox: str, **options: Any) -> DataFrame:
     return job.store.spark.readStream.schema(job.input_schema).options(**options).parquet(inbox)
 
 
-def follow(job: IncrementalJob, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+def follow(
+    job: IncrementalJob, stream: DataFrame, state_partitions: int | None = None, **trigger: Any
+) -> StreamingQuery:
     """Start or resume the job on a stream. ``trigger`` is as for ``DataStreamWriter.trigger``.
 
     Each micro-batch is one load of the job's store, which also holds the stream's checkpoint.
     After a stop Spark may deliver the last micro-batch again; if it was committed, it is skipped.
+
+    ``state_partitions`` defaults to the session's shuffle partitions. It is fixed at the first
+    start, and each partition costs a task and a file in every micro-batch.
     """
 
     def commit(rows: DataFrame, batch_id: int) -> None:
@@ -48,9 +55,13 @@ def follow(job: IncrementalJob, stream: DataFrame, **trigger: Any) -> StreamingQ
         .option("checkpointLocation", f"{job.store.path}/_checkpoint")
         .foreachBatch(commit)
     )
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    with session_option(stream.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def catch_up(job: IncrementalJob, inbox: str, **options: Any) -> None:
+def catch_up(
+    job: IncrementalJob, inbox: str, state_partitions: int | None = None, **options: Any
+) -> None:
     """Process the files that have landed since the last call, and stop."""
-    follow(job, read_inbox(job, inbox, **options), availableNow=True).awaitTermination()
+    stream = read_inbox(job, inbox, **options)
+    follow(job, stream, state_partitions, availableNow=True).awaitTermination()

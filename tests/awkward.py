@@ -65,8 +65,9 @@ def _measure(random: Random, usual: float, *unusual: float | None) -> float | No
 
 def _measurement(random: Random, *extremes: float) -> dict:
     value = round(random.gauss(100, 3), 2)
+    near_limits = (0.0, -0.0, 1000.0, 1001.5, -1.0)
     return {
-        "value": _measure(random, value, None, math.nan, 0.0, -0.0, 1000.0, 1001.5, -1.0, *extremes),
+        "value": _measure(random, value, None, math.nan, *near_limits, *extremes),
         "rate": _measure(random, random.randrange(-64, 192) / 64, None, math.nan, 0.0, *extremes),
         "state": random.choice(STATES),
         "temperature": _measure(random, round(random.gauss(20, 2), 2), None, math.nan, *extremes),

@@ -97,9 +97,8 @@ def write_data_folder(folder: Path, files: dict[str, list[str | dict]]) -> str:
     uploads.mkdir(parents=True, exist_ok=True)
     for name, texts in files.items():
         (uploads / name).write_bytes("".join(f"{_line(text)}\n" for text in texts).encode())
-    (folder / "devices.csv").write_text(
-        f"device_id,site_id,device_type,expected_interval_s,commissioned_at\nd1,s1,pump,60,{iso(0)}\n"
-    )
+    header = ",".join(schemas.DEVICES.names)
+    (folder / "devices.csv").write_text(f"{header}\nd1,s1,pump,60,{iso(0)}\n")
     (folder / "rate_card.csv").write_text("device_type,unit_price,currency\npump,0.5,EUR\n")
     return str(folder)
 

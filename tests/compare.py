@@ -24,7 +24,7 @@ def run_sql(sql: str, tables_dir: str) -> pa.Table:
 
 
 def feed_in_pandas(tables_dir: str, *required: str) -> pd.DataFrame:
-    """The flat feed with ``hour`` and ``day``, where the required columns are present and finite."""
+    """The flat feed with ``hour`` and ``day``, where required columns are present and finite."""
     readings = pd.read_parquet(f"{tables_dir}/flat_readings.parquet")
     readings = readings.replace([np.inf, -np.inf], np.nan).dropna(subset=list(required))
     return readings.assign(hour=readings["ts"].dt.floor("h"), day=readings["ts"].dt.date)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from meterloom import build_session
-from meterloom.operators.slicing import GROUP_ROWS_OPTION
+from meterloom.operators.hot_keys import GROUP_ROWS_OPTION
 from meterloom.sinks.store import Store
 from tests import awkward
 from tests.builders import write_tables

@@ -94,7 +94,8 @@ def test_a_late_reading_changes_verdicts_up_to_thirty_readings_on(spark, store):
     job.update(batches(spark, *(hourly(name, spiking) for name in "abcd")))
     arrivals = [late("a", 10, 900.0), late("b", 9, 10.0), late("c", 39, 10.0)]
     job.update(batches(spark, *arrivals, late("e", 0, -1.0), source_file="b"))
-    assert rows_of(job.compared_with(1), "device_id", "outcome", "details_before", "details_after") == [
+    changes = job.compared_with(1)
+    assert rows_of(changes, "device_id", "outcome", "details_before", "details_after") == [
         ("a", "retracted", "6.00", None),
         ("b", "unchanged", "6.00", "6.00"),
         ("c", "revised", "6.00", "6.07"),
@@ -122,9 +123,10 @@ def test_a_stop_between_readings_and_ledger_loses_and_doubles_nothing(spark, sto
 
 def test_the_command_opens_only_new_files(spark, store, tmp_path):
     first, second = upload("b1", [reading(0)]), upload("b2", [reading(-1), reading(5)])
-    cli.main(["ingest", write_data_folder(tmp_path, {"1.ndjson": [first], "2.ndjson": []}), store.path])
+    data_dir = write_data_folder(tmp_path, {"1.ndjson": [first], "2.ndjson": []})
+    cli.main(["ingest", data_dir, store.path])
     # The file that was processed is deliberately corrupted, so opening it again would fail.
-    data_dir = write_data_folder(tmp_path, {"1.ndjson": ["broken"], "3 +.ndjson": [first, second]})
+    write_data_folder(tmp_path, {"1.ndjson": ["broken"], "3 +.ndjson": [first, second]})
     job = FileIngest(store, registry(spark))
     assert job.update_from_folder(data_dir) == ("raw/readings/3 +.ndjson",)
     assert job.update_from_folder(data_dir) == ()

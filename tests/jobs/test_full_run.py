@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 
 from meterloom import cli, schemas
 from meterloom.jobs import full_run
+from meterloom.plans.quality.summary import written_counters
 from meterloom.schemas import TEXT, record
 from meterloom.sinks import outputs
 from meterloom.sinks.outputs import OutputFolder
@@ -49,7 +50,8 @@ def test_the_command_writes_four_tables_and_a_summary(spark, tmp_path, out, caps
     }
     for table in outputs.TABLES:
         assert spark.read.parquet(out.table_path(table.name)).schema == table.schema
-    assert rows_of(out.read(outputs.BILLING), "hour_utc", "amount") == [(at(0), 5), (at(2 * HOUR), 0)]
+    billing = out.read(outputs.BILLING)
+    assert rows_of(billing, "hour_utc", "amount") == [(at(0), 5), (at(2 * HOUR), 0)]
 
 
 def test_late_files_restate_the_bill_and_end_a_silence(spark, tmp_path, out):
@@ -93,8 +95,8 @@ def test_bad_input_fails_before_any_output_is_touched(spark, tmp_path, out, line
 
 
 def test_no_files_give_typed_empty_tables_and_zeros(spark, tmp_path, out):
-    summary = full_run.run(spark, write_data_folder(tmp_path, {}), out.path)
-    assert set(summary.as_counters().values()) == {0}
+    full_run.run(spark, write_data_folder(tmp_path, {}), out.path)
+    assert rows_of(written_counters(out)) == [(0,) * 14]
     for table in outputs.TABLES:
         stored = spark.read.parquet(out.table_path(table.name))
         assert (stored.schema, stored.count()) == (table.schema, 0)

@@ -86,15 +86,15 @@ def test_members_beyond_the_column_limit_are_kept_in_maps(spark, tmp_path, newer
 
 
 def test_a_backfill_replaces_one_day_and_no_file_of_another(spark, tmp_path):
-    table = tmp_path / "hourly"
+    out, table = OutputFolder(spark, str(tmp_path)), tmp_path / "hourly_by_day.parquet"
     stored = upload("b1", [reading(0), reading(DAY)])
-    backfill.write_all_days(batches(spark, stored), registry(spark), str(table))
+    backfill.write_all_days(batches(spark, stored), registry(spark), out)
     other_day = sorted((table / "event_day=2025-10-01").iterdir())
 
     def rebuilt_from(files):
-        cli.main(["backfill", write_data_folder(tmp_path, files), str(table), "2025-09-30"])
+        cli.main(["backfill", write_data_folder(tmp_path, files), out.path, "2025-09-30"])
         assert sorted((table / "event_day=2025-10-01").iterdir()) == other_day
-        return rows_of(backfill.read_days(spark, str(table)), "hour_utc", "samples_count")
+        return rows_of(backfill.read_days(out), "hour_utc", "samples_count")
 
     late = upload("b1", [reading(0), reading(9), reading(DAY), reading(DAY + 9)])
     assert rebuilt_from({"5.ndjson": [late, stored]}) == [(at(0), 2), (at(DAY), 1)]
@@ -113,12 +113,13 @@ def test_the_archive_keeps_first_deliveries_sorted_by_day(spark, tmp_path):
         sample(None),
         sample(None),
     )
-    counts = archive.compact(readings, str(tmp_path / "first"))
+    table = tmp_path / "reading_archive.parquet"
+    counts = archive.compact(readings, OutputFolder(spark, str(tmp_path)))
     assert rows_of(counts, "rows_in", "rows_kept") == [(2, 1), (5, 3)]
-    (part,) = (tmp_path / "first" / "event_day=2025-09-30").glob("part-*")
+    (part,) = (table / "event_day=2025-09-30").glob("part-*")
     kept = pq.read_table(part).to_pylist()
     assert [row["reading_id"] for row in kept] == [3, 0, 2]
     assert (str(kept[0]["value"]), kept[1]["ingested_at"]) == ("-0.0", at(99))
 
-    again = archive.compact(spark.read.parquet(str(tmp_path / "first")), str(tmp_path / "second"))
+    again = archive.compact(spark.read.parquet(str(table)), OutputFolder.in_scratch(spark))
     assert rows_of(again, "rows_in", "rows_kept") == [(1, 1), (3, 3)]

@@ -1,9 +1,11 @@
+import pytest
 from pyspark.sql import functions as F
 
+from meterloom.operators.hot_keys import attach_salted
 from meterloom.operators.keys import among, attach, first_per_key, last_per_key, not_among
 from meterloom.operators.spans import explode_range, merge_spans
 from tests.builders import at
-from tests.compare import plan_of, rows_of
+from tests.compare import assert_same, plan_of, rows_of
 
 
 def test_null_is_a_key_like_any_other(spark):
@@ -40,6 +42,20 @@ def test_a_hot_key_is_split_when_its_aggregate_is_too_large_to_broadcast(spark,
     assert "skew=true" in plan_of(largest)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_scatters_a_flood_of_copies_and_changes_no_row(spark, set_option, tiny_groups, how):
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_option("spark.sql.adaptive.enabled", "false")
+    flood = F.when(F.col("id") % 3 == 1, 0)
+    key = F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(flood).alias("key")
+    rows = spark.range(9000, numPartitions=16).select(key)
+    facts = spark.range(0, 9000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("fact"))
+    joined = attach_salted(rows, facts, ["key"], how)
+    assert_same(joined, attach(rows, facts, ["key"], how))
+    tasks = joined.withColumn("task", F.spark_partition_id()).where("key IS NULL OR key = 0")
+    assert tasks.groupBy("key", "task").count().agg(F.max("count")).first()[0] < 1500
+
+
 def test_spans_merge_up_to_the_gap_and_through_a_long_one(spark):
     ends = [(0, 1000), (200, 210), (1100, 1100), (1200.001, 1300), (1350, 1350)]
     spans = spark.createDataFrame(

@@ -48,7 +48,9 @@ def test_components_of_a_shuffled_chain_a_hub_and_loose_links(spark):
 def test_links_connect_exactly_the_members_that_share_two_sets(spark, seed):
     random = Random(seed)
     sets_of = {
-        str(member): {str(int(80 * random.random() ** 2)) for _ in range(random.choice([1, 2, 3, 6]))}
+        str(member): {
+            str(int(80 * random.random() ** 2)) for _ in range(random.choice([1, 2, 3, 6]))
+        }
         for member in range(120)
     }
     memberships = [(member, name) for member, names in sets_of.items() for name in names]

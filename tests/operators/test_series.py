@@ -1,8 +1,9 @@
 """The ordered operators against brute force, on keys that are hot in every way."""
 
 from datetime import timedelta
+from operator import gt, le
 from random import Random
-from statistics import median
+from statistics import fmean, median, pstdev
 
 import pandas as pd
 import pytest
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from meterloom.operators import quantiles
 from meterloom.operators.asof import with_latest, with_next
+from meterloom.operators.hot_keys import GROUP_ROWS_OPTION
+from meterloom.operators.rolling import with_preceding_moments
 from meterloom.operators.series import MAX, MIN, SUM, Over, Running, Series
-from meterloom.operators.slicing import GROUP_ROWS_OPTION, MARGIN, SLICE, plan_slices
+from meterloom.operators.slicing import MARGIN, SLICE, plan_slices
 from meterloom.operators.smoothing import with_ewma
 from meterloom.operators.trailing import with_trailing
 from tests.builders import at
@@ -93,14 +96,14 @@ def test_as_of_joins_find_the_nearest_event(spark, either_way):
     asking, marks = events(2), events(3, count=80)
     rows, others = spark.createDataFrame(asking, SCHEMA), spark.createDataFrame(marks, SCHEMA)
 
-    def nearest(choose, key, fits):
-        found = [(ts, number) for own, ts, number, _ in marks if own == key and fits(ts)]
+    def nearest(choose, fits, key, asked):
+        found = [(ts, number) for own, ts, number, _ in marks if own == key and fits(ts, asked)]
         return choose(found)[1] if found else None
 
-    latest = with_latest(rows, others, ["key"], "found").withColumn("match", F.col("found.id"))
-    assert rows_of(latest, "id", "match") == [(n, nearest(max, k, t.__ge__)) for k, t, n, _ in asking]
-    coming = with_next(rows, others, ["key"], "found").withColumn("match", F.col("found.id"))
-    assert rows_of(coming, "id", "match") == [(n, nearest(min, k, t.__lt__)) for k, t, n, _ in asking]
+    for join, choose, fits in ((with_latest, max, le), (with_next, min, gt)):
+        joined = join(rows, others, ["key"], "found").withColumn("match", F.col("found.id"))
+        expected = [(number, nearest(choose, fits, key, ts)) for key, ts, number, _ in asking]
+        assert rows_of(joined, "id", "match") == expected
 
 
 @pytest.mark.parametrize("include_end", [True, False])
@@ -122,7 +125,26 @@ def test_trailing_aggregates_respect_both_ends(spark, either_way, include_end):
         row_id="id",
         include_end=include_end,
     )
-    assert rows_of(result, "id", "total", "least") == [(n, *trailing(k, t)) for k, t, n, _ in asking]
+    expected = [(number, *trailing(key, ts)) for key, ts, number, _ in asking]
+    assert rows_of(result, "id", "total", "least") == expected
+
+
+@pytest.mark.parametrize("lengths", [[30], [7], [4, 6, 12]])
+def test_rolling_moments_stay_precise_after_a_huge_outlier(spark, either_way, lengths):
+    random = Random(8)
+    values = [1e6 + random.random() for _ in range(300)]
+    values[40], values[120], values[200:250] = 1e15, None, [0.1] * 50
+    rows = spark.createDataFrame([("k", None, n, x) for n, x in enumerate(values)], SCHEMA)
+    series = Series.of(rows, ["key"], ["id"], reach=max(lengths))
+    for row in with_preceding_moments(series, F.col("x"), lengths).collect():
+        for n in lengths:
+            past = [x for x in values[max(0, row.id - n) : row.id] if x is not None]
+            assert row[f"count_{n}"] == len(past)
+            found = (row[f"mean_{n}"], row[f"deviation_{n}"])
+            if len(past) < n:
+                assert found == (None, None)
+            else:
+                assert found == pytest.approx((fmean(past), pstdev(past)), rel=1e-8, abs=0)
 
 
 def test_quantiles_are_exact(spark, either_way):

@@ -89,5 +89,5 @@ def test_hours_depend_on_neither_row_order_nor_partitioning(spark, awkward_dir):
 def test_a_usage_report_scans_only_what_it_needs(spark, awkward_dir):
     plan = plan_of(top_devices_by_usage(spark, awkward_dir), "formatted")
     assert "PushedFilters: [IsNotNull(device_id), IsNotNull(ts)]" in plan
-    assert "struct<reading_id:bigint,batch_id:string,device_id:string,ts:timestamp,rate:double>" in plan
+    assert "<reading_id:bigint,batch_id:string,device_id:string,ts:timestamp,rate:double>" in plan
     assert "row_number(), 10, Partial" in plan

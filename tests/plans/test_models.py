@@ -45,7 +45,8 @@ def mean_rates(tables_dir, *by):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_forecast_clearly_beats_the_mean(spark, data_root, scale):
     result = in_pandas(queries.device_usage_forecast(spark, f"{data_root}/{scale}"))
-    errors = result[["forecast_units", "naive_units"]].sub(result["actual_units"], axis=0).abs().sum()
+    guesses = result[["forecast_units", "naive_units"]]
+    errors = guesses.sub(result["actual_units"], axis=0).abs().sum()
     assert np.isfinite(result["forecast_units"]).all()
     assert errors["forecast_units"] <= 0.6 * errors["naive_units"]
 
@@ -61,7 +62,8 @@ def test_the_forecast_covers_known_devices_and_ignores_the_future(spark, small):
     result = usage.backtest(device_hours(readings), DEFAULT_CUT)
     actual = in_pandas(result).set_index(list(DEVICE_HOUR)).sort_index()
     assert actual.index.equals(expected.index)
-    assert np.allclose(actual[["actual_units", "naive_units"]], expected[["delivered_units", "mean"]])
+    assert np.allclose(actual["actual_units"], expected["delivered_units"])
+    assert np.allclose(actual["naive_units"], expected["mean"])
     other = usage.backtest(device_hours(altered_from(readings, DEFAULT_CUT)), DEFAULT_CUT)
     assert_same(other.drop("actual_units"), result.drop("actual_units"))
 
@@ -101,7 +103,8 @@ def test_fault_risk_ranks_later_faults_well(spark, large):
 
 def test_fault_examples_are_healthy_hours_with_a_next_hour(spark, awkward_dir):
     readings = feed_in_pandas(awkward_dir, "device_id", "ts")
-    faulty = dict((readings["state"] == "FAULT").groupby([readings["device_id"], readings["hour"]]).any())
+    is_fault = readings["state"] == "FAULT"
+    faulty = dict(is_fault.groupby([readings["device_id"], readings["hour"]]).any())
     expected = [
         (name, hour, faulty[name, hour + pd.Timedelta(hours=1)])
         for (name, hour), fault in faulty.items()
@@ -115,7 +118,10 @@ def test_fault_examples_are_healthy_hours_with_a_next_hour(spark, awkward_dir):
 def test_fault_risk_ignores_measures_after_its_hour(spark, small):
     readings, first_hour = read_feed(spark, small), F.col("hour_utc") == F.lit(DEFAULT_CUT)
     altered = altered_from(readings, at(25 * HOUR))
-    assert_same(*(faults.backtest(rows, DEFAULT_CUT).where(first_hour) for rows in (readings, altered)))
+    assert_same(
+        faults.backtest(altered, DEFAULT_CUT).where(first_hour),
+        faults.backtest(readings, DEFAULT_CUT).where(first_hour),
+    )
 
 
 def test_most_registered_types_are_inferred(spark, large):
@@ -129,7 +135,11 @@ def test_most_registered_types_are_inferred(spark, large):
 
 def test_a_device_never_learns_from_its_own_label(spark):
     levels = {"a1": 10.0, "a2": 11.0, "b1": 500.0, "b2": 520.0, "odd": 480.0, "new": 12.0}
-    samples = [sample(n, device_id=d, value=v, rate=None) for d, v in levels.items() for n in range(30)]
+    samples = [
+        sample(second, device_id=name, value=level, rate=None)
+        for name, level in levels.items()
+        for second in range(30)
+    ]
     labels = {"a1": "low", "a2": "low", "b1": "high", "b2": "high", "odd": "only one"}
     devices = registry(spark, *(device(name, device_type=kind) for name, kind in labels.items()))
     inferred = device_types.infer_types(feed(spark, *samples), devices)

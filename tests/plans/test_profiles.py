@@ -35,10 +35,11 @@ def test_quantiles_are_within_a_thousandth_by_rank(spark, tables_dir):
 def test_distinct_counts_are_within_five_percent(spark, tables_dir):
     readings = feed_in_pandas(tables_dir, "ts")
     estimates = queries.approx_distinct_counts(spark, tables_dir).collect()
-    assert {row.day_utc: row.reading_count for row in estimates} == dict(readings["day"].value_counts())
+    days = readings["day"]
+    assert {row.day_utc: row.reading_count for row in estimates} == dict(days.value_counts())
     for row in estimates:
         for span, days_back in (("day", 0), ("week", 6)):
-            rows = readings[readings["day"].between(row.day_utc - timedelta(days_back), row.day_utc)]
+            rows = readings[days.between(row.day_utc - timedelta(days_back), row.day_utc)]
             assert row[f"devices_{span}"] == pytest.approx(rows["device_id"].nunique(), rel=0.05)
             assert row[f"batches_{span}"] == pytest.approx(rows["batch_id"].nunique(), rel=0.05)
 
@@ -63,11 +64,12 @@ def test_a_chatty_device_is_found_among_more_devices_than_the_sketch_tracks(spar
 
 def test_the_sample_fills_each_stratum_evenly_and_repeatably(spark, tables_dir):
     readings = feed_in_pandas(tables_dir)
-    drawn = dict(rows_of(queries.stratified_reading_sample(spark, tables_dir), "reading_id", "stratum_rows"))
+    audit = queries.stratified_reading_sample(spark, tables_dir)
+    drawn = dict(rows_of(audit, "reading_id", "stratum_rows"))
     for _, ids in readings.groupby(["device_type", "state"], dropna=False)["reading_id"]:
         chosen = ids[ids.isin(drawn)]
         assert len(chosen) == min(100, len(ids))
         assert {drawn[number] for number in chosen} == {len(ids)}
         assert len(ids) < 1000 or 25 <= (chosen <= ids.median()).sum() <= 75
     reordered = read_feed(spark, tables_dir).repartition(3, "ts")
-    assert [number for (number,) in rows_of(stratified_sample(reordered), "reading_id")] == list(drawn)
+    assert rows_of(stratified_sample(reordered), "reading_id") == [(number,) for number in drawn]

@@ -54,7 +54,8 @@ def test_a_scope_prunes_days_and_can_name_the_null_day(spark, store):
     scope = Scope.of(spark.createDataFrame(events[1:], EVENTS.schema), "ts")
     scoped = store.current().read(EVENTS, scope)
     assert rows_of(scoped) == events[1:]
-    filters = [line for line in plan_of(scoped, "formatted").splitlines() if "PartitionFilters" in line]
+    plan = plan_of(scoped, "formatted")
+    filters = [line for line in plan.splitlines() if "PartitionFilters" in line]
     assert "2025-10-01" in filters[0]
 
 

@@ -16,16 +16,20 @@ GOOD = json.dumps(upload("b1", [reading(0)]))
 def test_lines_are_numbered_across_many_splits(spark, tmp_path, set_option):
     set_option("spark.sql.files.maxPartitionBytes", 1009)
     set_option("spark.sql.files.openCostInBytes", 10)
-    texts = ["" if n % 7 == 0 else f"{n}\rü" + "x" * (3000 if n == 40 else n % 50) for n in range(900)]
+    texts = ["" if n % 7 == 0 else f"{n}\rü" + "x" * (n % 50) for n in range(900)]
+    texts[40] = "longer than two splits " * 130
     names = ["a copy+1.ndjson", "b%20[1].ndjson"]
     uploads = UploadFiles.in_folder(spark, write_data_folder(tmp_path, dict.fromkeys(names, texts)))
     assert rows_of(uploads.lines()) == [
-        (f"raw/readings/{name}", number, text) for name in names for number, text in enumerate(texts)
+        (f"raw/readings/{name}", number, text)
+        for name in names
+        for number, text in enumerate(texts)
     ]
 
 
 def test_only_ndjson_files_directly_in_the_folder_count_even_if_empty(spark, tmp_path):
-    data_dir = write_data_folder(tmp_path, {"a {1}.ndjson": [GOOD], "b.ndjson": [], "c.txt": ["no"]})
+    files = {"a {1}.ndjson": [GOOD], "b.ndjson": [], "c.txt": ["no"]}
+    data_dir = write_data_folder(tmp_path, files)
     for nested in ("old", "day=1", "d.ndjson"):
         folder = tmp_path / "raw" / "readings" / nested
         folder.mkdir()

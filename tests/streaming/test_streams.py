@@ -69,7 +69,8 @@ def test_spike_alerts(spark, awkward_dir, store, deliver, tiny_groups):
     readings, number = read_feed(spark, awkward_dir), F.col("reading_id")
     parts = [number < 500_000, number.between(500_000, 520_000), number > 520_000]
     stored = deliver(SpikeAlerts(store), *map(readings.where, parts))
-    in_arrival_order = Series.of(readings.dropna(subset="device_id"), ["device_id"], ["reading_id"], reach=30)
+    with_device = readings.dropna(subset="device_id")
+    in_arrival_order = Series.of(with_device, ["device_id"], ["reading_id"], reach=30)
     assert stored.count() > 0
     assert_same(stored, spikes_in(in_arrival_order).select(*stored.columns))
 
@@ -149,7 +150,8 @@ def test_a_page_opens_while_the_device_is_silent_and_closes_when_it_is_heard(spa
         return [sample(minute * 60, device_id="d2") for minute in minutes]
 
     job = OverduePages(store, registry(spark, device("d1"), device("d2")))
-    assert deliver(job, feed(spark, sample(0), sample(0, device_id="x"), *others(0, 20, 34))).isEmpty()
+    unregistered = sample(0, device_id="x")
+    assert deliver(job, feed(spark, sample(0), unregistered, *others(0, 20, 34))).isEmpty()
     assert rows_of(deliver(job, feed(spark, *others(36)))) == [("d1", "s1", at(0), at(1800), None)]
     clock_is_wrong = sample(-YEAR, ingested_at=at(2400))
     assert rows_of(deliver(job, feed(spark, clock_is_wrong, sample(4260), *others(60)))) == [

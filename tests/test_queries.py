@@ -19,7 +19,10 @@ def test_matches_sql_on_the_sample_tables(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_tables_with_hot_keys_cut(spark, awkward_dir, tiny_groups, name):
+def test_matches_sql_on_awkward_tables_as_if_huge(
+    spark, awkward_dir, tiny_groups, set_option, name
+):
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
     expected = run_sql(definition(name), awkward_dir)
     assert expected.num_rows > 0
     assert_same(QUERIES[name](spark, awkward_dir), expected)
