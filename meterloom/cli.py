@@ -1,4 +1,4 @@
-"""Starts the jobs that work on a data folder of NDJSON uploads, devices.csv and rate_card.csv."""
+"""Runs a job on a folder of NDJSON uploads and CSV files, or a query on one of Parquet tables."""
 
 import argparse
 import json
@@ -8,12 +8,14 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from meterloom.catalogue import find_queries
 from meterloom.incremental.ledger import FileIngest
 from meterloom.jobs import backfill, full_run, ingest
 from meterloom.session import build_session
 from meterloom.settings import Settings
 from meterloom.sinks.outputs import OutputFolder
 from meterloom.sinks.store import Store
+from meterloom.sinks.tables import write_table
 from meterloom.sources.dimensions import read_devices
 from meterloom.sources.ndjson import UploadFiles
 
@@ -53,10 +55,23 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     return {"rebuilt_day": arguments.day.isoformat()}
 
 
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> dict:
+    """Run a query on a folder of Parquet tables and write its result."""
+    result = find_queries()[arguments.name](spark, arguments.data_dir)
+    table = OutputFolder(spark, arguments.out_dir).table_path(arguments.name)
+    return {"table": table, "rows": write_table(result, table).count()}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meterloom", description=__doc__)
     choices = parser.add_subparsers(required=True)
-    jobs = {"run": _run, "validate": _validate, "ingest": _ingest, "backfill": _backfill}
+    jobs = {
+        "run": _run,
+        "validate": _validate,
+        "ingest": _ingest,
+        "backfill": _backfill,
+        "query": _query,
+    }
     commands = {name: choices.add_parser(name, help=job.__doc__) for name, job in jobs.items()}
     for name, command in commands.items():
         command.set_defaults(job=jobs[name])
@@ -66,4 +81,5 @@ def _parser() -> argparse.ArgumentParser:
         "--exact-time", action="store_true", help="meter with fractions of a second"
     )
     commands["backfill"].add_argument("day", type=date.fromisoformat, help="like 2025-09-30")
+    commands["query"].add_argument("name", choices=sorted(find_queries()))
     return parser

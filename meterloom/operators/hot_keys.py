@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from meterloom.operators.keys import attach
 
 GROUP_ROWS_OPTION = "spark.meterloom.groupRows"
-DEFAULT_GROUP_ROWS = 100_000
+PARTS_OPTION = "spark.meterloom.partsPerPartition"
+_DEFAULTS = {GROUP_ROWS_OPTION: 100_000, PARTS_OPTION: 4}
 
-# These bound the number of hot keys and of their parts, whatever the size of the data.
-_PARTS_PER_PARTITION = 4
+# This bounds the number of hot keys and of their parts, whatever the size of the data.
 _MAX_PARTS = 20_000
 # Sizes only steer the balance of tasks, so an estimate within a few percent will do.
 _COUNTED_AT_LIMIT = 1000
@@ -36,31 +36,35 @@ class HotKeys:
 
 def group_rows(spark: SparkSession) -> int:
     """The number of rows up to which a key is always left to a single task."""
-    return int(spark.conf.get(GROUP_ROWS_OPTION, str(DEFAULT_GROUP_ROWS)))
+    return _option(spark, GROUP_ROWS_OPTION)
 
 
 def find_hot_keys(rows: DataFrame, by: Sequence[str]) -> HotKeys | None:
     """Size up the keys, in one job that reads only the key columns; ``None`` if none is hot.
 
-    Only a fixed number of the largest keys is fetched, and a part is sized as their mean. Any
-    other key is smaller than that, so it needs no dividing.
+    A key is hot if it exceeds both ``group_rows`` and two parts of the whole table, which by
+    default make half a shuffle partition. So fewer keys can be hot than there are parts.
     """
     spark, key_hash = rows.sparkSession, F.xxhash64(*by)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    budget = min(_MAX_PARTS, _PARTS_PER_PARTITION * partitions)
+    parts = min(_MAX_PARTS, _option(spark, PARTS_OPTION) * partitions)
     limit = group_rows(spark)
     stride = max(1, limit // _COUNTED_AT_LIMIT)
+    # The rollup's grand total comes first.
     largest = (
         rows.sample(1 / stride, seed=0)
-        .groupBy(key_hash.alias("key"))
+        .select(key_hash.alias("key"))
+        .rollup("key")
         .agg((F.count("*") * stride).alias("size"))
         .where(F.col("size") > limit)
-        .orderBy(F.desc("size"), "key")
-        .take(budget)
+        .orderBy(F.desc("size"), F.asc_nulls_first("key"))
+        .take(parts)
     )
-    part_rows = max(1, limit // 4, sum(key.size for key in largest) // budget)
-    hot = [key.key for key in largest if key.size > 2 * part_rows]
-    return HotKeys(key_hash.isin(hot), part_rows, largest[0].size) if hot else None
+    hot = [key for key in largest[1:] if key.size > 2 * largest[0].size / parts]
+    if not hot:
+        return None
+    part_rows = max(1, limit // 4, sum(key.size for key in hot) // parts)
+    return HotKeys(key_hash.isin([key.key for key in hot]), part_rows, hot[0].size)
 
 
 def attach_salted(
@@ -82,6 +86,10 @@ def attach_salted(
     return attach(scattered, repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def _option(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
+
 def _is_broadcast_size(rows: DataFrame) -> bool:
     """The planner's own test: estimated bytes against ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

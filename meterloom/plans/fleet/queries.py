@@ -30,6 +30,11 @@ def registry_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.mismatches(*read_tables(spark, tables_dir, "flat_readings", "devices"))
 
 
+def registry_schedule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered intervals and commissioning dates that the readings contradict."""
+    return registry.schedule_audit(*read_tables(spark, tables_dir, "flat_readings", "devices"))
+
+
 def device_last_seen(
     spark: SparkSession, tables_dir: str, *, report_time: datetime = REPORT_TIME
 ) -> DataFrame:

@@ -4,13 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom import schemas
+from meterloom.functions.instants import DAY, seconds_between
 from meterloom.functions.measures import nan_to_null
 from meterloom.operators.asof import with_latest
+from meterloom.operators.hot_keys import attach_salted
 from meterloom.operators.keys import attach, last_per_key
+from meterloom.operators.quantiles import median, ranked
 from meterloom.operators.runs import next_run_start
 from meterloom.operators.series import SUM, Running, Series
+from meterloom.plans.ingest.curation import commissioning, is_premature
 from meterloom.plans.readings import having, placed
 from meterloom.settings import DEFAULTS, Settings
+from meterloom.sinks.scratch import materialize
 
 UPSERT, DELETE = "upsert", "delete"
 ENTRY = tuple(schemas.REGISTRY_ENTRY.names)
@@ -124,6 +129,40 @@ def mismatches(readings: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
+def schedule_audit(
+    readings: DataFrame, devices: DataFrame, tolerance: float = 0.25, grace_s: int = DAY
+) -> DataFrame:
+    """Each reporting device's registered interval and commissioning date beside what it does.
+
+    Both decide which hours the silence rule flags, so a wrong one hides outages or invents them.
+    ``observed_interval_s`` is the exact median gap between distinct times from commissioning on.
+    The interval is suspect if it is missing or off by more than ``tolerance`` of that, and the
+    date if it is missing or more than ``grace_s`` before the first reading.
+    """
+    times = placed(readings).select("device_id", "ts")
+    in_service = attach_salted(times, commissioning(devices), ["device_id"]).where(~is_premature())
+    instants = Series.of(in_service.distinct(), ["device_id"], ["ts"], sized_by=times)
+    gaps = instants.with_neighbours(previous=["ts"]).rows.select(
+        "device_id", "previous_ts", seconds_between("previous_ts", "ts").alias("gap")
+    )
+    observed = (
+        ranked(materialize(having(gaps, "gap"), "gaps"), ["device_id"], "gap", "previous_ts")
+        .groupBy("device_id")
+        .agg(median("gap").alias("observed_interval_s"), F.min("previous_ts").alias("first_ts"))
+    )
+    interval_error = F.abs(F.col("expected_interval_s") / F.col("observed_interval_s") - 1)
+    idle = seconds_between("commissioned_at", "first_ts")
+    return devices.join(observed, "device_id").select(
+        "device_id",
+        "expected_interval_s",
+        "observed_interval_s",
+        F.coalesce(interval_error > tolerance, F.lit(True)).alias("interval_suspect"),
+        "commissioned_at",
+        "first_ts",
+        F.coalesce(idle > grace_s, F.lit(True)).alias("commissioning_suspect"),
+    )
+
+
 def _new_entry() -> Column:
     """The entry that a change leaves behind, which is null after a delete."""
     return F.when(F.col("change_kind") == UPSERT, F.struct(*ENTRY)).alias("entry")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom import schemas
-from meterloom.functions.instants import parse_instant
+from meterloom.functions.instants import day_of, parse_instant
 from meterloom.operators.keys import attach, sort_key
 from meterloom.operators.overlaps import earliest_overlap
 from meterloom.operators.series import MAX, SUM, Over, Running, Series
 from meterloom.plans.ingest.curation import first_copies, is_premature, screen
-from meterloom.plans.readings import having
+from meterloom.plans.readings import having, placed
 from meterloom.schemas import POSITION
 from meterloom.sinks.scratch import materialize
 
@@ -68,6 +68,29 @@ def compare_retries(batches: DataFrame) -> DataFrame:
     )
 
 
+def resent_by_day(readings: DataFrame) -> DataFrame:
+    """Per device and day, the curated readings that came again under another ``batch_id``.
+
+    Discarding retries can't catch these, and they inflate sample counts and spike histories.
+    Readings are the same if time, measures and state are. Those of the first batch by file
+    position are the originals.
+    """
+    content = ["device_id", "ts", *schemas.MEASUREMENT.names]
+    return (
+        placed(readings)
+        .groupBy(*content, *POSITION)
+        .agg(F.count("*").alias("rows"))
+        .groupBy(*content)
+        .agg(F.sum("rows").alias("rows"), F.min_by("rows", F.struct(*POSITION)).alias("original"))
+        .groupBy("device_id", day_of("ts").alias("day_utc"))
+        .agg(
+            F.sum("rows").alias("reading_count"),
+            F.sum(F.col("rows") - F.col("original")).alias("resent_count"),
+        )
+        .where(F.col("resent_count") > 0)
+    )
+
+
 def batches_behind(batches: DataFrame) -> DataFrame:
     """The batches that begin at or before the latest time that their device already delivered.
 

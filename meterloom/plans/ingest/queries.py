@@ -38,6 +38,12 @@ def retry_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.compare_retries(read_table(spark, tables_dir, "raw_batches"))
 
 
+def resent_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and day, readings that came again under a new batch id and so count twice."""
+    batches, devices = read_tables(spark, tables_dir, "raw_batches", "devices")
+    return audits.resent_by_day(curation.curate(batches, devices))
+
+
 def out_of_order_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batches that arrive behind, or overlap, what their device has already delivered."""
     return audits.batches_behind(read_table(spark, tables_dir, "raw_batches"))

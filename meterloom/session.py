@@ -5,11 +5,13 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
+    # Enough for the line counts of a million file splits, which spares a shuffle of the raw text.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Split skewed join partitions even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has column statistics, so time filters skip row groups.
@@ -34,13 +36,16 @@ def build_session(
 ) -> SparkSession:
     """Start a session with the recommended options, or return the running one.
 
-    Results don't depend on these options, so any other session works too. Leave ``master``
-    unset under ``spark-submit``.
+    Results don't depend on these options, so any other session works too. Whatever
+    ``overrides``, ``spark-submit`` or ``spark-defaults.conf`` set takes precedence.
     """
-    builder = SparkSession.builder.appName("meterloom")
-    if master is not None:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED, **(overrides or {})}).getOrCreate()
+    chosen = {**(overrides or {}), **({"spark.master": master} if master else {})}
+    # Options from outside only show once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen.items()))
+    given = SparkConf()
+    unset = {name: value for name, value in RECOMMENDED.items() if not given.contains(name)}
+    builder = SparkSession.builder.appName("meterloom").config(map=unset | chosen)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 @contextmanager

@@ -10,8 +10,8 @@ from meterloom.functions.instants import parse_instant
 DEVICES_FILE = "devices.csv"
 RATE_CARD_FILE = "rate_card.csv"
 
-# RFC 4180: quotes are doubled, and quoted fields may hold line breaks.
-CSV_FORMAT = {"header": "true", "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+# As in RFC 4180, a quote within a field is doubled.
+_FORMAT = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
 
 
 def read_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,13 +24,18 @@ def read_rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, f"{data_dir}/{RATE_CARD_FILE}", schemas.RATE_CARD)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
+) -> DataFrame:
     """Read the schema's columns by their header names; others are ignored.
 
     An empty field is null. A missing column raises ``ValueError`` at once, and a field that
     can't be read as its declared type fails the job that uses it.
+
+    With ``multi_line`` quoted fields may hold line breaks, but each file is read by one task. So
+    keep a huge registry as a folder of part files, or turn it off.
     """
-    fields = spark.read.options(**CSV_FORMAT, mode="FAILFAST", enforceSchema=False).csv(path)
+    fields = spark.read.options(**_FORMAT, multiLine=multi_line).csv(path)
     missing = [name for name in schema.names if name not in fields.columns]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")

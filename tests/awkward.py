@@ -128,7 +128,10 @@ def _batches(random: Random) -> list[dict]:
                 | (random.choice(rows) if rows and random.random() < 0.15 else {})
                 | {"source_file": source_file, "line_number": line_number}
             )
-    return rows
+    return rows + [
+        {**row, "batch_id": f"resent{number}", "source_file": FILES[-1], "line_number": number}
+        for number, row in enumerate(rows[::30], 45)
+    ]
 
 
 def _line(random: Random, batch: dict) -> dict:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from meterloom import build_session
-from meterloom.operators.hot_keys import GROUP_ROWS_OPTION
+from meterloom.operators.hot_keys import GROUP_ROWS_OPTION, PARTS_OPTION
 from meterloom.sinks.store import Store
 from tests import awkward
 from tests.builders import write_tables
@@ -45,6 +45,7 @@ def set_option(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 def tiny_groups(set_option: Callable[[str, object], None]) -> None:
     """Makes a few rows count as a hot key, so that small tables take the paths of huge ones."""
     set_option(GROUP_ROWS_OPTION, 8)
+    set_option(PARTS_OPTION, 40)
 
 
 @pytest.fixture(params=["whole", "cut"])

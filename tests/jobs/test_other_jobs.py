@@ -123,3 +123,9 @@ def test_the_archive_keeps_first_deliveries_sorted_by_day(spark, tmp_path):
 
     again = archive.compact(spark.read.parquet(str(table)), OutputFolder.in_scratch(spark))
     assert rows_of(again, "rows_in", "rows_kept") == [(1, 1), (3, 3)]
+
+
+def test_the_command_writes_any_query_by_name(spark, awkward_dir, tmp_path, capsys):
+    cli.main(["query", awkward_dir, str(tmp_path), "device_last_seen"])
+    report = json.loads(capsys.readouterr().out)
+    assert report["rows"] == spark.read.parquet(report["table"]).count() == 9

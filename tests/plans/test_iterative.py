@@ -1,9 +1,9 @@
 """The iterative signal queries against plain loops over the same rows."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
+from meterloom.operators.hot_keys import GROUP_ROWS_OPTION
 from meterloom.plans.signals import queries
 from meterloom.plans.signals.clipping import clipped_bands
 from meterloom.plans.signals.shifts import level_shifts
@@ -15,7 +15,7 @@ from tests.compare import feed_in_pandas, rows_of
 def tables_dir(request):
     if request.param == "sample":
         return f"{request.getfixturevalue('data_root')}/sf0.01"
-    request.getfixturevalue("set_option")("spark.meterloom.groupRows", 100)
+    request.getfixturevalue("set_option")(GROUP_ROWS_OPTION, 100)
     return request.getfixturevalue("awkward_dir")
 
 

@@ -1,11 +1,20 @@
 """Every query against its SQL definition, and on tables without rows."""
 
+import inspect
+from pathlib import Path
+
 import pytest
 
+from meterloom.catalogue import find_queries
 from meterloom.plans.definitions import definition
-from tests.catalogue import QUERIES, WITH_SQL
 from tests.compare import assert_same, plan_of, run_sql
 
+QUERIES = find_queries()
+WITH_SQL = [
+    name
+    for name, query in QUERIES.items()
+    if Path(inspect.getfile(query)).with_name(f"{name}.sql").exists()
+]
 ROWS_WITHOUT_INPUT = {"dq_summary": 1, "spike_threshold_sweep": 12}
 
 
