@@ -1,7 +1,5 @@
 """Typed access to JSON whose shape can't be trusted, on Spark's VARIANT type."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -14,12 +12,9 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-MEMBERS = "map<string,variant>"
-
+from meterloom.functions.evaluation import bound
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` evaluated once however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+MEMBERS = "map<string,variant>"
 
 
 def object_members(line: Column) -> Column:

@@ -13,6 +13,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterloom.functions.evaluation import computed_once
 from meterloom.operators.series import Series
 
 # Pooling more than this generates a method too long for the JVM to compile.
@@ -41,14 +42,13 @@ def with_preceding_moments(series: Series, value: Column, lengths: Collection[in
     def add_moments(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("_value", value).withColumns(summary).withColumns(earlier)
         for length in lengths:
-            # A generator keeps the optimizer from copying the arithmetic into later filters.
-            rows = rows.select("*", F.inline(F.array(_pooled(length // block, length))))
+            rows = rows.select("*", computed_once(**_pooled(length // block, length)))
         return rows.drop("_value", *summary, *earlier)
 
     return series.with_context(add_moments, before=max(lengths)).rows
 
 
-def _pooled(blocks: int, length: int) -> Column:
+def _pooled(blocks: int, length: int) -> dict[str, Column]:
     """The moments of the latest blocks together, from their offsets to the first one's mean."""
 
     def parts(name: str) -> list[Column]:
@@ -59,11 +59,11 @@ def _pooled(blocks: int, length: int) -> Column:
     shift = reduce(add, offsets) / blocks
     squares = reduce(add, [*parts("variance"), *(offset**2 for offset in offsets)])
     whole = count == length
-    return F.struct(
-        count.alias(f"count_{length}"),
-        F.when(whole, means[0] + shift).alias(f"mean_{length}"),
-        F.when(whole, F.sqrt(squares / blocks - shift**2)).alias(f"deviation_{length}"),
-    )
+    return {
+        f"count_{length}": count,
+        f"mean_{length}": F.when(whole, means[0] + shift),
+        f"deviation_{length}": F.when(whole, F.sqrt(squares / blocks - shift**2)),
+    }
 
 
 def _block_rows(lengths: Collection[int]) -> int:

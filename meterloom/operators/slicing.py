@@ -11,13 +11,15 @@ hold at least that many rows of the table. The three marks of each cut divide a
         zone 0    |   zone 1   cut   zone 2   |   zone 3    |   zone 4   cut   zone 5
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampType
 
+from meterloom.functions.evaluation import computed_once
 from meterloom.functions.measures import floor_div
 from meterloom.operators.hot_keys import find_hot_keys
 from meterloom.operators.keys import sort_key
@@ -28,6 +30,7 @@ SLICE = "_slice"
 MARGIN = "_margin"
 
 _SAMPLES_PER_SLICE = 256
+_NODE_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -36,19 +39,25 @@ class Slicing:
 
     is_cut: Column
     _place: Column
-    _marks: Column
-    _mark_count: int
+    _marks: pa.Array
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice and margin.
 
-        The binary search for its zone is unrolled into projections, which Spark compiles.
+        A row's zone is the number of marks up to its place. It is found in a search tree of at
+        most two levels, each a broadcast table, so that the marks don't weigh down the plan.
         """
-        zone = F.col("_zone")
-        rows = rows.withColumns({"_place": F.when(self.is_cut, self._place), "_zone": F.lit(0)})
-        for step in (1 << bit for bit in reversed(range(self._mark_count.bit_length()))):
-            passed = F.col("_place") >= F.get(self._marks, zone + (step - 1))
-            rows = rows.withColumn("_zone", F.when(passed, zone + step).otherwise(zone))
+        bits = len(self._marks).bit_length()
+        levels = math.ceil(bits / _NODE_BITS)
+        fan_out = 1 << math.ceil(bits / levels)
+        rows = rows.withColumns(
+            {"_place": F.when(self.is_cut, self._place), "_zone": F.when(self.is_cut, 0)}
+        )
+        for below in reversed(range(levels)):
+            stride = fan_out**below
+            nodes = _nodes(rows.sparkSession, self._marks[stride - 1 :: stride], fan_out)
+            rows = _descend(rows, nodes, fan_out)
+        zone = F.coalesce("_zone", F.lit(0))
         margin = F.when(zone % 3 == 2, -1).otherwise(zone % 3)
         placed = rows.withColumns({SLICE: floor_div(zone + 1, 3), MARGIN: margin})
         return placed.drop("_place", "_zone")
@@ -66,23 +75,16 @@ def plan_slices(
     if hot is None:
         return None
 
-    place = sort_key(*(_plain(rows, name) for name in (*by, *order)))
+    place = sort_key(*by, *order)
     stride = max(1, hot.part_rows // (_SAMPLES_PER_SLICE + 3 * reach))
     sample = (
         rows.where(hot.holds_row & (F.pmod(F.xxhash64(*by, *order), F.lit(stride)) == 0))
         .select(*by, place.alias("_place"))
         .distinct()
     )
-    count, as_json = (
-        _marks(sample, by, max(2 * reach + 1, hot.part_rows // stride), reach)
-        .agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("_place"))))
-        .first()
-    )
-    if count == 0:
-        return None
-    kind = sample.schema["_place"].dataType.simpleString()
-    marks = F.from_json(F.lit(as_json), f"array<{kind}>")
-    return Slicing(hot.holds_row, place.cast(kind), marks, count)
+    marks = _marks(sample, by, max(2 * reach + 1, hot.part_rows // stride), reach)
+    in_order = marks.agg(F.sort_array(F.collect_list("_place"))).toArrow()[0][0].values
+    return Slicing(hot.holds_row, place, in_order) if len(in_order) else None
 
 
 def _marks(sample: DataFrame, by: Sequence[str], spacing: int, reach: int) -> DataFrame:
@@ -94,9 +96,22 @@ def _marks(sample: DataFrame, by: Sequence[str], spacing: int, reach: int) -> Da
     ).where((rank - cut).isin(-reach, 0, reach) & cut.between(1, F.col("_samples") - reach))
 
 
-def _plain(rows: DataFrame, name: str) -> Column:
-    """The column in a form that sorts alike and passes through JSON unchanged."""
-    kind = rows.schema[name].dataType
-    if isinstance(kind, TimestampType):
-        return F.unix_micros(name)
-    return F.unix_date(name) if isinstance(kind, DateType) else F.col(name)
+def _nodes(spark: SparkSession, marks: pa.Array, fan_out: int) -> DataFrame:
+    starts = range(0, len(marks), fan_out)
+    grouped = pa.ListArray.from_arrays([*starts, len(marks)], marks)
+    return spark.createDataFrame(pa.table({"_node": range(len(starts)), "_marks": grouped}))
+
+
+def _descend(rows: DataFrame, nodes: DataFrame, fan_out: int) -> DataFrame:
+    """Refine ``_zone`` by a binary search in its node, unrolled so that Spark compiles it."""
+    passed = F.col("_passed")
+    searching = rows.join(F.broadcast(nodes), F.col("_zone") == F.col("_node"), "left")
+    searching = searching.withColumn("_passed", F.lit(0))
+    step = fan_out // 2
+    while step:
+        beyond = F.col("_place") >= F.get("_marks", passed + (step - 1))
+        searching = searching.withColumn("_passed", F.when(beyond, passed + step).otherwise(passed))
+        step //= 2
+    # Substituted into one another, the steps would grow exponentially.
+    refined = computed_once(_zone=F.col("_zone") * fan_out + passed)
+    return searching.select(*rows.drop("_zone").columns, refined)

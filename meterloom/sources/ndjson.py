@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from meterloom import schemas
-from meterloom.functions.json_values import bound, decode_members, object_members
+from meterloom.functions.evaluation import bound, computed_once
+from meterloom.functions.json_values import decode_members, object_members
 from meterloom.schemas import POSITION
 from meterloom.sinks import files
 from meterloom.sinks.scratch import materialize
@@ -131,8 +132,7 @@ def with_members(lines: DataFrame) -> DataFrame:
     Of a repeated name the last counts, which takes a session option that this call turns on.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # A generator keeps the optimizer from copying the parse into every later filter.
-    return lines.withColumn("members", F.explode(F.array(object_members(F.col("line_text")))))
+    return lines.select("*", computed_once(members=object_members(F.col("line_text"))))
 
 
 def _pin_split_size(spark: SparkSession) -> None:

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from meterloom.operators import quantiles
 from meterloom.operators.asof import with_latest, with_next
-from meterloom.operators.hot_keys import GROUP_ROWS_OPTION
+from meterloom.operators.hot_keys import GROUP_ROWS_OPTION, PARTS_OPTION
 from meterloom.operators.rolling import with_preceding_moments
 from meterloom.operators.series import MAX, MIN, SUM, Over, Running, Series
 from meterloom.operators.slicing import MARGIN, SLICE, plan_slices
 from meterloom.operators.smoothing import with_ewma
 from meterloom.operators.trailing import with_trailing
+from meterloom.sinks.scratch import materialize
 from tests.builders import at
 from tests.compare import assert_same, plan_of, rows_of
 
@@ -80,6 +81,15 @@ def test_a_hot_key_is_cut_evenly_even_if_all_its_rows_share_one_instant(spark, s
     assert assigned[assigned["key"] != -1][SLICE].nunique() == 1
 
 
+def test_as_many_cuts_as_a_large_cluster_makes_can_be_planned(spark, set_option):
+    set_option(GROUP_ROWS_OPTION, 8)
+    set_option(PARTS_OPTION, 2500)
+    rows = spark.range(200_000).select(F.lit("hot").alias("key"), "id")
+    series = Series.of(rows, ["key"], ["id"]).with_neighbours(["id"])
+    totals = series.with_running(total=Running(SUM, F.col("previous_id"))).rows
+    assert totals.where("2 * total = id * (id - 1)").count() == 199_999
+
+
 def test_chained_steps_share_one_shuffle(gappy):
     series = Series.of(gappy, ["key"], ["ts", "id"]).with_neighbours(["x"])
     totals = series.with_running(so_far=Running(SUM, F.col("previous_x"))).rows
@@ -87,9 +97,10 @@ def test_chained_steps_share_one_shuffle(gappy):
 
 
 def test_a_cut_key_gets_its_neighbours_without_a_second_scan(gappy, tiny_groups):
-    plan = plan_of(Series.of(gappy, ["key"], ["id"]).with_neighbours(["x"]).rows)
+    stored = materialize(gappy, "rows")
+    plan = plan_of(Series.of(stored, ["key"], ["id"]).with_neighbours(["x"]).rows)
     assert f"hashpartitioning({SLICE}" in plan
-    assert (plan.count("Scan"), plan.count("Exchange")) == (1, 1)
+    assert (plan.count("FileScan"), plan.count(" Exchange ")) == (1, 1)
 
 
 def test_as_of_joins_find_the_nearest_event(spark, either_way):
