@@ -15,7 +15,8 @@ from meterloom import schemas
 from meterloom.plans.ingest.curation import first_copies, kept_readings, screen
 from meterloom.plans.metering.billing import bill, restatements
 from meterloom.plans.metering.hourly import device_hours
-from meterloom.plans.quality.anomalies import detect_anomalies
+from meterloom.plans.quality.anomalies import reading_anomalies, silence_anomalies
+from meterloom.plans.quality.silence import reported_hours
 from meterloom.plans.quality.summary import RunSummary, count_anomalies, count_ingest
 from meterloom.session import side_by_side
 from meterloom.settings import DEFAULTS, Settings
@@ -67,8 +68,8 @@ def run(
             on_written(table.name)
         return stored
 
-    def judge(readings: DataFrame) -> dict[str, int]:
-        anomalies = detect_anomalies(readings, devices, settings)
+    def flag(readings: DataFrame, silences: DataFrame) -> dict[str, int]:
+        anomalies = reading_anomalies(readings, settings).unionByName(silences)
         return count_anomalies(publish(outputs.ANOMALIES, anomalies))
 
     def meter(readings: DataFrame) -> None:
@@ -77,13 +78,17 @@ def run(
             publish(outputs.BILLING, bill(hourly, rate_card))
 
     with cached(screen(first_copies(batches), devices)) as screened:
-        ingest = count_ingest(screened)
+        readings = kept_readings(screened)
+        ingest, silences = side_by_side(
+            spark,
+            lambda: count_ingest(screened),
+            lambda: silence_anomalies(reported_hours(readings), devices, settings),
+        )
         _log.info("read %d files: %s", len(uploads.names), ingest)
         files.write_text(spark, f"{out_dir}/{_STATUS_FILE}", _WRITING)
-        readings = kept_readings(screened)
         by_rule, *_ = side_by_side(
             spark,
-            lambda: judge(readings),
+            lambda: flag(readings, silences),
             lambda: meter(readings),
             lambda: publish(outputs.CURATED, readings),
         )

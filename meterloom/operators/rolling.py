@@ -7,8 +7,6 @@ a difference of running sums, loses no precision after an outlier.
 
 import math
 from collections.abc import Collection
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +16,7 @@ from meterloom.operators.series import Series
 
 # Pooling more than this generates a method too long for the JVM to compile.
 _MAX_BLOCKS = 6
+_PARTS = ("count", "mean", "variance")
 
 
 def with_preceding_moments(series: Series, value: Column, lengths: Collection[int]) -> DataFrame:
@@ -36,7 +35,7 @@ def with_preceding_moments(series: Series, value: Column, lengths: Collection[in
     earlier = {
         f"_{part}_{age}": F.lag(f"_{part}_0", age * block).over(window)
         for age in range(1, max(lengths) // block)
-        for part in ("count", "mean", "variance")
+        for part in _PARTS
     }
 
     def add_moments(rows: DataFrame) -> DataFrame:
@@ -50,19 +49,18 @@ def with_preceding_moments(series: Series, value: Column, lengths: Collection[in
 
 def _pooled(blocks: int, length: int) -> dict[str, Column]:
     """The moments of the latest blocks together, from their offsets to the first one's mean."""
-
-    def parts(name: str) -> list[Column]:
-        return [F.coalesce(f"_{name}_{age}", F.lit(0)) for age in range(blocks)]
-
-    count, means = reduce(add, parts("count")), parts("mean")
-    offsets = [mean - means[0] for mean in means]
-    shift = reduce(add, offsets) / blocks
-    squares = reduce(add, [*parts("variance"), *(offset**2 for offset in offsets)])
-    whole = count == length
+    counts, means, variances = (
+        [f"coalesce(_{part}_{age}, 0)" for age in range(blocks)] for part in _PARTS
+    )
+    offsets = [f"({mean} - {means[0]})" for mean in means]
+    count = " + ".join(counts)
+    shift = f"({' + '.join(offsets)}) / {blocks}"
+    squares = " + ".join([*variances, *(f"pow({offset}, 2)" for offset in offsets)])
+    variance = f"({squares}) / {blocks} - pow({shift}, 2)"
     return {
-        f"count_{length}": count,
-        f"mean_{length}": F.when(whole, means[0] + shift),
-        f"deviation_{length}": F.when(whole, F.sqrt(squares / blocks - shift**2)),
+        f"count_{length}": F.expr(count),
+        f"mean_{length}": F.expr(f"if({count} = {length}, {means[0]} + {shift}, NULL)"),
+        f"deviation_{length}": F.expr(f"if({count} = {length}, sqrt({variance}), NULL)"),
     }
 
 

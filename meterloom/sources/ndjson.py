@@ -30,17 +30,16 @@ class UploadFiles:
     """
 
     names: tuple[str, ...]
-    _text: DataFrame
+    _as_files: DataFrame
+    _as_lines: DataFrame
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "UploadFiles":
         """List the ``*.ndjson`` files directly under the data folder's ``raw/readings``."""
         folder = f"{data_dir}/{UPLOAD_FOLDER}"
         depth = files.locate(spark, folder)[1].toUri().getPath().count("/") + 1
-        text = spark.read.text(
-            folder, lineSep="\n", pathGlobFilter="*.ndjson", recursiveFileLookup=True
-        )
-        paths = [urlsplit(uri).path for uri in text.inputFiles()]
+        as_files, as_lines = _scans(spark, folder, pathGlobFilter="*.ndjson")
+        paths = [urlsplit(uri).path for uri in as_files.inputFiles()]
         names = sorted(
             f"{UPLOAD_FOLDER}/{unquote(path.rpartition('/')[2])}"
             for path in paths
@@ -48,42 +47,27 @@ class UploadFiles:
         )
         if len(names) < len(paths):
             return cls.named(spark, data_dir, names)
-        return cls(tuple(names), text)
+        return cls(tuple(names), as_files, as_lines)
 
     @classmethod
     def named(cls, spark: SparkSession, data_dir: str, names: Sequence[str]) -> "UploadFiles":
         """Take just the given files, named relative to the data folder."""
         paths = [f"{data_dir}/{name.translate(_GLOB_ESCAPES)}" for name in names]
-        return cls(tuple(names), spark.read.text(paths, lineSep="\n"))
+        return cls(tuple(names), *_scans(spark, paths))
 
-    def lines(self) -> DataFrame:
+    def lines(self, whole_file_bytes: int = 16 * 2**20) -> DataFrame:
         """One row per line, blank ones too: source_file, 0-based line_number and line_text.
 
-        A large file is read by many tasks, none of which knows where its split starts in lines.
-        A first pass therefore counts the lines of each split, and the second adds the counts of
-        earlier splits to a line's place in its own. No file has to pass through one task.
+        Spark has no column for a text's line number. A file of up to ``whole_file_bytes`` is read
+        as one value and divided. Larger ones are read by many tasks, at the cost of a second pass.
         """
-        _pin_split_size(self._text.sparkSession)
-        scanned = self._text.select(
-            F.col("_metadata.file_name").alias("_file_name"),
-            F.col("_metadata.file_block_start").alias("_split_start"),
-            F.monotonically_increasing_id().alias("_serial"),
-            F.col("value").alias("line_text"),
-        )
-        in_file = Window.partitionBy("_file_name").orderBy("_split_start")
-        splits = (
-            scanned.groupBy(*_SPLIT)
-            .agg(F.min("_serial").alias("_first_serial"), F.count("*").alias("_lines"))
-            .withColumn("_lines_before", F.sum("_lines").over(in_file) - F.col("_lines"))
-        )
-        place = F.col("_serial") - F.col("_first_serial")
-        changed = F.raise_error(F.concat(F.lit("file changed while being read: "), "_file_name"))
-        line_number = F.when(place.between(0, F.col("_lines") - 1), F.col("_lines_before") + place)
-        return scanned.join(materialize(splits, "splits"), list(_SPLIT), "left").select(
-            _relative_path(F.col("_file_name")).alias("source_file"),
-            line_number.otherwise(changed).alias("line_number"),
-            "line_text",
-        )
+        is_small = F.col("_metadata.file_size") <= whole_file_bytes
+        lines = _divided(self._as_files.where(is_small))
+        large = self._as_lines.where(~is_small)
+        if not large.isEmpty():
+            lines = lines.unionByName(_numbered_by_split(large))
+        path = _relative_path(F.col("_file_name")).alias("source_file")
+        return lines.select(path, F.col("line_number").cast("long"), "line_text")
 
     def batches(self, schema: StructType = schemas.BATCH, strict: bool = True) -> DataFrame:
         """One batch per line, as ``parse_batches`` or, if not strict, ``decode_batches`` has it."""
@@ -135,6 +119,46 @@ def with_members(lines: DataFrame) -> DataFrame:
     return lines.select("*", computed_once(members=object_members(F.col("line_text"))))
 
 
+def _scans(spark: SparkSession, paths: str | list[str], **options: str) -> list[DataFrame]:
+    """The files with a row per file, and with a row per line."""
+    options |= {"lineSep": "\n", "recursiveFileLookup": "true"}
+    return [spark.read.text(paths, wholetext=whole, **options) for whole in (True, False)]
+
+
+def _divided(texts: DataFrame) -> DataFrame:
+    # A line feed ends a line, so the last one starts no other.
+    ended = F.col("value").endswith("\n").cast("int")
+    lines = bound(F.split("value", "\n"), lambda parts: F.slice(parts, 1, F.size(parts) - ended))
+    return texts.select(_file_name(), F.posexplode(lines).alias("line_number", "line_text"))
+
+
+def _numbered_by_split(lines: DataFrame) -> DataFrame:
+    """Count each split's lines, then add those of earlier splits to a line's place in its own."""
+    _pin_split_size(lines.sparkSession)
+    scanned = lines.select(
+        _file_name(),
+        F.col("_metadata.file_block_start").alias("_split_start"),
+        F.monotonically_increasing_id().alias("_serial"),
+        F.col("value").alias("line_text"),
+    )
+    in_file = Window.partitionBy("_file_name").orderBy("_split_start")
+    splits = (
+        scanned.groupBy(*_SPLIT)
+        .agg(F.min("_serial").alias("_first_serial"), F.count("*").alias("_lines"))
+        .withColumn("_lines_before", F.sum("_lines").over(in_file) - F.col("_lines"))
+    )
+    place = F.col("_serial") - F.col("_first_serial")
+    changed = F.raise_error(F.concat(F.lit("file changed while being read: "), "_file_name"))
+    line_number = F.when(place.between(0, F.col("_lines") - 1), F.col("_lines_before") + place)
+    return scanned.join(materialize(splits, "splits"), list(_SPLIT), "left").select(
+        "_file_name", line_number.otherwise(changed).alias("line_number"), "line_text"
+    )
+
+
+def _file_name() -> Column:
+    return F.col("_metadata.file_name").alias("_file_name")
+
+
 def _pin_split_size(spark: SparkSession) -> None:
     """Make both passes cut the files alike, even if executors come or go in between."""
     option = "spark.sql.files.minPartitionNum"

@@ -13,17 +13,21 @@ from tests.compare import rows_of
 GOOD = json.dumps(upload("b1", [reading(0)]))
 
 
-def test_lines_are_numbered_across_many_splits(spark, tmp_path, set_option):
+@pytest.mark.parametrize("whole_file_bytes", [0, 1000, 10**6])
+def test_line_numbers_do_not_depend_on_how_files_are_read(
+    spark, tmp_path, set_option, whole_file_bytes
+):
     set_option("spark.sql.files.maxPartitionBytes", 1009)
     set_option("spark.sql.files.openCostInBytes", 10)
     texts = ["" if n % 7 == 0 else f"{n}\rü" + "x" * (n % 50) for n in range(900)]
     texts[40] = "longer than two splits " * 130
-    names = ["a copy+1.ndjson", "b%20[1].ndjson"]
-    uploads = UploadFiles.in_folder(spark, write_data_folder(tmp_path, dict.fromkeys(names, texts)))
-    assert rows_of(uploads.lines()) == [
+    files = {"a b+1.ndjson": texts, "b%20[1].ndjson": texts[:8], "c.ndjson": [""], "d.ndjson": []}
+    data_dir = write_data_folder(tmp_path, files)
+    (tmp_path / "raw" / "readings" / "e.ndjson").write_text("no line feed")
+    assert rows_of(UploadFiles.in_folder(spark, data_dir).lines(whole_file_bytes)) == [
         (f"raw/readings/{name}", number, text)
-        for name in names
-        for number, text in enumerate(texts)
+        for name, content in (files | {"e.ndjson": ["no line feed"]}).items()
+        for number, text in enumerate(content)
     ]
 
 
