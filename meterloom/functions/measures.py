@@ -9,6 +9,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Well above the relative error of a computed mean, and far below any sensor's resolution.
+FLOAT_NOISE = 1e-13
+
 
 def nan_to_null(measure: Column | str) -> Column:
     """The measure, with NaN as null."""
@@ -25,6 +28,15 @@ def finite(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
+def is_beyond(value: Column, mean: Column, allowed: Column) -> Column:
+    """Whether the value lies strictly further from the mean than allowed.
+
+    Redelivered readings make exact ties common: among 27 copies of one value, 3 of another lie
+    precisely three deviations out. The last bits of a sum must not decide such a tie.
+    """
+    return F.abs(value - mean) > allowed + FLOAT_NOISE * (F.abs(mean) + allowed)
+
+
 def total(values: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, or zero if there are none."""
     return F.coalesce(F.sum(values), F.lit(0))

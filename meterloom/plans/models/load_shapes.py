@@ -43,13 +43,14 @@ def cluster_devices(readings: DataFrame, clusters: int = 4, seed: int = 0) -> Da
         .select("device_id", F.transform("curve", lambda x: x / F.col("spread")).alias("shape"))
     )
     shapes = materialize(shaped, "shapes")
-    # KMeans fails unless it has two different points.
-    if shapes.select("shape").distinct().limit(2).count() < 2:
+    # KMeans fails unless it has a different point for each of at least two clusters.
+    clusters = shapes.select("shape").distinct().limit(clusters).count()
+    if clusters < 2:
         assigned = shapes.withColumn("cluster_id", F.lit(0))
     else:
         points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster_id")
-        assigned = kmeans.fit(points).transform(points)
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, solver="row")
+        assigned = kmeans.setPredictionCol("cluster_id").fit(points).transform(points)
 
     mean_shape = F.array(*(F.avg(F.col("shape")[hour]) for hour in range(_HOURS)))
     centres = assigned.groupBy("cluster_id").agg(mean_shape.alias("centre"))

@@ -1,3 +1,4 @@
+-- The tiny margin keeps float noise from turning an exact tie with the threshold into a hit.
 -- uses: kept_readings
 WITH baselined AS (
     SELECT *, count(*) FILTER (isfinite(value)) OVER history = 30
@@ -29,7 +30,7 @@ hits AS (
     FROM kept_readings WHERE state = 'FAULT'
     UNION ALL
     SELECT 'R3', device_id, site_id, ts, 'warning', batch_id, printf('%.2f', (value - mu) / sigma), reading_pos
-    FROM baselined WHERE judged AND abs(value - mu) > 5 * sigma
+    FROM baselined WHERE judged AND abs(value - mu) > (5 + 1e-8) * sigma
     UNION ALL
     SELECT 'R4', device_id, site_id, hour_utc, 'error', NULL, strftime(hour_utc, '%Y-%m-%dT%H:00:00.000Z'), 0
     FROM expected_hours

@@ -1,3 +1,4 @@
+-- The tiny margin keeps float noise from turning an exact tie with the threshold into a hit.
 WITH baselined AS (
     SELECT device_id, history_rows,
            NOT isnan(value)
@@ -17,8 +18,8 @@ WITH baselined AS (
 )
 SELECT history_rows, threshold,
        count(*) FILTER (is_judged) AS judged,
-       count(*) FILTER (is_judged AND distance > threshold * sigma) AS hits,
-       count(DISTINCT device_id) FILTER (is_judged AND distance > threshold * sigma) AS devices_hit
+       count(*) FILTER (is_judged AND distance > (threshold + 1e-8) * sigma) AS hits,
+       count(DISTINCT device_id) FILTER (is_judged AND distance > (threshold + 1e-8) * sigma) AS devices_hit
 FROM (SELECT history_rows, unnest([3, 4, 5, 6]) AS threshold FROM (SELECT unnest([15, 30, 60]) AS history_rows))
 LEFT JOIN baselined USING (history_rows)
 GROUP BY ALL

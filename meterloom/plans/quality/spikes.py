@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.measures import finite, nan_to_null, total
+from meterloom.functions.measures import finite, is_beyond, nan_to_null, total
 from meterloom.operators.rolling import with_preceding_moments
 from meterloom.operators.series import Series
 from meterloom.plans.readings import device_series
@@ -28,11 +28,10 @@ def spikes(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def spikes_in(series: Series, settings: Settings = DEFAULTS) -> DataFrame:
     """The readings that spike in the series' own order. A flat history judges nothing."""
-    deviation, sigma = nan_to_null("value") - F.col("mu"), F.col("sigma")
     return (
         _baselined(series, settings)
-        .where((sigma > 0) & (F.abs(deviation) > settings.spike_sigmas * sigma))
-        .withColumn("z_score", F.try_divide(deviation, sigma))
+        .where(_is_spike("mu", "sigma", settings.spike_sigmas))
+        .withColumn("z_score", F.try_divide(F.col("value") - F.col("mu"), "sigma"))
     )
 
 
@@ -50,12 +49,11 @@ def threshold_sweep(
 
     per_device, outcomes = [], []
     for rows in histories:
-        mu, sigma = F.col(f"mean_{rows}"), F.col(f"deviation_{rows}")
-        distance = F.when(sigma > 0, F.abs(nan_to_null("value") - mu))
-        per_device.append(F.count(distance).alias(f"judged_{rows}"))
+        mu, sigma = f"mean_{rows}", f"deviation_{rows}"
+        per_device.append(F.count_if(_is_judged(sigma)).alias(f"judged_{rows}"))
         for index, threshold in enumerate(thresholds):
             hits = f"hits_{rows}_{index}"
-            per_device.append(F.count_if(distance > threshold * sigma).alias(hits))
+            per_device.append(F.count_if(_is_spike(mu, sigma, threshold)).alias(hits))
             outcomes.append(
                 F.struct(
                     F.lit(rows).alias("history_rows"),
@@ -69,6 +67,14 @@ def threshold_sweep(
     return fleet.select(F.inline("outcomes"))
 
 
+def _is_judged(sigma: str) -> Column:
+    return (F.col(sigma) > 0) & nan_to_null("value").isNotNull()
+
+
+def _is_spike(mu: str, sigma: str, sigmas: float) -> Column:
+    return _is_judged(sigma) & is_beyond(F.col("value"), F.col(mu), sigmas * F.col(sigma))
+
+
 def _baselined(series: Series, settings: Settings) -> DataFrame:
     rows = settings.spike_history
     return with_preceding_moments(series, finite("value"), [rows]).withColumnsRenamed(

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from meterloom.functions.measures import is_finite
+from meterloom.functions.measures import FLOAT_NOISE, is_beyond, is_finite
 from meterloom.operators.groups import solve_per_group
 from meterloom.operators.hot_keys import attach_salted
 from meterloom.plans.readings import having
@@ -40,7 +40,8 @@ def clipped_bands(readings: DataFrame, sigmas: float = 3.0, max_passes: int = 10
 def _clip_in_one_task(device: pd.DataFrame, sigmas: float, max_passes: int) -> pd.DataFrame:
     kept, passes = np.sort(device["value"].to_numpy()), 0
     while passes < max_passes and kept[0] < kept[-1]:
-        inside = kept[np.abs(kept - kept.mean()) <= sigmas * kept.std()]
+        mean, allowed = kept.mean(), sigmas * kept.std()
+        inside = kept[np.abs(kept - mean) <= allowed + FLOAT_NOISE * (abs(mean) + allowed)]
         if len(inside) == len(kept):
             break
         kept, passes = inside, passes + 1
@@ -55,7 +56,7 @@ def _clip_across_tasks(values: DataFrame, sigmas: float, max_passes: int) -> Dat
     value, mean = F.col("value"), F.col("clipped_mean")
     low, high = F.col("low"), F.col("high")
     allowed = sigmas * F.col("clipped_std")
-    has_outlier = (low < high) & (F.greatest(high - mean, mean - low) > allowed)
+    has_outlier = (low < high) & (is_beyond(low, mean, allowed) | is_beyond(high, mean, allowed))
 
     def measured(groups: GroupedData, passes: int) -> DataFrame:
         spread = F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0)
@@ -77,7 +78,7 @@ def _clip_across_tasks(values: DataFrame, sigmas: float, max_passes: int) -> Dat
             break
         settled.append(bands.where(~has_outlier))
         inside = attach_salted(values, unsettled, ["device_id"]).where(
-            value.between(low, high) & (F.abs(value - mean) <= allowed)
+            value.between(low, high) & ~is_beyond(value, mean, allowed)
         )
         bands = measured(inside.groupBy("device_id", "value_count"), passes)
     return reduce(DataFrame.unionByName, settled, bands).drop("low", "high")

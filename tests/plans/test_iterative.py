@@ -48,6 +48,15 @@ def test_clipping_stops_after_its_last_pass_or_at_equal_values(spark, either_way
     assert rows_of(bands, "clipped_std")[0] == (0.0,)
 
 
+def test_a_value_exactly_three_deviations_out_is_kept(spark, either_way):
+    samples = [
+        sample(0, device_id=f"d{number}", value=200.1 + 0.007 * number * (place == 0))
+        for number in range(1, 21)
+        for place in range(10)
+    ]
+    assert rows_of(clipped_bands(feed(spark, *samples)), "kept_count") == [(10,)] * 20
+
+
 def test_probe_offsets(spark, tables_dir):
     probe = ["site_id", "device_id"]
     readings = feed_in_pandas(tables_dir, *probe, "ts", "temperature")

@@ -174,6 +174,16 @@ def test_flat_and_incomplete_curves_are_not_clustered_and_twins_share_a_cluster(
     assert rows_of(peers, "peer_rank", "peer_device_id") == [(1, "rising"), (2, "flat")]
 
 
+def test_fewer_shapes_than_clusters_each_get_their_own(spark):
+    samples = [
+        sample(hour * HOUR, device_id=f"d{number}", rate=float(hour == number % 3))
+        for number in range(6)
+        for hour in range(24)
+    ]
+    clustered = load_shapes.cluster_devices(feed(spark, *samples))
+    assert rows_of(clustered, "cluster_id", "distance") == [(n // 2, 0.0) for n in range(6)]
+
+
 def test_similar_days_are_nearly_the_nearest(spark, large):
     curves = mean_rates(large, "device_id", "day")
     vectors, owners = curves.to_numpy(), curves.index.codes[0]

@@ -1,8 +1,12 @@
 import math
+from fractions import Fraction
+from random import Random
+from statistics import mean, pvariance
 
 from meterloom import Settings, schemas
 from meterloom.plans.ingest.curation import curate
 from meterloom.plans.quality.anomalies import detect_anomalies, reading_anomalies
+from meterloom.plans.quality.spikes import threshold_sweep
 from tests.builders import HOUR, at, batches, device, feed, reading, registry, sample, upload
 from tests.compare import rows_of
 
@@ -39,6 +43,22 @@ def test_a_spike_needs_a_full_varying_history_and_over_five_population_sigmas(sp
     ]
 
 
+def test_exact_ties_among_redelivered_readings_are_no_hits(spark):
+    random = Random(0)
+    levels = [random.randrange(200_000, 200_900) / 1000 for _ in range(20)]
+    values = [level for level in levels for _ in range(70)]
+
+    def exact_hits(rows, threshold):
+        exact = [Fraction(value) for value in values]
+        cases = ((exact[end - rows : end], exact[end]) for end in range(rows, len(exact)))
+        return sum(0 < threshold**2 * pvariance(past) < (x - mean(past)) ** 2 for past, x in cases)
+
+    swept = threshold_sweep(feed(spark, *series("d1", values)), (30, 60), (2, 3))
+    assert rows_of(swept, "history_rows", "threshold", "hits") == [
+        (rows, threshold, exact_hits(rows, threshold)) for rows in (30, 60) for threshold in (2, 3)
+    ]
+
+
 def test_silence_runs_from_the_first_whole_hour_to_the_last_reading(spark):
     devices = registry(
         spark,
