@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 from meterloom import schemas
 from meterloom.functions.evaluation import bound, computed_once
 from meterloom.functions.json_values import decode_members, object_members
+from meterloom.operators.keys import among
 from meterloom.schemas import POSITION
 from meterloom.sinks import files
 from meterloom.sinks.scratch import materialize
@@ -30,16 +31,16 @@ class UploadFiles:
     """
 
     names: tuple[str, ...]
-    _as_files: DataFrame
-    _as_lines: DataFrame
+    _paths: list[str]
+    _listing: DataFrame
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "UploadFiles":
         """List the ``*.ndjson`` files directly under the data folder's ``raw/readings``."""
         folder = f"{data_dir}/{UPLOAD_FOLDER}"
         depth = files.locate(spark, folder)[1].toUri().getPath().count("/") + 1
-        as_files, as_lines = _scans(spark, folder, pathGlobFilter="*.ndjson")
-        paths = [urlsplit(uri).path for uri in as_files.inputFiles()]
+        listing = _scan(spark, [folder], "binaryFile")
+        paths = [urlsplit(uri).path for uri in listing.inputFiles()]
         names = sorted(
             f"{UPLOAD_FOLDER}/{unquote(path.rpartition('/')[2])}"
             for path in paths
@@ -47,13 +48,13 @@ class UploadFiles:
         )
         if len(names) < len(paths):
             return cls.named(spark, data_dir, names)
-        return cls(tuple(names), as_files, as_lines)
+        return cls(tuple(names), [folder], listing)
 
     @classmethod
     def named(cls, spark: SparkSession, data_dir: str, names: Sequence[str]) -> "UploadFiles":
         """Take just the given files, named relative to the data folder."""
         paths = [f"{data_dir}/{name.translate(_GLOB_ESCAPES)}" for name in names]
-        return cls(tuple(names), *_scans(spark, paths))
+        return cls(tuple(names), paths, _scan(spark, paths, "binaryFile"))
 
     def lines(self, whole_file_bytes: int = 16 * 2**20) -> DataFrame:
         """One row per line, blank ones too: source_file, 0-based line_number and line_text.
@@ -62,10 +63,13 @@ class UploadFiles:
         as one value and divided. Larger ones are read by many tasks, at the cost of a second pass.
         """
         is_small = F.col("_metadata.file_size") <= whole_file_bytes
-        lines = _divided(self._as_files.where(is_small))
-        large = self._as_lines.where(~is_small)
-        if not large.isEmpty():
-            lines = lines.unionByName(_numbered_by_split(large))
+        lines = _divided(self._listing.where(is_small))
+        large_files = self._listing.where(~is_small).select(_file_name())
+        if not large_files.isEmpty():
+            text = _scan(lines.sparkSession, self._paths, "text").where(~is_small)
+            # This scan lists the files anew, and may find more.
+            listed = materialize(large_files, "large-files")
+            lines = lines.unionByName(among(_numbered_by_split(text), listed, listed.columns))
         path = _relative_path(F.col("_file_name")).alias("source_file")
         return lines.select(path, F.col("line_number").cast("long"), "line_text")
 
@@ -119,17 +123,18 @@ def with_members(lines: DataFrame) -> DataFrame:
     return lines.select("*", computed_once(members=object_members(F.col("line_text"))))
 
 
-def _scans(spark: SparkSession, paths: str | list[str], **options: str) -> list[DataFrame]:
-    """The files with a row per file, and with a row per line."""
-    options |= {"lineSep": "\n", "recursiveFileLookup": "true"}
-    return [spark.read.text(paths, wholetext=whole, **options) for whole in (True, False)]
+def _scan(spark: SparkSession, paths: list[str], file_format: str) -> DataFrame:
+    # A recursive lookup turns partition discovery off, so that no subfolder adds columns.
+    options = {"pathGlobFilter": "*.ndjson", "recursiveFileLookup": True, "lineSep": "\n"}
+    return spark.read.format(file_format).options(**options).load(paths)
 
 
-def _divided(texts: DataFrame) -> DataFrame:
+def _divided(whole_files: DataFrame) -> DataFrame:
+    text = F.col("content").cast("string")
     # A line feed ends a line, so the last one starts no other.
-    ended = F.col("value").endswith("\n").cast("int")
-    lines = bound(F.split("value", "\n"), lambda parts: F.slice(parts, 1, F.size(parts) - ended))
-    return texts.select(_file_name(), F.posexplode(lines).alias("line_number", "line_text"))
+    ended = text.endswith("\n").cast("int")
+    lines = bound(F.split(text, "\n"), lambda parts: F.slice(parts, 1, F.size(parts) - ended))
+    return whole_files.select(_file_name(), F.posexplode(lines).alias("line_number", "line_text"))
 
 
 def _numbered_by_split(lines: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ def test_line_numbers_do_not_depend_on_how_files_are_read(
     files = {"a b+1.ndjson": texts, "b%20[1].ndjson": texts[:8], "c.ndjson": [""], "d.ndjson": []}
     data_dir = write_data_folder(tmp_path, files)
     (tmp_path / "raw" / "readings" / "e.ndjson").write_text("no line feed")
-    assert rows_of(UploadFiles.in_folder(spark, data_dir).lines(whole_file_bytes)) == [
+    uploads = UploadFiles.in_folder(spark, data_dir)
+    write_data_folder(tmp_path, {"landed after the listing.ndjson": texts})
+    assert rows_of(uploads.lines(whole_file_bytes)) == [
         (f"raw/readings/{name}", number, text)
         for name, content in (files | {"e.ndjson": ["no line feed"]}).items()
         for number, text in enumerate(content)
