@@ -1,4 +1,4 @@
-"""The queries by name: all public functions of the package's ``queries`` modules."""
+"""The telemetry queries by name: all public functions of the ``queries`` modules."""
 
 import importlib
 import inspect
@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_TELEMETRY = ("meterloom.jobs", "meterloom.plans")
 
-def find_queries(package: str = "meterloom") -> dict[str, Query]:
-    """Each query of a package, as a function of a session and a folder of tables."""
-    found = pkgutil.walk_packages(importlib.import_module(package).__path__, f"{package}.")
-    modules = [importlib.import_module(m.name) for m in found if m.name.endswith(".queries")]
+
+def find_queries(*packages: str) -> dict[str, Query]:
+    """Each query of some packages, as a function of a session and a folder of tables."""
+    modules = [
+        importlib.import_module(found.name)
+        for package in packages or _TELEMETRY
+        for found in pkgutil.walk_packages(importlib.import_module(package).__path__, f"{package}.")
+        if found.name.endswith(".queries")
+    ]
     return {
         name: function
         for module in modules
