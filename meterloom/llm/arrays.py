@@ -50,6 +50,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def logistic(logits: np.ndarray) -> np.ndarray:
+    """The probabilities for some log-odds, without overflow."""
+    return np.exp(np.minimum(logits, 0)) / (1 + np.exp(-np.abs(logits)))
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, and their offsets."""
     _, offsets, data = (wide := texts.cast(pa.large_binary())).buffers()

@@ -54,26 +54,38 @@ def ledger(docs: DataFrame, *facts: Column | str) -> DataFrame:
     return materialize(numbered, "ledger")
 
 
-def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents that stay, given ``row_key`` and ``kept`` for each; of twins, one at most.
+def sample_at_most(rows: DataFrame, limit: int, by: Column | str) -> DataFrame:
+    """A repeatable random sample of at most ``limit`` rows, drawn by the hash of ``by``.
+
+    A threshold on the hash comes first, so that the tasks don't each pass on ``limit`` rows.
+    """
+    draw = F.xxhash64(by).bitwiseAND((1 << 52) - 1) / (1 << 52)
+    share = (2 * limit + 100) / max(1, rows.count())
+    return rows.where(draw < share).distinct().orderBy(draw, *rows.columns).limit(limit)
 
-    The keys of rows that go are broadcast if a count shows them to be few, so that no text is
-    shuffled. Otherwise they are joined, and adaptive execution splits a flood of twins.
+
+def matching_rows(docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents whose ``row_key`` is in a stored table, or with ``left_anti`` those without.
+
+    The keys are broadcast if a count shows them to be few, so that no text is shuffled.
+    Otherwise they are joined, and adaptive execution splits a flood of twins.
     """
+    key = spare_name()
+    side = keys.select(F.col(ROW_KEY).alias(key))
+    if side.count() <= _BROADCAST_KEYS:
+        side = F.broadcast(side)
+    return docs.join(side, row_key(docs).eqNullSafe(F.col(key)), how)
+
+
+def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents that stay, given ``row_key`` and ``kept`` for each; of twins, one at most."""
     fates = decisions.groupBy(ROW_KEY).agg(
         F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays")
     )
     touched = materialize(fates.where(~F.col("all_stay")), "dropped")
-    keys, thinned = touched.agg(F.count("*"), F.count_if("one_stays")).first()
+    untouched, thinned = matching_rows(docs, touched, "left_anti"), touched.where("one_stays")
+    if thinned.isEmpty():
+        return untouched
     key = spare_name()
-    keyed = docs.withColumn(key, row_key(docs))
-
-    def matched(fated: DataFrame, how: str) -> DataFrame:
-        side = fated.select(F.col(ROW_KEY).alias(key))
-        return keyed.join(F.broadcast(side) if keys <= _BROADCAST_KEYS else side, key, how)
-
-    staying = matched(touched, "left_anti")
-    if thinned:
-        twins = matched(touched.where("one_stays"), "left_semi")
-        staying = staying.union(twins.dropDuplicates([key]))
-    return staying.drop(key)
+    twins = matching_rows(docs, thinned).withColumn(key, row_key(docs))
+    return untouched.union(twins.dropDuplicates([key]).drop(key))

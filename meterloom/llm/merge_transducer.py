@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pandas as pd
 
 from meterloom.llm.arrays import offsets_of, ranges
 
@@ -71,8 +72,7 @@ class MergeTransducer:
         emitted, running = np.zeros(len(starts), np.int64), np.arange(len(starts))
         for position in range(lengths.max()):
             running = running[lengths[running] > position]
-            keys = states[running] << 8 | data[starts[running] + position]
-            taken = np.fromiter(map(self._table.__getitem__, keys.tolist()), np.int64, len(keys))
+            taken = _look_up(self._table, states[running] << 8 | data[starts[running] + position])
             states[running] = taken >> 16
             emitted[running] += taken & 0xFFFF
         return states, emitted
@@ -104,7 +104,7 @@ class _Table(dict):
 
     def flushed(self, states: np.ndarray) -> np.ndarray:
         """The tokens that each state emits when its word ends."""
-        return np.fromiter(map(self._at_end.__getitem__, states.tolist()), np.int64, len(states))
+        return _look_up(self._at_end, states)
 
     def _boundaries(self, text: bytes) -> int:
         """The token boundaries of a short text, its two ends included, as a bit per position."""
@@ -121,8 +121,13 @@ class _Table(dict):
         return self._known_boundaries[text]
 
 
+def _look_up(table: dict[int, int] | list[int], keys: np.ndarray) -> np.ndarray:
+    which, different = pd.factorize(keys)
+    return np.fromiter(map(table.__getitem__, different.tolist()), np.int64, len(different))[which]
+
+
 def _totals(entries: np.ndarray, successors: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each entry, the tokens from there to the end of the word, by doubling each one's reach."""
+    """For each entry, the tokens from there to the end of its word, by pointer doubling."""
     order, going = np.argsort(entries), np.flatnonzero(successors >= 0)
     links = np.full(len(entries), -1)
     links[going] = order[np.searchsorted(entries, successors[going], sorter=order)]

@@ -18,7 +18,7 @@ from enum import IntEnum
 import numpy as np
 from tokenizers import Regex, normalizers
 
-_CHUNK = 64
+_CHUNK = 256
 _NO_CUT, _CUT, _LATE_CUT = 0, 1, 2
 
 # The kinds of character. The letters of contractions are named after themselves.
