@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from meterloom.llm.corpus import read_documents, whole_text
 from meterloom.llm.exact_dedup import find_copies
+from meterloom.llm.jaccard_join import similarity_classes
+from meterloom.llm.labelled import is_held_out, training_labels
 from meterloom.llm.line_rules import clean_lines
 from meterloom.llm.mixing import plan_mix
+from meterloom.llm.pii import find_pii, fit_pii
+from meterloom.llm.pii_patterns import PATTERN_KINDS
 from meterloom.llm.presets import (
     CONTEXT_TOKENS,
     SHARDS,
@@ -15,9 +19,11 @@ from meterloom.llm.presets import (
     piece_digests,
     piece_model_file,
 )
+from meterloom.llm.quality import MIN_QUALITY, fit_quality, score_quality
 from meterloom.llm.sentence_pieces import round_trip
 from meterloom.llm.sharding import Topology, shard_manifest
 from meterloom.llm.token_counts import count_tokens
+from meterloom.llm.toxicity import MIN_TOXICITY, fit_toxicity, score_toxicity
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,6 +59,13 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return copies.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learned without the labels of held-out ones."""
+    docs = _documents(spark, sf_dir)
+    model = fit_toxicity(docs, training_labels(spark, sf_dir, "toxic"))
+    return _predictions(score_toxicity(docs, model), MIN_TOXICITY)
+
+
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
     encoded = round_trip(_documents(spark, sf_dir), piece_model_file())
@@ -75,6 +88,43 @@ def shard_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near copies, and how many documents it is directly similar to."""
+    return similarity_classes(_documents(spark, sf_dir))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chance that each document is good, learned without the labels of held-out ones."""
+    docs = _documents(spark, sf_dir)
+    model = fit_quality(docs, training_labels(spark, sf_dir, "quality"))
+    return _predictions(score_quality(docs, model), MIN_QUALITY)
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those by pattern."""
+    docs = _documents(spark, sf_dir)
+    certain = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return find_pii(docs, fit_pii(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def _documents(spark: SparkSession, sf_dir: str, *more: str) -> DataFrame:
     return read_documents(spark, sf_dir).select("doc_id", "text", *more)
 
