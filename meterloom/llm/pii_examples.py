@@ -71,7 +71,7 @@ _TEMPLATES = [
         None,
         ["*", "*", "version *", "{Word} *", "{U2} *"],
         [
-            *("{n}", "{n}", "19{d2}", "{d1}.{d1}", "{d1}.{n}.{d1}", "${n}.{d2}", "{n},{d3}", "{n}%"),
+            *("{n}", "19{d2}", "{d1}.{d1}", "{d1}.{n}.{d1}", "${n}.{d2}", "{n},{d3}", "{n}%"),
             *("{d2}:{d2}", "{n} {n} {n}", "19{d2}-20{d2}", "{word}{d1}", "9{d2}.{n}.3{d2}.{n}"),
         ],
     ),

@@ -1,9 +1,9 @@
 """Scores toxicity by how much likelier a text is under a toxic than an ordinary language model.
 
-Both are Kneser-Ney models over word stems. Stems get a symbol of their own where the labelled
-texts show that the classes use them differently. All others share one, since their chance
-differences would drown a few abusive words in a long text. The log-likelihood ratio per word is
-then turned into a probability by a logistic curve. All counting is done by Spark.
+Both are Kneser-Ney models over words, each of which is read as its most telling stem: one that the
+labelled texts show the classes to use differently. Words without such a stem share one symbol,
+since their chance differences would drown a few abusive words in a long text. A logistic curve
+turns the log-likelihood ratio per word into a probability. All counting is done by Spark.
 """
 
 import math
@@ -27,7 +27,7 @@ from meterloom.sinks.scratch import materialize
 
 MIN_TOXICITY = 0.5
 
-# Symbol 0 begins a text, symbol 1 is any stem outside the vocabulary, and the vocabulary follows.
+# Symbol 0 begins a text, symbol 1 is any word without a telling stem, and the stems follow.
 _FIRST_STEM = 2
 _RATIO_DECIMALS = 3
 
@@ -39,8 +39,8 @@ class ToxicitySettings:
     Attributes:
         order: The length of the longest n-grams.
         discount: What is taken from each count and passed to the shorter n-grams.
-        stem_chars: The leading characters that stand for a word, so that its forms count together.
-        min_evidence: The G statistic from which a stem is told apart; 20 is a chance of 1e-5.
+        stem_lengths: The leading characters that may stand for a word, so that its forms add up.
+        min_evidence: The G statistic from which a stem is told apart; 10.83 is a chance of 0.1%.
         max_labels: The most labelled documents to learn from, drawn at random.
         max_stems: The largest vocabulary; the most telling stems come first.
         max_ngrams: The most n-grams in the models; the most frequent come first.
@@ -48,8 +48,8 @@ class ToxicitySettings:
 
     order: int = 3
     discount: float = 0.75
-    stem_chars: int = 6
-    min_evidence: float = 20.0
+    stem_lengths: tuple[int, ...] = (4, 5, 6, 8)
+    min_evidence: float = 10.83
     max_labels: int = 500_000
     max_stems: int = 50_000
     max_ngrams: int = 500_000
@@ -114,20 +114,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return annotate(docs, lambda texts: [shared.value.probabilities(texts)], "score double")
 
 
-def _stems(settings: ToxicitySettings, texts: pa.Array) -> arrays.Words:
-    """The words in lower case, without punctuation and symbols, and cut to their stems."""
-    words = arrays.split_words(texts)
+def _stems(settings: ToxicitySettings, words: arrays.Words) -> list[pa.Array]:
+    """For each length, the stems of the vocabulary: lower case, without punctuation and symbols."""
     bare = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[\pP\pS]+", "")
-    stems = pc.utf8_slice_codeunits(bare, 0, settings.stem_chars).dictionary_encode()
-    return arrays.Words(stems.indices.to_numpy()[words.ids], words.offsets, stems.dictionary)
+    return [pc.utf8_slice_codeunits(bare, 0, length) for length in settings.stem_lengths]
 
 
 def _ngrams(
     settings: ToxicitySettings, vocabulary: pa.Array, texts: pa.Array
 ) -> tuple[np.ndarray, np.ndarray]:
-    stems = _stems(settings, texts)
-    symbols = pc.index_in(stems.vocabulary, vocabulary).fill_null(-1).to_numpy() + _FIRST_STEM
-    return ngrams(symbols[stems.ids], stems.offsets, settings.order), stems.offsets
+    words = arrays.split_words(texts)
+    ranks = (pc.index_in(stems, vocabulary) for stems in _stems(settings, words))
+    symbols = pc.min_element_wise(*ranks).fill_null(-1).to_numpy() + _FIRST_STEM
+    return ngrams(symbols[words.ids], words.offsets, settings.order), words.offsets
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
@@ -154,12 +153,14 @@ def _count(examples: DataFrame, items_of: Callable, item_type: str) -> DataFrame
 
 
 def _telling_stems(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The stems that a significantly larger share of one class's texts has, by a G-test."""
+    """The stems that significantly more of one class's texts have, the most telling first."""
 
     def once_per_text(texts: pa.Array) -> pa.Array:
-        stems = _stems(settings, texts)
-        found = pd.unique(arrays.owners(stems.offsets) * len(stems.vocabulary) + stems.ids)
-        return stems.vocabulary.take(found % max(1, len(stems.vocabulary)))
+        words = arrays.split_words(texts)
+        stems = pa.concat_arrays(_stems(settings, words)).dictionary_encode()
+        by_length = stems.indices.to_numpy().reshape(len(settings.stem_lengths), -1)
+        found = np.sort(arrays.owners(words.offsets) << 32 | by_length[:, words.ids], axis=None)
+        return stems.dictionary.take(found[np.diff(found, prepend=-1) > 0] & 0xFFFFFFFF)
 
     counts = materialize(_count(examples, once_per_text, "string"), "stems")
     ordinary, toxic = (total or 1 for total in counts.groupBy().sum("ordinary", "toxic").first())
