@@ -28,13 +28,16 @@ def fit_quality(
         docs: Has ``doc_id`` and ``text``.
         labels: Has ``doc_id`` and ``label``, which is 1 for a good document and 0 for a bad one.
         max_texts: The most texts in the sample. Copies count once.
-        max_bytes: The most bytes in the sample. Texts are taken whole or not at all.
+        max_bytes: The most bytes in the sample. It holds whole texts, of at most a quarter each.
     """
-    examples, size = draw_examples(docs, labels, max_texts), F.octet_length("text")
-    candidates = materialize(examples.rows.where(size <= max_bytes // 4), "examples")
-    so_far = F.sum(size).over(Window.orderBy(F.xxhash64("text"), "text", "label"))
-    sample = sample_at_most(candidates, max_texts, "text").withColumn("so_far", so_far)
-    table = sample.where(F.col("so_far") <= max_bytes).toArrow()
+    examples = draw_examples(docs, labels, max_texts)
+    measures = {"digest": F.xxhash64("text", "label"), "size": F.octet_length("text")}
+    candidates = materialize(examples.rows.withColumns(measures), "examples")
+    # The choice is made on sizes alone, so that no task holds more text than the bound.
+    sizes = candidates.select(*measures).where(F.col("size") <= max_bytes // 4)
+    fits = F.sum("size").over(Window.orderBy("digest")) <= max_bytes
+    chosen = sample_at_most(sizes, max_texts, "digest").withColumn("fits", fits).where("fits")
+    table = candidates.join(F.broadcast(chosen), "digest", "left_semi").distinct().toArrow()
     table = table.sort_by([("text", "ascending"), ("label", "ascending")])
     texts, marks = table["text"].combine_chunks(), table["label"].to_numpy()
     return ByteNetwork.fit(texts, marks, examples.base_rate, settings)
