@@ -19,6 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def names_like(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files that match a glob pattern."""
+    system, location = locate(spark, pattern)
+    matches = system.globStatus(location) or []
+    return [status.getPath().getName() for status in matches if status.isFile()]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = locate(spark, path)

@@ -24,17 +24,17 @@ def read_rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, f"{data_dir}/{RATE_CARD_FILE}", schemas.RATE_CARD)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the schema's columns by their header names; others are ignored.
 
     An empty field is null. A missing column raises ``ValueError`` at once, and a field that
     can't be read as its declared type fails the job that uses it.
 
-    With ``multi_line`` quoted fields may hold line breaks, but each file is read by one task. So
-    keep a huge registry as a folder of part files, or turn it off.
+    A large file is split among tasks, unless a first pass finds a line that ends within quotes.
+    Then each file is read by one task, so keep a huge table of that kind as a folder of parts.
     """
+    open_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    multi_line = not spark.read.text(path).where(open_quotes).isEmpty()
     fields = spark.read.options(**_FORMAT, multiLine=multi_line).csv(path)
     missing = [name for name in schema.names if name not in fields.columns]
     if missing:

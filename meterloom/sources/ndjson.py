@@ -1,7 +1,9 @@
 """Uploads from ``raw/readings/*.ndjson``, each with the file and line that it came from."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +20,10 @@ from meterloom.sinks.scratch import materialize
 
 UPLOAD_FOLDER = "raw/readings"
 
-_SPLIT = ("_file_name", "_split_start")
+_SPLIT = ("source_file", "_split_start")
+# Spark passes over files whose names begin with one of these.
+_HIDING = "_."
+_BYTE_ORDER_MARK = "\ufeff"
 _GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
 
 
@@ -31,47 +36,42 @@ class UploadFiles:
     """
 
     names: tuple[str, ...]
-    _paths: list[str]
-    _listing: DataFrame
+    _listings: list["_Listing"]
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "UploadFiles":
-        """List the ``*.ndjson`` files directly under the data folder's ``raw/readings``."""
+        """List the ``*.ndjson`` files directly under ``raw/readings``, whatever they begin with."""
         folder = f"{data_dir}/{UPLOAD_FOLDER}"
         depth = files.locate(spark, folder)[1].toUri().getPath().count("/") + 1
-        listing = _scan(spark, [folder], "binaryFile")
-        paths = [urlsplit(uri).path for uri in listing.inputFiles()]
-        names = sorted(
-            f"{UPLOAD_FOLDER}/{unquote(path.rpartition('/')[2])}"
-            for path in paths
-            if path.count("/") == depth
-        )
-        if len(names) < len(paths):
-            return cls.named(spark, data_dir, names)
-        return cls(tuple(names), [folder], listing)
+        listing = _Listing.of(spark, [folder])
+        paths = [urlsplit(uri).path for uri in listing.files.inputFiles()]
+        visible = [unquote(path.rpartition("/")[2]) for path in paths if path.count("/") == depth]
+        hidden = files.names_like(spark, f"{folder}/[{_HIDING}]*")
+        found = [name for name in (*visible, *hidden) if name.endswith(".ndjson")]
+        names = sorted(f"{UPLOAD_FOLDER}/{name}" for name in found)
+        if len(visible) == len(paths) == len(found):
+            return cls(tuple(names), [listing])
+        return cls.named(spark, data_dir, names)
 
     @classmethod
     def named(cls, spark: SparkSession, data_dir: str, names: Sequence[str]) -> "UploadFiles":
         """Take just the given files, named relative to the data folder."""
-        paths = [f"{data_dir}/{name.translate(_GLOB_ESCAPES)}" for name in names]
-        return cls(tuple(names), paths, _scan(spark, paths, "binaryFile"))
+        hidden = {name for name in names if name.rpartition("/")[2][0] in _HIDING}
+        visible = [f"{data_dir}/{n.translate(_GLOB_ESCAPES)}" for n in names if n not in hidden]
+        listings = [_Listing.of(spark, visible)]
+        if hidden:
+            listings.append(_Listing.under_aliases(spark, [f"{data_dir}/{n}" for n in hidden]))
+        return cls(tuple(names), listings)
 
     def lines(self, whole_file_bytes: int = 16 * 2**20) -> DataFrame:
         """One row per line, blank ones too: source_file, 0-based line_number and line_text.
 
         Spark has no column for a text's line number. A file of up to ``whole_file_bytes`` is read
         as one value and divided. Larger ones are read by many tasks, at the cost of a second pass.
+        The rows are the same either way, and a byte-order mark stays part of its line.
         """
-        is_small = F.col("_metadata.file_size") <= whole_file_bytes
-        lines = _divided(self._listing.where(is_small))
-        large_files = self._listing.where(~is_small).select(_file_name())
-        if not large_files.isEmpty():
-            text = _scan(lines.sparkSession, self._paths, "text").where(~is_small)
-            # This scan lists the files anew, and may find more.
-            listed = materialize(large_files, "large-files")
-            lines = lines.unionByName(among(_numbered_by_split(text), listed, listed.columns))
-        path = _relative_path(F.col("_file_name")).alias("source_file")
-        return lines.select(path, F.col("line_number").cast("long"), "line_text")
+        parts = (listing.lines(whole_file_bytes) for listing in self._listings)
+        return reduce(DataFrame.unionByName, parts)
 
     def batches(self, schema: StructType = schemas.BATCH, strict: bool = True) -> DataFrame:
         """One batch per line, as ``parse_batches`` or, if not strict, ``decode_batches`` has it."""
@@ -123,55 +123,113 @@ def with_members(lines: DataFrame) -> DataFrame:
     return lines.select("*", computed_once(members=object_members(F.col("line_text"))))
 
 
-def _scan(spark: SparkSession, paths: list[str], file_format: str) -> DataFrame:
+@dataclass(frozen=True)
+class _Listing:
+    """Some files, with the reader options by which Spark reaches their paths."""
+
+    files: DataFrame
+    paths: list[str]
+    aliases: dict[str, str]
+
+    @classmethod
+    def of(cls, spark: SparkSession, paths: list[str], **aliases: str) -> "_Listing":
+        return cls(_scan(spark, paths, "binaryFile", aliases), paths, aliases)
+
+    @classmethod
+    def under_aliases(cls, spark: SparkSession, paths: list[str]) -> "_Listing":
+        """Mount files in a Hadoop view file system, where they have their names in hexadecimal.
+
+        The view exists only in the reader's options, so executors read the files where they are.
+        """
+        view, links = f"uploads{uuid.uuid4().hex}", {}
+        for path in paths:
+            alias = f"/{path.rpartition('/')[2].encode().hex()}.ndjson"
+            links[alias] = files.locate(spark, path)[1].toUri().toString()
+        aliases = {f"fs.viewfs.mounttable.{view}.link.{alias}": uri for alias, uri in links.items()}
+        return cls.of(spark, [f"viewfs://{view}{alias}" for alias in sorted(links)], **aliases)
+
+    def lines(self, whole_file_bytes: int) -> DataFrame:
+        # The text reader finds no line in a file of nothing but a byte-order mark.
+        limit = max(whole_file_bytes, len(_BYTE_ORDER_MARK.encode()))
+        is_small, name = F.col("_metadata.file_size") <= limit, self._source_file()
+        lines = _divided(self.files.where(is_small), name)
+        large_files = self.files.where(~is_small).select(name)
+        if not large_files.isEmpty():
+            text = _scan(lines.sparkSession, self.paths, "text", self.aliases).where(~is_small)
+            # This scan lists the files anew, and may find more.
+            listed = materialize(large_files, "large-files")
+            lines = lines.unionByName(among(_numbered_by_split(text, name), listed, listed.columns))
+        return lines.withColumn("line_number", F.col("line_number").cast("long"))
+
+    def _source_file(self) -> Column:
+        name = F.col("_metadata.file_name")
+        if self.aliases:
+            name = F.unhex(F.substring_index(name, ".", 1)).cast("string")
+        else:
+            # Spark percent-encodes file names but leaves plus signs, which decoding would blank.
+            name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        return F.concat(F.lit(f"{UPLOAD_FOLDER}/"), name).alias("source_file")
+
+
+def _scan(
+    spark: SparkSession, paths: list[str], file_format: str, aliases: dict[str, str]
+) -> DataFrame:
     # A recursive lookup turns partition discovery off, so that no subfolder adds columns.
     options = {"pathGlobFilter": "*.ndjson", "recursiveFileLookup": True, "lineSep": "\n"}
-    return spark.read.format(file_format).options(**options).load(paths)
+    return spark.read.format(file_format).options(**options, **aliases).load(paths)
 
 
-def _divided(whole_files: DataFrame) -> DataFrame:
+def _divided(whole_files: DataFrame, source_file: Column) -> DataFrame:
     text = F.col("content").cast("string")
     # A line feed ends a line, so the last one starts no other.
     ended = text.endswith("\n").cast("int")
     lines = bound(F.split(text, "\n"), lambda parts: F.slice(parts, 1, F.size(parts) - ended))
-    return whole_files.select(_file_name(), F.posexplode(lines).alias("line_number", "line_text"))
+    named = whole_files.select(source_file, "content")
+    return named.select("source_file", F.posexplode(lines).alias("line_number", "line_text"))
 
 
-def _numbered_by_split(lines: DataFrame) -> DataFrame:
-    """Count each split's lines, then add those of earlier splits to a line's place in its own."""
+def _numbered_by_split(lines: DataFrame, source_file: Column) -> DataFrame:
+    """Count each split's lines, then add those of earlier splits to a line's place in its own.
+
+    The text reader swallows a byte-order mark. Only then do the lines and their line feeds fall
+    short of the file's size, and the mark is put back.
+    """
     _pin_split_size(lines.sparkSession)
     scanned = lines.select(
-        _file_name(),
+        source_file,
         F.col("_metadata.file_block_start").alias("_split_start"),
+        F.col("_metadata.file_size").alias("_file_bytes"),
         F.monotonically_increasing_id().alias("_serial"),
-        F.col("value").alias("line_text"),
+        "value",
     )
-    in_file = Window.partitionBy("_file_name").orderBy("_split_start")
+    file = Window.partitionBy("source_file")
     splits = (
-        scanned.groupBy(*_SPLIT)
-        .agg(F.min("_serial").alias("_first_serial"), F.count("*").alias("_lines"))
-        .withColumn("_lines_before", F.sum("_lines").over(in_file) - F.col("_lines"))
+        scanned.groupBy(*_SPLIT, "_file_bytes")
+        .agg(
+            F.min("_serial").alias("_first_serial"),
+            F.count("*").alias("_lines"),
+            F.sum(F.octet_length("value") + 1).alias("_bytes"),
+        )
+        .withColumns(
+            {
+                "_lines_to_end": F.sum("_lines").over(file.orderBy("_split_start")),
+                "_has_mark": F.sum("_bytes").over(file) < F.col("_file_bytes"),
+            }
+        )
     )
-    place = F.col("_serial") - F.col("_first_serial")
-    changed = F.raise_error(F.concat(F.lit("file changed while being read: "), "_file_name"))
-    line_number = F.when(place.between(0, F.col("_lines") - 1), F.col("_lines_before") + place)
+    place, count = F.col("_serial") - F.col("_first_serial"), F.col("_lines")
+    changed = F.raise_error(F.concat(F.lit("file changed while being read: "), "source_file"))
+    number = F.col("_lines_to_end") - count + place
+    marked = F.when(F.col("_has_mark") & (number == 0), F.concat(F.lit(_BYTE_ORDER_MARK), "value"))
     return scanned.join(materialize(splits, "splits"), list(_SPLIT), "left").select(
-        "_file_name", line_number.otherwise(changed).alias("line_number"), "line_text"
+        "source_file",
+        F.when(place.between(0, count - 1), number).otherwise(changed).alias("line_number"),
+        marked.otherwise(F.col("value")).alias("line_text"),
     )
 
 
-def _file_name() -> Column:
-    return F.col("_metadata.file_name").alias("_file_name")
-
-
 def _pin_split_size(spark: SparkSession) -> None:
     """Make both passes cut the files alike, even if executors come or go in between."""
     option = "spark.sql.files.minPartitionNum"
     if spark.conf.get(option, None) is None:
         spark.conf.set(option, spark.sparkContext.defaultParallelism)
-
-
-def _relative_path(encoded_name: Column) -> Column:
-    """Spark percent-encodes file names but leaves plus signs, which decoding would blank."""
-    name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
-    return F.concat(F.lit(f"{UPLOAD_FOLDER}/"), name)

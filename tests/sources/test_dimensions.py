@@ -24,6 +24,15 @@ def test_fields_are_found_by_name_and_survive_unchanged(spark, tmp_path):
     ]
 
 
+def test_a_large_file_is_split_among_tasks(spark, tmp_path, set_option):
+    set_option("spark.sql.files.maxPartitionBytes", 1000)
+    rows = "".join(f'd{number},"a, ""b""",pump,60,\n' for number in range(300))
+    (tmp_path / "devices.csv").write_text(HEADER + rows)
+    devices = read_devices(spark, str(tmp_path))
+    assert devices.rdd.getNumPartitions() > 5
+    assert rows_of(devices.groupBy("site_id").count()) == [('a, "b"', 300)]
+
+
 def test_a_missing_column_fails(spark, tmp_path):
     (tmp_path / "devices.csv").write_text(HEADER.replace("site_id,", ""))
     with pytest.raises(ValueError, match="lacks the columns site_id"):

@@ -33,6 +33,30 @@ def test_line_numbers_do_not_depend_on_how_files_are_read(
     ]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_a_byte_order_mark_stays_in_its_line_at_any_file_size(spark, tmp_path, whole_file_bytes):
+    files = {"a.ndjson": [f"\ufeff{GOOD}", GOOD], "b.ndjson": [GOOD, "\ufeff"]}
+    data_dir = write_data_folder(tmp_path, files)
+    for name, text in {"c.ndjson": "\ufeff\ufeffno line feed", "d.ndjson": "\ufeff"}.items():
+        (tmp_path / "raw" / "readings" / name).write_text(text, encoding="utf-8")
+        files[name] = [text]
+    found = rows_of(UploadFiles.in_folder(spark, data_dir).lines(whole_file_bytes))
+    assert [row[2] for row in found] == [text for texts in files.values() for text in texts]
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+@pytest.mark.parametrize("visible", [[], ["c.ndjson"]])
+def test_files_are_read_whatever_their_names_begin_with(spark, tmp_path, whole_file_bytes, visible):
+    names = [".a ü+%20[1].ndjson", ".ndjson", "_b.ndjson", *visible]
+    files = {name: [name, ""] for name in names} | {"_empty.ndjson": [], "_notes.txt": ["no"]}
+    uploads = UploadFiles.in_folder(spark, write_data_folder(tmp_path, files))
+    assert len(uploads.names) == len(names) + 1
+    assert rows_of(uploads.lines(whole_file_bytes)) == [
+        (f"raw/readings/{name}", *line) for name in names for line in enumerate(files[name])
+    ]
+    assert {path.name for path in (tmp_path / "raw" / "readings").iterdir()} == set(files)
+
+
 def test_only_ndjson_files_directly_in_the_folder_count_even_if_empty(spark, tmp_path):
     files = {"a {1}.ndjson": [GOOD], "b.ndjson": [], "c.txt": ["no"]}
     data_dir = write_data_folder(tmp_path, files)
