@@ -5,7 +5,7 @@ number of readings per device-hour tells how many hours that reaches forward, an
 before those are needed as history, without touching any reading.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,16 +18,20 @@ from meterloom.operators.keys import among
 from meterloom.plans.quality.anomalies import SILENCE, reading_anomalies, silence_anomalies
 from meterloom.schemas import ANOMALY_KEY, DEVICE_HOUR, INSTANT, TEXT, WHOLE, record
 from meterloom.settings import DEFAULTS, Settings
-from meterloom.sinks.scratch import materialize
-from meterloom.sinks.store import Load, Scope, Store, Table, Version
+from meterloom.sinks.store import Load, Store, Table
 
-ANOMALIES = Table("dq_anomalies", schemas.ANOMALIES, key=ANOMALY_KEY)
-HOUR_COUNTS = Table("hour_counts", record(device_id=TEXT, hour_utc=INSTANT, readings=WHOLE))
+ANOMALIES = Table("dq_anomalies", schemas.ANOMALIES, key=ANOMALY_KEY, time="ts", lookup="device_id")
+HOUR_COUNTS = Table(
+    "hour_counts", record(device_id=TEXT, hour_utc=INSTANT, readings=WHOLE), lookup="device_id"
+)
 
 
 @dataclass
 class AnomaliesFromBatches(IncrementalJob):
-    """Keeps the anomalies of all batches so far, adding, revising and retracting them."""
+    """Keeps the anomalies of all batches so far, adding, revising and retracting them.
+
+    The entries of devices that have reported must stay the same from load to load.
+    """
 
     input_schema = schemas.RAW_BATCHES
     output = ANOMALIES
@@ -41,19 +45,20 @@ class AnomaliesFromBatches(IncrementalJob):
         deltas = load.append(
             HOUR_COUNTS, changes.groupBy(*DEVICE_HOUR).agg(F.sum("sign").alias("readings"))
         )
-        touched = Scope(deltas.select("device_id").distinct())
+        touched = load.scope(deltas.select("device_id"), lookup="device_id")
         earlier = load.before.read(HOUR_COUNTS, touched)
-        hours = materialize(_plan_hours(earlier, deltas, self.settings.spike_history), "hours")
-        stale = hours.where("stale")
+        hours = load.keep(_plan_hours(earlier, deltas, self.settings.spike_history))
+        needed = load.scope(hours.where("needed").select(*DEVICE_HOUR), "hour_utc", "device_id")
 
-        needed = Scope.of(hours.where("needed").select(*DEVICE_HOUR), "hour_utc")
-        judged = reading_anomalies(live_readings(load.after, needed), self.settings)
-        reported = hours.where(F.col("readings") > 0)
-        silences = silence_anomalies(reported, self.devices, self.settings)
+        def in_question(by_readings: DataFrame, counted: str) -> DataFrame:
+            reported = hours.where(F.col(counted) > 0)
+            silences = silence_anomalies(reported, self.devices, self.settings)
+            return _in_hours(by_readings, hours.where("stale")).unionByName(silences)
 
-        stored, is_silence = load.before.read(ANOMALIES, touched), F.col("rule_id") == SILENCE
-        old = _in_hours(stored.where(~is_silence), stale).unionByName(stored.where(is_silence))
-        load.restate(ANOMALIES, old, _in_hours(judged, stale).unionByName(silences))
+        stored = load.before.read(ANOMALIES, replace(needed, keys=touched.keys))
+        old = in_question(stored.where(F.col("rule_id") != SILENCE), "earlier_readings")
+        judged = reading_anomalies(live_readings(load.after, needed), self.settings)
+        load.restate(ANOMALIES, old, in_question(judged, "readings"))
 
     def compared_with(self, load_number: int) -> DataFrame:
         """Each anomaly of then or now, with its ``outcome`` since that load.
@@ -72,7 +77,7 @@ class AnomaliesFromBatches(IncrementalJob):
             .when(before == after, "unchanged")
             .otherwise("revised")
         )
-        earlier = packed(Version(self.store, load_number).read(ANOMALIES), "before")
+        earlier = packed(self.store.version(load_number).read(ANOMALIES), "before")
         return earlier.join(packed(self.read(), "after"), "key", "full").select(
             "key.*",
             outcome.alias("outcome"),
@@ -84,13 +89,17 @@ class AnomaliesFromBatches(IncrementalJob):
 def _plan_hours(earlier: DataFrame, deltas: DataFrame, history: int) -> DataFrame:
     """Each hour of the touched devices with its ``readings``, and if it's ``stale`` or ``needed``.
 
-    Readings without a time form a last hour of null.
+    ``earlier_readings`` are those before this load. Readings without a time form a last hour.
     """
     counts = (
         earlier.withColumn("changed", F.lit(False))
         .unionByName(deltas.withColumn("changed", F.lit(True)))
         .groupBy(*DEVICE_HOUR)
-        .agg(F.sum("readings").alias("readings"), F.bool_or("changed").alias("changed"))
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.sum(F.when(~F.col("changed"), F.col("readings"))).alias("earlier_readings"),
+            F.bool_or("changed").alias("changed"),
+        )
     )
     device = Window.partitionBy("device_id")
     forward = device.orderBy(F.asc_nulls_last("hour_utc"))

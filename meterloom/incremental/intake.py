@@ -17,17 +17,26 @@ from meterloom.operators.keys import among, attach, first_per_key, not_among
 from meterloom.plans.ingest.curation import first_copies, kept_readings, screen
 from meterloom.schemas import INSTANT, POSITION, READING_POS, TEXT, WHOLE, record
 from meterloom.session import side_by_side
+from meterloom.sinks.clustering import Scope
 from meterloom.sinks.scratch import cached
-from meterloom.sinks.store import Load, Scope, Store, Table, Version
+from meterloom.sinks.store import Load, Store, Table, Version
 
 _COPY = record(schemas.LINEAGE, reading_count=WHOLE, admitted_in=WHOLE)
 
-ADMITTED = Table("admitted_batches", record(_COPY, batch_id=TEXT))
-DISPLACED = Table("displaced_batches", _COPY)
+# ``holder`` is the copy that an admitted one displaced, if any.
+ADMITTED = Table("admitted_batches", record(_COPY, batch_id=TEXT, holder=_COPY), lookup="batch_id")
 READINGS = Table(
     "readings",
     record(schemas.CURATED, **{READING_POS: IntegerType()}, hour_utc=INSTANT),
     time="ts",
+    lookup="device_id",
+)
+# The device-hours in which a displaced copy had readings, so that one scope serves both tables.
+WITHDRAWN = Table(
+    "withdrawn_hours",
+    record(schemas.LINEAGE, device_id=TEXT, hour_utc=INSTANT),
+    time="hour_utc",
+    lookup="device_id",
 )
 
 
@@ -42,7 +51,7 @@ class Intake:
 
     def batch_changes(self) -> DataFrame:
         """The batch copies with a ``sign`` of 1 if admitted and -1 if displaced."""
-        return _signed(self.admitted.drop("batch_id"), self.displaced)
+        return _signed(self.admitted.select(*_COPY.names), self.displaced)
 
     def reading_changes(self) -> DataFrame:
         """The readings with a ``sign`` of 1 if added and -1 if withdrawn."""
@@ -51,7 +60,7 @@ class Intake:
 
 def take_in(load: Load, batches: DataFrame, devices: DataFrame) -> Intake:
     """Settle the batches against the index of stored ones, and store the winners' readings."""
-    known = among(load.before.read(ADMITTED), batches.select("batch_id").distinct(), ["batch_id"])
+    known = load.before.read(ADMITTED, load.scope(batches.select("batch_id"), lookup="batch_id"))
     holders = first_per_key(known, ["batch_id"], POSITION).select(
         "batch_id", F.struct(*_COPY.names).alias("holder")
     )
@@ -65,23 +74,16 @@ def take_in(load: Load, batches: DataFrame, devices: DataFrame) -> Intake:
                 "admitted_in": F.lit(load.number).cast("long"),
             }
         )
-        losers = winners.where(F.isnotnull("holder")).select("holder.*")
         readings = kept_readings(screen(winners, devices)).withColumn("hour_utc", hour_of("ts"))
-        admitted, displaced, added = side_by_side(
-            load.store.spark,
-            lambda: load.append(ADMITTED, index),
-            lambda: load.append(DISPLACED, losers),
-            lambda: load.append(READINGS, readings),
+        added, (admitted, displaced, withdrawn) = side_by_side(
+            load.store.spark, lambda: load.append(READINGS, readings), lambda: _admit(load, index)
         )
-
-    origins = [row[0] for row in displaced.select("admitted_in").distinct().collect()]
-    withdrawn = among(load.before.appended_in(READINGS, origins), displaced, POSITION)
     return Intake(admitted, displaced, added, withdrawn)
 
 
 def live_readings(version: Version, scope: Scope | None = None) -> DataFrame:
-    """The stored readings whose batch copy hasn't been displaced."""
-    return not_among(version.read(READINGS, scope), version.read(DISPLACED), POSITION)
+    """The stored readings whose batch copy hasn't been displaced, of all or some device-hours."""
+    return not_among(version.read(READINGS, scope), version.read(WITHDRAWN, scope), POSITION)
 
 
 @dataclass
@@ -101,5 +103,15 @@ class CuratedReadings(IncrementalJob):
         return live_readings(self.store.current()).select(*schemas.CURATED.names)
 
 
+def _admit(load: Load, index: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store the new index entries; returns them, the displaced copies and their readings."""
+    admitted = load.append(ADMITTED, index)
+    displaced = admitted.where(F.isnotnull("holder")).select("holder.*")
+    origins = [row[0] for row in displaced.select("admitted_in").distinct().collect()]
+    withdrawn = among(load.before.appended_in(READINGS, origins), displaced, POSITION)
+    load.append(WITHDRAWN, withdrawn.select(*WITHDRAWN.schema.names).distinct())
+    return admitted, displaced, withdrawn
+
+
 def _signed(gained: DataFrame, lost: DataFrame) -> DataFrame:
     return gained.withColumn("sign", F.lit(1)).unionByName(lost.withColumn("sign", F.lit(-1)))

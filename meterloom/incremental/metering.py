@@ -1,10 +1,10 @@
 """Keeps the hourly and billing tables current by recomputing only the hours that data touches.
 
 An hour's integral can't be patched, because a late reading falls between stored ones. So the
-readings are kept, by day, and each touched device-hour is metered again from all of its own.
+readings are kept, by hour, and each touched device-hour is metered again from all of its own.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -17,15 +17,18 @@ from meterloom.plans.metering.hourly import device_hours
 from meterloom.plans.readings import placed
 from meterloom.schemas import BILLING_KEY, DEVICE_HOUR
 from meterloom.settings import DEFAULTS, Settings
-from meterloom.sinks.store import Load, Scope, Store, Table
+from meterloom.sinks.clustering import Scope
+from meterloom.sinks.store import Load, Store, Table
 
-HOURLY = Table("hourly_aggregates", schemas.HOURLY, key=DEVICE_HOUR, time="hour_utc")
+HOURLY = Table(
+    "hourly_aggregates", schemas.HOURLY, key=DEVICE_HOUR, time="hour_utc", lookup="device_id"
+)
 BILLING = Table("hourly_billing", schemas.BILLING, key=BILLING_KEY, time="hour_utc")
 
 
-def touched_hours(readings: DataFrame) -> Scope:
+def touched_hours(load: Load, readings: DataFrame) -> Scope:
     """The device-hours of readings that have an ``hour_utc``."""
-    return Scope.of(placed(readings).select(*DEVICE_HOUR), "hour_utc")
+    return load.scope(placed(readings).select(*DEVICE_HOUR), "hour_utc", "device_id")
 
 
 def remeter(load: Load, hours: Scope, readings: DataFrame, settings: Settings) -> DataFrame:
@@ -33,6 +36,14 @@ def remeter(load: Load, hours: Scope, readings: DataFrame, settings: Settings) -
     return load.restate(HOURLY, load.before.read(HOURLY, hours), device_hours(readings, settings))
 
 
+def rebill(load: Load, affected: DataFrame, rate_card: DataFrame) -> None:
+    """Restate the bill's lines to which the affected device-hours belong, or belonged before."""
+    lines = load.scope(affected.select(*BILLING_KEY), "hour_utc")
+    in_those_hours = replace(lines, keys=lines.keys.select("hour_utc").distinct())
+    hourly = among(load.after.read(HOURLY, in_those_hours), lines.keys, BILLING_KEY)
+    load.restate(BILLING, load.before.read(BILLING, lines), bill(hourly, rate_card))
+
+
 @dataclass
 class HourlyFromBatches(IncrementalJob):
     """Keeps the hourly table of all batches so far, in whatever order they arrive."""
@@ -45,7 +56,7 @@ class HourlyFromBatches(IncrementalJob):
     settings: Settings = DEFAULTS
 
     def apply(self, load: Load, rows: DataFrame) -> None:
-        hours = touched_hours(take_in(load, rows, self.devices).reading_changes())
+        hours = touched_hours(load, take_in(load, rows, self.devices).reading_changes())
         remeter(load, hours, live_readings(load.after, hours), self.settings)
 
 
@@ -62,12 +73,8 @@ class BillingFromBatches(IncrementalJob):
     settings: Settings = DEFAULTS
 
     def apply(self, load: Load, rows: DataFrame) -> None:
-        hours = touched_hours(take_in(load, rows, self.devices).reading_changes())
+        hours = touched_hours(load, take_in(load, rows, self.devices).reading_changes())
         changed = remeter(load, hours, live_readings(load.after, hours), self.settings)
 
         # A new first reading can move an hour to another site or type, so both lines are redone.
-        affected = load.before.read(HOURLY, hours).unionByName(changed)
-        lines = Scope(Scope.of(affected.select(*BILLING_KEY)).keys, hours.days)
-        in_those_hours = Scope(lines.keys.select("hour_utc").distinct(), hours.days)
-        hourly = among(load.after.read(HOURLY, in_those_hours), lines.keys, BILLING_KEY)
-        load.restate(BILLING, load.before.read(BILLING, lines), bill(hourly, self.rate_card))
+        rebill(load, load.before.read(HOURLY, hours).unionByName(changed), self.rate_card)

@@ -9,10 +9,10 @@ from meterloom import schemas
 from meterloom.incremental.job import IncrementalJob
 from meterloom.operators.keys import last_per_key, not_among
 from meterloom.plans.fleet.registry import UPSERT, valid_changes
-from meterloom.sinks.store import Load, Scope, Store, Table
+from meterloom.sinks.store import Load, Store, Table
 
 # Each device's deciding change. Deletes are kept, so that a late older upsert revives nothing.
-DECIDING = Table("deciding_changes", schemas.DEVICE_CHANGES, key=("device_id",))
+DECIDING = Table("deciding_changes", schemas.DEVICE_CHANGES, key=("device_id",), lookup="device_id")
 
 _PRECEDENCE = ("changed_at", "change_id")
 
@@ -39,7 +39,8 @@ class Registry(IncrementalJob):
 
     def apply(self, load: Load, rows: DataFrame) -> None:
         latest = last_per_key(valid_changes(rows), ["device_id"], _PRECEDENCE)
-        stored = load.before.read(DECIDING, Scope(latest.select("device_id")))
+        touched = load.scope(latest.select("device_id"), lookup="device_id")
+        stored = load.before.read(DECIDING, touched)
         standing = stored.select("device_id", F.struct(*_PRECEDENCE).alias("standing"))
         newer = F.coalesce(F.struct(*_PRECEDENCE) > F.col("standing"), F.lit(True))
         load.merge(DECIDING, latest.join(standing, "device_id", "left").where(newer))

@@ -3,30 +3,35 @@
 A *load* writes only what it adds or changes, to ``<table>/load=<n>``, and then publishes the
 marker ``_commits/<n>``. Readers ignore loads without a marker, and the next attempt overwrites
 them, so a stop at any point loses and doubles nothing. A store has one writer at a time.
+
+Every few loads are folded into a snapshot, every few of those into a larger one, and so on. So
+the folders that a reader opens, and the times that a row is rewritten, grow only with the
+logarithm of the number of loads. The marker lists the folders that make up its version.
 """
 
 import json
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, StructType
+from pyspark.sql.types import BooleanType, StructType
 
-from meterloom.functions.instants import day_of
 from meterloom.operators.hot_keys import attach_salted
 from meterloom.operators.keys import attach, last_per_key
 from meterloom.schemas import WHOLE, record
-from meterloom.sinks import files
-from meterloom.sinks.scratch import materialize
-from meterloom.sinks.tables import EVENT_DAY, write_by_event_day, write_table
+from meterloom.sinks import clustering, files
+from meterloom.sinks.clustering import Scope
+from meterloom.sinks.scratch import cached
 from meterloom.sources.tables import no_rows
 
 _LOAD = "load"
 _DELETED = "deleted"
-_BOOKKEEPING = record(**{_DELETED: BooleanType(), _LOAD: WHOLE, EVENT_DAY: DateType()})
+_BOOKKEEPING = record(record(**{_DELETED: BooleanType(), _LOAD: WHOLE}), clustering.COLUMNS)
+
+# The first and last load that a folder holds.
+Run = tuple[int, int]
 
 
 @dataclass(frozen=True)
@@ -36,40 +41,29 @@ class Table:
     Attributes:
         key: Identifies the rows that later loads replace or delete. A table without a key is a
             log, which is only appended to.
-        time: If set, files are divided by this column's UTC day, so that a load reads only the
-            days that it touches. In a keyed table the key must determine it.
+        time: If set, rows are clustered by this column's UTC hour, so that a load reads only the
+            hours that it touches. In a keyed table the key must determine it.
+        lookup: If set, rows are then clustered by a hash of this column, for the same purpose.
+            In a keyed table it must be part of the key.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     time: str | None = None
-
-
-@dataclass(frozen=True)
-class Scope:
-    """The part of a table that a load is concerned with: some key values and their days."""
-
-    keys: DataFrame
-    days: Sequence[date | None] | None = None
-
-    @classmethod
-    def of(cls, keys: DataFrame, time: str | None = None) -> "Scope":
-        """The distinct rows of ``keys``, and the days of their column ``time`` if one is named."""
-        stored = materialize(keys.distinct(), "scope")
-        if time is None:
-            return cls(stored)
-        return cls(stored, [row[0] for row in stored.select(day_of(time)).distinct().collect()])
+    lookup: str | None = None
 
 
 class Store:
     """A folder of tables and the record of the loads that were committed to them.
 
-    Keyed tables get a snapshot every ``snapshot_every`` loads, which bounds how many versions of
-    a row a reader has to sift. Nothing is ever deleted.
+    ``snapshot_every`` is how many loads, or snapshots of equally many loads, are folded into one.
+    Nothing is ever deleted, so every version stays readable.
     """
 
-    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = 32):
+    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = 8):
+        if snapshot_every < 2:
+            raise ValueError("a snapshot folds at least two loads")
         self.spark = spark
         self.path = path
         self.snapshot_every = snapshot_every
@@ -77,54 +71,63 @@ class Store:
 
     def last_load(self) -> int:
         """The number of committed loads."""
-        while files.exists(self.spark, self._marker(self._known_loads + 1)):
-            self._known_loads += 1
+        step = 1
+        while step:
+            if files.exists(self.spark, self._marker(self._known_loads + step)):
+                self._known_loads, step = self._known_loads + step, 2 * step
+            else:
+                step //= 2
         return self._known_loads
 
     def last_stream_batch(self) -> int:
         """The id of the last micro-batch that was committed, or -1."""
-        last = self.last_load()
-        if last == 0:
-            return -1
-        return json.loads(files.read_text(self.spark, self._marker(last)))["stream_batch"]
+        return self._commit(self.last_load()).get("stream_batch", -1)
+
+    def version(self, number: int) -> "Version":
+        """The tables as they stood after so many loads."""
+        runs = self._commit(number).get("runs") or [(n, n) for n in range(1, number + 1)]
+        return Version(self, tuple(map(tuple, runs)))
 
     def current(self) -> "Version":
         """The tables as the last committed load left them."""
-        return Version(self, self.last_load())
+        return self.version(self.last_load())
 
     @contextmanager
     def load(self, stream_batch: int | None = None) -> Iterator["Load"]:
         """Open the next load, and commit it if the block ends without an error.
 
         The block must write every table of the store, if only with no rows, because that is what
-        replaces the remains of an attempt that was stopped.
+        folds it and replaces the remains of an attempt that was stopped.
         """
-        number = self.last_load() + 1
+        before, number = self.current(), self.last_load() + 1
+        after = Version(self, (*before.runs, (number, number)))
+        runs = _folded(after.runs, self.snapshot_every)
         if stream_batch is None:
             stream_batch = self.last_stream_batch()
-        yield Load(self, number)
-        marker = json.dumps({"stream_batch": stream_batch})
+        with ExitStack() as caches:
+            yield Load(self, number, before, after, after.runs[len(runs) - 1 :], caches)
+        marker = json.dumps({"stream_batch": stream_batch, "runs": runs})
         files.publish_text(self.spark, self._marker(number), marker)
 
+    def _commit(self, number: int) -> dict:
+        return json.loads(files.read_text(self.spark, self._marker(number))) if number else {}
+
     def _marker(self, number: int) -> str:
         return f"{self.path}/_commits/{number}"
 
 
 @dataclass(frozen=True)
 class Version:
-    """The tables of a store as they stand after so many loads."""
+    """The tables of a store as some runs of loads make them up."""
 
     store: Store
-    number: int
+    runs: tuple[Run, ...]
 
     def read(self, table: Table, scope: Scope | None = None) -> DataFrame:
         """The table's rows. A scope on a keyed table must name key columns only."""
-        rows = self._stored(table)
+        rows = _scan(self.store, table, self.runs)
         if scope is not None:
-            if table.time and scope.days is not None:
-                day = F.col(EVENT_DAY)
-                dated = day.isin([each for each in scope.days if each is not None])
-                rows = rows.where(dated | day.isNull() if None in scope.days else dated)
+            rows = rows.where(scope.as_filter(table.time, table.lookup))
             # Only a log can hold a flood of copies.
             join = attach if table.key else attach_salted
             rows = join(rows, scope.keys, scope.keys.columns, "left_semi")
@@ -134,46 +137,36 @@ class Version:
 
     def appended_in(self, table: Table, loads: Sequence[int]) -> DataFrame:
         """The rows that the given loads added to a log."""
-        return self._scan(table, _folder(self.store, table), loads).select(*table.schema.names)
-
-    def _stored(self, table: Table) -> DataFrame:
-        """The last snapshot before this version, if there is one, and the loads since."""
-        folder, snapshots = _folder(self.store, table), _snapshot_folder(self.store, table)
-        base = (self.number - 1) // self.store.snapshot_every * self.store.snapshot_every
-        if base <= 0 or not files.exists(self.store.spark, f"{snapshots}/{_LOAD}={base}"):
-            return self._scan(table, folder, range(1, self.number + 1))
-        since = self._scan(table, folder, range(base + 1, self.number + 1))
-        return self._scan(table, snapshots, [base]).unionByName(since)
-
-    def _scan(self, table: Table, folder: str, loads: Sequence[int]) -> DataFrame:
-        schema = record(table.schema, _BOOKKEEPING)
-        if not loads:
-            return no_rows(self.store.spark, schema)
-        reader = self.store.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/{_LOAD}={number}" for number in loads))
+        return Version(self.store, tuple((number, number) for number in loads)).read(table)
 
 
 @dataclass(frozen=True)
 class Load:
-    """One update of a store. Each table is written once, and the write returns what it stored."""
+    """One update of a store. Each table is written once, and the write returns what it stored.
+
+    Attributes:
+        before: The tables without this load.
+        after: The tables with this load; only valid for those that it has written already.
+    """
 
     store: Store
     number: int
+    before: Version
+    after: Version
+    _to_fold: tuple[Run, ...]
+    _caches: ExitStack
 
-    @property
-    def before(self) -> Version:
-        """The tables without this load."""
-        return Version(self.store, self.number - 1)
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Cache rows until the load ends, which unlike a scratch table leaves nothing behind."""
+        return self._caches.enter_context(cached(rows))
 
-    @property
-    def after(self) -> Version:
-        """The tables with this load; only valid for those that it has written already."""
-        return Version(self.store, self.number)
+    def scope(self, keys: DataFrame, time: str | None = None, lookup: str | None = None) -> Scope:
+        """The distinct rows of ``keys``, with the hours and hashes of the named columns."""
+        return Scope.of(self.keep(keys.distinct()), time, lookup)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a log."""
-        names = table.schema.names
-        return self._write(table, rows.select(*names), _folder(self.store, table)).select(*names)
+        return self._write(table, rows.select(*table.schema.names))
 
     def merge(
         self, table: Table, upserts: DataFrame, deletes: DataFrame | None = None
@@ -182,7 +175,7 @@ class Load:
         changes = upserts.select(*table.schema.names, F.lit(False).alias(_DELETED))
         if deletes is not None:
             changes = changes.union(deletes.select(*table.schema.names, F.lit(True)))
-        return self._write_changes(table, changes)
+        return self._write(table, changes)
 
     def restate(self, table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
         """Turn the stored rows ``old`` into ``new``, writing only where they differ."""
@@ -198,25 +191,47 @@ class Load:
             .where(~F.col("old").eqNullSafe(F.col("new")))
             .select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias(_DELETED))
         )
-        return self._write_changes(table, changes.select("row.*", _DELETED))
-
-    def _write_changes(self, table: Table, changes: DataFrame) -> DataFrame:
-        written = self._write(table, changes, _folder(self.store, table))
-        if self.number % self.store.snapshot_every == 0:
-            whole = self.after.read(table).withColumn(_DELETED, F.lit(False))
-            self._write(table, whole, _snapshot_folder(self.store, table))
+        return self._write(table, changes.select("row.*", _DELETED))
+
+    def _write(self, table: Table, rows: DataFrame) -> DataFrame:
+        def write(content: DataFrame, is_snapshot: bool) -> DataFrame:
+            path = f"{_folder(self.store, table, is_snapshot)}/{_LOAD}={self.number}"
+            return clustering.write(content, path, table.time, table.lookup, in_ranges=is_snapshot)
+
+        written = write(rows, is_snapshot=False)
+        if len(self._to_fold) > 1:
+            folded = _scan(self.store, table, self._to_fold)
+            if table.key:
+                # A deletion has to stay on record as long as an older run may hold its row.
+                has_older = F.lit(self._to_fold[0][0] > 1)
+                latest = last_per_key(folded, table.key, [_LOAD])
+                folded = latest.where(has_older | ~F.col(_DELETED))
+            write(folded.select(*rows.columns), is_snapshot=True)
         return written.select(*table.schema.names)
 
-    def _write(self, table: Table, rows: DataFrame, folder: str) -> DataFrame:
-        path = f"{folder}/{_LOAD}={self.number}"
-        if table.time is None:
-            return write_table(rows, path)
-        return write_by_event_day(rows, path, table.time, sort_by=())
+
+def _folded(runs: tuple[Run, ...], at_once: int) -> tuple[Run, ...]:
+    """Join the latest runs for as long as enough of them are about as short as the very last."""
+
+    def loads(run: Run) -> int:
+        return run[1] - run[0] + 1
+
+    while len(runs) >= at_once and loads(runs[-at_once]) < at_once * loads(runs[-1]):
+        runs = (*runs[:-at_once], (runs[-at_once][0], runs[-1][1]))
+    return runs
 
 
-def _folder(store: Store, table: Table) -> str:
-    return f"{store.path}/{table.name}"
+def _scan(store: Store, table: Table, runs: Sequence[Run]) -> DataFrame:
+    schema = record(table.schema, _BOOKKEEPING)
+    rows = no_rows(store.spark, schema)
+    for is_snapshot in (True, False):
+        folder = _folder(store, table, is_snapshot)
+        ends = [last for first, last in runs if (first < last) == is_snapshot]
+        if ends:
+            reader = store.spark.read.schema(schema).option("basePath", folder)
+            rows = rows.unionByName(reader.parquet(*(f"{folder}/{_LOAD}={end}" for end in ends)))
+    return rows
 
 
-def _snapshot_folder(store: Store, table: Table) -> str:
-    return f"{store.path}/snapshots/{table.name}"
+def _folder(store: Store, table: Table, is_snapshot: bool) -> str:
+    return f"{store.path}/snapshots/{table.name}" if is_snapshot else f"{store.path}/{table.name}"

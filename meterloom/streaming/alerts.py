@@ -1,6 +1,6 @@
 """The quality rules on a stream of readings. No reading is ever too late for them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from meterloom.plans.readings import having, placed
 from meterloom.schemas import ANOMALY_KEY, DEVICE_HOUR, INSTANT, REAL, TEXT, WHOLE, record
 from meterloom.session import side_by_side
 from meterloom.settings import DEFAULTS, Settings
-from meterloom.sinks.store import Load, Scope, Store, Table
+from meterloom.sinks.store import Load, Store, Table
 from meterloom.streaming.runner import StatefulJob
 
 RULE_ALERTS = Table(
@@ -32,11 +32,18 @@ RECENT_VALUES = Table(
     "recent_values",
     record(device_id=TEXT, recent=ArrayType(record(reading_id=WHOLE, value=REAL))),
     key=("device_id",),
+    lookup="device_id",
 )
 SILENT_HOURS = Table(
-    "silent_hours", record(device_id=TEXT, hour_utc=INSTANT, site_id=TEXT), key=DEVICE_HOUR
+    "silent_hours",
+    record(device_id=TEXT, hour_utc=INSTANT, site_id=TEXT),
+    key=DEVICE_HOUR,
+    time="hour_utc",
+    lookup="device_id",
+)
+LATEST_HOURS = Table(
+    "latest_hours", record(device_id=TEXT, hour_utc=INSTANT), key=("device_id",), lookup="device_id"
 )
-LATEST_HOURS = Table("latest_hours", record(device_id=TEXT, hour_utc=INSTANT), key=("device_id",))
 
 
 @dataclass
@@ -91,7 +98,8 @@ class SpikeAlerts(IncrementalJob):
 
     def apply(self, load: Load, rows: DataFrame) -> None:
         history = self.settings.spike_history
-        remembered = load.before.read(RECENT_VALUES, Scope(rows.select("device_id").distinct()))
+        touched = load.scope(rows.select("device_id"), lookup="device_id")
+        remembered = load.before.read(RECENT_VALUES, touched)
         readings = rows.withColumn("is_new", F.lit(True)).unionByName(
             remembered.select("device_id", F.inline("recent")), allowMissingColumns=True
         )
@@ -132,8 +140,9 @@ class SilenceAlerts(IncrementalJob):
         return placed(rows).select("device_id", hour_of("ts").alias("hour_utc"))
 
     def apply(self, load: Load, rows: DataFrame) -> None:
-        reported = Scope.of(rows)
-        known = load.before.read(LATEST_HOURS, Scope(reported.keys.select("device_id").distinct()))
+        reported = load.scope(rows, "hour_utc", "device_id")
+        touched = replace(reported, keys=reported.keys.select("device_id").distinct())
+        known = load.before.read(LATEST_HOURS, touched)
         unchecked_from = F.greatest("expected_from", shifted("hour_utc", HOUR))
         watched = (
             watched_devices(self.devices, self.settings)

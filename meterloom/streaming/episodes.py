@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom import schemas
@@ -13,21 +13,27 @@ from meterloom.operators.spans import as_spans, merge_spans
 from meterloom.plans.readings import placed
 from meterloom.schemas import INSTANT, REAL, TEXT, WHOLE, record
 from meterloom.settings import DEFAULTS, Settings
-from meterloom.sinks.scratch import materialize
-from meterloom.sinks.store import Load, Scope, Store, Table
+from meterloom.sinks.clustering import Scope
+from meterloom.sinks.store import Load, Store, Table
 
 SESSIONS = Table(
     "sessions",
     record(device_id=TEXT, started_at=INSTANT, ended_at=INSTANT, reading_count=WHOLE),
     key=("device_id", "started_at"),
+    lookup="device_id",
 )
 ACTIVE_TIMES = Table(
-    "active_times", record(device_id=TEXT, period=INSTANT, ts=INSTANT), time="period"
+    "active_times",
+    record(device_id=TEXT, period=INSTANT, ts=INSTANT),
+    time="period",
+    lookup="device_id",
 )
 RECOVERIES = Table(
     "recoveries",
     record(device_id=TEXT, period=INSTANT, ts=INSTANT, recovered_at=INSTANT, recovery_seconds=REAL),
     key=("device_id", "period", "ts"),
+    time="period",
+    lookup="device_id",
 )
 
 
@@ -49,7 +55,8 @@ class ReportingSessions(IncrementalJob):
         return placed(rows).select("device_id", "ts")
 
     def apply(self, load: Load, rows: DataFrame) -> None:
-        stored = load.before.read(SESSIONS, Scope(rows.select("device_id").distinct()))
+        touched = load.scope(rows.select("device_id"), lookup="device_id")
+        stored = load.before.read(SESSIONS, touched)
         spans = stored.unionByName(as_spans(rows).withColumn("reading_count", F.lit(1)))
         merged = merge_spans(spans, ["device_id"], self.gap_s, reading_count=F.sum)
         load.restate(SESSIONS, stored, merged)
@@ -78,12 +85,11 @@ class FaultRecoveries(IncrementalJob):
 
     def apply(self, load: Load, rows: DataFrame) -> None:
         new_active = load.append(ACTIVE_TIMES, rows.where(~F.col("is_fault")))
-        reachable = new_active.select("device_id", self._this_period_and(-1)).distinct()
-        reopened = load.before.read(RECOVERIES, Scope(reachable))
+        reopened = load.before.read(RECOVERIES, self._periods_of(load, new_active, and_step=-1))
         faults = rows.where("is_fault").select(*RECOVERIES.key)
-        faults = materialize(faults.union(reopened.select(*RECOVERIES.key)).distinct(), "faults")
+        faults = load.keep(faults.union(reopened.select(*RECOVERIES.key)).distinct())
 
-        ahead = Scope.of(faults.select("device_id", self._this_period_and(1)), "period")
+        ahead = self._periods_of(load, faults, and_step=1)
         active = load.after.read(ACTIVE_TIMES, ahead).drop("period")
         in_time = F.col("recovery.ts") <= shifted("ts", self.limit_s)
         matched = (
@@ -96,5 +102,7 @@ class FaultRecoveries(IncrementalJob):
     def read(self) -> DataFrame:
         return super().read().drop("period").withColumnRenamed("ts", "fault_ts")
 
-    def _this_period_and(self, step: int) -> Column:
-        return F.explode(F.array("period", shifted("period", step * self.limit_s))).alias("period")
+    def _periods_of(self, load: Load, rows: DataFrame, and_step: int) -> Scope:
+        """The rows' own periods on their devices, and those so many steps away."""
+        periods = F.explode(F.array("period", shifted("period", and_step * self.limit_s)))
+        return load.scope(rows.select("device_id", periods.alias("period")), "period", "device_id")

@@ -20,6 +20,7 @@ METERED = Table(
         record(ts=INSTANT, hour_utc=INSTANT, value=REAL, rate=REAL, state=TEXT),
     ),
     time="ts",
+    lookup="device_id",
 )
 
 
@@ -37,5 +38,5 @@ class HourlyFromFeed(IncrementalJob):
         return placed(rows).withColumn("hour_utc", hour_of("ts")).select(*METERED.schema.names)
 
     def apply(self, load: Load, rows: DataFrame) -> None:
-        hours = touched_hours(load.append(METERED, rows))
+        hours = touched_hours(load, load.append(METERED, rows))
         remeter(load, hours, load.after.read(METERED, hours), self.settings)

@@ -1,117 +1,126 @@
 """Pages operators when a device is overdue, without waiting for it to report again."""
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType
 
 from meterloom import schemas
-from meterloom.functions.instants import MICROS, period_start
+from meterloom.functions.instants import MICROS, micros_between, shifted
+from meterloom.incremental.job import IncrementalJob
+from meterloom.operators.keys import among, attach, not_among
+from meterloom.operators.spans import as_spans, merge_spans
 from meterloom.plans.readings import having
 from meterloom.schemas import INSTANT, TEXT, record
-from meterloom.sinks.store import Store, Table
-from meterloom.streaming.runner import StatefulJob
+from meterloom.session import side_by_side
+from meterloom.sinks.store import Load, Store, Table
 
-PAGES = Table(
-    "pages",
-    record(device_id=TEXT, site_id=TEXT, last_heard_at=INSTANT, due_at=INSTANT, resumed_at=INSTANT),
+_DEVICE = ["device_id"]
+_SPAN = record(started_at=INSTANT, ended_at=INSTANT)
+_WAIT = record(device_id=TEXT, site_id=TEXT, last_heard_at=INSTANT, due_at=INSTANT)
+
+UPLOADS = Table("uploads", record(record(device_id=TEXT), _SPAN), lookup="device_id")
+# The wait that each device is in now, with the uploads from which its cadence is known.
+TIMERS = Table(
+    "timers", record(_WAIT, recent=ArrayType(_SPAN)), key=("device_id",), lookup="device_id"
+)
+CLOSED_PAGES = Table(
+    "closed_pages",
+    record(_WAIT, resumed_at=INSTANT),
     key=("device_id", "last_heard_at"),
+    lookup="device_id",
 )
 
-# Arrivals are condensed to the first and last of each minute, so no shorter gap can be seen.
-_RESOLUTION_S = 60
-_TIMES = ("last_heard_at", "due_at", "resumed_at")
-_PAGE = "device_id string, site_id string, last_heard_at long, due_at long, resumed_at long"
-_STATE = "site_id string, last_heard_at long, due_at long"
+# Arrivals at most so far apart belong to one upload, so no shorter silence is ever paged.
+_UPLOAD_GAP_S = 60
+# So many gaps between uploads make a cadence.
+_GAPS_TO_LEARN = 4
 
 
 @dataclass
-class OverduePages(StatefulJob):
+class OverduePages(IncrementalJob):
     """One page per spell in which a registered device sent nothing for longer than it may.
 
-    Devices upload in batches, so one is due after the time it takes to gather ``upload_readings``
-    plus ``missed_intervals`` more. Time is arrival time, which a device's own clock can't skew.
+    Devices upload in batches, so one is due after its cadence plus ``missed_intervals`` expected
+    intervals. Its cadence is the upper quartile of its last ``cadence_gaps`` gaps between uploads,
+    and ``first_cadence`` intervals until four are known. Time is arrival time, which a device's
+    own clock can't skew.
 
-    Each device has a timer that fires once the feed as a whole has moved ``grace`` past its due
-    time, so a stalled feed pages no one. ``resumed_at`` is null while the page is open. Input must
-    come in order of arrival, give or take ``grace``. Devices that never reported have no timer.
+    A page opens once the feed as a whole has moved ``grace_s`` past the due time, so a stalled
+    feed pages no one, and has a null ``resumed_at`` until the device is heard again. Input may
+    come in any order: what a lagging collector delivers withdraws the pages that it disproves.
+    Devices that never reported have no timer.
     """
 
     input_schema = schemas.FLAT_READINGS
-    output = PAGES
+    output = CLOSED_PAGES
 
     store: Store
     devices: DataFrame
-    upload_readings: int = 25
     missed_intervals: int = 5
-    grace: str = "5 minutes"
+    cadence_gaps: int = 16
+    first_cadence: int = 25
+    grace_s: int = 300
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        interval = F.col("expected_interval_s")
-        seconds = interval * (self.upload_readings + self.missed_intervals)
-        allowance = (F.greatest(seconds, F.lit(_RESOLUTION_S)) * MICROS).alias("allowance")
-        watched = self.devices.where(interval > 0).select("device_id", "site_id", allowance)
+        arrived = having(rows, "device_id", "ingested_at")
+        return as_spans(arrived.select("device_id", F.col("ingested_at").alias("ts")))
+
+    def apply(self, load: Load, rows: DataFrame) -> None:
+        watched = self.devices.where(F.col("expected_interval_s") > 0)
+        uploads = among(merge_spans(rows, _DEVICE, _UPLOAD_GAP_S), watched, _DEVICE)
+        new = load.append(UPLOADS, uploads)
+        timers = load.before.read(TIMERS, load.scope(new.select(*_DEVICE), lookup="device_id"))
+
+        # Only a device with arrivals from before it was last heard needs all its earlier ones.
+        behind = attach(new, timers, _DEVICE).where(F.col("started_at") < F.col("last_heard_at"))
+        late = load.scope(behind.select(*_DEVICE), lookup="device_id")
+        recent = not_among(timers, late.keys, _DEVICE).select(
+            "device_id", F.inline("recent"), F.col("last_heard_at").alias("settled_until")
+        )
+        known = new.union(load.before.read(UPLOADS, late))
+        spans = known.unionByName(recent, allowMissingColumns=True)
+        merged = merge_spans(spans, _DEVICE, _UPLOAD_GAP_S, settled_until=F.max)
+        waits = load.keep(self._waits(merged.join(watched, "device_id")))
+
+        is_settled = F.coalesce(F.col("last_heard_at") < F.col("settled_until"), F.lit(False))
+        closed = waits.where((F.col("resumed_at") > F.col("due_at")) & ~is_settled)
+        side_by_side(
+            self.store.spark,
+            lambda: load.restate(CLOSED_PAGES, load.before.read(CLOSED_PAGES, late), closed),
+            lambda: load.merge(TIMERS, waits.where(F.col("resumed_at").isNull())),
+        )
+
+    def open_pages(self) -> DataFrame:
+        """The pages that are open now, from one row per device and none of the history."""
+        timers = self.store.current().read(TIMERS)
+        now = timers.agg(F.max("last_heard_at")).scalar()
+        return timers.where(shifted("due_at", self.grace_s) < now).drop("recent")
+
+    def read(self) -> DataFrame:
+        return super().read().unionByName(self.open_pages(), allowMissingColumns=True)
+
+    def _waits(self, uploads: DataFrame) -> DataFrame:
+        """The wait after each upload. The window holds at most one row per minute of a device."""
+        timeline = Window.partitionBy("device_id").orderBy("started_at")
+
+        def latest(value: Column, rows: int) -> Column:
+            return F.collect_list(value).over(timeline.rowsBetween(1 - rows, 0))
+
+        interval, known = F.col("expected_interval_s") * MICROS, F.size("gaps")
+        learned = F.when(known >= _GAPS_TO_LEARN, F.get("gaps", (known * 0.75).cast("int")))
+        cadence = F.coalesce(learned, self.first_cadence * interval)
+        due = F.unix_micros("ended_at") + cadence + self.missed_intervals * interval
+        gap = micros_between(F.lag("ended_at").over(timeline), "started_at")
         return (
-            having(rows, "device_id", "ingested_at")
+            uploads.withColumn("gap", gap)
+            .withColumn("gaps", F.sort_array(latest(F.col("gap"), self.cadence_gaps)))
             .select(
-                "device_id",
-                F.unix_seconds(period_start("ingested_at", _RESOLUTION_S)).alias("minute"),
-                F.unix_micros("ingested_at").alias("arrival"),
+                *("device_id", "site_id", "settled_until"),
+                F.col("ended_at").alias("last_heard_at"),
+                F.timestamp_micros(due).alias("due_at"),
+                F.lead("started_at").over(timeline).alias("resumed_at"),
+                latest(F.struct(*_SPAN.names), self.cadence_gaps + 1).alias("recent"),
             )
-            .mapInArrow(_condense, "device_id string, first long, last long")
-            .join(watched, "device_id")
-            .withColumn("heard_at", F.timestamp_micros("last"))
-            .withWatermark("heard_at", self.grace)
-            .groupBy("device_id")
-            .applyInPandasWithState(
-                _watch, _PAGE, _STATE, "update", GroupStateTimeout.EventTimeTimeout
-            )
-            .withColumns({name: F.timestamp_micros(name) for name in _TIMES})
         )
-
-
-def _condense(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a flooding device before the shuffle; no aggregate may precede custom state."""
-    for chunk in chunks:
-        minutes = pa.Table.from_batches([chunk]).group_by(["device_id", "minute"])
-        ends = minutes.aggregate([("arrival", "min"), ("arrival", "max")])
-        spans = ends.select(["device_id", "arrival_min", "arrival_max"])
-        yield from spans.rename_columns(["device_id", "first", "last"]).to_batches()
-
-
-def _watch(
-    key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Emit the device's pages that these arrivals end or that its timer opens."""
-    if state.hasTimedOut:
-        yield _pages([(*key, *state.get, None)])
-        return
-
-    spans = pd.concat(chunks).sort_values("first")
-    site_id, allowance = spans["site_id"].iloc[0], int(spans["allowance"].iloc[0])
-    starts = spans["first"].to_numpy()
-    earlier = state.get[1] if state.exists else starts[0]
-    heard = np.maximum.accumulate(np.append(earlier, spans["last"]))
-    pages = [
-        (*key, site_id, heard[gap], heard[gap] + allowance, starts[gap])
-        for gap in np.flatnonzero(starts - heard[:-1] > allowance)
-    ]
-
-    watch = (site_id, int(heard[-1]), int(heard[-1]) + allowance)
-    state.update(watch)
-    due_millis = watch[-1] // 1000
-    if due_millis < max(1, state.getCurrentWatermarkMs()):
-        pages.append((*key, *watch, None))
-    else:
-        state.setTimeoutTimestamp(due_millis)
-    if pages:
-        yield _pages(pages)
-
-
-def _pages(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=["device_id", "site_id", *_TIMES], dtype=object)

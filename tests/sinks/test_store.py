@@ -1,13 +1,17 @@
+import re
+
 import pytest
 
 from meterloom.schemas import INSTANT, TEXT, WHOLE, record
+from meterloom.sinks import clustering
+from meterloom.sinks.clustering import Scope
 from meterloom.sinks.scratch import materialize
-from meterloom.sinks.store import Scope, Store, Table, Version
+from meterloom.sinks.store import Store, Table
 from tests.builders import at
 from tests.compare import plan_of, rows_of
 
 COUNTS = Table("counts", record(name=TEXT, count=WHOLE), key=("name",))
-EVENTS = Table("events", record(name=TEXT, ts=INSTANT), time="ts")
+EVENTS = Table("events", record(name=TEXT, ts=INSTANT), time="ts", lookup="name")
 DAY = 86_400
 
 
@@ -22,28 +26,73 @@ def test_every_version_stays_readable_across_snapshots(store):
     for state in states:
         restate(store, state)
     for number, state in enumerate(states, 1):
-        assert dict(rows_of(Version(store, number).read(COUNTS))) == state
+        assert dict(rows_of(store.version(number).read(COUNTS))) == state
     reopened = Store(store.spark, store.path, snapshot_every=3)
     assert dict(rows_of(reopened.current().read(COUNTS))) == states[-1]
 
 
+def append(store, *events):
+    with store.load() as load:
+        load.append(EVENTS, store.spark.createDataFrame(events, EVENTS.schema).coalesce(1))
+
+
+def test_few_folders_are_read_however_many_loads_pile_up(store):
+    for number in range(1, 17):
+        append(store, (str(number), at(0)))
+        files = store.current().read(EVENTS).inputFiles()
+        assert len({re.match(r".*load=\d+", file)[0] for file in files}) == number.bit_count()
+    assert sorted(int(name) for name, _ in rows_of(store.current().read(EVENTS))) == [*range(1, 17)]
+
+
+def test_a_stop_while_folding_forgets_nothing(store, monkeypatch):
+    write = clustering.write
+
+    def stop_after_the_snapshot(*arguments, in_ranges):
+        written = write(*arguments, in_ranges=in_ranges)
+        if in_ranges:
+            raise InterruptedError
+        return written
+
+    append(store, ("first", at(0)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(clustering, "write", stop_after_the_snapshot)
+        append(store, ("lost", at(DAY)))
+    assert rows_of(store.current().read(EVENTS), "name") == [("first",)]
+    append(store, ("second", None))
+    assert rows_of(store.current().read(EVENTS), "name") == [("first",), ("second",)]
+
+
+def test_a_deletion_outlives_a_snapshot_of_later_loads_only(store):
+    for state in [{"a": 1}] * 4 + [{}] * 2:
+        restate(store, state)
+    assert store.current().runs == ((1, 4), (5, 6))
+    assert store.current().read(COUNTS).isEmpty()
+
+
+def test_a_scope_of_more_hours_and_ids_than_ranges_misses_nothing(spark, store):
+    events = [(str(number), at(number * 3600)) for number in range(-150, 150)]
+    append(store, *events)
+    scope = Scope.of(spark.createDataFrame(events[::3], EVENTS.schema), "ts", "name")
+    assert rows_of(store.current().read(EVENTS, scope)) == sorted(events[::3])
+
+
 def test_restating_writes_only_what_differs(store):
     restate(store, {"same": 1, "changed": 1})
     assert restate(store, {"same": 1, "changed": 2}) == [("changed", 2)]
 
 
 def test_a_stopped_load_is_invisible_and_then_overwritten(spark, store):
-    def append(name, stop=False):
+    def attempt(name, stop=False):
         with store.load() as load:
             load.append(EVENTS, spark.createDataFrame([(name, at(stop * DAY))], EVENTS.schema))
             if stop:
                 raise InterruptedError
 
-    append("first")
+    attempt("first")
     with pytest.raises(InterruptedError):
-        append("lost", stop=True)
+        attempt("lost", stop=True)
     assert rows_of(store.current().read(EVENTS), "name") == [("first",)]
-    append("second")
+    attempt("second")
     assert rows_of(store.current().read(EVENTS), "name") == [("first",), ("second",)]
 
 

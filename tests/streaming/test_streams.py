@@ -9,6 +9,7 @@ from meterloom.operators.series import Series
 from meterloom.plans.definitions import definition
 from meterloom.plans.quality.spikes import spikes_in
 from meterloom.sinks import files
+from meterloom.sinks.store import Store
 from meterloom.sources.tables import read_feed, read_table, read_tables
 from meterloom.streaming.alerts import RuleAlerts, SilenceAlerts, SpikeAlerts
 from meterloom.streaming.episodes import FaultRecoveries, ReportingSessions
@@ -158,3 +159,39 @@ def test_a_page_opens_while_the_device_is_silent_and_closes_when_it_is_heard(spa
         ("d1", "s1", at(0), at(1800), at(2400)),
         ("d1", "s1", at(2400), at(4200), at(4260)),
     ]
+
+
+def test_a_lagging_collector_withdraws_its_page_and_a_silent_device_keeps_its_own(spark, store):
+    def arrivals(name, *minutes):
+        return [sample(minute * 60, device_id=name) for minute in minutes]
+
+    job = OverduePages(store, registry(spark, *map(device, ("lagging", "silent", "steady"))))
+    first = [*arrivals("lagging", 0), *arrivals("silent", 0), *arrivals("steady", 0, 20, 40)]
+    job.update(feed(spark, *first))
+    assert rows_of(job.open_pages(), "device_id") == [("lagging",), ("silent",)]
+    job.update(feed(spark, *arrivals("lagging", 20, 30), *arrivals("steady", 80)))
+    assert rows_of(job.read(), "device_id", "last_heard_at", "resumed_at") == [
+        ("lagging", at(1800), None),
+        ("silent", at(0), None),
+        ("steady", at(2400), at(4800)),
+    ]
+    job.update(feed(spark, *arrivals("lagging", 55), *arrivals("steady", 60)))
+    assert rows_of(job.read(), "device_id", "resumed_at") == [("silent", None)]
+
+
+def test_a_device_is_due_by_its_own_cadence(spark, store):
+    job = OverduePages(store, registry(spark, device(expected_interval_s=900)))
+    for hours in (range(3), range(3, 30), [32]):
+        job.update(feed(spark, *(sample(hour * HOUR) for hour in hours)))
+    assert rows_of(job.read()) == [("d1", "s1", at(29 * HOUR), at(31.25 * HOUR), at(32 * HOUR))]
+
+
+def test_pages_do_not_depend_on_the_order_of_delivery(spark, data_root, store, tmp_path):
+    readings, devices = read_tables(spark, f"{data_root}/sf0.01", "flat_readings", "devices")
+    at_once = OverduePages(Store(spark, str(tmp_path / "other")), devices)
+    at_once.update(readings)
+    job = OverduePages(store, devices)
+    for part in scattered(readings, "batch_id"):
+        job.update(part)
+    assert job.read().count() > 0
+    assert_same(job.read(), at_once.read())
