@@ -1,9 +1,9 @@
 """Connected components, and the links that shared memberships imply."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.operators.keys import attach
+from meterloom.operators.keys import among, attach
 from meterloom.sinks.scratch import materialize
 
 
@@ -26,12 +26,70 @@ def connected_components(links: DataFrame) -> DataFrame:
 def links_by_two_shared(memberships: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) with the same components as "members that share two or more sets".
 
-    ``memberships`` holds distinct pairs of the string columns ``member`` and ``set``.
+    ``memberships`` holds distinct pairs of the string columns ``member`` and ``set``. A set may
+    have any number of members, while each member's sets pass through one task.
 
-    Two members and two sets that they share form a cycle of four. As in Chiba and Nishizeki,
-    "Arboricity and Subgraph Listing Algorithms" (1985), each cycle is sought only from its
-    busiest vertex, by paths of two steps through less busy ones. So the members of a crowded set
-    are never paired up, and neither are the sets of a ubiquitous member.
+    Members that share many sets are found in linear work, and they are the ones that would make
+    a full search costly. That search then covers only the sets that can still link components.
+    """
+    found = connected_components(_evident_links(memberships)).toDF("a", "b")
+    return found.union(_links_by_cycles(materialize(_undecided(memberships, found), "undecided")))
+
+
+def _evident_links(memberships: DataFrame) -> DataFrame:
+    """Link members with the same two sets in a row, and those twice in a set with its leader.
+
+    A set's leader is its member with the most sets.
+    """
+    own_sets = Window.partitionBy("member")
+    described = memberships.withColumns(
+        {"next": F.lead("set").over(own_sets.orderBy("set")), "sets": F.count("*").over(own_sets)}
+    )
+    described = materialize(described, "memberships")
+
+    def with_leader(rows: DataFrame, *by: str) -> DataFrame:
+        leader = F.max(F.struct("sets", "member"))["member"].alias("leader")
+        return attach(rows, rows.groupBy(*by).agg(leader), by).select("member", "leader")
+
+    in_a_row = with_leader(described.where(F.col("next").isNotNull()), "set", "next")
+    meetings = with_leader(described, "set").groupBy("member", "leader").count()
+    return in_a_row.union(meetings.where(F.col("count") > 1).drop("count")).toDF("a", "b")
+
+
+def _undecided(memberships: DataFrame, stars: DataFrame) -> DataFrame:
+    """The memberships that may link two of the components found so far.
+
+    Rank the components by size. Of two linked members from different ones, the lower is outranked
+    in both sets that they share, and at least one of those isn't the largest where that happens
+    to it. So only sets of the first kind matter, and only the members of those of the second.
+    """
+    labelled = attach(memberships, stars.toDF("member", "component"), ["member"], "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "member"))
+    sizes = stars.groupBy(F.col("b").alias("component")).agg(F.count("*").alias("size"))
+    ranked = attach(labelled, sizes, ["component"], "left").select(
+        "member", "set", F.struct(F.coalesce("size", F.lit(0)), "component").alias("rank")
+    )
+    ranked = materialize(ranked, "ranked")
+    sets = ranked.groupBy("set").agg(F.max("rank").alias("top"), F.count("*").alias("members"))
+    own_sets = Window.partitionBy("member")
+    outranked = (
+        attach(ranked, sets, ["set"])
+        .where(F.col("rank") < F.col("top"))
+        .withColumn("times", F.count("*").over(own_sets))
+        .withColumn("place", F.row_number().over(own_sets.orderBy(F.desc("members"), "set")))
+    )
+    contested = outranked.where("times > 1").groupBy("set").agg(F.max("place").alias("place"))
+    within = materialize(attach(memberships, contested, ["set"]), "contested")
+    involved = within.where("place > 1").select("member").distinct()
+    return among(within, involved, ["member"]).drop("place")
+
+
+def _links_by_cycles(memberships: DataFrame) -> DataFrame:
+    """The full search. Two members and two sets that they share form a cycle of four.
+
+    As in Chiba and Nishizeki, "Arboricity and Subgraph Listing Algorithms" (1985), each cycle is
+    sought only from its busiest vertex, by paths of two steps through less busy ones. So the
+    members of a crowded set are never paired up, and neither are the sets of a ubiquitous member.
     """
     arcs = materialize(_ranked_arcs(memberships), "arcs")
     upward = arcs.where(F.col("end") > F.col("via")).withColumnRenamed("end", "top")

@@ -1,155 +1,171 @@
-"""Near neighbours of every point, by searching only the Voronoi cells around it.
+"""Near neighbours of every point, from a forest of random projection trees.
 
-Sampled centres divide space into cells, and crowded cells are dealt into shards of bounded size.
-A point first searches its own shard, which gives an upper bound on the distance of its last
-neighbour. It then visits every cell whose border is near relative to that bound. There is no
-limit on visits, and a crowd of identical points has a bound of zero and makes none.
+A tree halves the points again and again along the line through two of them, and compares those
+that end up in one leaf. Leaves have a bounded size, even among identical points, and there are
+about as many trees as a tree has levels. So the comparisons per point grow with the logarithm of
+the number of points. See Dasgupta and Freund, "Random Projection Trees" (2008).
+
+Subtrees that fit a task are grown inside it. Above that, a job takes all points several levels
+down at once, by splits that each task derives from the same sample of their node.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.operators.keys import attach
+from meterloom.operators.keys import attach, not_among
 from meterloom.sinks.scratch import materialize
 
-_POINT = ("id", "owner", "vector")
-_VISITS = "id long, owner string, vector array<double>, cell int, shard long, bound double"
-_MAX_CELLS = 65_536
-_MATRIX_ENTRIES = 4_000_000
-
+_PLACED = "id long, owner string, vector array<double>, node long"
+_SAMPLE_POINTS = 1024
+_LEAST_SAMPLE = 16
 
-def near_candidates(
-    points: DataFrame,
-    count: int,
-    *,
-    reach: float = 0.4,
-    cell_points: int = 256,
-    tile_points: int = 2048,
-) -> DataFrame:
-    """Rows (``id``, ``peer_id``, ``distance``) that hold each point's ``count`` nearest peers.
 
-    Distances are exact and Euclidean. The caller keeps the nearest ``count`` per id.
+@dataclass(frozen=True)
+class Forest:
+    """The size of a search.
 
-    Args:
-        points: A stored table of a unique bigint ``id``, a string ``owner`` and a ``vector``.
-            Points of one owner are no peers of each other.
-        reach: A cell is visited if its border is nearer than this share of the bound. At 1 the
-            result is exact. Less is nearly exact in many dimensions, where a neighbour rarely
-            lies straight across a border.
-        cell_points: The least mean number of points in a cell.
-        tile_points: About how many points a task compares with how many others at a time.
+    Attributes:
+        leaf_points: The most points in a leaf.
+        extra_trees: How many more trees there are than levels. More trees are more accurate.
+        task_points: About how many points a task holds.
     """
-    centres = points.sparkSession.sparkContext.broadcast(_sample_centres(points, cell_points))
 
-    @F.pandas_udf("int")
-    def cell_of(vectors: pd.Series) -> pd.Series:
-        chunks = _squared_distances(np.stack(vectors), centres.value)
-        return pd.Series(np.concatenate([squared.argmin(axis=1) for _, squared in chunks]))
+    leaf_points: int = 96
+    extra_trees: int = 2
+    task_points: int = 50_000
 
-    def plan_visits(shard: pd.DataFrame) -> pd.DataFrame:
-        return _visits(shard, centres.value, count, reach)
+    def trees(self, points: int) -> int:
+        """The number of trees for so many points; one if a single leaf holds them all."""
+        levels = math.ceil(math.log2(max(1, points / self.leaf_points)))
+        return levels + self.extra_trees if levels else 1
 
-    def search(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
-        return _pairs(visitors, residents, count)
 
-    celled = materialize(points.withColumn("cell", cell_of("vector")), "cells")
-    shard_counts = _part_counts(celled, ["cell"], tile_points, "shards")
-    residents = attach(celled, shard_counts, ["cell"]).select(
-        *_POINT, "cell", F.pmod(F.xxhash64("id"), "shards").alias("shard")
-    )
-    visits = residents.groupBy("cell", "shard").applyInPandas(plan_visits, _VISITS)
-    every_shard = F.sequence(F.lit(0), F.col("shards") - 1)
-    shards = F.when(F.col("bound") > 0, every_shard).otherwise(F.array("shard"))
-    visits = materialize(
-        attach(visits, shard_counts, ["cell"]).withColumn("shard", F.explode(shards)), "visits"
-    )
+def near_candidates(points: DataFrame, count: int, forest: Forest = Forest()) -> DataFrame:
+    """Distinct rows (``id``, ``peer_id``, ``distance``) with near peers of each point.
+
+    Every point gets at least ``count`` peers, or all if it has fewer. Distances are exact and
+    Euclidean, and the caller keeps the nearest per id.
 
-    # A popular shard gets a copy for each lane of visitors, which bounds both sides of a tile.
-    shard = ["cell", "shard"]
-    lane_counts = _part_counts(visits, shard, tile_points, "lanes")
-    own_lane = F.pmod(F.xxhash64("id", "cell"), "lanes").alias("lane")
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-    visitors = attach(visits, lane_counts, shard).select(*shard, own_lane, *_POINT, "bound")
-    hosts = attach(residents, lane_counts, shard).select(*shard, every_lane, *_POINT)
-    tiles = visitors.groupBy(*shard, "lane").cogroup(hosts.groupBy(*shard, "lane"))
-    return tiles.applyInPandas(search, "id long, peer_id long, distance double")
-
-
-def _sample_centres(points: DataFrame, cell_points: int) -> np.ndarray:
-    """Distinct vectors, about the square root of all, chosen by a hash of their content."""
-    size = points.count()
-    cells = max(1, min(size // cell_points, 2 * math.isqrt(size), _MAX_CELLS))
-    vectors = points.select("vector").distinct()
-    draw = F.pmod(F.xxhash64("vector"), F.lit(max(size, 1)))
-    chosen = vectors.where(draw < 2 * cells).orderBy(draw, "vector").take(cells) or vectors.take(1)
-    return np.array([row.vector for row in chosen])
-
-
-def _part_counts(rows: DataFrame, by: Sequence[str], part_rows: int, name: str) -> DataFrame:
-    return rows.groupBy(*by).agg(F.ceil(F.count("*") / part_rows).alias(name))
-
-
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """The matrix of squared distances, in chunks of rows that fit in memory."""
-    origin = right.mean(axis=0)
-    left, right = left - origin, right - origin
-    right_norms = (right**2).sum(axis=1)
-    step = max(1, _MATRIX_ENTRIES // len(right))
-    for start in range(0, len(left), step):
-        rows = slice(start, start + step)
-        yield rows, (left[rows] ** 2).sum(axis=1)[:, None] - 2 * left[rows] @ right.T + right_norms
-
-
-def _nearest(
-    visitors: pd.DataFrame, residents: pd.DataFrame, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each visitor's nearest residents and their distances, infinite for its owner's points."""
-    left, right = np.stack(visitors["vector"]), np.stack(residents["vector"])
-    owners = pd.factorize(pd.concat([visitors["owner"], residents["owner"]]))[0]
-    left_owner, right_owner = owners[: len(left), None], owners[len(left) :]
-    count = min(count, len(right))
-    chosen = np.empty((len(left), count), dtype=int)
-    for rows, squared in _squared_distances(left, right):
-        squared[left_owner[rows] == right_owner] = np.inf
-        chosen[rows] = np.argpartition(squared, count - 1, axis=1)[:, :count]
-    distances = np.linalg.norm(left[:, None] - right[chosen], axis=2)
-    return chosen, np.where(left_owner == right_owner[chosen], np.inf, distances)
-
-
-def _visits(shard: pd.DataFrame, centres: np.ndarray, count: int, reach: float) -> pd.DataFrame:
-    """The shard's points with their ``bound``, once for each cell that they have to search."""
-    bound = _nearest(shard, shard, count)[1].max(axis=1)
-    home = shard["cell"].iloc[0]
-    separation = np.linalg.norm(centres - centres[home], axis=1)
-    point_rows, cells = [], []
-    for rows, squared in _squared_distances(np.stack(shard["vector"]), centres):
-        with np.errstate(divide="ignore", invalid="ignore"):
-            to_border = (squared - squared[:, [home]]) / (2 * separation)
-        near = (to_border < reach * bound[rows, None]) | (separation == 0)
-        point, cell = np.nonzero(near)
-        point_rows.append(rows.start + point)
-        cells.append(cell)
-    visiting = shard.assign(bound=bound).iloc[np.concatenate(point_rows)]
-    return visiting.assign(cell=np.concatenate(cells))
-
-
-def _pairs(visitors: pd.DataFrame, residents: pd.DataFrame, count: int) -> pd.DataFrame:
-    """Each visitor's nearest residents within its bound."""
-    if visitors.empty or residents.empty:
-        return pd.DataFrame()
-    chosen, distances = _nearest(visitors, residents, count)
-    # At home the bound isn't applied, so that a near tie can't leave a point short of peers.
-    bound = visitors["bound"].mask(visitors["id"].isin(residents["id"]), np.inf).to_numpy()
-    visitor, place = np.nonzero(np.isfinite(distances) & (distances <= bound[:, None]))
-    return pd.DataFrame(
-        {
-            "id": visitors["id"].to_numpy()[visitor],
-            "peer_id": residents["id"].to_numpy()[chosen[visitor, place]],
-            "distance": distances[visitor, place],
-        }
+    Args:
+        points: A stored table of a unique bigint ``id``, a string ``owner`` and a ``vector``.
+            Points of one owner are no peers of each other.
+    """
+    reserve = _reserve(points, count)
+
+    def search(members: pd.DataFrame) -> pd.DataFrame:
+        return search_subtree(members, reserve, count, forest.leaf_points)
+
+    roots = F.sequence(F.lit(1).cast("long"), F.lit(forest.trees(points.count())))
+    placed = points.select("id", "owner", "vector", F.explode(roots).alias("node"))
+    while True:
+        crowded = placed.groupBy("node").count().where(F.col("count") > forest.task_points)
+        if crowded.isEmpty():
+            break
+        crowded = materialize(crowded, "crowded-nodes")
+        settled = not_among(placed, crowded, ["node"])
+        split = _descend(attach(placed, crowded, ["node"]), forest.task_points)
+        placed = materialize(settled.unionByName(split), "tree-nodes")
+    found = placed.groupBy("node").applyInPandas(search, "id long, peer_id long, distance double")
+    return found.groupBy("id", "peer_id").agg(F.min("distance").alias("distance"))
+
+
+def search_subtree(
+    members: pd.DataFrame, reserve: pd.DataFrame, count: int, leaf_points: int
+) -> pd.DataFrame:
+    """Each member's nearest peers in its leaf, or in the lowest node above that has enough."""
+    everyone = pd.concat([members.sort_values("id"), reserve[~reserve["id"].isin(members["id"])]])
+    space = _Space(everyone, members["node"].iloc[0])
+    peers = np.zeros((len(members), count), int)
+    distances = np.full((len(members), count), np.inf)
+
+    def complete(rows: np.ndarray, among: np.ndarray) -> None:
+        short = rows[np.isinf(distances[rows]).any(axis=1)]
+        for start in range(0, len(short), leaf_points):
+            some = short[start : start + leaf_points]
+            width = min(count, len(among))
+            peers[some, :width], distances[some, :width] = space.nearest(some, among, width)
+
+    def grow(rows: np.ndarray) -> None:
+        if len(rows) > leaf_points:
+            is_low = space.below_median(rows, rows)
+            grow(rows[is_low])
+            grow(rows[~is_low])
+        complete(rows, rows)
+
+    grow(np.arange(len(members)))
+    complete(np.arange(len(members)), np.arange(len(everyone)))
+    row, place = np.nonzero(np.isfinite(distances))
+    ids = everyone["id"].to_numpy()
+    found = {"id": ids[row], "peer_id": ids[peers[row, place]], "distance": distances[row, place]}
+    return pd.DataFrame(found)
+
+
+class _Space:
+    """Some points of a node, known by their row numbers, and the node's own random numbers."""
+
+    def __init__(self, points: pd.DataFrame, node: int) -> None:
+        self._vectors, self._owners = np.stack(points["vector"]), pd.factorize(points["owner"])[0]
+        self._lots = pd.util.hash_array(points["id"].to_numpy() ^ node)
+        self._random = np.random.default_rng(int(node) % 2**64)
+
+    def below_median(self, rows: np.ndarray, sample: np.ndarray) -> np.ndarray:
+        """Which rows lie before the sample's median, along a random line. Lots decide ties."""
+        start, end = self._vectors[self._random.choice(sample, 2, replace=False)]
+
+        def along(some: np.ndarray) -> np.ndarray:
+            return np.nan_to_num(((self._vectors[some] - start) * (end - start)).sum(axis=1))
+
+        median = sample[np.lexsort((self._lots[sample], along(sample)))[[len(sample) // 2]]]
+        places, cut = along(rows), along(median)
+        return (places < cut) | (places == cut) & (self._lots[rows] < self._lots[median])
+
+    def nearest(self, rows: np.ndarray, among: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+        """Each row's nearest others and their distances, which are infinite within an owner."""
+        left, right = (self._vectors[some] - self._vectors[rows[0]] for some in (rows, among))
+        order = (right**2).sum(axis=1) - 2 * left @ right.T
+        order[self._owners[rows, None] == self._owners[among]] = np.inf
+        peers = among[np.argpartition(order, count - 1, axis=1)[:, :count]]
+        distances = np.linalg.norm(self._vectors[rows, None] - self._vectors[peers], axis=2)
+        return peers, np.where(self._owners[rows, None] == self._owners[peers], np.inf, distances)
+
+
+def _reserve(points: DataFrame, count: int) -> pd.DataFrame:
+    """A few points among which any owner finds ``count`` peers, if the table has that many."""
+    rank = F.row_number().over(Window.partitionBy("owner").orderBy("id"))
+    few_each = points.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+    return few_each.orderBy("id").limit(2 * count).toArrow().to_pandas()
+
+
+def _descend(members: DataFrame, task_points: int) -> DataFrame:
+    """Move the members of nodes with a large ``count`` into child nodes."""
+    draw, lanes = F.xxhash64("id", "node"), F.ceil(F.col("count") / task_points)
+    travellers = members.withColumns({"lane": F.pmod(draw, lanes), "is_sample": F.lit(False)})
+    sample = members.where(F.pmod(draw, "count") < _SAMPLE_POINTS).withColumns(
+        {"lane": F.explode(F.sequence(F.lit(0), lanes - 1)), "is_sample": F.lit(True)}
     )
+    by_lane = travellers.unionByName(sample).groupBy("node", "lane")
+    return by_lane.applyInPandas(lambda lane: _route(lane, task_points), _PLACED)
+
+
+def _route(lane: pd.DataFrame, task_points: int) -> pd.DataFrame:
+    """Halve the node until its parts fit a task or the sample runs out, alike in every lane."""
+    lane, node = lane.sort_values("id"), lane["node"].iloc[0]
+    space, is_sample = _Space(lane, node), lane["is_sample"].to_numpy()
+    enough = max(_LEAST_SAMPLE, 0.7 * is_sample.sum() * task_points / lane["count"].iloc[0])
+
+    def children(rows: np.ndarray) -> Iterator[np.ndarray]:
+        is_low = space.below_median(rows, rows[is_sample[rows]])
+        for half in (rows[is_low], rows[~is_low]):
+            yield from children(half) if is_sample[half].sum() > enough else [half]
+
+    child = np.zeros(len(lane), np.int64)
+    for number, rows in enumerate(children(np.arange(len(lane)))):
+        child[rows] = number
+    names = pd.util.hash_array(pd.util.hash_array(child).view(np.int64) ^ node).view(np.int64)
+    return lane.assign(node=names).loc[~is_sample, ["id", "owner", "vector", "node"]]

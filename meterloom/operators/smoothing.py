@@ -1,16 +1,19 @@
 """Exponential smoothing as window sums instead of a row-by-row recursion."""
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.measures import floor_div
-from meterloom.operators.series import Series
+from meterloom.operators.series import MAX, MIN, SUM, Over, Running, Series
 
-# A weight this small is lost in any double that it is added to, by eight orders of magnitude.
-_VANISHING_WEIGHT = 1e-24
+# How far a weight decays within a block, which keeps the powers far from overflow.
+_BLOCK_DECAY = 1e-24
+# The logarithm of the factor that takes even the greatest double to less than the least.
+_UNDERFLOW = math.log(math.ulp(0.0)) - math.log(sys.float_info.max)
 
 
 def with_ewma(
@@ -19,40 +22,46 @@ def with_ewma(
     """Add ``alpha * value + (1 - alpha) * previous result``, starting at a key's first value.
 
     Within a block of rows the recursion is a running sum of values scaled by powers of the
-    decay, plus the decayed result at the end of the block before. Blocks are so long that what
-    precedes that block has vanished, which also keeps the powers far from overflow.
+    decay, plus the decayed state in which the block begins. That state is the sum of what all
+    earlier blocks pass on. Each does so until its share has decayed to exactly zero, as it does
+    for every double.
     """
     if not 0 < alpha < 1:
         raise ValueError("alpha must lie strictly between 0 and 1")
     decay = 1 - alpha
-    block_rows = math.ceil(math.log(_VANISHING_WEIGHT) / math.log(decay))
-    series = Series.of(rows, by, order, reach=block_rows)
-    so_far = series.window().rowsBetween(Window.unboundedPreceding, 0)
-    earlier = series.window().rowsBetween(Window.unboundedPreceding, -1)
-    block_so_far = series.window("_block").rowsBetween(Window.unboundedPreceding, 0)
-
-    index = F.col("_index")
-    step = index % block_rows
-    fading = F.pow(F.lit(decay), step)
-    weight = F.when(index == 0, 1.0).otherwise(alpha)
-    block_end = F.when(step == block_rows - 1, F.col("_own"))
-    inherited = F.coalesce(F.last(block_end, ignorenulls=True).over(earlier), F.lit(0.0))
-
-    def smooth(padded: DataFrame) -> DataFrame:
-        return (
-            padded.withColumn("_index", F.count("*").over(so_far) - 1)
-            .withColumn("_block", floor_div(index, block_rows))
-            .withColumn("_own", fading * F.sum(weight * F.col(value) / fading).over(block_so_far))
-            .withColumns(
-                {
-                    "_sum": F.col("_own") + decay * fading * inherited,
-                    "_low": F.min(value).over(so_far),
-                    "_high": F.max(value).over(so_far),
-                }
-            )
-            # Rounding must not carry a weighted mean outside the values that it averages.
-            .withColumn(name, F.greatest("_low", F.least("_high", "_sum")))
-            .drop("_index", "_block", "_own", "_sum", "_low", "_high")
-        )
-
-    return series.with_context(smooth, before=block_rows).rows
+    block_rows = math.ceil(math.log(_BLOCK_DECAY) / math.log(decay))
+    numbered = Series.of(rows, by, order).with_running(
+        _before=Running(SUM, F.lit(1), Over.EARLIER),
+        _low=Running(MIN, F.col(value)),
+        _high=Running(MAX, F.col(value)),
+    )
+    index = F.coalesce("_before", F.lit(0))
+    fading = F.pow(F.lit(decay), index % block_rows)
+    scaled = F.when(index == 0, 1.0).otherwise(alpha) * F.col(value) / fading
+    blocked = numbered.rows.withColumns(
+        {"_key": F.struct(*by), "_block": floor_div(index, block_rows), "_scaled": scaled}
+    )
+
+    block = ["_key", "_block"]
+    so_far = Window.partitionBy(*block).orderBy(index).rowsBetween(Window.unboundedPreceding, 0)
+    result = fading * (F.sum("_scaled").over(so_far) + F.coalesce("_state", F.lit(0.0)))
+    return (
+        blocked.join(_entry_states(blocked, decay**block_rows), block, "left")
+        # Rounding must not carry a weighted mean outside the values that it averages.
+        .withColumn(name, F.greatest("_low", F.least("_high", result)))
+        .select(*rows.drop(name).columns, name)
+    )
+
+
+def _entry_states(blocked: DataFrame, block_decay: float) -> DataFrame:
+    """For each block, what all earlier rows of its key add to the result of its first row."""
+    ages = F.sequence(F.lit(1), F.lit(math.ceil(_UNDERFLOW / math.log(block_decay))))
+    # In two halves, since the whole factor alone would underflow before the product does.
+    half = F.pow(F.lit(block_decay), F.col("_age") / 2)
+    return (
+        blocked.groupBy("_key", "_block")
+        .agg(F.sum("_scaled").alias("_total"))
+        .withColumn("_age", F.explode(ages))
+        .groupBy("_key", (F.col("_block") + F.col("_age")).alias("_block"))
+        .agg(F.sum(F.col("_total") * half * half).alias("_state"))
+    )

@@ -127,6 +127,7 @@ def cofault_groups(
     """Group the devices that were faulty at one site in the same period at least twice.
 
     Links are followed through other devices. A group is named after its least ``device_id``.
+    However much a device sends, it is in one cell per site and period at most.
     """
     cell = F.concat_ws(" ", F.unix_seconds(period_start("ts", period_s)), "site_id")
     faults = having(placed(readings), "site_id").where(settings.is_fault())

@@ -4,12 +4,15 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from meterloom.operators import graph, neighbours
 from meterloom.operators.graph import connected_components, links_by_two_shared
-from meterloom.operators.neighbours import near_candidates
+from meterloom.operators.neighbours import Forest, near_candidates, search_subtree
 from meterloom.operators.overlaps import earliest_overlap
+from meterloom.sinks.scratch import materialize
 from tests.compare import rows_of
 
 
@@ -44,7 +47,7 @@ def test_components_of_a_shuffled_chain_a_hub_and_loose_links(spark):
     assert rows_of(found) == components_of(links)
 
 
-@pytest.mark.parametrize("seed", [3, 4])
+@pytest.mark.parametrize("seed", [3, 4, 5])
 def test_links_connect_exactly_the_members_that_share_two_sets(spark, seed):
     random = Random(seed)
     sets_of = {
@@ -63,34 +66,84 @@ def test_a_crowd_in_two_sets_gives_linearly_many_links(spark):
     crowd = spark.range(50_000).select(
         F.col("id").cast("string").alias("member"), F.explode(F.lit(["x", "y"])).alias("set")
     )
-    assert links_by_two_shared(crowd).count() == 50_000
+    assert links_by_two_shared(crowd).count() == 49_999
 
 
-def nearest_five(spark, vectors, owners, **options):
-    points = spark.createDataFrame(
-        list(zip(range(len(owners)), map(str, owners), vectors.tolist())),
-        "id long, owner string, vector array<double>",
-    )
-    found = near_candidates(points, 5, **options).toPandas()
+def test_a_crowd_in_many_sets_keeps_every_step_linear(spark, monkeypatch):
+    random, sizes = Random(7), []
+    crowd = [(f"d{m}", f"c{s}") for m in range(100) for s in range(200) if random.random() < 0.9]
+    guests = [(f"g{m}", f"c{s}") for m in range(300) for s in random.sample(range(200), 1 + m % 2)]
+
+    def counted(rows, label):
+        stored = materialize(rows, label)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(graph, "materialize", counted)
+    links = links_by_two_shared(spark.createDataFrame(crowd + guests, "member string, set string"))
+    assert len(components_of(rows_of(links))) == 100 + 150 - 1
+    assert max(sizes) <= len(crowd + guests)
+
+
+def test_a_link_that_neither_neighbouring_sets_nor_leaders_show_is_found(spark):
+    sets_of = {"a": "135", "b": "125", "first leader": "1wxy", "second leader": "5pqr"}
+    memberships = [(member, name) for member, names in sets_of.items() for name in names]
+    links = links_by_two_shared(spark.createDataFrame(memberships, "member string, set string"))
+    assert components_of(rows_of(links)) == [("b", "a")]
+
+
+def nearest_five(spark, vectors, owners, forest):
+    points = pd.DataFrame({"owner": owners.astype(str), "vector": vectors.tolist()})
+    stored = spark.createDataFrame(points.reset_index(names="id"))
+    found = near_candidates(stored, 5, forest).toArrow().to_pandas()
     assert not found.duplicated(["id", "peer_id"]).any()
     truth = np.linalg.norm(vectors[:, None] - vectors, axis=2)
     truth[owners[:, None] == owners] = np.inf
     assert np.allclose(found["distance"], truth[found["id"], found["peer_id"]])
     nearest = found.sort_values(["id", "distance"]).groupby("id").head(5)
-    return nearest["distance"].to_numpy().reshape(-1, 5), np.sort(truth)[:, :5], len(found)
+    return nearest["distance"].to_numpy().reshape(len(owners), 5), np.sort(truth)[:, :5], len(found)
 
 
-def test_full_reach_finds_the_exact_neighbours(spark):
+def test_a_single_leaf_gives_the_exact_neighbours(spark):
     random = np.random.default_rng(5)
     vectors, owners = random.normal(size=(600, 3)), random.integers(0, 40, 600)
-    found, truth, _ = nearest_five(spark, vectors, owners, reach=1, cell_points=30, tile_points=25)
+    found, truth, _ = nearest_five(spark, vectors, owners, Forest(leaf_points=600))
     assert np.allclose(found, truth)
 
 
-def test_default_reach_is_nearly_exact_and_a_crowd_of_twins_stays_cheap(spark):
-    random = np.random.default_rng(6)
+@pytest.mark.parametrize("task_points", [400, 50_000])
+def test_the_forest_is_nearly_exact_and_a_crowd_of_twins_stays_cheap(spark, task_points):
+    random, forest = np.random.default_rng(6), Forest(task_points=task_points)
     vectors = np.vstack([random.normal(size=(1000, 24)).cumsum(axis=1), np.full((500, 24), 99.0)])
-    owners = np.arange(len(vectors)) // 3
-    found, truth, candidates = nearest_five(spark, vectors, owners, cell_points=40, tile_points=100)
+    found, truth, candidates = nearest_five(spark, vectors, np.arange(len(vectors)) // 3, forest)
     assert (found <= 1.1 * truth[:, [-1]]).mean() > 0.98
-    assert candidates < 15 * len(vectors)
+    assert candidates <= 5 * forest.trees(len(vectors)) * len(vectors)
+
+
+def test_points_among_their_own_kind_still_get_five_peers(spark):
+    vectors = np.vstack([np.random.default_rng(8).normal(size=(900, 4)), np.full((5, 4), 50.0)])
+    forest = Forest(leaf_points=20, task_points=100)
+    found, truth, _ = nearest_five(spark, vectors, np.arange(905) // 900, forest)
+    assert np.allclose(found[:900], truth[:900])
+
+
+def test_comparisons_per_point_grow_with_the_logarithm_of_the_points(monkeypatch):
+    nearest, per_point = neighbours._Space.nearest, {}
+
+    def counted(space, rows, among, count):
+        per_point[size] += len(rows) * len(among) / size
+        return nearest(space, rows, among, count)
+
+    monkeypatch.setattr(neighbours._Space, "nearest", counted)
+    for size in (4000, 32_000):
+        vectors, per_point[size] = np.random.default_rng(9).normal(size=(size, 24)), 0
+        points = pd.DataFrame({"id": range(size), "owner": range(size), "vector": list(vectors)})
+        found = pd.concat(
+            search_subtree(points.assign(node=tree), points[:0], 5, Forest().leaf_points)
+            for tree in range(Forest().trees(size))
+        )
+        found = found[found["id"] < 200].drop_duplicates().sort_values(["id", "distance"])
+        distances = found.groupby("id").head(5)["distance"].to_numpy().reshape(200, 5)
+        fifth = [np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors[:200]]
+        assert (distances.T <= 1.1 * np.array(fifth)).mean() > 0.95
+    assert per_point[32_000] < 1.5 * per_point[4000] < 1500

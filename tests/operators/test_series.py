@@ -179,3 +179,14 @@ def test_ewma_equals_the_recursion_across_blocks_and_slices(spark, either_way, a
     result = with_ewma(spark.createDataFrame(rows, SCHEMA), ["key"], ["ts", "id"], "x", alpha, "s")
     smoothed = [value for _, value in rows_of(result, "id", "s")]
     assert smoothed == pytest.approx(recursion.sort_index().tolist(), rel=1e-12)
+
+
+@pytest.mark.parametrize("first", [1000.0, 1e280])
+def test_ewma_carries_its_state_through_all_blocks(spark, either_way, first):
+    rows = spark.range(12_000).select(
+        "id", F.lit("k").alias("key"), F.when(F.col("id") == 0, first).otherwise(0.0).alias("x")
+    )
+    expected = first
+    for _, smoothed in rows_of(with_ewma(rows, ["key"], ["id"], "x", 0.1, "s"), "id", "s"):
+        assert smoothed == pytest.approx(expected, rel=1e-10, abs=1e-320)
+        expected *= 0.9
