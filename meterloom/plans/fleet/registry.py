@@ -130,36 +130,60 @@ def mismatches(readings: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def schedule_audit(
-    readings: DataFrame, devices: DataFrame, tolerance: float = 0.25, grace_s: int = DAY
+    feed: DataFrame,
+    devices: DataFrame,
+    tolerance: float = 0.25,
+    grace_s: int = DAY,
+    stale_after_s: int = 30 * DAY,
 ) -> DataFrame:
     """Each reporting device's registered interval and commissioning date beside what it does.
 
-    Both decide which hours the silence rule flags, so a wrong one hides outages or invents them.
-    ``observed_interval_s`` is the exact median gap between distinct times from commissioning on.
-    The interval is suspect if it is missing or off by more than ``tolerance`` of that, and the
-    date if it is missing or more than ``grace_s`` before the first reading.
+    Both decide which hours the silence rule flags, so a wrong one hides outages or invents them,
+    and a date that is too late drops billable usage as well.
+
+    Readings more than ``stale_after_s`` older than their arrival come from a reset clock and are
+    no evidence. Of the others, ``observed_interval_s`` is the exact median gap between distinct
+    times, and ``premature_readings`` counts those before the date. The interval is suspect if it
+    is missing or off by more than ``tolerance``. The date is suspect if it is missing, more than
+    ``grace_s`` before or after the first reading, or later than all readings.
     """
-    times = placed(readings).select("device_id", "ts")
-    in_service = attach_salted(times, commissioning(devices), ["device_id"]).where(~is_premature())
-    instants = Series.of(in_service.distinct(), ["device_id"], ["ts"], sized_by=times)
+    age = seconds_between("ts", "ingested_at")
+    credible = F.when(F.coalesce(age <= stale_after_s, F.lit(True)), F.col("ts"))
+    times = placed(feed).select("device_id", credible.alias("ts"))
+    extents = (
+        attach_salted(times, commissioning(devices), ["device_id"])
+        .groupBy("device_id")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count_if(is_premature()).alias("premature_readings"),
+        )
+    )
+    instants = Series.of(having(times, "ts").distinct(), ["device_id"], ["ts"], sized_by=times)
     gaps = instants.with_neighbours(previous=["ts"]).rows.select(
         "device_id", "previous_ts", seconds_between("previous_ts", "ts").alias("gap")
     )
-    observed = (
+    intervals = (
         ranked(materialize(having(gaps, "gap"), "gaps"), ["device_id"], "gap", "previous_ts")
         .groupBy("device_id")
-        .agg(median("gap").alias("observed_interval_s"), F.min("previous_ts").alias("first_ts"))
+        .agg(median("gap").alias("observed_interval_s"))
     )
+
+    def suspect(registered: str, is_contradicted: Column) -> Column:
+        return F.coalesce(is_contradicted, F.col(registered).isNull())
+
     interval_error = F.abs(F.col("expected_interval_s") / F.col("observed_interval_s") - 1)
-    idle = seconds_between("commissioned_at", "first_ts")
-    return devices.join(observed, "device_id").select(
-        "device_id",
-        "expected_interval_s",
-        "observed_interval_s",
-        F.coalesce(interval_error > tolerance, F.lit(True)).alias("interval_suspect"),
-        "commissioned_at",
-        "first_ts",
-        F.coalesce(idle > grace_s, F.lit(True)).alias("commissioning_suspect"),
+    is_far_off = F.abs(seconds_between("commissioned_at", "first_ts")) > grace_s
+    is_after_all = F.col("commissioned_at") > F.col("last_ts")
+    return (
+        devices.join(extents, "device_id")
+        .join(intervals, "device_id", "left")
+        .select(
+            *("device_id", "expected_interval_s", "observed_interval_s"),
+            suspect("expected_interval_s", interval_error > tolerance).alias("interval_suspect"),
+            *("commissioned_at", "first_ts", "premature_readings"),
+            suspect("commissioned_at", is_far_off | is_after_all).alias("commissioning_suspect"),
+        )
     )
 
 

@@ -76,7 +76,10 @@ def kept_readings(screened: DataFrame) -> DataFrame:
 
 
 def ingest_funnel(screened: DataFrame, *by: str) -> DataFrame:
-    """Account for every batch and reading behind the screened first copies, overall or by group."""
+    """Account for every batch and reading behind the screened first copies, overall or by group.
+
+    Discarded copies count for the group of the kept one; see ``funnel_by`` for their own.
+    """
     opens_batch = F.coalesce(F.col(READING_POS), F.lit(0)) == 0
     copies = F.when(opens_batch, F.col("copies"))
     return screened.groupBy(*by).agg(
@@ -90,6 +93,19 @@ def ingest_funnel(screened: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def funnel_by(batches: DataFrame, devices: DataFrame, *by: str) -> DataFrame:
+    """The ingest counters by envelope columns, with each discarded copy where it came from."""
+    kept = ingest_funnel(screen(first_copies(batches), devices), *by)
+    received = batches.groupBy(*by).agg(F.count("*").alias("batches_total"))
+    discarded = F.col("batches_total") - F.col("batches_unique")
+    return (
+        attach(received, kept.drop("batches_total"), by, "left")
+        .fillna(0, kept.columns[len(by) :])
+        .withColumn("batches_duplicate_discarded", discarded)
+        .select(*kept.columns)
+    )
+
+
 def _is_kept() -> Column:
     return F.col(READING_POS).isNotNull() & ~is_premature()
 

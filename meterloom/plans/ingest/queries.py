@@ -28,9 +28,7 @@ def precommissioning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def site_ingest_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ingest counters per reported site, to see where retries and dropped readings arise."""
-    batches, devices = read_tables(spark, tables_dir, "raw_batches", "devices")
-    screened = curation.screen(curation.first_copies(batches), devices)
-    return curation.ingest_funnel(screened, "site_id")
+    return curation.funnel_by(*read_tables(spark, tables_dir, "raw_batches", "devices"), "site_id")
 
 
 def retry_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 -- uses: kept_batches, unnested_readings
-SELECT b.site_id,
-       sum(copies)::BIGINT AS batches_total,
-       count(*) AS batches_unique,
-       sum(copies - 1)::BIGINT AS batches_duplicate_discarded,
-       count(*) FILTER (len(readings) = 0) AS empty_batches,
-       coalesce(sum(len(readings)), 0)::BIGINT AS readings_total,
+SELECT r.site_id,
+       count(*) AS batches_total,
+       count(b.copies) AS batches_unique,
+       batches_total - batches_unique AS batches_duplicate_discarded,
+       count(*) FILTER (len(b.readings) = 0) AS empty_batches,
+       coalesce(sum(len(b.readings)), 0)::BIGINT AS readings_total,
        coalesce(sum(dropped), 0)::BIGINT AS pre_commissioning_dropped,
        readings_total - pre_commissioning_dropped AS readings_kept
-FROM kept_batches AS b
+FROM raw_batches AS r
+LEFT JOIN kept_batches AS b USING (source_file, line_number)
 LEFT JOIN (
     SELECT source_file, line_number, count(*) AS dropped FROM unnested_readings WHERE premature GROUP BY ALL
 ) USING (source_file, line_number)
-GROUP BY b.site_id
+GROUP BY r.site_id

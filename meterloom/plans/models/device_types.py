@@ -4,18 +4,17 @@ The model is a few sums per type, so a device's own contribution can be subtract
 registered device is thereby predicted as if it had no label, at the cost of a single fit.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.measures import finite
+from meterloom.operators.keys import attach
 from meterloom.plans.readings import having, placed
 from meterloom.settings import DEFAULTS, Settings
 from meterloom.sinks.scratch import materialize
 
-_MAX_TYPES = 10_000
-
 # Each feature, with its presumed spread among devices of one type until enough of them are seen.
 _PRIOR_SPREADS = {"log_level": 0.1, "log_flow": 0.5, "reverse_share": 0.15, "active_share": 0.2}
 _PRIOR_DEVICES = 4
@@ -41,48 +40,47 @@ def signatures(readings: DataFrame, min_rows: int = 30, settings: Settings = DEF
 
 
 def infer_types(
-    readings: DataFrame, devices: DataFrame, settings: Settings = DEFAULTS
+    readings: DataFrame, devices: DataFrame, settings: Settings = DEFAULTS, block_types: int = 1024
 ) -> DataFrame:
-    """Each device's registered type, and the type that all other devices suggest for it."""
+    """Each device's registered type, and the type that all other devices suggest for it.
+
+    The model stays a table, in rows of about ``block_types`` types, so there may be any number.
+    """
     labels = devices.select("device_id", F.col("device_type").alias("registered_type"))
     described = signatures(readings, settings=settings).join(labels, "device_id", "left")
     described = materialize(described, "signatures")
-    features = [F.col(name) for name in _PRIOR_SPREADS]
     types = (
         having(described, "registered_type")
-        .groupBy("registered_type")
-        .agg(
-            F.count("*"),
-            F.array(*(F.sum(feature) for feature in features)),
-            F.array(*(F.sum(feature * feature) for feature in features)),
-        )
-        .orderBy("registered_type")
-        .take(_MAX_TYPES + 1)
+        .groupBy(F.col("registered_type").alias("name"))
+        .agg(F.count("*").alias("size"), *map(_moments, _PRIOR_SPREADS))
+    )
+    blocks = max(1, math.ceil(types.count() / block_types))
+    model = types.groupBy(F.pmod(F.hash("name"), F.lit(blocks)).alias("block")).agg(
+        F.collect_list(F.struct("*")).alias("types")
+    )
+    visits = described.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    likeliest = F.min(F.array_min(F.transform("types", _misfit)))
+    return (
+        attach(visits, materialize(model, "types"), ["block"], "left")
+        .groupBy("device_id", "registered_type")
+        .agg(likeliest["name"].alias("predicted_type"))
     )
-    if len(types) > _MAX_TYPES:
-        raise ValueError(f"the registry names more than {_MAX_TYPES} device types")
-    model = [tuple(row) for row in types]
 
-    @F.pandas_udf("string")
-    def predict(own_types: pd.Series, vectors: pd.Series) -> pd.Series:
-        return _likeliest_types(own_types, np.stack(vectors), model)
 
-    predicted = predict("registered_type", F.array(*features)).alias("predicted_type")
-    return described.select("device_id", "registered_type", predicted)
+def _moments(feature: str) -> Column:
+    sums = F.sum(feature).alias("sum"), F.sum(F.col(feature) ** 2).alias("squares")
+    return F.struct(*sums).alias(feature)
 
 
-def _likeliest_types(own_types: pd.Series, features: np.ndarray, model: list[tuple]) -> pd.Series:
-    prior = _PRIOR_DEVICES * np.square(list(_PRIOR_SPREADS.values()))
-    best_score = np.full(len(features), -np.inf)
-    best_type = np.full(len(features), None, dtype=object)
-    for name, size, sums, squares in model:
-        is_own = (own_types == name).to_numpy()[:, None]
-        others = size - is_own
-        mean = (sums - is_own * features) / np.maximum(others, 1)
-        scatter = squares - is_own * features**2 - others * mean**2
-        variance = (scatter + prior) / (others + _PRIOR_DEVICES)
-        misfit = ((features - mean) ** 2 / variance + np.log(variance)).sum(axis=1)
-        score = np.log(np.maximum(others[:, 0], 1)) - misfit / 2
-        better = (others[:, 0] > 0) & (score > best_score)
-        best_score[better], best_type[better] = score[better], name
-    return pd.Series(best_type)
+def _misfit(kind: Column) -> Column:
+    """A type's name behind its negative log-posterior; null if it has no other device."""
+    own = F.col("registered_type").eqNullSafe(kind["name"]).cast("int")
+    others = kind["size"] - own
+    misfit = -F.log(others)
+    for name, spread in _PRIOR_SPREADS.items():
+        feature = F.col(name)
+        mean = F.try_divide(kind[name]["sum"] - own * feature, others)
+        scatter = kind[name]["squares"] - own * feature**2 - others * mean**2
+        variance = (scatter + _PRIOR_DEVICES * spread**2) / (others + _PRIOR_DEVICES)
+        misfit += ((feature - mean) ** 2 / variance + F.log(variance)) / 2
+    return F.when(others > 0, F.struct(misfit.alias("misfit"), kind["name"].alias("name")))

@@ -73,9 +73,9 @@ def substitute_units(
 
     ``estimated_units`` is the device's ``typical_units`` times a ``site_factor``: the slope of
     actual against typical units among the ``peer_count`` devices that its site metered in that
-    hour. A device without any metered hour gets 0. ``before_first_reading`` marks hours that
-    more likely stem from a wrong commissioning date than from an outage, and shouldn't be billed
-    unchecked.
+    hour. A device without any metered hour gets the mean of those peers, or 0 without them.
+    Hours ``before_first_reading`` get 0 too: nothing shows that the device was in service, and
+    they more likely stem from a wrong commissioning date than from an outage.
     """
     rhythms = daily_rhythms(hourly.where(F.col("samples_count") > 1))
     actual, typical = F.col("delivered_units"), F.col("typical_units")
@@ -85,7 +85,11 @@ def substitute_units(
         with_typical_units(having(hourly, "site_id"), rhythms)
         .where(is_finite(actual) & (F.col("samples_count") > 1))
         .groupBy("site_id", "hour_utc")
-        .agg(F.count("*").alias("peer_count"), slope.alias("site_factor"))
+        .agg(
+            F.count("*").alias("peer_count"),
+            F.avg(actual).alias("peer_units"),
+            slope.alias("site_factor"),
+        )
     )
 
     watched = watched_devices(devices, settings)
@@ -97,17 +101,20 @@ def substitute_units(
     )
     silent = with_typical_units(silent_hours(hourly, watched), rhythms).join(starts, "device_id")
     factor = F.greatest(F.lit(0.0), F.least("site_factor", F.lit(_MAX_SITE_FACTOR)))
+    is_before = F.col("hour_utc") < F.col("first_hour")
+    estimate = F.when(is_before, 0.0).when(F.col("history_hours") == 0, F.col("peer_units"))
     return (
         attach(silent, sites, ["site_id", "hour_utc"], "left")
-        .fillna({"typical_units": 0.0, "site_factor": 1.0, "peer_count": 0, "history_hours": 0})
+        .fillna(0, ["typical_units", "peer_units", "peer_count", "history_hours"])
+        .fillna(1, ["site_factor"])
         .select(
             *DEVICE_HOUR,
             "site_id",
-            (typical * factor).alias("estimated_units"),
+            estimate.otherwise(typical * factor).alias("estimated_units"),
             "typical_units",
             factor.alias("site_factor"),
             "history_hours",
             "peer_count",
-            (F.col("hour_utc") < F.col("first_hour")).alias("before_first_reading"),
+            is_before.alias("before_first_reading"),
         )
     )

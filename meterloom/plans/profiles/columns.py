@@ -1,17 +1,13 @@
 """Exact descriptions of the feed, by statistics and by sample."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.measures import finite
-from meterloom.operators.hot_keys import attach_salted
+from meterloom.operators.keys import attach
 from meterloom.schemas import MEASURES
-from meterloom.sinks.scratch import materialize
-
-_DRAWS = 2**62
 
 
 def measure_profile(readings: DataFrame) -> DataFrame:
@@ -39,17 +35,10 @@ def stratified_sample(
     """Exactly ``size`` rows of each stratum, or all if it has fewer, with ``stratum_rows``.
 
     The rows with the least hash of ``reading_id`` are drawn, so the sample doesn't depend on row
-    order. Only rows whose hash is low enough to have a chance are shuffled and ranked. By a
-    Chernoff bound, that leaves a stratum short with a probability below 1e-30.
+    order. Spark applies the rank limit before the shuffle too, so few rows per stratum are moved.
     """
     sizes = feed.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
-    contenders = size + 140 + 12 * math.sqrt(size)
-    draw = F.pmod(F.xxhash64("reading_id", F.lit(seed)), F.lit(_DRAWS))
+    draw = F.xxhash64("reading_id", F.lit(seed))
     rank = F.row_number().over(Window.partitionBy(*strata).orderBy(draw, "reading_id"))
-    return (
-        attach_salted(feed, materialize(sizes, "strata"), strata)
-        .where(draw / _DRAWS < contenders / F.col("stratum_rows"))
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") <= size)
-        .drop("_rank")
-    )
+    drawn = feed.withColumn("_rank", rank).where(F.col("_rank") <= size).drop("_rank")
+    return attach(drawn, sizes, strata)

@@ -56,13 +56,10 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
         .agg(
             F.max(F.when(own_day, F.col("reading_count"))).alias("reading_count"),
             *(
-                F.max(F.when(own_day, F.hll_sketch_estimate(name))).alias(f"{name}_day")
-                for name in _COUNTED_IDS
-            ),
-            *(
-                F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_week")
+                F.max(F.when(own_day, _estimate(F.col(name)))).alias(f"{name}_day")
                 for name in _COUNTED_IDS
             ),
+            *(_estimate(F.hll_union_agg(name)).alias(f"{name}_week") for name in _COUNTED_IDS),
         )
     )
     return having(counts, "reading_count")
@@ -83,3 +80,8 @@ def chatty_devices(feed: DataFrame, min_share: float = 0.015) -> DataFrame:
         .where(F.col("estimated_rows") >= min_share * F.col("day_rows"))
         .select("arrival_day", "device_id", "day_rows", "estimated_rows")
     )
+
+
+def _estimate(sketch: Column) -> Column:
+    """Estimate from the registers alone. A union drops what a sketch knows of its input's order."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

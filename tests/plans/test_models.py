@@ -93,6 +93,16 @@ def test_every_silent_hour_gets_a_finite_estimate(spark, awkward_dir):
     assert np.isfinite(estimates["estimated_units"]).all()
 
 
+def test_peers_stand_in_for_a_missing_history_but_not_for_a_late_start(spark):
+    sparse = [sample(hour * HOUR) for hour in (1, 3)]
+    peer = [sample(hour * HOUR + second, device_id="d2") for hour in range(4) for second in (0, 8)]
+    estimates = usage.substitute_units(device_hours(feed(spark, *sparse, *peer)), registry(spark))
+    assert rows_of(estimates, "hour_utc", "estimated_units", "before_first_reading") == [
+        (at(0), 0.0, True),
+        (at(2 * HOUR), 8.0, False),
+    ]
+
+
 def test_fault_risk_ranks_later_faults_well(spark, large):
     result = in_pandas(queries.fault_prediction(spark, large))
     positive = result["fault_next_hour"]
@@ -133,7 +143,8 @@ def test_most_registered_types_are_inferred(spark, large):
     assert (labelled["predicted_type"] == labelled["registered_type"]).mean() >= 0.85
 
 
-def test_a_device_never_learns_from_its_own_label(spark):
+@pytest.mark.parametrize("block_types", [1, 1024])
+def test_a_device_never_learns_from_its_own_label(spark, block_types):
     levels = {"a1": 10.0, "a2": 11.0, "b1": 500.0, "b2": 520.0, "odd": 480.0, "new": 12.0}
     samples = [
         sample(second, device_id=name, value=level, rate=None)
@@ -142,7 +153,7 @@ def test_a_device_never_learns_from_its_own_label(spark):
     ]
     labels = {"a1": "low", "a2": "low", "b1": "high", "b2": "high", "odd": "only one"}
     devices = registry(spark, *(device(name, device_type=kind) for name, kind in labels.items()))
-    inferred = device_types.infer_types(feed(spark, *samples), devices)
+    inferred = device_types.infer_types(feed(spark, *samples), devices, block_types=block_types)
     predicted = dict(rows_of(inferred, "device_id", "predicted_type"))
     assert predicted == labels | {"odd": "high", "new": "low"}
 

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from meterloom.plans.profiles import queries
 from meterloom.plans.profiles.columns import stratified_sample
-from meterloom.plans.profiles.sketches import QUANTILES, chatty_devices
+from meterloom.plans.profiles.sketches import (
+    QUANTILES,
+    chatty_devices,
+    daily_id_sketches,
+    distinct_counts,
+)
 from meterloom.sources.tables import read_feed
 from tests.builders import at
 from tests.compare import feed_in_pandas, rows_of
@@ -26,6 +31,7 @@ def test_quantiles_are_within_a_thousandth_by_rank(spark, tables_dir):
     for row in estimates:
         values = groups.get_group((row.device_type, row.day_utc))
         assert row.value_count == len(values)
+        assert row.p01 <= row.p50 <= row.p95 <= row.p99
         for name, share in QUANTILES.items():
             assert (values == row[name]).any()
             assert (values < row[name]).sum() <= (share + 0.001) * len(values) + 1
@@ -44,6 +50,20 @@ def test_distinct_counts_are_within_five_percent(spark, tables_dir):
             assert row[f"batches_{span}"] == pytest.approx(rows["batch_id"].nunique(), rel=0.05)
 
 
+def test_repeated_and_reordered_rows_do_not_change_distinct_counts(spark):
+    def estimates(rows):
+        return rows_of(distinct_counts(daily_id_sketches(rows)).drop("reading_count"))
+
+    day, name = F.timestamp_seconds(F.col("id") % 3 * 86_400), F.col("id").cast("string")
+    readings = spark.range(30_000, numPartitions=1).select(
+        day.alias("ts"), F.left(name, F.lit(1)).alias("device_id"), name.alias("batch_id")
+    )
+    plain = estimates(readings)
+    assert [row[1] for row in plain] == [10, 9, 9]
+    assert [row[4] for row in plain] == pytest.approx([10_000, 20_000, 30_000], rel=0.02)
+    assert estimates(readings.union(readings)) == estimates(readings.repartition(7)) == plain
+
+
 def test_chatty_devices_are_all_found_and_quiet_ones_never(spark, tables_dir):
     readings = feed_in_pandas(tables_dir, "device_id", "ingested_at")
     counts = readings.groupby([readings["ingested_at"].dt.date, "device_id"]).size()
