@@ -31,7 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     """Write curated readings, anomalies, hourly metrics, billing and a summary."""
     settings = Settings(whole_seconds=not arguments.exact_time)
-    return full_run.run(spark, arguments.data_dir, arguments.out_dir, settings).as_report()
+    run = full_run.run_lossless if arguments.lossless else full_run.run
+    return run(spark, arguments.data_dir, arguments.out_dir, settings).as_report()
 
 
 def _validate(spark: SparkSession, arguments: argparse.Namespace) -> dict:
@@ -80,6 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     commands["run"].add_argument(
         "--exact-time", action="store_true", help="meter with fractions of a second"
     )
+    commands["run"].add_argument(
+        "--lossless", action="store_true", help="quarantine bad lines and keep undeclared members"
+    )
     commands["backfill"].add_argument("day", type=date.fromisoformat, help="like 2025-09-30")
     commands["query"].add_argument("name", choices=sorted(find_queries()))
     return parser

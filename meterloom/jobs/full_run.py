@@ -6,28 +6,33 @@ and running again after a stop needs no clean-up.
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterloom import schemas
+from meterloom.jobs.ingest import QUARANTINE
+from meterloom.plans.ingest import drift, validation
 from meterloom.plans.ingest.curation import first_copies, kept_readings, screen
 from meterloom.plans.metering.billing import bill, restatements
-from meterloom.plans.metering.hourly import device_hours
+from meterloom.plans.metering.hourly import PAIRED, hours_of_pairs
 from meterloom.plans.quality.anomalies import reading_anomalies, silence_anomalies
-from meterloom.plans.quality.silence import reported_hours
+from meterloom.plans.quality.spikes import with_baseline
 from meterloom.plans.quality.summary import RunSummary, count_anomalies, count_ingest
 from meterloom.session import side_by_side
 from meterloom.settings import DEFAULTS, Settings
 from meterloom.sinks import files, outputs
 from meterloom.sinks.outputs import OutputFolder, OutputTable
 from meterloom.sinks.scratch import cached, materialize
+from meterloom.sinks.tables import write_table
 from meterloom.sources.dimensions import read_devices, read_rate_card
 from meterloom.sources.ndjson import UploadFiles
 
 _STATUS_FILE = "_run_status"
 _WRITING, _FINISHED = "writing", "finished"
+# The columns that the rules and metering use.
+_JUDGED = ("batch_id", "device_id", "site_id", "device_type", schemas.READING_POS, "value", *PAIRED)
 
 _log = logging.getLogger(__name__)
 
@@ -51,52 +56,28 @@ def run(
         schema: The batch schema; see ``schemas.batch_schema`` for carrying more members.
         on_written: Called with each table's name once it is written, from any thread.
     """
-    started = time.monotonic()
-    out = OutputFolder(spark, out_dir)
-    uploads = UploadFiles.in_folder(spark, data_dir)
-    batches, devices, rate_card = side_by_side(
-        spark,
-        lambda: uploads.batches(schema),
-        lambda: read_devices(spark, data_dir),
-        lambda: read_rate_card(spark, data_dir),
-    )
-
-    def publish(table: OutputTable, rows: DataFrame) -> DataFrame:
-        stored = out.write(table, rows)
-        _log.info("wrote %s", table.name)
-        if on_written is not None:
-            on_written(table.name)
-        return stored
-
-    def flag(readings: DataFrame, silences: DataFrame) -> dict[str, int]:
-        anomalies = reading_anomalies(readings, settings).unionByName(silences)
-        return count_anomalies(publish(outputs.ANOMALIES, anomalies))
+    job = _Run(spark, data_dir, out_dir, settings, on_written)
+    batches, devices, rate_card = job.read(lambda uploads: uploads.batches(schema))
+    with cached(screen(first_copies(batches), devices)) as screened:
+        return job.write(screened, devices, rate_card)
 
-    def meter(readings: DataFrame) -> None:
-        with cached(device_hours(readings, settings)) as hourly:
-            publish(outputs.HOURLY, hourly)
-            publish(outputs.BILLING, bill(hourly, rate_card))
 
-    with cached(screen(first_copies(batches), devices)) as screened:
-        readings = kept_readings(screened)
-        ingest, silences = side_by_side(
-            spark,
-            lambda: count_ingest(screened),
-            lambda: silence_anomalies(reported_hours(readings), devices, settings),
-        )
-        _log.info("read %d files: %s", len(uploads.names), ingest)
-        files.write_text(spark, f"{out_dir}/{_STATUS_FILE}", _WRITING)
-        by_rule, *_ = side_by_side(
-            spark,
-            lambda: flag(readings, silences),
-            lambda: meter(readings),
-            lambda: publish(outputs.CURATED, readings),
-        )
+def run_lossless(
+    spark: SparkSession, data_dir: str, out_dir: str, settings: Settings = DEFAULTS
+) -> RunSummary:
+    """Like ``run``, for uploads that nobody has validated.
 
-    summary = RunSummary(len(uploads.names), ingest, by_rule, time.monotonic() - started)
-    out.write_report(outputs.SUMMARY, summary.as_report())
-    files.write_text(spark, f"{out_dir}/{_STATUS_FILE}", _FINISHED)
-    return summary
+    A malformed line doesn't fail the run but goes to the table ``quarantine``, with its file,
+    number, verdict and text. Every undeclared JSON member becomes a curated column.
+    """
+    job = _Run(spark, data_dir, out_dir, settings)
+    lines, devices, rate_card = job.read(UploadFiles.lines)
+    with (
+        cached(validation.judge_lines(lines)) as judged,
+        cached(screen(first_copies(drift.batches_with_extras(judged)), devices)) as screened,
+    ):
+        members, rejected = drift.undeclared_members(screened), validation.rejected_lines(judged)
+        return job.write(screened, devices, rate_card, members, rejected)
 
 
 def is_finished(spark: SparkSession, out_dir: str) -> bool:
@@ -115,3 +96,84 @@ def rerun(
     before = materialize(out.read(outputs.BILLING), "earlier-billing")
     run(spark, data_dir, out_dir, settings)
     return restatements(before, out.read(outputs.BILLING))
+
+
+class _Run:
+    """The steps before and after curation, which are the same however lines are parsed."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str,
+        settings: Settings,
+        on_written: Callable[[str], None] | None = None,
+    ) -> None:
+        self._started, self._spark, self._data_dir = time.monotonic(), spark, data_dir
+        self._out, self._settings = OutputFolder(spark, out_dir), settings
+        self._on_written = on_written
+        self._uploads = UploadFiles.in_folder(spark, data_dir)
+
+    def read(self, parse: Callable[[UploadFiles], DataFrame]) -> list[DataFrame]:
+        """The parsed uploads, the registry and the rate card."""
+        return side_by_side(
+            self._spark,
+            lambda: parse(self._uploads),
+            lambda: read_devices(self._spark, self._data_dir),
+            lambda: read_rate_card(self._spark, self._data_dir),
+        )
+
+    def write(
+        self,
+        screened: DataFrame,
+        devices: DataFrame,
+        rate_card: DataFrame,
+        members: Sequence[drift.Member] = (),
+        rejected: DataFrame | None = None,
+    ) -> RunSummary:
+        """Write all outputs. The spike rule and metering share one shuffle of the readings."""
+        spark, settings, readings = self._spark, self._settings, kept_readings(screened)
+        ingest, traced = side_by_side(
+            spark,
+            lambda: count_ingest(screened),
+            lambda: with_baseline(readings.select(*_JUDGED), settings, previous=PAIRED),
+        )
+        _log.info("read %d files: %s", len(self._uploads.names), ingest)
+        self._set_status(_WRITING)
+        if rejected is not None:
+            write_table(rejected, self._out.table_path(QUARANTINE))
+        by_rule, _ = side_by_side(
+            spark,
+            lambda: self._flag_and_bill(readings, traced, devices, rate_card),
+            lambda: self._publish(outputs.CURATED, drift.widen(readings, members)),
+        )
+        seconds = time.monotonic() - self._started
+        summary = RunSummary(len(self._uploads.names), ingest, by_rule, seconds)
+        self._out.write_report(outputs.SUMMARY, summary.as_report())
+        self._set_status(_FINISHED)
+        return summary
+
+    def _flag_and_bill(
+        self, readings: DataFrame, traced: DataFrame, devices: DataFrame, rate_card: DataFrame
+    ) -> dict[str, int]:
+        def flag() -> dict[str, int]:
+            anomalies = reading_anomalies(readings, self._settings, traced)
+            silences = silence_anomalies(hourly, devices, self._settings)
+            return count_anomalies(self._publish(outputs.ANOMALIES, anomalies.union(silences)))
+
+        def meter() -> None:
+            self._publish(outputs.HOURLY, hourly)
+            self._publish(outputs.BILLING, bill(hourly, rate_card))
+
+        with cached(traced), cached(hours_of_pairs(traced, self._settings)) as hourly:
+            return side_by_side(self._spark, flag, meter)[0]
+
+    def _publish(self, table: OutputTable, rows: DataFrame) -> DataFrame:
+        stored = self._out.write(table, rows)
+        _log.info("wrote %s", table.name)
+        if self._on_written is not None:
+            self._on_written(table.name)
+        return stored
+
+    def _set_status(self, status: str) -> None:
+        files.write_text(self._spark, f"{self._out.path}/{_STATUS_FILE}", status)

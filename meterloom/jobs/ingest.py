@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.plans.ingest import drift, validation
-from meterloom.plans.ingest.curation import curate, first_copies, kept_readings, screen
+from meterloom.plans.ingest.curation import first_copies, kept_readings, screen
 from meterloom.plans.quality.summary import count_ingest
 from meterloom.schemas import POSITION
 from meterloom.session import side_by_side
@@ -71,16 +71,14 @@ def write_validated(lines: DataFrame, devices: DataFrame, out: OutputFolder) ->
     return report
 
 
-def write_evolving(
-    lines: DataFrame, devices: DataFrame, out: OutputFolder, max_new_columns: int = 500
-) -> DataFrame:
+def write_evolving(lines: DataFrame, devices: DataFrame, out: OutputFolder) -> DataFrame:
     """Like ``write_validated``, with a column for each undeclared member; returns the table.
 
-    Firmware that puts data into member names would make the table arbitrarily wide. So beyond
-    ``max_new_columns`` the rarest members are kept in two map columns instead, and none is lost.
+    There is no limit on columns, so firmware that puts data into member names makes the table
+    very wide. ``drift.drift_report`` shows that beforehand.
     """
     with cached(validation.judge_lines(lines)) as judged:
         write_table(validation.rejected_lines(judged), out.table_path(QUARANTINE))
-        with cached(curate(drift.batches_with_extras(judged), devices)) as readings:
-            members = drift.common_members(readings, max_new_columns)
-            return out.write(CURATED, drift.widen(readings, members))
+        with cached(screen(first_copies(drift.batches_with_extras(judged)), devices)) as screened:
+            members = drift.undeclared_members(screened)
+            return out.write(CURATED, drift.widen(kept_readings(screened), members))

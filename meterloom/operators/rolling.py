@@ -19,11 +19,14 @@ _MAX_BLOCKS = 6
 _PARTS = ("count", "mean", "variance")
 
 
-def with_preceding_moments(series: Series, value: Column, lengths: Collection[int]) -> DataFrame:
+def with_preceding_moments(
+    series: Series, value: Column, lengths: Collection[int], previous: Collection[str] = ()
+) -> DataFrame:
     """For each length ``n``, describe the ``n`` rows just before the current one.
 
     ``count_<n>`` is the number of their non-null values. ``mean_<n>`` and the population
     ``deviation_<n>`` are null unless that is all ``n``. Equal values deviate by exactly 0.
+    The same pass adds ``previous_<name>`` for the columns named in ``previous``.
     """
     window, block = series.window(), _block_rows(lengths)
     frame = window.rowsBetween(-block, -1)
@@ -37,9 +40,10 @@ def with_preceding_moments(series: Series, value: Column, lengths: Collection[in
         for age in range(1, max(lengths) // block)
         for part in _PARTS
     }
+    lagged = {f"previous_{name}": F.lag(name).over(window) for name in previous}
 
     def add_moments(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("_value", value).withColumns(summary).withColumns(earlier)
+        rows = rows.withColumn("_value", value).withColumns(summary).withColumns(earlier | lagged)
         for length in lengths:
             rows = rows.select("*", computed_once(**_pooled(length // block, length)))
         return rows.drop("_value", *summary, *earlier)

@@ -1,7 +1,8 @@
 """Loads the ``.sql`` files that state what each query returns.
 
 They are written for DuckDB, for clarity rather than scale, and the tests compare the Spark plans
-with them. A file can build on others by naming them in a line like ``-- uses: curated_readings``.
+with them. A file can build on others by naming them in a line like ``-- uses: kept_readings``.
+With ``-- uses: merged_registry as devices``, one stands in for a table in all that follows.
 """
 
 import re
@@ -20,5 +21,6 @@ def definition(name: str, *more_folders: Path) -> str:
     uses = _USES.search(text)
     if uses is None:
         return text
-    parts = (f"{part} AS (\n{definition(part, *more_folders)})" for part in uses[1].split(", "))
+    used = (entry.split(" as ") for entry in uses[1].split(", "))
+    parts = (f"{names[-1]} AS (\n{definition(names[0], *more_folders)})" for names in used)
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM (\n{text})"

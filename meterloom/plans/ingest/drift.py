@@ -16,9 +16,10 @@ from meterloom.sources.ndjson import with_members
 
 DECLARED = {"batch": schemas.BATCH.names, "reading": schemas.READING.names}
 
-# Per scope, the map of undeclared members that have no column of their own, as JSON text.
+# Per scope, the map in which undeclared members travel as JSON text until they get columns.
 EXTRAS = {"batch": "batch_extras", "reading": "reading_extras"}
 
+_ENTRY = "struct<scope: string, member_name: string, text: string>"
 _WHOLE_NUMBER = r"\A-?\d{1,18}\z"
 _PLAIN_NAME = re.compile(r"[a-z0-9_]{1,64}")
 
@@ -62,13 +63,13 @@ def drift_report(lines: DataFrame) -> DataFrame:
 
 
 def batches_with_extras(judged: DataFrame) -> DataFrame:
-    """The good lines as typed batches that keep their undeclared, non-null members in maps."""
+    """The good lines as typed batches that keep their undeclared members in maps."""
 
     def extras(scope: str, members: Column) -> Column:
-        undeclared = F.map_filter(
-            members, lambda name, value: ~name.isin(DECLARED[scope]) & ~F.is_variant_null(value)
+        undeclared = F.map_filter(members, lambda name, _: ~name.isin(DECLARED[scope]))
+        as_text = F.transform_values(
+            undeclared, lambda _, value: F.when(~F.is_variant_null(value), F.to_json(value))
         )
-        as_text = F.transform_values(undeclared, lambda _, value: F.to_json(value))
         return as_text.alias(EXTRAS[scope])
 
     def reading(members: Column) -> Column:
@@ -107,36 +108,29 @@ class Member:
         return value.alias(self.column_name, metadata={"scope": self.scope, "member": self.name})
 
 
-def common_members(readings: DataFrame, limit: int) -> list[Member]:
-    """The ``limit`` most often filled undeclared members of curated readings."""
+def undeclared_members(readings: DataFrame) -> list[Member]:
+    """Every member in the maps of unnested batches, even if it is always null."""
     text = F.col("text")
     kind = (
         F.when(text.startswith('"'), "string")
         .when(text.isin("true", "false"), "boolean")
         .when(text.startswith("{") | text.startswith("["), "json")
         .when(text.rlike(_WHOLE_NUMBER), "bigint")
-        .otherwise("double")
+        .when(text.isNotNull(), "double")
     )
     found = (
         readings.select(F.inline(_extra_entries()))
         .groupBy("scope", "member_name")
-        .agg(F.count("*").alias("filled"), F.collect_set(kind).alias("kinds"))
-        .orderBy(F.desc("filled"), "scope", "member_name")
-        .take(limit)
+        .agg(F.collect_set(kind).alias("kinds"))
+        .collect()
     )
     members = (Member(row.scope, row.member_name, _common_kind(row.kinds)) for row in found)
     return sorted(members, key=lambda member: (member.scope, member.name))
 
 
 def widen(readings: DataFrame, members: Sequence[Member]) -> DataFrame:
-    """Move the given members into columns of their own. All others stay in the maps."""
-
-    def remaining(scope: str) -> Column:
-        moved = [member.name for member in members if member.scope == scope]
-        return F.map_filter(EXTRAS[scope], lambda name, _: ~name.isin(moved)).alias(EXTRAS[scope])
-
-    declared = [name for name in readings.columns if name not in EXTRAS.values()]
-    return readings.select(*declared, *(m.column() for m in members), *map(remaining, EXTRAS))
+    """Replace the maps of undeclared members, if there are any, by a column for each member."""
+    return readings.select("*", *(member.column() for member in members)).drop(*EXTRAS.values())
 
 
 def member_fill(wide: DataFrame) -> DataFrame:
@@ -149,7 +143,7 @@ def member_fill(wide: DataFrame) -> DataFrame:
         for field in wide.schema
         if "member" in field.metadata
     ]
-    filled = F.array_compact(F.concat(F.array(*in_columns), _extra_entries()))
+    filled = F.array_compact(F.array(*in_columns).cast(f"array<{_ENTRY}>"))
     return (
         wide.select("device_id", F.inline(filled))
         .groupBy("scope", "member_name")
@@ -163,7 +157,7 @@ def _entry(scope: str, name: Column, text: Column) -> Column:
 
 def _extra_entries() -> Column:
     def entries(scope: str) -> Column:
-        pairs = F.map_entries(EXTRAS[scope])
+        pairs = F.map_entries(F.coalesce(EXTRAS[scope], F.create_map()))
         return F.transform(pairs, lambda pair: _entry(scope, pair["key"], pair["value"]))
 
     return F.concat(*map(entries, EXTRAS))

@@ -4,24 +4,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom import schemas
-from meterloom.functions.instants import MICROS, micros_between, whole_seconds_between
+from meterloom.functions.instants import MICROS, hour_of, micros_between, whole_seconds_between
 from meterloom.functions.measures import nan_to_null, total
-from meterloom.plans.readings import hour_series
+from meterloom.operators.hot_keys import find_hot_keys
+from meterloom.plans.ingest.curation import curate, curate_once
+from meterloom.plans.readings import hour_series, placed
 from meterloom.settings import DEFAULTS, Settings
+from meterloom.sources.tables import no_rows
 
+# What metering needs to know of the reading before.
+PAIRED = ("ts", "rate", "state")
 
-def device_hours(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+
+def device_hours(
+    readings: DataFrame, settings: Settings = DEFAULTS, sized_by: DataFrame | None = None
+) -> DataFrame:
     """One row per device and hour of event time that has readings.
 
     ``delivered_units`` integrates the rate by the trapezoid rule between consecutive readings of
     the hour. It is 0 for a single reading, and otherwise null if any rate is missing, since a
     partial integral would be billed as if it were whole. Time between two hours counts for
     neither. ``active_seconds`` is the time that follows readings in the active state. Site and
-    type are those of the hour's first reading.
+    type are those of the hour's first reading. ``sized_by`` is as for ``Series.of``.
     """
     measured = readings.withColumns({name: nan_to_null(name) for name in ("value", "rate")})
-    paired = hour_series(measured).with_neighbours(previous=["ts", "rate", "state"]).rows
+    return _metered(hour_series(measured, sized_by).with_neighbours(previous=PAIRED).rows, settings)
+
+
+def hours_of_batches(
+    batches: DataFrame, devices: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """``device_hours`` from raw batches, which should be cheap to read twice.
+
+    The lengths of the lists bound each device's readings. Only if one may be hot are the readings
+    stored, for the several passes that cutting it takes.
+    """
+    listed = batches.select("device_id", F.explode("readings.state"))
+    if find_hot_keys(listed, ["device_id"]) is not None:
+        return device_hours(curate_once(batches, devices), settings)
+    nothing_hot = no_rows(batches.sparkSession, schemas.HOURLY)
+    return device_hours(curate(batches.drop("ingested_at"), devices), settings, nothing_hot)
+
+
+def hours_of_pairs(paired: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``device_hours`` for curated readings that carry ``PAIRED`` of their device's one before."""
+    hour = hour_of("ts")
+    within_hour = F.when(F.col("previous_ts") >= hour, F.col("previous_ts"))
+    by_hour = placed(paired).withColumns({"hour_utc": hour, "previous_ts": within_hour})
+    return _metered(by_hour, settings)
+
+
+def trapezoid(start_rate: Column | str, end_rate: Column | str, seconds: Column) -> Column:
+    """The units delivered while the rate runs linearly from one value to the other."""
+    start, end = (F.col(rate) if isinstance(rate, str) else rate for rate in (start_rate, end_rate))
+    return (start + end) / 2 * seconds
 
+
+def _metered(paired: DataFrame, settings: Settings) -> DataFrame:
     opens_hour = F.col("previous_ts").isNull()
     if settings.whole_seconds:
         micros = whole_seconds_between("previous_ts", "ts") * MICROS
@@ -45,9 +84,3 @@ def device_hours(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         )
         .select(*schemas.HOURLY.names)
     )
-
-
-def trapezoid(start_rate: Column | str, end_rate: Column | str, seconds: Column) -> Column:
-    """The units delivered while the rate runs linearly from one value to the other."""
-    start, end = (F.col(rate) if isinstance(rate, str) else rate for rate in (start_rate, end_rate))
-    return (start + end) / 2 * seconds

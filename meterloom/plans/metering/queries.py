@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.plans.ingest.curation import curate_once
 from meterloom.plans.metering import billing, flow, usage
-from meterloom.plans.metering.hourly import device_hours
+from meterloom.plans.metering.hourly import device_hours, hours_of_batches
 from meterloom.plans.quality.anomalies import detect_anomalies
-from meterloom.settings import Settings
+from meterloom.settings import DEFAULTS, Settings
 from meterloom.sinks.outputs import BILLING, HOURLY, OutputFolder
 from meterloom.sinks.scratch import cached, scratch_path
 from meterloom.sinks.tables import write_table
@@ -21,7 +21,7 @@ def hourly_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_aggregates_exact_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly table as it would be if timestamps kept their fractions of a second."""
-    return device_hours(_curated(spark, tables_dir), Settings(whole_seconds=False))
+    return _hourly(spark, tables_dir, Settings(whole_seconds=False))
 
 
 def hourly_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def billing_with_price_history(spark: SparkSession, tables_dir: str) -> DataFram
 def billing_anomaly_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each site's daily bill rests on device-hours with flagged readings."""
     devices, rate_card = read_tables(spark, tables_dir, "devices", "rate_card")
-    readings = _curated(spark, tables_dir)
+    readings = curate_once(read_table(spark, tables_dir, "raw_batches"), devices)
     anomalies = detect_anomalies(readings, devices)
     return billing.anomaly_exposure(device_hours(readings), anomalies, rate_card)
 
@@ -86,12 +86,8 @@ def cumulative_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _curated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return curate_once(*read_tables(spark, tables_dir, "raw_batches", "devices"))
-
-
-def _hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return device_hours(_curated(spark, tables_dir))
+def _hourly(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return hours_of_batches(*read_tables(spark, tables_dir, "raw_batches", "devices"), settings)
 
 
 def _billed(spark: SparkSession, tables_dir: str) -> DataFrame:

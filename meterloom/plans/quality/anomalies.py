@@ -16,7 +16,7 @@ from meterloom.functions.instants import hour_text
 from meterloom.functions.number_text import shortest_text, two_decimals
 from meterloom.operators.keys import first_per_key
 from meterloom.plans.quality.silence import reported_hours, silent_hours, watched_devices
-from meterloom.plans.quality.spikes import spikes
+from meterloom.plans.quality.spikes import spikes_among, with_baseline
 from meterloom.plans.readings import reading_order
 from meterloom.settings import DEFAULTS, Settings
 
@@ -33,18 +33,25 @@ def detect_anomalies(
     return reading_anomalies(readings, settings).unionByName(silences)
 
 
-def reading_anomalies(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The anomalies of R1 to R3. Of hits at one instant the first by batch and position stays."""
+def reading_anomalies(
+    readings: DataFrame, settings: Settings = DEFAULTS, baselined: DataFrame | None = None
+) -> DataFrame:
+    """The anomalies of R1 to R3. Of hits at one instant the first by batch and position stays.
+
+    ``baselined`` is what ``with_baseline`` makes of the readings, if the caller has it already.
+    """
+    if baselined is None:
+        baselined = with_baseline(readings, settings)
     value_or_state = F.when(F.col("rule_id") == OUT_OF_RANGE, shortest_text(F.col("value")))
     plain = range_and_fault_hits(readings, settings).withColumn(
         "details", value_or_state.otherwise(F.col("state"))
     )
-    spiking = spikes(readings, settings).select(
-        *readings.columns, *_verdict(SPIKE), two_decimals(F.col("z_score")).alias("details")
+    spiking = spikes_among(baselined, settings).select(
+        "*", *_verdict(SPIKE), two_decimals(F.col("z_score")).alias("details")
     )
     order = reading_order(readings)
     columns = dict.fromkeys([*schemas.ANOMALIES.names, *order])
-    hits = plain.unionByName(spiking).select(*columns)
+    hits = plain.select(*columns).union(spiking.select(*columns))
     return first_per_key(hits, schemas.ANOMALY_KEY, order).select(*schemas.ANOMALIES.names)
 
 

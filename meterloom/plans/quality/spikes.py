@@ -12,13 +12,16 @@ from meterloom.plans.readings import device_series
 from meterloom.settings import DEFAULTS, Settings
 
 
-def with_baseline(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def with_baseline(
+    readings: DataFrame, settings: Settings = DEFAULTS, previous: Sequence[str] = ()
+) -> DataFrame:
     """Add ``history_values``, ``mu`` and ``sigma`` to the readings that have a device.
 
     The history is a fixed number of readings, however old and whether or not they are anomalous.
     ``mu`` and the population deviation ``sigma`` are null unless all of them have a finite value.
+    The same pass adds ``previous_<name>`` for the columns named in ``previous``.
     """
-    return _baselined(device_series(readings, settings.spike_history), settings)
+    return _baselined(device_series(readings, settings.spike_history), settings, previous)
 
 
 def spikes(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -27,12 +30,14 @@ def spikes(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def spikes_in(series: Series, settings: Settings = DEFAULTS) -> DataFrame:
-    """The readings that spike in the series' own order. A flat history judges nothing."""
-    return (
-        _baselined(series, settings)
-        .where(_is_spike("mu", "sigma", settings.spike_sigmas))
-        .withColumn("z_score", F.try_divide(F.col("value") - F.col("mu"), "sigma"))
-    )
+    """The readings that spike in the series' own order."""
+    return spikes_among(_baselined(series, settings), settings)
+
+
+def spikes_among(baselined: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The readings that spike against the baseline they carry. A flat history judges nothing."""
+    spiking = baselined.where(_is_spike("mu", "sigma", settings.spike_sigmas))
+    return spiking.withColumn("z_score", F.try_divide(F.col("value") - F.col("mu"), "sigma"))
 
 
 def threshold_sweep(
@@ -75,8 +80,8 @@ def _is_spike(mu: str, sigma: str, sigmas: float) -> Column:
     return _is_judged(sigma) & is_beyond(F.col("value"), F.col(mu), sigmas * F.col(sigma))
 
 
-def _baselined(series: Series, settings: Settings) -> DataFrame:
+def _baselined(series: Series, settings: Settings, previous: Sequence[str] = ()) -> DataFrame:
     rows = settings.spike_history
-    return with_preceding_moments(series, finite("value"), [rows]).withColumnsRenamed(
+    return with_preceding_moments(series, finite("value"), [rows], previous).withColumnsRenamed(
         {f"count_{rows}": "history_values", f"mean_{rows}": "mu", f"deviation_{rows}": "sigma"}
     )

@@ -30,8 +30,8 @@ def device_series(readings: DataFrame, reach: int = 1) -> Series:
     return Series.of(with_device, ["device_id"], reading_order(readings), reach=reach)
 
 
-def hour_series(readings: DataFrame) -> Series:
+def hour_series(readings: DataFrame, sized_by: DataFrame | None = None) -> Series:
     """The readings of each device and UTC hour (``hour_utc``) in order."""
     by_hour = placed(readings).withColumn("hour_utc", hour_of("ts"))
     # Spark sorts by a short prefix of the first key, and device ids tend to begin alike.
-    return Series.of(by_hour, ["hour_utc", "device_id"], reading_order(readings))
+    return Series.of(by_hour, ["hour_utc", "device_id"], reading_order(readings), sized_by=sized_by)

@@ -1,4 +1,5 @@
 import json
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,12 +7,14 @@ from pyspark.errors import PySparkException
 
 from meterloom import cli, schemas
 from meterloom.jobs import full_run
+from meterloom.jobs.controls import control_counts
 from meterloom.plans.quality.summary import written_counters
 from meterloom.schemas import TEXT, record
+from meterloom.session import session_option
 from meterloom.sinks import outputs
 from meterloom.sinks.outputs import OutputFolder
 from tests.builders import HOUR, at, reading, upload, write_data_folder
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 FIRST = upload("b1", [reading(-1), reading(0), reading(10, value=1001.0)])
 EARLY = {
@@ -117,3 +120,39 @@ def test_tables_are_sorted_across_files_and_carry_declared_extras(spark, tmp_pat
         assert len(parts) > 1
         assert keys.equals(keys.sort_by([(name, "ascending") for name in table.sort_key]))
     assert spark.read.parquet(out.table_path(outputs.CURATED.name)).first().firmware == "2.1"
+
+
+def test_the_lossless_run_keeps_hidden_files_bad_lines_and_new_members(tmp_path, out):
+    # The cut-off line is deliberately corrupted.
+    files = {
+        "_00.ndjson": [upload("b1", [reading(0, charge=80), reading(10)], firmware="2"), '{"cut'],
+        ".01.ndjson": [upload("b2", [reading(HOUR, state="FAULT")])],
+        "later.ndjson": [upload("b1", [reading(5)], discarded=True)],
+    }
+    cli.main(["run", "--lossless", write_data_folder(tmp_path, files), out.path])
+    assert out.read_report(outputs.SUMMARY)["files_read"] == 3
+    assert rows_of(control_counts(out)) == [
+        ("anomalies", "R2", 1, None),
+        ("batch", "firmware", 2, None),
+        ("billing", "EUR", 2, 5.0),
+        ("curated", "raw/readings/.01.ndjson", 1, None),
+        ("curated", "raw/readings/_00.ndjson", 2, None),
+        ("hourly", "d1", 2, None),
+        ("quarantine", "raw/readings/_00.ndjson", 1, None),
+        ("reading", "charge", 1, None),
+    ]
+
+
+def test_the_spike_rule_and_metering_share_one_exchange(spark, tmp_path, out, monkeypatch):
+    exchanges, write = {}, OutputFolder.write
+
+    def explained(folder, table, rows):
+        below_windows = r"Sort \[[^\n]*reading_pos[^\n]*\n[^\n]*Exchange [^\n]*plan_id=(\d+)"
+        exchanges[table.name] = set(re.findall(below_windows, plan_of(rows)))
+        return write(folder, table, rows)
+
+    monkeypatch.setattr(OutputFolder, "write", explained)
+    with session_option(spark, "spark.sql.adaptive.enabled", False):
+        full_run.run(spark, write_data_folder(tmp_path, EARLY), out.path)
+    assert exchanges["dq_anomalies"] == exchanges["hourly_billing"]
+    assert len(exchanges["dq_anomalies"]) == 1

@@ -66,15 +66,24 @@ def test_undeclared_members_become_typed_columns(spark, tmp_path, newer_firmware
         "ID": [True, True, None],
         "a b.`c`": ['{"hop":1}', '{"hop":1}', None],
         "mixed": ["1", "1", '"one"'],
+        "never": [None, None, None],
         "charge": [80, None, None],
         "drift": [1.0, 0.5, None],
     }
 
 
-def test_members_beyond_the_column_limit_are_kept_in_maps(spark, tmp_path, newer_firmware):
+def test_every_one_of_many_members_gets_its_column(spark, tmp_path):
+    members = {f"m{number:03}": number or None for number in range(599)}
+    sent = lines(spark, upload("b1", [reading(0, **members)]), upload("b2", [], only_here=1))
+    wide = ingest.write_evolving(sent, registry(spark), OutputFolder(spark, str(tmp_path)))
+    added = wide.columns[len(CURATED.schema) :]
+    assert added == ["batch__only_here", *(f"reading__{name}" for name in members)]
+    assert rows_of(wide, *added) == [(None, *members.values())]
+
+
+def test_only_members_with_values_count_as_filled(spark, tmp_path, newer_firmware):
     out = OutputFolder(spark, str(tmp_path))
-    wide = ingest.write_evolving(newer_firmware, registry(spark), out, max_new_columns=1)
-    assert wide.columns[len(CURATED.schema) :] == ["batch__mixed", "batch_extras", "reading_extras"]
+    wide = ingest.write_evolving(newer_firmware, registry(spark), out)
     assert rows_of(member_fill(wide)) == [
         ("batch", "ID", 2, 1),
         ("batch", "a b.`c`", 2, 1),
