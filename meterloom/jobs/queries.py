@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterloom.incremental.corrections import CorrectableTables
+from meterloom.incremental.registry import Registry
 from meterloom.jobs import archive, ingest
 from meterloom.plans.ingest.drift import member_fill
 from meterloom.sinks.outputs import CURATED, OutputFolder
+from meterloom.sinks.scratch import scratch_path
+from meterloom.sinks.store import Store
 from meterloom.sources.tables import across_cores, read_feed, read_table, read_tables
 
 
@@ -39,3 +43,16 @@ def evolving_schema_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reading_archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the flat feed by event day without redeliveries, and return the counts per day."""
     return archive.compact(read_feed(spark, tables_dir), OutputFolder.in_scratch(spark))
+
+
+def registry_correction_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the four tables, correct the registry, and return the effect per site and day."""
+    devices, changes = read_tables(spark, tables_dir, "devices", "device_changes")
+    registry = Registry(Store(spark, scratch_path(spark, "registry")))
+    registry.seed(devices)
+    registry.update(changes)
+    store = Store(spark, scratch_path(spark, "store"))
+    tables = CorrectableTables(store, *read_tables(spark, tables_dir, "raw_batches", "rate_card"))
+    tables.restate(devices)
+    tables.restate(registry.read())
+    return tables.effect_since(1)

@@ -1,21 +1,37 @@
 """However the input is divided and ordered, the stored result is that of one run over all of it."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from meterloom import cli, schemas
 from meterloom.incremental.anomalies import AnomaliesFromBatches
+from meterloom.incremental.corrections import CURATED, CorrectableTables
+from meterloom.incremental.intake import ADMITTED, READINGS
 from meterloom.incremental.ledger import LEDGER, FileIngest
 from meterloom.incremental.metering import HOURLY, BillingFromBatches, HourlyFromBatches
 from meterloom.incremental.registry import Registry
 from meterloom.plans.definitions import definition
 from meterloom.plans.fleet.registry import history
 from meterloom.plans.ingest.curation import first_copies, ingest_funnel, screen
-from meterloom.sinks.store import Load
+from meterloom.sinks import files
+from meterloom.sinks.scratch import scratch_path
+from meterloom.sinks.store import Load, Version
 from meterloom.sources.tables import read_table, read_tables
 from tests.awkward import FILES
-from tests.builders import HOUR, at, batches, prices, reading, registry, upload, write_data_folder
-from tests.compare import assert_same, rows_of, run_sql
+from tests.builders import (
+    HOUR,
+    at,
+    batches,
+    device,
+    prices,
+    reading,
+    registry,
+    upload,
+    write_data_folder,
+)
+from tests.compare import assert_same, plan_of, rows_of, run_sql
 
 
 @pytest.fixture
@@ -29,8 +45,8 @@ def feed_out_of_order(spark, awkward_dir):
     raw = read_table(spark, awkward_dir, "raw_batches")
 
     def feed(job):
-        for files in (FILES[3:], FILES[:1], FILES[1:4]):
-            job.update(raw.where(F.col("source_file").isin(files)))
+        for names in (FILES[3:], FILES[:1], FILES[1:4]):
+            job.update(raw.where(F.col("source_file").isin(names)))
         return job
 
     return feed
@@ -74,6 +90,35 @@ def test_a_delayed_first_copy_displaces_the_stored_one_and_empties_its_hour(spar
     assert rows_of(written, "hour_utc", "deleted") == [(at(0), True), (at(HOUR), False)]
 
 
+def test_a_load_reads_only_its_own_hour_and_ids_and_leaves_no_scratch(
+    spark, store, set_option, monkeypatch
+):
+    set_option("spark.sql.maxMetadataStringLength", 2000)
+    job, scratch = HourlyFromBatches(store, registry(spark)), scratch_path(spark, "probe")
+    scratch_tables = set(Path(scratch.removeprefix("file:")).parent.glob("*"))
+    for hour in range(4):
+        sent = upload(f"b{hour}", [reading(hour * HOUR)])
+        job.update(batches(spark, sent, source_file=str(hour)))
+
+    plans, read = {}, Version.read
+
+    def explained(version, table, scope=None):
+        rows = read(version, table, scope)
+        plans[table.name] = plan_of(rows)
+        return rows
+
+    monkeypatch.setattr(Version, "read", explained)
+    retry, late = upload("b0", [reading(5)]), upload("b4", [reading(2 * HOUR + 1)])
+    job.update(batches(spark, retry, late, source_file="4"))
+    hour = int(at(2 * HOUR).timestamp()) // HOUR
+    for table in (READINGS, HOURLY):
+        for comparison in ("GreaterThanOrEqual", "LessThanOrEqual"):
+            assert f"{comparison}(event_hour,{hour})" in plans[table.name]
+    assert "LessThanOrEqual(lookup_bucket," in plans[ADMITTED.name]
+    assert [count for _, count in rows_of(job.read(), "hour_utc", "samples_count")] == [1, 1, 2, 1]
+    assert set(Path(scratch.removeprefix("file:")).parent.glob("*")) == scratch_tables
+
+
 def test_a_new_first_reading_moves_the_hour_to_its_site(spark, store):
     job = BillingFromBatches(store, registry(spark), prices(spark))
     job.update(batches(spark, upload("b1", [reading(10), reading(20)])))
@@ -147,3 +192,26 @@ def test_the_registry_ends_at_the_current_entries_of_its_history(spark, awkward_
     job.seed(devices)
     current = history(devices, changes).where(F.col("valid_to").isNull())
     assert_same(job.read().drop("last_change_id"), current.select(*schemas.DEVICES.names))
+
+
+def test_a_corrected_date_restates_its_device_alone_even_after_a_stop(spark, store, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    readings = [reading(0), reading(10), reading(2 * HOUR), reading(2 * HOUR + 4)]
+    sent = batches(spark, upload("b1", readings), upload("b2", readings[:2], device_id="d2"))
+    tables = CorrectableTables(store, sent, prices(spark))
+    later = registry(spark, device(commissioned_at=at(2 * HOUR)), device("d2"))
+    tables.restate(registry(spark, device(), device("d2")))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "publish_text", stop)
+        tables.restate(later)
+    tables.restate(later)
+    assert rows_of(tables.effect_since(1)) == [("s1", at(0).date(), 6, 4, 1, 0, 24, 14, 12, 7)]
+    written = spark.read.parquet(f"{store.path}/{CURATED.name}/load=2")
+    assert rows_of(written, "device_id", "deleted") == [("d1", True)] * 2
+
+    tables.restate(later)
+    assert rows_of(tables.effect_since(2)) == [("s1", at(0).date(), 4, 4, 0, 0, 14, 14, 7, 7)]
+    tables.restate(registry(spark, device("d2")))
+    assert rows_of(tables.effect_since(2)) == [("s1", at(0).date(), 4, 6, 0, 0, 14, 24, 7, 12)]
