@@ -63,6 +63,8 @@ def store(spark: SparkSession, tmp_path) -> Store:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.environ["TEST_DATA_DIR"]
 
 
