@@ -147,6 +147,8 @@ def _with_quotas(sources: DataFrame, queued: DataFrame, block_words: int) -> Dat
     fitting = attach(queued, sources, ["source"]).where(F.col("before") + size <= F.col("rest"))
     fitted = fitting.groupBy("source").agg(F.sum(size).alias("fitted"))
     sources = attach(sources, fitted, ["source"], "left").fillna(0, ["fitted"])
+    # Stored, or the next join would inherit this one's partitioning and couldn't split a source.
+    sources = materialize(sources, "sources")
 
     gap = F.col("rest") - F.col("fitted")
     closers = (
