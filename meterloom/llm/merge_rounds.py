@@ -2,6 +2,7 @@
 
 import heapq
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -70,23 +71,30 @@ class MergeTable:
             following = symbols.take(changed + 1, mode="wrap")
             rules[changed] = self._rules_for(symbols[changed], following)
 
+    @cached_property
+    def _by_pair(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self._pairs, zip(self._ranks.tolist(), self._results.tolist())))
+
     def _merge_by_heap(self, word: np.ndarray) -> list[int]:
-        """The same merges for one long word, on a linked list of its symbols."""
-        symbols, end = word.tolist(), len(word)
-        before, after = list(range(-1, end)), list(range(1, end + 1))
-        rules = [*self._rules_for(word[:-1], word[1:]).tolist(), -1]
-        queue = [int(self._ranks[rule]) << 32 | at for at, rule in enumerate(rules) if rule >= 0]
-        heapq.heapify(queue)
+        """The same merges for one long word, on a linked list in which -1 pairs with nothing."""
+        symbols, rules, queue = [*word.tolist(), -1], self._by_pair, []
+        before, after = list(range(-1, len(word))), [*range(1, len(symbols)), -1]
+
+        def rule_at(place: int) -> tuple[int, int] | None:
+            return rules.get(symbols[place] << 32 | symbols[after[place]])
+
+        def offer(place: int) -> None:
+            if rule := rule_at(place):
+                heapq.heappush(queue, rule[0] << 32 | place)
+
+        for place in range(len(word)):
+            offer(place)
         while queue:
-            rank, at = divmod(heapq.heappop(queue), 1 << 32)
-            if self._ranks[rules[at]] != rank:
-                continue
-            gone = after[at]
-            symbols[at], symbols[gone], rules[gone] = int(self._results[rules[at]]), -1, -1
-            after[at], before[after[gone]] = after[gone], at
-            for left in (before[at], at) if before[at] >= 0 else (at,):
-                pair = symbols[left] << 32 | symbols[after[left]] if after[left] < end else -1
-                rules[left] = self._pairs.get_loc(pair) if pair in self._pairs else -1
-                if rules[left] >= 0:
-                    heapq.heappush(queue, int(self._ranks[rules[left]]) << 32 | left)
-        return symbols
+            rank, place = divmod(heapq.heappop(queue), 1 << 32)
+            if (rule := rule_at(place)) and rule[0] == rank:
+                gone = after[place]
+                symbols[place], symbols[gone] = rule[1], -1
+                after[place], before[after[gone]] = after[gone], place
+                offer(before[place])
+                offer(place)
+        return symbols[:-1]

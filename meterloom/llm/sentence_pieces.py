@@ -20,6 +20,7 @@ from meterloom.llm.tasks import annotate, share
 
 _SPACE_MARK = "▁"
 _NEIGHBOUR_BITS = 20
+_TRIAL_PIECES, _TRIAL_STRIDE = 500, 40
 # Any normalisation or trimming would change this text.
 _PROBE = "  Ａ\tÅÅ  ﬁ "
 
@@ -52,6 +53,11 @@ class PieceEncoder:
         self._may_join = np.zeros(1 << _NEIGHBOUR_BITS, bool)
         self._may_join[_neighbour_slots(*np.array(list(neighbours), np.int32).T)] = True
 
+        # The library doesn't tell a model's type or its user-defined pieces, but a trial shows.
+        trial = "".join([*list(pieces)[:_TRIAL_PIECES], *list(pieces)[::_TRIAL_STRIDE]])
+        if self.encode(pa.array([trial])).to_pylist() != model.encode([trial], add_eos=True):
+            raise ValueError("the model doesn't encode by plain BPE merges")
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, followed by the end id."""
         points, offsets = arrays.code_points(texts)
