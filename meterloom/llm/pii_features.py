@@ -32,6 +32,8 @@ MONTHS = """
 """.split()
 
 _CONTEXT_TOKENS = 4
+# So many candidates are described at once, however dense with anchors a text is.
+_BATCH = 1 << 14
 _LISTED = (
     dict.fromkeys(GIVEN_NAMES, "given")
     | dict.fromkeys([*STREET_WORDS, "rue", "Calle"], "street")
@@ -74,30 +76,34 @@ class Tokens:
         self._edges = self._edge_features(word, is_word)
 
     def candidates(self) -> Iterator[Candidates]:
-        """The candidates of each length in turn."""
+        """The candidates of each length in turn, in batches of bounded size."""
         shapes, outlines = self._shapes // 2, self._outlines // 2
         for length in range(1, min(MAX_TOKENS, len(self.starts)) + 1):
             if length > 1:
                 shapes = _joined(shapes[:-1], self._shapes[length - 1 :])
                 outlines = _joined(outlines[:-1], self._outlines[length - 1 :])
-            first = np.flatnonzero(
+            firsts = np.flatnonzero(
                 (self._anchors[length:] > self._anchors[:-length])
                 & (self._breaks[length:] == self._breaks[:-length])
                 & self._can_begin[: len(shapes)]
                 & self._can_end[length - 1 :]
             )
-            last = first + length - 1
-            digits = np.minimum(self._digits[last + 1] - self._digits[first], 24)
-            gaps = self._gaps[last + 1] - self._gaps[first + 1]
-            width = np.minimum((self.ends[last] - self.starts[first]) // 8, 6)
-            leading, trailing = self._edges[0][:, first], self._edges[1][:, last]
-            whole = [
-                *(np.zeros_like(first), np.full_like(first, length), digits, 32 * width + gaps),
-                *(shapes[first], outlines[first], _joined(outlines[first], leading[0])),
-            ]
-            values = np.vstack([*whole, leading, trailing])
-            slots = _joined(values, np.arange(len(values))[:, None]) & ((1 << FEATURE_BITS) - 1)
-            yield Candidates(first, np.full_like(first, length), slots.T.astype(np.int32))
+            for first in np.split(firsts, range(_BATCH, len(firsts), _BATCH)):
+                yield self._described(first, length, shapes[first], outlines[first])
+
+    def _described(
+        self, first: np.ndarray, length: int, shapes: np.ndarray, outlines: np.ndarray
+    ) -> Candidates:
+        """Hash what each segment is as a whole, and what stands at and around its ends."""
+        last, lengths = first + length - 1, np.full_like(first, length)
+        digits = np.minimum(self._digits[last + 1] - self._digits[first], 24)
+        gaps = self._gaps[last + 1] - self._gaps[first + 1]
+        width = np.minimum((self.ends[last] - self.starts[first]) // 8, 6)
+        leading, trailing = self._edges[0][:, first], self._edges[1][:, last]
+        whole = [np.zeros_like(first), lengths, digits, 32 * width + gaps, shapes, outlines]
+        values = np.vstack([*whole, _joined(outlines, leading[0]), leading, trailing])
+        slots = _joined(values, np.arange(len(values))[:, None]) & ((1 << FEATURE_BITS) - 1)
+        return Candidates(first, lengths, slots.T.astype(np.int32))
 
     def _edge_features(self, word: np.ndarray, is_word: np.ndarray) -> list[np.ndarray]:
         """What each token says about a segment that begins with it, and one that ends with it."""
