@@ -67,15 +67,17 @@ class Mix:
         return self.documents.join(times, ROW_NO, "left").withColumn("taken", taken).drop("times")
 
     def rows(self, docs: DataFrame, *layout: str) -> DataFrame:
-        """The rows of the planned ``docs``, each as often as it is taken.
+        """The rows of the planned ``docs``, each as often as it is taken, shard by shard in order.
 
-        ``layout`` names the columns of ``placements`` to add, such as ``shard`` and ``slot``.
+        ``layout`` may name ``shard`` and ``slot``, to have them added as columns.
         """
-        key = spare_name()
-        places = self.placements.select(F.col(ROW_KEY).alias(key), *layout)
+        key, shard, slot = (spare_name() for _ in range(3))
+        places = self.placements.select(ROW_KEY, "shard", "slot").toDF(key, shard, slot)
         # One of a row's twins stands for all, or each would pair up with the others' places.
         texts = docs.withColumn(key, row_key(docs)).drop(*layout).dropDuplicates([key])
-        return texts.join(places, key).drop(key)
+        ordered = texts.join(places, key).repartition(shard).sortWithinPartitions(shard, slot)
+        wanted = {name: F.col({"shard": shard, "slot": slot}[name]) for name in layout}
+        return ordered.withColumns(wanted).drop(key, shard, slot)
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> Mix:

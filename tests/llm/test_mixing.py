@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -80,4 +81,5 @@ def test_odd_rows_are_taken_whole_and_as_often_as_reported(spark, odd_docs):
     assert taken.dtypes == odd_docs.dtypes
     weighed = [row for row in odd_rows() if row[2] in ("s1", "s2", None) and (row[1] or "").split()]
     assert Counter(rows_of(taken, "doc_id", "text", "source")) == Counter(weighed * 3)
-    assert mix.rows(odd_docs, "shard", "slot").dtypes[-2:] == [("shard", "int"), ("slot", "int")]
+    places = mix.rows(odd_docs, "shard", "slot").select("shard", "slot").collect()
+    assert all(b.slot == 0 or b == (a.shard, a.slot + 1) for a, b in pairwise(places))
