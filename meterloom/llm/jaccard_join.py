@@ -165,7 +165,8 @@ class _Search:
         buckets = members.groupBy("band", "bucket").agg(
             F.count("*").alias("members"),
             F.bit_xor(F.xxhash64("node")).alias("line_up"),
-            F.ceil(fill).cast("int").alias("blocks"),
+            # Very long texts would otherwise be sent to more blocks than there are texts.
+            F.ceil(F.least(fill, F.count("*") / 2)).cast("int").alias("blocks"),
         )
         different = (
             buckets.where("members > 1")

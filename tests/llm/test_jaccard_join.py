@@ -80,7 +80,8 @@ def test_the_threshold_itself_links_and_short_texts_must_be_equal(spark):
         return " ".join(f"{prefix}{n}" for n in range(words))
 
     texts = [counting("a", 14), counting("a", 12), counting("b", 104), counting("b", 83)]
-    result = similarity_classes(corpus(spark, [*texts, "x y", "x\ny ", "x y z", "X y"]))
+    docs = corpus(spark, [*texts, "x y", "x\ny ", "x y z", "X y"])
+    result = similarity_classes(docs, JoinSettings(block_bytes=10))
     assert [row[1:] for row in rows_of(result)] == [
         *((0, 1), (0, 1), (2, 0), (3, 0)),
         *((4, 1), (4, 1), (6, 0), (7, 0)),
