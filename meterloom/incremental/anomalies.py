@@ -2,21 +2,24 @@
 
 A late reading can fill a silent hour, and it shifts the baseline of the readings after it. The
 number of readings per device-hour tells how many hours that reaches forward, and how many hours
-before those are needed as history, without touching any reading.
+before those are needed as history, without touching any reading. For a device that merely goes on
+from its latest hour, even those counts are read only as far back as one baseline reaches.
 """
 
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from meterloom import schemas
 from meterloom.functions.instants import hour_of
 from meterloom.incremental.intake import live_readings, take_in
 from meterloom.incremental.job import IncrementalJob
-from meterloom.operators.keys import among
+from meterloom.operators.keys import among, attach, not_among
 from meterloom.plans.quality.anomalies import SILENCE, reading_anomalies, silence_anomalies
 from meterloom.schemas import ANOMALY_KEY, DEVICE_HOUR, INSTANT, TEXT, WHOLE, record
+from meterloom.session import side_by_side
 from meterloom.settings import DEFAULTS, Settings
 from meterloom.sinks.store import Load, Store, Table
 
@@ -24,6 +27,12 @@ ANOMALIES = Table("dq_anomalies", schemas.ANOMALIES, key=ANOMALY_KEY, time="ts",
 HOUR_COUNTS = Table(
     "hour_counts", record(device_id=TEXT, hour_utc=INSTANT, readings=WHOLE), lookup="device_id"
 )
+RECENT_HOURS = Table(
+    "recent_hours",
+    record(device_id=TEXT, latest_hour=INSTANT, counts=ArrayType(HOUR_COUNTS.schema)),
+    key=("device_id",),
+    lookup="device_id",
+)
 
 
 @dataclass
@@ -46,19 +55,29 @@ class AnomaliesFromBatches(IncrementalJob):
             HOUR_COUNTS, changes.groupBy(*DEVICE_HOUR).agg(F.sum("sign").alias("readings"))
         )
         touched = load.scope(deltas.select("device_id"), lookup="device_id")
-        earlier = load.before.read(HOUR_COUNTS, touched)
-        hours = load.keep(_plan_hours(earlier, deltas, self.settings.spike_history))
+        recent, history = load.before.read(RECENT_HOURS, touched), self.settings.spike_history
+        reaches_back = (F.col("hour_utc") < F.col("latest_hour")) | (F.col("readings") <= 0)
+        behind = attach(deltas, recent, ["device_id"]).where(reaches_back)
+        late = load.scope(behind.select("device_id"), lookup="device_id")
+        on_time = load.keep(not_among(recent, late.keys, ["device_id"]))
+        earlier = load.before.read(HOUR_COUNTS, late).union(on_time.select(F.inline("counts")))
+        hours = load.keep(_plan_hours(earlier, deltas, history))
         needed = load.scope(hours.where("needed").select(*DEVICE_HOUR), "hour_utc", "device_id")
+        devices = _expected_anew(self.devices, on_time)
 
         def in_question(by_readings: DataFrame, counted: str) -> DataFrame:
             reported = hours.where(F.col(counted) > 0)
-            silences = silence_anomalies(reported, self.devices, self.settings)
+            silences = silence_anomalies(reported, devices, self.settings)
             return _in_hours(by_readings, hours.where("stale")).unionByName(silences)
 
         stored = load.before.read(ANOMALIES, replace(needed, keys=touched.keys))
         old = in_question(stored.where(F.col("rule_id") != SILENCE), "earlier_readings")
         judged = reading_anomalies(live_readings(load.after, needed), self.settings)
-        load.restate(ANOMALIES, old, in_question(judged, "readings"))
+        side_by_side(
+            self.store.spark,
+            lambda: load.restate(ANOMALIES, old, in_question(judged, "readings")),
+            lambda: load.merge(RECENT_HOURS, _recent_hours(hours, history)),
+        )
 
     def compared_with(self, load_number: int) -> DataFrame:
         """Each anomaly of then or now, with its ``outcome`` since that load.
@@ -114,6 +133,29 @@ def _plan_hours(earlier: DataFrame, deltas: DataFrame, history: int) -> DataFram
     )
 
 
+def _recent_hours(hours: DataFrame, history: int) -> DataFrame:
+    """Per device its latest hour, the hours that hold the history for it, and that without time."""
+    is_timed = F.col("hour_utc").isNotNull()
+    start = F.when(is_timed, F.col("end") - F.col("readings"))
+    between = F.max(start).over(Window.partitionBy("device_id")) - F.col("end")
+    return (
+        hours.where(F.col("readings") > 0)
+        .withColumn("is_recent", ~is_timed | (between < history))
+        .where("is_recent")
+        .groupBy("device_id")
+        .agg(
+            F.max("hour_utc").alias("latest_hour"),
+            F.collect_list(F.struct(*HOUR_COUNTS.schema.names)).alias("counts"),
+        )
+    )
+
+
+def _expected_anew(devices: DataFrame, on_time: DataFrame) -> DataFrame:
+    """The registry, with punctual devices starting at their latest hour: all before is settled."""
+    start = F.nvl2("commissioned_at", F.greatest("commissioned_at", "latest_hour"), F.lit(None))
+    return devices.join(on_time, "device_id", "left").withColumn("commissioned_at", start)
+
+
 def _in_hours(anomalies: DataFrame, hours: DataFrame) -> DataFrame:
     by_hour = anomalies.withColumn("hour_utc", hour_of("ts"))
     return among(by_hour, hours, DEVICE_HOUR).drop("hour_utc")

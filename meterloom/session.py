@@ -27,6 +27,8 @@ RECOMMENDED = {
     # Recording the Python call site of every column expression makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew at each adaptive step, whether or not anyone reads it.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -18,6 +18,9 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs spend much of their time creating files.
+        "spark.shuffle.sort.bypassMergeThreshold": "1",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterloom import cli, schemas
-from meterloom.incremental.anomalies import AnomaliesFromBatches
+from meterloom.incremental.anomalies import HOUR_COUNTS, AnomaliesFromBatches
 from meterloom.incremental.corrections import CURATED, CorrectableTables
 from meterloom.incremental.intake import ADMITTED, READINGS
 from meterloom.incremental.ledger import LEDGER, FileIngest
@@ -149,6 +149,28 @@ def test_a_late_reading_changes_verdicts_up_to_thirty_readings_on(spark, store):
     ]
 
 
+def test_a_punctual_device_is_judged_without_its_history(spark, store, monkeypatch):
+    def send(name, *readings):
+        job.update(batches(spark, upload(name, list(readings)), source_file=name))
+
+    def counted(version, table, scope=None):
+        rows = read(version, table, scope)
+        if table in (HOUR_COUNTS, READINGS):
+            rows_read[table.name] = rows.count()
+        return rows
+
+    job, read, rows_read = AnomaliesFromBatches(store, registry(spark)), Version.read, {}
+    send("a", *(reading(hour * HOUR, value=9.0 + hour % 2 * 2) for hour in range(1, 100)))
+    monkeypatch.setattr(Version, "read", counted)
+    send("b", reading(99 * HOUR + 1, value=16.0), reading(101 * HOUR, value=10.0))
+    assert rows_read == {HOUR_COUNTS.name: 0, READINGS.name: 33}
+    assert rows_of(job.read(), "rule_id", "ts") == [
+        ("R3", at(99 * HOUR + 1)),
+        ("R4", at(0)),
+        ("R4", at(100 * HOUR)),
+    ]
+
+
 def test_a_stop_between_readings_and_ledger_loses_and_doubles_nothing(spark, store, monkeypatch):
     job, sent = FileIngest(store, registry(spark)), batches(spark, upload("b1", [reading(0)]))
     append = Load.append
