@@ -110,7 +110,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(DRAW, "epoch"), ROW_KEY)
     placements = (
         _takes(documents, settings.block_words)
-        .join(dealt, ["urn", "block"])
+        # The planner sizes the dealt blocks by the few leaves that yield them, and would broadcast.
+        .join(dealt.hint("merge"), ["urn", "block"])
         .select(ROW_NO, ROW_KEY, "shard", (F.row_number().over(shuffled) - 1).alias("slot"))
     )
     described = documents.select("doc_id", "source", "size", "source_size", "target", ROW_NO)
