@@ -1,5 +1,6 @@
 """Scores the quality of documents with a byte-level convolutional network."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,10 +38,10 @@ def fit_quality(
     sizes = candidates.select(*measures).where(F.col("size") <= max_bytes // 4)
     fits = F.sum("size").over(Window.orderBy("digest")) <= max_bytes
     chosen = sample_at_most(sizes, max_texts, "digest").withColumn("fits", fits).where("fits")
-    table = candidates.join(F.broadcast(chosen), "digest", "left_semi").distinct().toArrow()
-    table = table.sort_by([("text", "ascending"), ("label", "ascending")])
-    texts, marks = table["text"].combine_chunks(), table["label"].to_numpy()
-    return ByteNetwork.fit(texts, marks, examples.base_rate, settings)
+    sample = candidates.join(F.broadcast(chosen), "digest", "left_semi").distinct()
+    model = _fit_in_memory(sample, examples.base_rate, settings)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_quality(docs: DataFrame, model: ByteNetwork) -> DataFrame:
@@ -56,3 +57,9 @@ def drop_low_quality(docs: DataFrame, model: ByteNetwork, least: float = MIN_QUA
     """The rows that score at least so much, with all their columns unchanged."""
     scored = kernel_column(lambda texts: [model.probabilities(texts)], "score double")
     return docs.where(scored["score"] >= least)
+
+
+def _fit_in_memory(sample: DataFrame, base_rate: float, settings: NetworkSettings) -> ByteNetwork:
+    table = sample.toArrow().sort_by("digest")
+    texts, labels = table["text"].combine_chunks(), table["label"].to_numpy()
+    return ByteNetwork.fit(texts, labels, base_rate, settings)

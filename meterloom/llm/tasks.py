@@ -43,8 +43,11 @@ def kernel_column(kernel: Kernel, schema: str, source: Column | None = None) ->
         typed = [pa.array(c, field.type) for c, field in zip(columns, fields, strict=True)]
         return pa.StructArray.from_arrays(typed, fields=fields)
 
-    def run(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([as_struct(kernel(values[part])) for part in slices(values)])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            yield from (as_struct(kernel(values[part])) for part in slices(values))
+        # The worker outlives the task, and would hold on to its largest batch's memory.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result_type)(valid_text() if source is None else source)
 
