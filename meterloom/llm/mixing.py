@@ -75,7 +75,7 @@ class Mix:
         places = self.placements.select(ROW_KEY, "shard", "slot").toDF(key, shard, slot)
         # One of a row's twins stands for all, or each would pair up with the others' places.
         texts = docs.withColumn(key, row_key(docs)).drop(*layout).dropDuplicates([key])
-        ordered = texts.join(places, key).repartition(shard).sortWithinPartitions(shard, slot)
+        ordered = texts.join(places, key).orderBy(shard, slot)
         wanted = {name: F.col({"shard": shard, "slot": slot}[name]) for name in layout}
         return ordered.withColumns(wanted).drop(key, shard, slot)
 
