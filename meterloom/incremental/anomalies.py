@@ -135,18 +135,15 @@ def _plan_hours(earlier: DataFrame, deltas: DataFrame, history: int) -> DataFram
 
 def _recent_hours(hours: DataFrame, history: int) -> DataFrame:
     """Per device its latest hour, the hours that hold the history for it, and that without time."""
-    is_timed = F.col("hour_utc").isNotNull()
-    start = F.when(is_timed, F.col("end") - F.col("readings"))
+    is_filled, is_timed = F.col("readings") > 0, F.col("hour_utc").isNotNull()
+    start = F.when(is_filled & is_timed, F.col("end") - F.col("readings"))
     between = F.max(start).over(Window.partitionBy("device_id")) - F.col("end")
+    is_recent = is_filled & (~is_timed | (between < history))
+    # A device whose readings were all withdrawn still gets its row, which is then empty.
     return (
-        hours.where(F.col("readings") > 0)
-        .withColumn("is_recent", ~is_timed | (between < history))
-        .where("is_recent")
+        hours.withColumn("count", F.when(is_recent, F.struct(*HOUR_COUNTS.schema.names)))
         .groupBy("device_id")
-        .agg(
-            F.max("hour_utc").alias("latest_hour"),
-            F.collect_list(F.struct(*HOUR_COUNTS.schema.names)).alias("counts"),
-        )
+        .agg(F.max("count.hour_utc").alias("latest_hour"), F.collect_list("count").alias("counts"))
     )
 
 

@@ -81,12 +81,11 @@ class Store:
 
     def last_stream_batch(self) -> int:
         """The id of the last micro-batch that was committed, or -1."""
-        return self._commit(self.last_load()).get("stream_batch", -1)
+        return self._commit(self.last_load())["stream_batch"]
 
     def version(self, number: int) -> "Version":
         """The tables as they stood after so many loads."""
-        runs = self._commit(number).get("runs") or [(n, n) for n in range(1, number + 1)]
-        return Version(self, tuple(map(tuple, runs)))
+        return Version(self, tuple(map(tuple, self._commit(number)["runs"])))
 
     def current(self) -> "Version":
         """The tables as the last committed load left them."""
@@ -110,7 +109,9 @@ class Store:
         files.publish_text(self.spark, self._marker(number), marker)
 
     def _commit(self, number: int) -> dict:
-        return json.loads(files.read_text(self.spark, self._marker(number))) if number else {}
+        if number == 0:
+            return {"stream_batch": -1, "runs": []}
+        return json.loads(files.read_text(self.spark, self._marker(number)))
 
     def _marker(self, number: int) -> str:
         return f"{self.path}/_commits/{number}"

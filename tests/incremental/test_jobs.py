@@ -171,6 +171,14 @@ def test_a_punctual_device_is_judged_without_its_history(spark, store, monkeypat
     ]
 
 
+def test_a_device_that_loses_all_its_readings_starts_afresh(spark, store):
+    job = AnomaliesFromBatches(store, registry(spark))
+    job.update(batches(spark, upload("b1", [reading(HOUR)]), source_file="b"))
+    job.update(batches(spark, upload("b1", []), source_file="a"))
+    job.update(batches(spark, upload("b2", [reading(2 * HOUR)]), source_file="c"))
+    assert rows_of(job.read(), "rule_id", "ts") == [("R4", at(0)), ("R4", at(HOUR))]
+
+
 def test_a_stop_between_readings_and_ledger_loses_and_doubles_nothing(spark, store, monkeypatch):
     job, sent = FileIngest(store, registry(spark)), batches(spark, upload("b1", [reading(0)]))
     append = Load.append
