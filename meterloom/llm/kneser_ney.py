@@ -5,15 +5,20 @@ one lower-order model, made of continuation counts over both classes. So an expr
 in a class falls back on what both have seen, and a context that neither knows favours neither. See
 Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1999).
 
-An n-gram is packed into one integer, with its last symbol in the lowest bits.
+An n-gram is packed into one integer, with its last symbol in the lowest bits. The models come in
+two forms that give the same probabilities: arrays to broadcast, and tables of any size to join.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from meterloom.llm import arrays
+from meterloom.operators.keys import attach
+from meterloom.sinks.scratch import materialize
 
 SYMBOL_BITS = 20
 MAX_ORDER = 3
@@ -74,5 +79,58 @@ class ClassModels:
         return [level.interpolate(grams, backoff) for level in self._own]
 
 
-def _suffix(grams: np.ndarray, length: int) -> np.ndarray:
-    return grams & ((1 << SYMBOL_BITS * length) - 1)
+@dataclass(frozen=True)
+class _StoredLevel:
+    """The n-grams of one length: a ``share`` per ``suffix``, and a ``leftover`` per ``context``."""
+
+    length: int
+    shares: DataFrame
+    leftovers: DataFrame
+
+    @classmethod
+    def of(cls, counted: DataFrame, length: int, discount: float) -> "_StoredLevel":
+        seen = counted.toDF("suffix", "count").where(F.col("count") > 0)
+        seen = seen.withColumn("context", F.shiftright("suffix", SYMBOL_BITS))
+        contexts = seen.groupBy("context").agg(
+            F.sum("count").alias("total"), (discount / F.avg("count")).alias("leftover")
+        )
+        contexts = materialize(contexts, "contexts")
+        share = ((F.col("count") - discount) / F.col("total")).alias("share")
+        shares = materialize(attach(seen, contexts, ["context"]).select("suffix", share), "shares")
+        return cls(length, shares, contexts.drop("total"))
+
+    def interpolate(self, grams: DataFrame, name: str) -> DataFrame:
+        """Add the chance of each ``gram`` at this level, given its ``backoff`` at the one below."""
+        suffix = _suffix(F.col("gram"), self.length)
+        keyed = grams.withColumns({"suffix": suffix, "context": F.shiftright(suffix, SYMBOL_BITS)})
+        found = attach(keyed, self.shares, ["suffix"], "left")
+        found = attach(found, self.leftovers, ["context"], "left")
+        chance = F.nvl("share", F.lit(0)) + F.nvl("leftover", F.lit(1)) * F.col("backoff")
+        return found.withColumn(name, chance).drop("suffix", "context", "share", "leftover")
+
+
+class StoredModels:
+    """``ClassModels`` as scratch tables, for more n-grams than a task should hold."""
+
+    def __init__(self, counts: DataFrame, order: int, symbols: int, discount: float) -> None:
+        """Take three columns: different n-grams, and their counts in classes 0 and 1."""
+        self._symbols = symbols
+        gram, *classes = counts.columns
+        self._own = [_StoredLevel.of(counts.select(gram, c), order, discount) for c in classes]
+        self._shared: list[_StoredLevel] = []
+        for length in range(order - 1, 0, -1):
+            counts = counts.groupBy(_suffix(F.col(gram), length).alias(gram)).count()
+            self._shared.insert(0, _StoredLevel.of(counts, length, discount))
+
+    def log_ratios(self, grams: DataFrame) -> DataFrame:
+        """For each ``gram``, the ``log_ratio`` of its chance in class 1 to that in class 0."""
+        chances = grams.select("gram", F.lit(1 / self._symbols).alias("backoff"))
+        for level in self._shared:
+            chances = level.interpolate(chances, "backoff")
+        for number, level in enumerate(self._own):
+            chances = level.interpolate(chances, f"class{number}")
+        return chances.select("gram", F.log(F.col("class1") / F.col("class0")).alias("log_ratio"))
+
+
+def _suffix(grams: np.ndarray | Column, length: int) -> np.ndarray | Column:
+    return grams % (1 << SYMBOL_BITS * length)

@@ -3,7 +3,10 @@
 Both are Kneser-Ney models over words, each of which is read as its most telling stem: one that the
 labelled texts show the classes to use differently. Words without such a stem share one symbol,
 since their chance differences would drown a few abusive words in a long text. A logistic curve
-turns the log-likelihood ratio per word into a probability. All counting is done by Spark.
+turns the log-likelihood ratio per word into a probability.
+
+All counting is done by Spark, and no n-gram is pruned. Models that a count shows to be small are
+broadcast, so that scoring shuffles nothing. Larger ones stay in tables and are joined.
 """
 
 import math
@@ -19,10 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.llm import arrays
-from meterloom.llm.kneser_ney import MAX_ORDER, SYMBOL_BITS, ClassModels, ngrams
+from meterloom.llm.corpus import spare_name, whole_text
+from meterloom.llm.kneser_ney import MAX_ORDER, SYMBOL_BITS, ClassModels, StoredModels, ngrams
 from meterloom.llm.labelled import draw_examples
 from meterloom.llm.minhash import SKETCH_SCHEMA, Banding, sketch
 from meterloom.llm.tasks import annotate, kernel_column, share, slices
+from meterloom.operators.keys import attach
 from meterloom.sinks.scratch import materialize
 
 MIN_TOXICITY = 0.5
@@ -43,7 +48,7 @@ class ToxicitySettings:
         min_evidence: The G statistic from which a stem is told apart; 10.83 is a chance of 0.1%.
         max_labels: The most labelled documents to learn from, drawn at random.
         max_stems: The largest vocabulary; the most telling stems come first.
-        max_ngrams: The most n-grams in the models; the most frequent come first.
+        broadcast_ngrams: The most n-grams in models that are broadcast. It affects no score.
     """
 
     order: int = 3
@@ -52,7 +57,7 @@ class ToxicitySettings:
     min_evidence: float = 10.83
     max_labels: int = 500_000
     max_stems: int = 50_000
-    max_ngrams: int = 500_000
+    broadcast_ngrams: int = 500_000
 
     def __post_init__(self) -> None:
         if not 1 <= self.order <= MAX_ORDER or self.max_stems + _FIRST_STEM > 1 << SYMBOL_BITS:
@@ -65,24 +70,11 @@ class ToxicityModel:
 
     settings: ToxicitySettings
     vocabulary: pa.Array
-    models: ClassModels
+    models: ClassModels | StoredModels
     base_rate: float
     slope: float = 0.0
     intercept: float = 0.0
 
-    def log_ratios(self, texts: pa.Array) -> np.ndarray:
-        """Toxic less ordinary log-likelihood, per word; NaN for a text without words."""
-        grams, offsets = _ngrams(self.settings, self.vocabulary, texts)
-        which, different = pd.factorize(grams)
-        ordinary, toxic = self.models.probabilities(different)
-        totals = np.bincount(arrays.owners(offsets), np.log(toxic / ordinary)[which], len(texts))
-        return totals / np.where(np.diff(offsets) > 0, np.diff(offsets), np.nan)
-
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The chance that each text is toxic."""
-        chances = arrays.logistic(self.slope * self.log_ratios(texts) + self.intercept)
-        return np.nan_to_num(chances, nan=self.base_rate)
-
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
@@ -95,12 +87,7 @@ def fit_toxicity(
     drawn = draw_examples(docs, labels, settings.max_labels)
     examples = materialize(_without_near_copies(drawn.rows), "examples")
     vocabulary = _telling_stems(examples, settings)
-
-    counted = _count(examples, lambda texts: _ngrams(settings, vocabulary, texts)[0], "long")
-    frequent = counted.orderBy(-F.col("ordinary") - F.col("toxic"), "item")
-    grams, *counts = map(np.asarray, frequent.limit(settings.max_ngrams).toArrow().columns)
-    symbols = len(vocabulary) + 1
-    models = ClassModels(grams, np.array(counts), settings.order, symbols, settings.discount)
+    models = _class_models(examples, vocabulary, settings)
     return _calibrated(ToxicityModel(settings, vocabulary, models, drawn.base_rate), examples)
 
 
@@ -110,8 +97,59 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null, empty and blank texts get the labels' base rate. Equal texts get equal scores, and rows
     keep their other columns except an earlier ``score``. An empty table stays empty.
     """
+    chance = 1 / (1 + F.exp(-(F.col("score") * model.slope + model.intercept)))
+    rated = with_log_ratios(docs, model, "score")
+    return rated.withColumn("score", F.coalesce(chance, F.lit(model.base_rate)))
+
+
+def with_log_ratios(docs: DataFrame, model: ToxicityModel, name: str = "ratio") -> DataFrame:
+    """Add the toxic less the ordinary log-likelihood, per word; null for a text without words."""
+    if isinstance(model.models, StoredModels):
+        return _ratios_by_join(docs, model, name)
     shared = share(docs.sparkSession, model)
-    return annotate(docs, lambda texts: [shared.value.probabilities(texts)], "score double")
+    return annotate(docs, lambda texts: [_ratios_in_memory(shared.value, texts)], f"{name} double")
+
+
+def _class_models(
+    examples: DataFrame, vocabulary: pa.Array, settings: ToxicitySettings
+) -> ClassModels | StoredModels:
+    counted = _count(examples, lambda texts: _ngrams(settings, vocabulary, texts)[0], "long")
+    counted = materialize(counted, "ngrams")
+    shape = settings.order, len(vocabulary) + 1, settings.discount
+    if counted.count() > settings.broadcast_ngrams:
+        return StoredModels(counted, *shape)
+    grams, *counts = map(np.asarray, counted.toArrow().columns)
+    return ClassModels(grams, np.array(counts), *shape)
+
+
+def _ratios_in_memory(model: ToxicityModel, texts: pa.Array) -> pa.Array:
+    grams, offsets = _ngrams(model.settings, model.vocabulary, texts)
+    which, different = pd.factorize(grams)
+    ordinary, toxic = model.models.probabilities(different)
+    totals = np.bincount(arrays.owners(offsets), np.log(toxic / ordinary)[which], len(texts))
+    words = np.diff(offsets)
+    return pa.array(totals / np.maximum(words, 1), mask=words == 0)
+
+
+def _ratios_by_join(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
+    """Look each different n-gram of the corpus up once, and average over those of each text."""
+    key, digest = spare_name(), F.unhex(F.sha2(whole_text(), 256))
+    tally = partial(_tally, model.settings, model.vocabulary)
+    tallied = kernel_column(tally, "grams array<struct<gram: long, times: long>>")["grams"]
+    uses = materialize(docs.select(digest.alias(key), F.inline(tallied)).distinct(), "uses")
+    rated = attach(uses, model.models.log_ratios(uses.select("gram").distinct()), ["gram"])
+    mean = F.sum(F.col("times") * F.col("log_ratio")) / F.sum("times")
+    ratios = materialize(rated.groupBy(key).agg(mean.alias(name)), "ratios")
+    return attach(docs.drop(name).withColumn(key, digest), ratios, [key], "left").drop(key)
+
+
+def _tally(settings: ToxicitySettings, vocabulary: pa.Array, texts: pa.Array) -> list[pa.Array]:
+    """Each text's different n-grams, with the times that it has them."""
+    grams, offsets = _ngrams(settings, vocabulary, texts)
+    in_text = arrays.pair_ids(arrays.owners(offsets), pd.factorize(grams)[0])
+    _, firsts, times = np.unique(in_text, return_index=True, return_counts=True)
+    entries = pa.StructArray.from_arrays([grams[firsts], times], ["gram", "times"])
+    return [pa.ListArray.from_arrays(np.searchsorted(firsts, offsets), entries)]
 
 
 def _stems(settings: ToxicitySettings, words: arrays.Words) -> list[pa.Array]:
@@ -176,9 +214,8 @@ def _telling_stems(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Fit the curve to a histogram of the examples' ratios, and shift it to the true base rate."""
-    shared = share(examples.sparkSession, model)
-    rated = annotate(examples, lambda texts: [shared.value.log_ratios(texts)], "ratio double")
-    bins = rated.where(~F.isnan("ratio")).groupBy(F.round("ratio", _RATIO_DECIMALS), "label")
+    rated = with_log_ratios(examples, model).where(F.col("ratio").isNotNull())
+    bins = rated.groupBy(F.round("ratio", _RATIO_DECIMALS), "label")
     ratios, labels, counts = np.array(sorted(bins.count().collect()), float).reshape(-1, 3).T
     toxic, ordinary = counts @ labels, counts @ (1 - labels)
     prior = math.log(model.base_rate / (1 - model.base_rate))
@@ -186,7 +223,7 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
         return replace(model, intercept=prior)
     # Softened targets keep the curve finite where the classes separate (Platt, 1999).
     targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (ordinary + 2))
-    slope, intercept = _logistic_fit(ratios, targets, counts)
+    slope, intercept = _logistic_fit(ratios, targets, counts).tolist()
     return replace(model, slope=slope, intercept=intercept + prior - math.log(toxic / ordinary))
 
 

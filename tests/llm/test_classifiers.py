@@ -14,11 +14,11 @@ from meterloom.llm.byte_network import (
     initial_weights,
     loss_and_gradients,
 )
-from meterloom.llm.kneser_ney import SYMBOL_BITS, ClassModels, ngrams
+from meterloom.llm.kneser_ney import SYMBOL_BITS, ClassModels, StoredModels, ngrams
 from meterloom.llm.labelled import draw_examples, training_labels
 from meterloom.llm.quality import drop_low_quality, fit_quality, score_quality
 from meterloom.llm.queries import quality_scores, toxicity_scores
-from meterloom.llm.toxicity import fit_toxicity, score_toxicity
+from meterloom.llm.toxicity import ToxicitySettings, fit_toxicity, score_toxicity, with_log_ratios
 from tests.compare import rows_of
 from tests.llm.documents import area_under_curve, corpus, odd_rows, prose, write_corpus
 
@@ -33,6 +33,10 @@ def junk(seed, words=60):
     return prose(seed, words).replace(" ", "### ")
 
 
+def by_id(rows, name):
+    return [value for _, value in rows_of(rows, "doc_id", name)]
+
+
 @pytest.fixture(scope="module")
 def network():
     texts = pa.array([*map(junk, range(40)), *map(prose, range(40))])
@@ -110,10 +114,13 @@ def test_training_keeps_to_its_bound_in_bytes(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(("marks", "rate"), [([], 0.5), ([1, 1], 0.75), ([0, 0], 0.25)])
-@pytest.mark.parametrize("fit", [fit_quality, fit_toxicity])
-def test_without_both_labels_every_text_gets_the_base_rate(spark, fit, marks, rate):
+@pytest.mark.parametrize(
+    ("fit", "score"), [(fit_quality, score_quality), (fit_toxicity, score_toxicity)]
+)
+def test_without_both_labels_every_text_gets_the_base_rate(spark, fit, score, marks, rate):
     model = fit(corpus(spark, [prose(1), prose(2)]), labels_of(spark, marks))
-    assert model.probabilities(pa.array([prose(1), "other"])) == pytest.approx([rate, rate])
+    scored = score(corpus(spark, [prose(1), "other"]), model)
+    assert by_id(scored, "score") == pytest.approx([rate, rate])
 
 
 def test_kneser_ney_probabilities_by_hand():
@@ -145,11 +152,30 @@ def test_toxicity_goes_by_stems_per_word_and_is_not_swayed_by_copies(spark, odd_
     docs = corpus(spark, [*insults, *copies, *map(prose, range(100, 300))])
     model = fit_toxicity(docs, labels_of(spark, [1] * 70 + [0] * 200))
     texts = [f"{prose(999)} {end}" for end in ("GRUMBLERS!", "lighthouse", "")]
-    inflected, copied, plain = model.probabilities(pa.array(texts))
+    inflected, copied, plain = by_id(score_toxicity(corpus(spark, texts), model), "score")
     assert inflected > 0.5 > max(copied, plain)
-    once, thrice = model.log_ratios(pa.array([insults[0], " ".join([insults[0]] * 3)]))
+    repeated = corpus(spark, [insults[0], " ".join([insults[0]] * 3)])
+    once, thrice = by_id(with_log_ratios(repeated, model), "ratio")
     assert once == pytest.approx(thrice, rel=0.05)
 
     scored = score_toxicity(odd_docs, model)
     assert scored.where(F.col("score").between(0, 1)).count() == len(odd_rows())
     assert dict(rows_of(scored, "text", "score"))[None] == model.base_rate
+
+
+def test_toxicity_models_too_large_to_broadcast_give_the_same_scores(spark, odd_docs, set_option):
+    # "Grumblewort" and "snarlpot" are insults made up for the test.
+    insults = [f"{prose(n, 30)} {'grumblewort ' * (n % 3)}snarlpot {prose(-n)}" for n in range(40)]
+    docs = corpus(spark, [*insults, *map(prose, range(100, 200))])
+    labels = labels_of(spark, [1] * 40 + [0] * 100)
+    unseen = corpus(spark, ["snarlpot snarlpot grumblewort", "grumblewort", insults[5], insults[5]])
+    rows = odd_docs.unionByName(unseen, allowMissingColumns=True)
+    expected = rows_of(score_toxicity(rows, fit_toxicity(docs, labels)), "text", "score")
+
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    model = fit_toxicity(docs, labels, ToxicitySettings(broadcast_ngrams=3))
+    scored = score_toxicity(rows, model)
+    assert isinstance(model.models, StoredModels) and sorted(scored.columns) == sorted(rows.columns)
+    joined = rows_of(scored, "text", "score")
+    assert len(joined) == len(expected) and dict(joined) == pytest.approx(dict(expected))
+    assert score_toxicity(corpus(spark, []), model).isEmpty()
