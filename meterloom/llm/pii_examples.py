@@ -54,7 +54,12 @@ _TEMPLATES = [
         ['token = "*"', "token: *", 'api_key = "*"', "key=*", "secret: '*'", "Bearer *"],
         ["{x32}", "{x40}", "{x64}", "{b24}7", "{word}_{b30}3"],
     ),
-    ("secret", ["password: *", 'password = "*"', "password is *"], ["{word}{d4}", "{b9}4"]),
+    ("secret", ["*", "*", "access key *"], ["AKIA{K16}", "ASIA{K16}", "AIza{b35}"]),
+    (
+        "secret",
+        ["password: *", 'password = "*"', "password is *", "password=*"],
+        ["{word}{d4}", "{b9}4", "{b20}5"],
+    ),
     ("name", ["*", "*", "by *", "Dear *,"], ["{given} {Word}", "{given} {U1}. {Word}"]),
     ("name", ["Mr. *", "Mrs. *", "Ms. *", "Dr. *", "Prof. *"], ["{Word}", "{given} {Word}"]),
     ("name", ["my name is *", "Name: *"], ["{Word} {Word}", "{given} {Word}"]),
@@ -69,7 +74,7 @@ _TEMPLATES = [
     (None, ["*", "order *", "ISBN *", "no. *"], ["{d5}", "{d8}", "978-{d1}-{d4}-{d4}-{d1}"]),
     (
         None,
-        ["*", "*", "version *", "{Word} *", "{U2} *"],
+        ["*", "*", "version *", "at *", "in *", "{Word} *", "{U2} *"],
         [
             *("{n}", "19{d2}", "{d1}.{d1}", "{d1}.{n}.{d1}", "${n}.{d2}", "{n},{d3}", "{n}%"),
             *("{d2}:{d2}", "{n} {n} {n}", "19{d2}-20{d2}", "{word}{d1}", "9{d2}.{n}.3{d2}.{n}"),
@@ -77,7 +82,16 @@ _TEMPLATES = [
     ),
     (
         None,
-        ["*", "*", "the *"],
+        ["*", "{word} = *", "{word}=*", '{word} = "*"', "{word}('*')", "{word}: *", '"*"', "<*>"],
+        [
+            *("{word}{d1}", "{word}_{d2}", "0x{x4}", "{d1}e{d2}", "{U2}{d4}", "{word}[{n}:{n}]"),
+            *("{word}.{word}({n})", "{word}({d1}).{word}", "{word}/{word}-{d4}.{word}"),
+            *("https://{word}{d1}.{zone}/{word}", "{word}/{d1}.{d1}/{word}", "@{word}"),
+        ],
+    ),
+    (
+        None,
+        ["*", "*", "the *", "{Word}. *", "so it is. *", "this is *"],
         ["{Word} {Word}", "{Word} {Word} {Word}", "{Word} {Word} {Word} {Word} {Word} {Word}"],
     ),
 ]
@@ -87,14 +101,15 @@ _ALPHABETS = {
     "x": "0123456789abcdef",
     "b": string.ascii_letters + string.digits,
     "U": string.ascii_uppercase,
+    "K": string.ascii_uppercase + "234567",
 }
-_PLAIN_WORDS = "we met and talked about the plans for next spring before it got late".split()
+_PLAIN_WORDS = "we met at home and talked about the plans for spring before it got late".split()
 _ENDINGS = ["", "", "", "", "", ".", ",", "!", ")", ";", "**"]
 _CONTEXT_WORDS = 7
 
 
 def invent_examples(passages: Sequence[str], count: int, seed: int = 0) -> Iterator[Annotated]:
-    """Lines of words from the passages, with one or two entities or look-alikes among them.
+    """Lines of words from the passages, with a few entities or look-alikes among them.
 
     The passages should be free of personal data. Without any, some plain English stands in.
     """
@@ -106,8 +121,10 @@ def invent_examples(passages: Sequence[str], count: int, seed: int = 0) -> Itera
         cut = random.randrange(len(words) + 1)
         before, after = (random.randrange(_CONTEXT_WORDS) for _ in range(2))
         text, spans = " ".join(words[max(0, cut - before) : cut]), []
-        templates = random.choices(_TEMPLATES, weights, k=random.choice([1, 1, 2]))
-        for kind, frames, formats in templates:
+        templates = random.choices(_TEMPLATES, weights, k=random.choice([1, 1, 2, 3]))
+        for number, (kind, frames, formats) in enumerate(templates):
+            between = random.choices(words + _PLAIN_WORDS, k=random.randrange(4) if number else 0)
+            text = " ".join([text, *between])
             lead, tail = _fill(random.choice(frames), words, random).split("*")
             text += " " + (lead.upper() if kind != "name" and random.random() < 0.1 else lead)
             entity = _fill(random.choice(formats), words, random)

@@ -13,9 +13,12 @@ import regex
 from meterloom.llm import arrays
 from meterloom.llm.semi_crf import FEATURE_BITS, Candidates
 
-# A digit, an at sign even if spelled out, or a capitalised word after another, an initial or title.
+# How the access keys of public cloud services begin. They needn't hold a digit.
+_KEY_START = r"(?:AKIA|ASIA|AIza)[A-Za-z0-9]{16}"
+# A digit, an at sign even if spelled out, an access key, or a capitalised word after another, an
+# initial or a title.
 ANCHOR = (
-    r"[0-9]+|@|[\[(]at[\])]"
+    rf"[0-9]+|@|[\[(]at[\])]|{_KEY_START}"
     r"|(?:(?:Mr|Mrs|Ms|Dr|Prof)\. |\p{Lu}\p{Ll}+ (?:\p{Lu}\. )?){1,2}\p{Lu}\p{Ll}"
 )
 MAX_TOKENS = 16
@@ -32,6 +35,7 @@ MONTHS = """
 """.split()
 
 _CONTEXT_TOKENS = 4
+_ENTITY_MARKS = "@.-+:()[]_"
 # So many candidates are described at once, however dense with anchors a text is.
 _BATCH = 1 << 14
 _LISTED = (
@@ -41,6 +45,7 @@ _LISTED = (
     | {"at": "at", "dot": "dot"}
     | dict.fromkeys(["Mr", "Mrs", "Ms", "Dr", "Prof"], "title")
 )
+_is_key = regex.compile(_KEY_START).match
 
 
 class Tokens:
@@ -73,6 +78,11 @@ class Tokens:
         self._anchors, self._breaks, self._digits, self._gaps = map(
             arrays.offsets_of, (is_anchor[is_near], breaks, digits, ~is_glued)
         )
+        is_prose = _shaped_like(shape, "word") & ~is_glued
+        is_at_sign = _shaped_like(shape, "@") | _shaped_like(shape, "at") & is_glued
+        is_odd_mark = (is_word == 0) & ~_shaped_like(shape, *_ENTITY_MARKS)
+        contents = ~is_glued, is_prose, is_at_sign, is_odd_mark
+        self._contents = np.vstack([arrays.offsets_of(marks) for marks in contents])
         self._edges = self._edge_features(word, is_word)
 
     def candidates(self) -> Iterator[Candidates]:
@@ -99,8 +109,10 @@ class Tokens:
         digits = np.minimum(self._digits[last + 1] - self._digits[first], 24)
         gaps = self._gaps[last + 1] - self._gaps[first + 1]
         width = np.minimum((self.ends[last] - self.starts[first]) // 8, 6)
+        # Few values, all met in training, so these also judge segments of a form never seen.
+        rough = np.minimum(self._contents[:, last + 1] - self._contents[:, first + 1], 3)
         leading, trailing = self._edges[0][:, first], self._edges[1][:, last]
-        whole = [np.zeros_like(first), lengths, digits, 32 * width + gaps, shapes, outlines]
+        whole = [np.zeros_like(first), lengths, digits, 32 * width + gaps, *rough, shapes, outlines]
         values = np.vstack([*whole, _joined(outlines, leading[0]), leading, trailing])
         slots = _joined(values, np.arange(len(values))[:, None]) & ((1 << FEATURE_BITS) - 1)
         return Candidates(first, lengths, slots.T.astype(np.int32))
@@ -139,7 +151,9 @@ def _token_bounds(text: str) -> tuple[np.ndarray, np.ndarray]:
 def _traits(token: str) -> tuple[int, ...]:
     """Hashes of a token's word, shape and rougher outline, its digits, and what it can be."""
     digits = 0
-    if token.isalpha():
+    if _is_key(token):
+        shape = outline = "key"
+    elif token.isalpha():
         outline = "Aa" if token.istitle() and len(token) > 1 else "A" if token.isupper() else "a"
         shape = _LISTED.get(token, f"A{min(len(token), 3)}" if outline == "A" else outline)
     elif token.isdigit():
@@ -153,5 +167,9 @@ def _traits(token: str) -> tuple[int, ...]:
     return *hashes, digits, token.isalnum(), token in "+(", token == "\n"
 
 
+def _shaped_like(shapes: np.ndarray, *tokens: str) -> np.ndarray:
+    return np.isin(shapes, [_traits(token)[1] for token in tokens])
+
+
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return arrays.scramble(left * 1_000_003 + right).view(np.int64)

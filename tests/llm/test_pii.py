@@ -123,7 +123,10 @@ def test_the_model_adds_what_takes_context_and_leaves_look_alikes(spark, model):
         "Then Maria Quill moved to 12 Larch Street again.": "Then <NAME> moved to <ADDRESS> again.",
         "She was born on 03/04/1961 there.": "She was born on <BIRTH_DATE> there.",
         f'use token = "{"ab12" * 10}" here': 'use token = "<SECRET>" here',
+        f"try AKIA{'MADEUP27' * 2} or else ASIA{'FAKE' * 4}.": "try <SECRET> or else <SECRET>.",
         f"see commit {'ab12' * 10} here": None,
+        "Set total = parse(17).value or 0x20ff as in notes/plan-2011.html today.": None,
+        "That is how it is. Heavy Rain is due in ASIA tonight.": None,
         "It rained on 03/04/1961 in New York, says version 4.0 at 12:30.": None,
     }
     masked = dict(rows_of(find_pii(corpus(spark, cases), model), "text", "masked"))
