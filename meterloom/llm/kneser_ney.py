@@ -1,9 +1,10 @@
 """Interpolated Kneser-Ney models of two classes of text, which share their backoff counts.
 
-Each class has its own counts of the longest n-grams. What the discount takes from them is spread by
-one lower-order model, made of continuation counts over both classes. So an expression that is rare
-in a class falls back on what both have seen, and a context that neither knows favours neither. See
-Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1999).
+Each class has its own counts of the longest n-grams, and below them of single symbols, so that a
+symbol speaks for its class even in a context that neither knows. What the discount takes from those
+is spread by one lower-order model, made of continuation counts over both classes. So an expression
+that is rare in a class falls back on what both have seen. See Chen and Goodman, "An Empirical
+Study of Smoothing Techniques for Language Modeling" (1999).
 
 An n-gram is packed into one integer, with its last symbol in the lowest bits. The models come in
 two forms that give the same probabilities: arrays to broadcast, and tables of any size to join.
@@ -39,20 +40,26 @@ def ngrams(symbols: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
 class _Level:
     """The n-grams of one length. Both arrays end in an entry for what was never seen."""
 
+    length: int
     grams: pd.Index
     shares: np.ndarray
     contexts: pd.Index
     leftovers: np.ndarray
 
     @classmethod
-    def of(cls, grams: np.ndarray, counts: np.ndarray, discount: float) -> "_Level":
+    def of(cls, grams: np.ndarray, counts: np.ndarray, length: int, discount: float) -> "_Level":
+        """Sum up the counts of the n-grams by their last ``length`` symbols."""
+        grams, suffix = np.unique(_suffix(grams[counts > 0], length), return_inverse=True)
+        counts = np.bincount(suffix, counts[counts > 0])
         contexts, context = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
         totals, kinds = np.bincount(context, counts), np.bincount(context)
         shares = np.append((counts - discount) / totals[context], 0)
         leftovers = np.append(discount * kinds / totals, 1)
-        return cls(pd.Index(grams), shares, pd.Index(contexts), leftovers)
+        return cls(length, pd.Index(grams), shares, pd.Index(contexts), leftovers)
 
     def interpolate(self, grams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+        """The chance of each n-gram at this level, given that at the one below."""
+        grams = _suffix(grams, self.length)
         leftover = self.leftovers[self.contexts.get_indexer(grams >> SYMBOL_BITS)]
         return self.shares[self.grams.get_indexer(grams)] + leftover * lower
 
@@ -65,18 +72,25 @@ class ClassModels:
     ) -> None:
         """Take different n-grams, and a row of their counts for each class."""
         self._symbols = symbols
-        self._own = [_Level.of(grams[row > 0], row[row > 0], discount) for row in counts]
+        self._own = [
+            [_Level.of(grams, row, length, discount) for length in _own_lengths(order)]
+            for row in counts
+        ]
         self._shared: list[_Level] = []
         for length in range(order - 1, 0, -1):
-            grams, continuations = np.unique(_suffix(grams, length), return_counts=True)
-            self._shared.insert(0, _Level.of(grams, continuations, discount))
+            self._shared.insert(0, _Level.of(grams, np.ones(len(grams)), length, discount))
+            grams = self._shared[0].grams.to_numpy()
 
     def probabilities(self, grams: np.ndarray) -> list[np.ndarray]:
         """For each class, the chance of each n-gram's last symbol after the others."""
-        backoff = 1 / self._symbols
-        for length, level in enumerate(self._shared, start=1):
-            backoff = level.interpolate(_suffix(grams, length), backoff)
-        return [level.interpolate(grams, backoff) for level in self._own]
+
+        def ascend(levels: list[_Level], chances: np.ndarray | float) -> np.ndarray:
+            for level in levels:
+                chances = level.interpolate(grams, chances)
+            return chances
+
+        backoff = ascend(self._shared, 1 / self._symbols)
+        return [ascend(levels, backoff) for levels in self._own]
 
 
 @dataclass(frozen=True)
@@ -89,8 +103,14 @@ class _StoredLevel:
 
     @classmethod
     def of(cls, counted: DataFrame, length: int, discount: float) -> "_StoredLevel":
-        seen = counted.toDF("suffix", "count").where(F.col("count") > 0)
-        seen = seen.withColumn("context", F.shiftright("suffix", SYMBOL_BITS))
+        """Sum up two columns, n-grams and counts, by the n-grams' last ``length`` symbols."""
+        seen = (
+            counted.toDF("gram", "count")
+            .where(F.col("count") > 0)
+            .groupBy(_suffix(F.col("gram"), length).alias("suffix"))
+            .agg(F.sum("count").alias("count"))
+            .withColumn("context", F.shiftright("suffix", SYMBOL_BITS))
+        )
         contexts = seen.groupBy("context").agg(
             F.sum("count").alias("total"), (discount / F.avg("count")).alias("leftover")
         )
@@ -100,12 +120,12 @@ class _StoredLevel:
         return cls(length, shares, contexts.drop("total"))
 
     def interpolate(self, grams: DataFrame, name: str) -> DataFrame:
-        """Add the chance of each ``gram`` at this level, given its ``backoff`` at the one below."""
+        """Raise the column ``name``, the chance of each ``gram``, from the level below to this."""
         suffix = _suffix(F.col("gram"), self.length)
         keyed = grams.withColumns({"suffix": suffix, "context": F.shiftright(suffix, SYMBOL_BITS)})
         found = attach(keyed, self.shares, ["suffix"], "left")
         found = attach(found, self.leftovers, ["context"], "left")
-        chance = F.nvl("share", F.lit(0)) + F.nvl("leftover", F.lit(1)) * F.col("backoff")
+        chance = F.nvl("share", F.lit(0)) + F.nvl("leftover", F.lit(1)) * F.col(name)
         return found.withColumn(name, chance).drop("suffix", "context", "share", "leftover")
 
 
@@ -116,21 +136,31 @@ class StoredModels:
         """Take three columns: different n-grams, and their counts in classes 0 and 1."""
         self._symbols = symbols
         gram, *classes = counts.columns
-        self._own = [_StoredLevel.of(counts.select(gram, c), order, discount) for c in classes]
+        self._own = [
+            [_StoredLevel.of(own, length, discount) for length in _own_lengths(order)]
+            for own in (counts.select(gram, name) for name in classes)
+        ]
         self._shared: list[_StoredLevel] = []
+        longer = counts.select(gram, F.lit(1))
         for length in range(order - 1, 0, -1):
-            counts = counts.groupBy(_suffix(F.col(gram), length).alias(gram)).count()
-            self._shared.insert(0, _StoredLevel.of(counts, length, discount))
+            self._shared.insert(0, _StoredLevel.of(longer, length, discount))
+            longer = self._shared[0].shares.select("suffix", F.lit(1))
 
     def log_ratios(self, grams: DataFrame) -> DataFrame:
         """For each ``gram``, the ``log_ratio`` of its chance in class 1 to that in class 0."""
         chances = grams.select("gram", F.lit(1 / self._symbols).alias("backoff"))
         for level in self._shared:
             chances = level.interpolate(chances, "backoff")
-        for number, level in enumerate(self._own):
-            chances = level.interpolate(chances, f"class{number}")
+        for number, levels in enumerate(self._own):
+            chances = chances.withColumn(f"class{number}", F.col("backoff"))
+            for level in levels:
+                chances = level.interpolate(chances, f"class{number}")
         return chances.select("gram", F.log(F.col("class1") / F.col("class0")).alias("log_ratio"))
 
 
+def _own_lengths(order: int) -> list[int]:
+    return sorted({1, order})
+
+
 def _suffix(grams: np.ndarray | Column, length: int) -> np.ndarray | Column:
     return grams % (1 << SYMBOL_BITS * length)

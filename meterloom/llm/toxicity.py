@@ -1,9 +1,9 @@
 """Scores toxicity by how much likelier a text is under a toxic than an ordinary language model.
 
 Both are Kneser-Ney models over words, each of which is read as its most telling stem: one that the
-labelled texts show the classes to use differently. Words without such a stem share one symbol,
-since their chance differences would drown a few abusive words in a long text. A logistic curve
-turns the log-likelihood ratio per word into a probability.
+labels show to mark toxic texts. Words without such a stem share one symbol, since their chance
+differences would drown a few abusive words in a long text. A logistic curve turns the
+log-likelihood ratio per word into a probability.
 
 All counting is done by Spark, and no n-gram is pruned. Models that a count shows to be small are
 broadcast, so that scoring shuffles nothing. Larger ones stay in tables and are joined.
@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.llm import arrays
@@ -34,7 +34,9 @@ MIN_TOXICITY = 0.5
 
 # Symbol 0 begins a text, symbol 1 is any word without a telling stem, and the stems follow.
 _FIRST_STEM = 2
-_RATIO_DECIMALS = 3
+# About the ratio of a text with one abusive word in a thousand.
+_RATIO_UNIT = 0.01
+_STRENGTH_DECIMALS = 2
 
 
 @dataclass(frozen=True)
@@ -45,24 +47,30 @@ class ToxicitySettings:
         order: The length of the longest n-grams.
         discount: What is taken from each count and passed to the shorter n-grams.
         stem_lengths: The leading characters that may stand for a word, so that its forms add up.
-        min_evidence: The G statistic from which a stem is told apart; 10.83 is a chance of 0.1%.
+        min_evidence: The G statistic from which a stem is telling; 6.63 is a chance of 1%.
+        stems_per_text: How many of its stems each toxic text adds to the vocabulary, the most
+            telling first. This keeps out those that merely happen to stand beside abuse.
         max_labels: The most labelled documents to learn from, drawn at random.
-        max_stems: The largest vocabulary; the most telling stems come first.
         broadcast_ngrams: The most n-grams in models that are broadcast. It affects no score.
     """
 
     order: int = 3
     discount: float = 0.75
     stem_lengths: tuple[int, ...] = (4, 5, 6, 8)
-    min_evidence: float = 10.83
+    min_evidence: float = 6.63
+    stems_per_text: int = 2
     max_labels: int = 500_000
-    max_stems: int = 50_000
     broadcast_ngrams: int = 500_000
 
     def __post_init__(self) -> None:
         if not 1 <= self.order <= MAX_ORDER or self.max_stems + _FIRST_STEM > 1 << SYMBOL_BITS:
             raise ValueError("n-grams of this order and vocabulary don't fit into 64 bits")
 
+    @property
+    def max_stems(self) -> int:
+        """The most stems that the sample can yield, as at most half of its labels are toxic."""
+        return self.stems_per_text * (self.max_labels // 2)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -86,7 +94,7 @@ def fit_toxicity(
     """
     drawn = draw_examples(docs, labels, settings.max_labels)
     examples = materialize(_without_near_copies(drawn.rows), "examples")
-    vocabulary = _telling_stems(examples, settings)
+    vocabulary = _vocabulary(examples, _telling_stems(examples, settings), settings)
     models = _class_models(examples, vocabulary, settings)
     return _calibrated(ToxicityModel(settings, vocabulary, models, drawn.base_rate), examples)
 
@@ -97,7 +105,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null, empty and blank texts get the labels' base rate. Equal texts get equal scores, and rows
     keep their other columns except an earlier ``score``. An empty table stays empty.
     """
-    chance = 1 / (1 + F.exp(-(F.col("score") * model.slope + model.intercept)))
+    chance = 1 / (1 + F.exp(-(_strength("score") * model.slope + model.intercept)))
     rated = with_log_ratios(docs, model, "score")
     return rated.withColumn("score", F.coalesce(chance, F.lit(model.base_rate)))
 
@@ -136,7 +144,9 @@ def _ratios_by_join(docs: DataFrame, model: ToxicityModel, name: str) -> DataFra
     key, digest = spare_name(), F.unhex(F.sha2(whole_text(), 256))
     tally = partial(_tally, model.settings, model.vocabulary)
     tallied = kernel_column(tally, "grams array<struct<gram: long, times: long>>")["grams"]
-    uses = materialize(docs.select(digest.alias(key), F.inline(tallied)).distinct(), "uses")
+    # Selected beside the generator, the digest would be computed anew for each n-gram.
+    per_text = docs.select(digest.alias(key), tallied.alias("grams"))
+    uses = materialize(per_text.select(key, F.inline("grams")).distinct(), "uses")
     rated = attach(uses, model.models.log_ratios(uses.select("gram").distinct()), ["gram"])
     mean = F.sum(F.col("times") * F.col("log_ratio")) / F.sum("times")
     ratios = materialize(rated.groupBy(key).agg(mean.alias(name)), "ratios")
@@ -152,9 +162,14 @@ def _tally(settings: ToxicitySettings, vocabulary: pa.Array, texts: pa.Array) ->
     return [pa.ListArray.from_arrays(np.searchsorted(firsts, offsets), entries)]
 
 
+def _bare(words: arrays.Words) -> pa.Array:
+    """The different words in lower case, without punctuation and symbols."""
+    return pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[\pP\pS]+", "")
+
+
 def _stems(settings: ToxicitySettings, words: arrays.Words) -> list[pa.Array]:
-    """For each length, the stems of the vocabulary: lower case, without punctuation and symbols."""
-    bare = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[\pP\pS]+", "")
+    """For each length, the stems of the different words."""
+    bare = _bare(words)
     return [pc.utf8_slice_codeunits(bare, 0, length) for length in settings.stem_lengths]
 
 
@@ -171,7 +186,7 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     """One text per label and least 5-gram hash, or a much copied text would vouch for its words."""
     sketched = kernel_column(partial(sketch, 5, Banding(bands=1, rows=1)), SKETCH_SCHEMA)
     alike = examples.withColumn("least", sketched["bands"][0]).groupBy("label", "least")
-    return alike.agg(F.min("text").alias("text")).drop("least")
+    return alike.agg(F.min("text").alias("text"))
 
 
 def _count(examples: DataFrame, items_of: Callable, item_type: str) -> DataFrame:
@@ -190,8 +205,8 @@ def _count(examples: DataFrame, items_of: Callable, item_type: str) -> DataFrame
     return partial_counts.groupBy("item").agg(*(F.sum(c).alias(c) for c in ("ordinary", "toxic")))
 
 
-def _telling_stems(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The stems that significantly more of one class's texts have, the most telling first."""
+def _telling_stems(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """Each ``stem`` that significantly more toxic texts have, and a ``rank``; the least is best."""
 
     def once_per_text(texts: pa.Array) -> pa.Array:
         words = arrays.split_words(texts)
@@ -208,22 +223,54 @@ def _telling_stems(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
         return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0)
 
     evidence = surprise(F.col("ordinary"), ordinary) + surprise(F.col("toxic"), toxic)
-    telling = counts.where(evidence >= settings.min_evidence).orderBy(-evidence, "item")
-    return telling.limit(settings.max_stems).toArrow()["item"].combine_chunks()
+    leans_toxic = F.col("toxic") / toxic > F.col("ordinary") / ordinary
+    return counts.where(leans_toxic & (evidence >= settings.min_evidence)).select(
+        F.col("item").alias("stem"), F.struct((-evidence).alias("doubt"), "item").alias("rank")
+    )
+
+
+def _vocabulary(examples: DataFrame, telling: DataFrame, settings: ToxicitySettings) -> pa.Array:
+    """The stems of each toxic text's most telling words, by rank."""
+
+    def different_words(texts: pa.Array) -> list[pa.Array]:
+        words = arrays.split_words(texts)
+        in_text = arrays.pair_ids(arrays.owners(words.offsets), words.ids)
+        firsts = np.unique(in_text, return_index=True)[1]
+        spelled = _bare(words).take(words.ids[firsts])
+        return [pa.ListArray.from_arrays(np.searchsorted(firsts, words.offsets), spelled)]
+
+    words = kernel_column(different_words, "words array<string>")["words"]
+    stems = F.array(*(F.left("word", F.lit(length)) for length in settings.stem_lengths))
+    uses = (
+        examples.where(F.col("label") == 1)
+        .select("least", F.explode(words).alias("word"))
+        .withColumn("stem", F.explode(stems))
+    )
+    best = attach(uses, telling, ["stem"]).groupBy("least", "word").agg(F.min("rank").alias("rank"))
+    place = F.dense_rank().over(Window.partitionBy("least").orderBy("rank"))
+    chosen = best.withColumn("place", place).where(F.col("place") <= settings.stems_per_text)
+    # Only different texts under one labelled id could reach beyond this limit.
+    ranked = chosen.select("rank").distinct().orderBy("rank").limit(settings.max_stems)
+    return ranked.select("rank.item").toArrow()["item"].combine_chunks()
+
+
+def _strength(ratio: str) -> Column:
+    """The ratio on a nearly logarithmic scale, as an insult may be one word in 5 or in 5,000."""
+    return F.asinh(F.col(ratio) / _RATIO_UNIT)
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Fit the curve to a histogram of the examples' ratios, and shift it to the true base rate."""
     rated = with_log_ratios(examples, model).where(F.col("ratio").isNotNull())
-    bins = rated.groupBy(F.round("ratio", _RATIO_DECIMALS), "label")
-    ratios, labels, counts = np.array(sorted(bins.count().collect()), float).reshape(-1, 3).T
+    bins = rated.groupBy(F.round(_strength("ratio"), _STRENGTH_DECIMALS), "label")
+    strengths, labels, counts = np.array(sorted(bins.count().collect()), float).reshape(-1, 3).T
     toxic, ordinary = counts @ labels, counts @ (1 - labels)
     prior = math.log(model.base_rate / (1 - model.base_rate))
     if not toxic or not ordinary:
         return replace(model, intercept=prior)
     # Softened targets keep the curve finite where the classes separate (Platt, 1999).
     targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (ordinary + 2))
-    slope, intercept = _logistic_fit(ratios, targets, counts).tolist()
+    slope, intercept = _logistic_fit(strengths, targets, counts).tolist()
     return replace(model, slope=slope, intercept=intercept + prior - math.log(toxic / ordinary))
 
 

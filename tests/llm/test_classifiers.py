@@ -130,9 +130,13 @@ def test_kneser_ney_probabilities_by_hand():
     seen = np.array([gram(1, 1), gram(1, 2), gram(2, 1)])
     models = ClassModels(seen, np.array([[4, 0, 0], [1, 3, 2]]), order=2, symbols=3, discount=0.5)
     # Symbol 1 continues two contexts and symbol 2 one, so they back off to 11/18, 5/18 and 2/18.
+    shared = np.array([11, 5, 2]) / 18
     ordinary, toxic = models.probabilities(np.array([gram(1, 2), gram(2, 3), gram(3, 1)]))
-    assert ordinary == pytest.approx([0.5 / 4 * 5 / 18, 2 / 18, 11 / 18])
-    assert toxic == pytest.approx([2.5 / 4 + 1 / 4 * 5 / 18, 0.5 / 2 * 2 / 18, 11 / 18])
+    # The ordinary class has symbol 1 four times, and the toxic one symbols 1 and 2 thrice each.
+    one, two, three = np.array([3.5, 0, 0]) / 4 + 0.5 / 4 * shared
+    assert ordinary == pytest.approx([0.5 / 4 * two, three, one])
+    one, two, three = np.array([2.5, 2.5, 0]) / 6 + 1 / 6 * shared
+    assert toxic == pytest.approx([2.5 / 4 + 1 / 4 * two, 0.5 / 2 * three, one])
 
 
 def test_kneser_ney_probabilities_sum_to_one_after_any_context():
@@ -163,6 +167,26 @@ def test_toxicity_goes_by_stems_per_word_and_is_not_swayed_by_copies(spark, odd_
     assert dict(rows_of(scored, "text", "score"))[None] == model.base_rate
 
 
+def test_insults_count_in_contexts_that_no_example_has(spark):
+    # "Grumblewort" and "snarlpot" are insults made up for the test.
+    insults = [f"{prose(n)} {('grumblewort', 'snarlpot')[n % 2]} {prose(~n)}" for n in range(40)]
+    docs = corpus(spark, [*insults, *map(prose, range(100, 300))])
+    model = fit_toxicity(docs, labels_of(spark, [1] * 40 + [0] * 200))
+    texts = ["Snarlpot!", "You grumblewort", "snarlpot grumblewort " * 150, "Hello there"]
+    *abusive, greeting = by_id(score_toxicity(corpus(spark, texts), model), "score")
+    assert min(abusive) > 0.9 and greeting < 0.1
+
+
+def test_each_toxic_text_adds_its_most_telling_stems_to_the_vocabulary(spark):
+    # The insults are made up for the test. "Lighthouse" only ever stands beside two stronger ones.
+    endings = ["grumblewort snarlpot lighthouse"] * 9 + ["grumblewort snarlpot"] * 9
+    endings += ["grumblewort"] * 9 + ["fuddlehead"] * 5
+    insults = [f"{prose(number)} {ending}" for number, ending in enumerate(endings)]
+    docs = corpus(spark, [*insults, *map(prose, range(len(insults)))])
+    model = fit_toxicity(docs, labels_of(spark, [1] * len(insults) + [0] * len(insults)))
+    assert model.vocabulary.to_pylist() == ["grum", "snar", "fudd"]
+
+
 def test_toxicity_models_too_large_to_broadcast_give_the_same_scores(spark, odd_docs, set_option):
     # "Grumblewort" and "snarlpot" are insults made up for the test.
     insults = [f"{prose(n, 30)} {'grumblewort ' * (n % 3)}snarlpot {prose(-n)}" for n in range(40)]
