@@ -9,11 +9,19 @@ import string
 from collections.abc import Iterator, Sequence
 from random import Random
 
-from meterloom.llm.pii_features import GIVEN_NAMES, MONTHS, STREET_WORDS
+from meterloom.llm.pii_features import (
+    FULL_TITLES,
+    GIVEN_NAMES,
+    MONTHS,
+    SHORT_TITLES,
+    STREET_ENDINGS,
+    STREET_WORDS,
+)
 from meterloom.llm.pii_patterns import Span
 
 Annotated = tuple[str, list[Span]]
 
+_FULL_NAMES = ["{Word} {Word}", "{given} {Word}"]
 # By kind: the phrases around an entity, which takes the place of the star, and its formats.
 _TEMPLATES = [
     (
@@ -35,10 +43,14 @@ _TEMPLATES = [
         ["*", "*", "call *", "tel. *", "phone: *"],
         [
             *("+1 ({d3}) {d3}-{d4}", "+{d2} {d2} {d4} {d4}", "({d3}) {d3}-{d4}", "{d3}-{d3}-{d4}"),
-            *("{d3}.{d3}.{d4}", "0{d1} {d2} {d2} {d2} {d2}", "0{d2} {d4} {d4}"),
+            *("{d3}.{d3}.{d4}", "0{d1} {d2} {d2} {d2} {d2}", "0{d2} {d4} {d4}", "{d3} {d3} {d4}"),
         ],
     ),
-    ("phone", ["call *", "tel. *", "phone: *", "mobile *"], ["{d3}-{d4}", "{d10}", "0{d3} {d7}"]),
+    (
+        "phone",
+        ["call *", "tel. *", "phone: *", "mobile *", "Telefon *", "téléphone *", "teléfono *"],
+        ["{d3}-{d4}", "{d10}", "0{d3} {d7}", "{d3} {d3} {d3}"],
+    ),
     (
         "account",
         ["*", "*", "card *", "account *", "IBAN *"],
@@ -49,6 +61,11 @@ _TEMPLATES = [
     ),
     ("account", ["account *", "IBAN *", "account number: *"], ["{U2}{d20}", "{d10}", "{d12}"]),
     ("national_id", ["*", "SSN *", "social security number *"], ["{d3}-{d2}-{d4}"]),
+    (
+        "national_id",
+        ["passport *", "passport number *", "Reisepass *", "passeport *", "DNI *"],
+        ["{U1}{d7}", "{U2}{d7}", "{d8}{U1}"],
+    ),
     (
         "secret",
         ['token = "*"', "token: *", 'api_key = "*"', "key=*", "secret: '*'", "Bearer *"],
@@ -61,15 +78,25 @@ _TEMPLATES = [
         ["{word}{d4}", "{b9}4", "{b20}5"],
     ),
     ("name", ["*", "*", "by *", "Dear *,"], ["{given} {Word}", "{given} {U1}. {Word}"]),
-    ("name", ["Mr. *", "Mrs. *", "Ms. *", "Dr. *", "Prof. *"], ["{Word}", "{given} {Word}"]),
-    ("name", ["my name is *", "Name: *"], ["{Word} {Word}", "{given} {Word}"]),
+    ("name", ["{short_title}. *"], ["{Word}", "{given} {Word}"]),
+    ("name", ["{full_title} *"], ["{Word}", "{given} {Word}"]),
+    ("name", ["my name is *", "Name: *", "Patient: *", "Signed, *", "Regards, *"], _FULL_NAMES),
+    ("name", ["ich heiße *", "je m'appelle *", "me llamo *"], _FULL_NAMES),
     (
         "address",
-        ["*", "lives at *", "address: *"],
-        ["{n} {Word} {street}", "{n} {Word} {Word} {street}", "{n} rue {Word}", "Calle {Word} {n}"],
+        ["*", "*", "lives at *", "address: *", "Adresse: *", "habite *", "vive en *"],
+        [
+            *("{n} {Word} {street}", "{n}{U1} {Word} {street}", "{n} {Word} {Word} {street}"),
+            *("{Word}{street_ending} {n}", "{n} rue {Word}", "{n} rue de la {Word}"),
+            *("{n} rue du {Word}", "Calle {Word} {n}"),
+        ],
     ),
     ("birth_date", ["born *", "born on *", "date of birth: *", "DOB *"], ["{date}"]),
+    ("birth_date", ["geboren am *", "né le *", "née le *", "nacido el *"], ["{date}"]),
     (None, ["*", "on *", "since *", "updated: *"], ["{date}"]),
+    (None, ["am *", "le *", "el *"], ["{date}"]),
+    (None, ["*", "*", "about *", "of *"], ["{d3} {d3} {d3}", "{d2} {d3} {d3}", "{d3} {d3}"]),
+    (None, ["*", "*", "model *", "part number *"], ["{U1}{d7}", "{d8}{U1}", "{d1}{word}"]),
     (None, ["commit *", "sha256: *", 'checksum = "*"', "md5 *"], ["{x32}", "{x40}", "{x64}"]),
     (None, ["*", "order *", "ISBN *", "no. *"], ["{d5}", "{d8}", "978-{d1}-{d4}-{d4}-{d1}"]),
     (
@@ -95,7 +122,10 @@ _TEMPLATES = [
         ["{Word} {Word}", "{Word} {Word} {Word}", "{Word} {Word} {Word} {Word} {Word} {Word}"],
     ),
 ]
-_DATES = ["{d2}/{d2}/19{d2}", "19{d2}-{d2}-{d2}", "{d2}.{d2}.19{d2}", "{day} {month} 19{d2}"]
+_DATES = [
+    *("{d2}/{d2}/{year}", "{year}-{d2}-{d2}", "{d2}.{d2}.{year}"),
+    *("{day} {month} {year}", "{month} {day}, {year}"),
+]
 _ALPHABETS = {
     "d": string.digits,
     "x": "0123456789abcdef",
@@ -141,11 +171,15 @@ def _fill(template: str, words: Sequence[str], random: Random) -> str:
         "word": lambda: random.choice(plain).lower(),
         "Word": lambda: random.choice(plain).capitalize(),
         "given": lambda: random.choice(GIVEN_NAMES),
+        "short_title": lambda: random.choice(SHORT_TITLES),
+        "full_title": lambda: random.choice(FULL_TITLES),
         "street": lambda: random.choice(STREET_WORDS),
+        "street_ending": lambda: random.choice(STREET_ENDINGS),
         "month": lambda: random.choice(MONTHS),
         "zone": lambda: random.choice(["com", "org", "net", "de", "fr"]),
         "date": lambda: _fill(random.choice(_DATES), words, random),
         "day": lambda: str(random.randint(1, 28)),
+        "year": lambda: str(random.randint(1920, 2029)),
         "octet": lambda: str(random.randrange(256)),
         "n": lambda: str(random.randrange(1, 10 ** random.randint(1, 4))),
     }

@@ -13,23 +13,28 @@ import regex
 from meterloom.llm import arrays
 from meterloom.llm.semi_crf import FEATURE_BITS, Candidates
 
+# Forms of address in English, Spanish, German and French, with and without a full stop.
+SHORT_TITLES = "Mr Mrs Ms Dr Prof Sr Sra".split()
+FULL_TITLES = "Señor Señora Herr Frau Monsieur Madame Mme".split()
 # How the access keys of public cloud services begin. They needn't hold a digit.
 _KEY_START = r"(?:AKIA|ASIA|AIza)[A-Za-z0-9]{16}"
 # A digit, an at sign even if spelled out, an access key, or a capitalised word after another, an
 # initial or a title.
 ANCHOR = (
     rf"[0-9]+|@|[\[(]at[\])]|{_KEY_START}"
-    r"|(?:(?:Mr|Mrs|Ms|Dr|Prof)\. |\p{Lu}\p{Ll}+ (?:\p{Lu}\. )?){1,2}\p{Lu}\p{Ll}"
+    rf"|(?:(?:{'|'.join(SHORT_TITLES)})\. "
+    r"|\p{Lu}\p{Ll}+ (?:\p{Lu}\. )?){1,2}\p{Lu}\p{Ll}"
 )
 MAX_TOKENS = 16
 
-# Common given names, kinds of street, and the months.
+# Common given names, kinds of street, the endings of German street names, and the months.
 GIVEN_NAMES = """
     Ahmed Alice Ana Anna Carlos Carmen Charles Claire Daniel David Elena Elizabeth Emily Emma Fatima
     Hans Ivan James Jane Javier Jean Jennifer John José Julia Klaus Laura Linda Luis Maria Marie
     Mary Michael Mohammed Olga Paul Peter Pierre Priya Robert Sarah Sophie Susan Thomas Wei William
 """.split()
 STREET_WORDS = "Street St Avenue Ave Road Rd Lane Drive Boulevard Court Place Way".split()
+STREET_ENDINGS = ("straße", "strasse", "weg", "gasse", "platz", "allee")
 MONTHS = """
     January February March April May June July August September October November December
 """.split()
@@ -43,7 +48,7 @@ _LISTED = (
     | dict.fromkeys([*STREET_WORDS, "rue", "Calle"], "street")
     | dict.fromkeys(MONTHS, "month")
     | {"at": "at", "dot": "dot"}
-    | dict.fromkeys(["Mr", "Mrs", "Ms", "Dr", "Prof"], "title")
+    | dict.fromkeys([*SHORT_TITLES, *FULL_TITLES], "title")
 )
 _is_key = regex.compile(_KEY_START).match
 
@@ -153,6 +158,8 @@ def _traits(token: str) -> tuple[int, ...]:
     digits = 0
     if _is_key(token):
         shape = outline = "key"
+    elif token.istitle() and token.endswith(STREET_ENDINGS):
+        shape, outline = "street name", "Aa"
     elif token.isalpha():
         outline = "Aa" if token.istitle() and len(token) > 1 else "A" if token.isupper() else "a"
         shape = _LISTED.get(token, f"A{min(len(token), 3)}" if outline == "A" else outline)

@@ -133,6 +133,22 @@ def test_the_model_adds_what_takes_context_and_leaves_look_alikes(spark, model):
     assert masked == {text: expected or text for text, expected in cases.items()}
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Herr Federkiel wohnt im Lärchenweg 12 bei uns.", ["Federkiel", "Lärchenweg 12"]),
+        ("Mme Plumier habite 7 rue de la Plume depuis hier.", ["Plumier", "7 rue de la Plume"]),
+        ("La Sra. Plumero tiene el DNI 00000000X desde ayer.", ["Plumero", "00000000X"]),
+        ("Sie ist geboren am 03.04.2001 und kam am 05.06.2020 an.", ["03.04.2001"]),
+        ("Patient: Orla Quill, born on March 4, 1988 at home.", ["Orla Quill", "March 4, 1988"]),
+        ("Try 202 555 0143 or come to 14B Larch Road.", ["202 555 0143", "14B Larch Road"]),
+        ("The bridge opened on March 4, 1988 and cost 120 000 000 francs.", []),
+    ],
+)
+def test_names_streets_and_numbers_in_four_languages(model, text, expected):
+    assert [text[span.start : span.end] for span in model.model_spans(text)] == expected
+
+
 def test_odd_rows_without_personal_data_are_left_alone(odd_docs, model):
     found = find_pii(odd_docs, model)
     assert sorted(found.columns) == sorted(odd_docs.columns)
