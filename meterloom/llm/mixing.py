@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from meterloom.llm.corpus import ROW_KEY, ROW_NO, ledger, row_key, spare_name, word_count
 from meterloom.llm.ordering import DRAW, with_draws, with_total_before
 from meterloom.llm.splitting_tree import deal_blocks
+from meterloom.operators.hot_keys import attach_salted, find_hot_keys
 from meterloom.operators.keys import attach
 from meterloom.sinks.scratch import materialize
 
@@ -52,7 +53,7 @@ class Mix:
 
     Attributes:
         documents: For each input row: ``doc_id``, ``source``, ``size``, ``source_size``, the
-            source's ``target``, and ``row_no``.
+            source's ``target``, ``row_no`` and ``row_key``.
         placements: For each time that a row is taken: ``row_no``, ``row_key``, ``shard``, and
             ``slot``, its place in the shard from 0.
     """
@@ -75,9 +76,15 @@ class Mix:
         places = self.placements.select(ROW_KEY, "shard", "slot").toDF(key, shard, slot)
         # One of a row's twins stands for all, or each would pair up with the others' places.
         texts = docs.withColumn(key, row_key(docs)).drop(*layout).dropDuplicates([key])
-        ordered = texts.join(places, key).orderBy(shard, slot)
+        if find_hot_keys(self.documents, [ROW_KEY]) is None:
+            placed = texts.join(places, key)
+        else:
+            # Spreading a flood of twins over tasks costs the texts a second shuffle.
+            packed = texts.select(key, F.struct("*").alias("row"))
+            salted = attach_salted(materialize(places, "places"), packed, [key])
+            placed = salted.select("row.*", shard, slot)
         wanted = {name: F.col({"shard": shard, "slot": slot}[name]) for name in layout}
-        return ordered.withColumns(wanted).drop(key, shard, slot)
+        return placed.orderBy(shard, slot).withColumns(wanted).drop(key, shard, slot)
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
@@ -114,8 +121,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
         .join(dealt.hint("merge"), ["urn", "block"])
         .select(ROW_NO, ROW_KEY, "shard", (F.row_number().over(shuffled) - 1).alias("slot"))
     )
-    described = documents.select("doc_id", "source", "size", "source_size", "target", ROW_NO)
-    return Mix(described, placements)
+    described = "doc_id", "source", "size", "source_size", "target", ROW_NO, ROW_KEY
+    return Mix(documents.select(*described), placements)
 
 
 def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:

@@ -11,6 +11,7 @@ from meterloom.llm.mixing import MixSettings, plan_mix
 from meterloom.llm.presets import cycling_weights
 from meterloom.llm.queries import source_mix
 from meterloom.llm.splitting_tree import deal_blocks, hypergeometric, permuted
+from meterloom.operators.hot_keys import GROUP_ROWS_OPTION
 from tests.compare import plan_of, rows_of
 from tests.llm.documents import corpus, odd_rows, write_corpus
 
@@ -83,3 +84,19 @@ def test_odd_rows_are_taken_whole_and_as_often_as_reported(spark, odd_docs):
     assert Counter(rows_of(taken, "doc_id", "text", "source")) == Counter(weighed * 3)
     places = mix.rows(odd_docs, "shard", "slot").select("shard", "slot").collect()
     assert all(b.slot == 0 or b == (a.shard, a.slot + 1) for a, b in pairwise(places))
+
+
+def test_a_flood_of_one_row_is_salted_and_gives_the_same_mix(spark, odd_docs, set_option):
+    twins = F.explode(F.sequence(F.lit(1), F.lit(300)))
+    flood = odd_docs.where("doc_id = 1").withColumn("twin", twins)
+    docs = odd_docs.where("source = 's1' AND length(text) > 10").union(flood.drop("twin"))
+    mix = plan_mix(docs, spark.createDataFrame([("s1", 1)], ["source", "weight"]), FEW_SHARDS)
+    whole = mix.rows(docs)
+    expected = whole.collect()
+
+    set_option(GROUP_ROWS_OPTION, 8)
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    spread = mix.rows(docs)
+    assert "_salt" in plan_of(spread) and "_salt" not in plan_of(whole)
+    assert spread.dtypes == docs.dtypes and spread.collect() == expected
+    assert len(expected) == docs.count()
