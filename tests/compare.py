@@ -2,6 +2,7 @@
 
 from contextlib import redirect_stdout
 from io import StringIO
+from threading import Lock
 
 import duckdb
 import numpy as np
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame
 
 from meterloom.sources.tables import TABLE_SCHEMAS
 
+# All threads share one standard output, so only one at a time may redirect it.
+_STDOUT = Lock()
+
 
 def run_sql(sql: str, tables_dir: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a folder."""
@@ -53,7 +57,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text; the final one if the frame has been collected."""
-    with redirect_stdout(StringIO()) as printed:
+    with _STDOUT, redirect_stdout(StringIO()) as printed:
         frame.explain(mode)
     return printed.getvalue().split("== Initial Plan ==")[0]
 
