@@ -6,8 +6,9 @@ is spread by one lower-order model, made of continuation counts over both classe
 that is rare in a class falls back on what both have seen. See Chen and Goodman, "An Empirical
 Study of Smoothing Techniques for Language Modeling" (1999).
 
-An n-gram is packed into one integer, with its last symbol in the lowest bits. The models come in
-two forms that give the same probabilities: arrays to broadcast, and tables of any size to join.
+The models come in two forms that give the same probabilities. In arrays to broadcast, an n-gram is
+packed into one integer, with its last symbol in the lowest bits. In tables to join it is a list of
+symbols, so that there can be any number of n-grams and of symbols.
 """
 
 from dataclasses import dataclass
@@ -36,6 +37,12 @@ def ngrams(symbols: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
     return packed
 
 
+def unpacked(gram: str, order: int) -> Column:
+    """The symbols of a column of packed n-grams, as a list."""
+    shifted = (F.shiftright(gram, SYMBOL_BITS * back) for back in reversed(range(order)))
+    return F.array(*(_suffix(symbols, 1) for symbols in shifted))
+
+
 @dataclass(frozen=True)
 class _Level:
     """The n-grams of one length. Both arrays end in an entry for what was never seen."""
@@ -107,9 +114,9 @@ class _StoredLevel:
         seen = (
             counted.toDF("gram", "count")
             .where(F.col("count") > 0)
-            .groupBy(_suffix(F.col("gram"), length).alias("suffix"))
+            .groupBy(F.slice("gram", -length, length).alias("suffix"))
             .agg(F.sum("count").alias("count"))
-            .withColumn("context", F.shiftright("suffix", SYMBOL_BITS))
+            .withColumn("context", F.slice("suffix", 1, length - 1))
         )
         contexts = seen.groupBy("context").agg(
             F.sum("count").alias("total"), (discount / F.avg("count")).alias("leftover")
@@ -121,8 +128,9 @@ class _StoredLevel:
 
     def interpolate(self, grams: DataFrame, name: str) -> DataFrame:
         """Raise the column ``name``, the chance of each ``gram``, from the level below to this."""
-        suffix = _suffix(F.col("gram"), self.length)
-        keyed = grams.withColumns({"suffix": suffix, "context": F.shiftright(suffix, SYMBOL_BITS)})
+        suffix = F.slice("gram", -self.length, self.length)
+        context = F.slice(suffix, 1, self.length - 1)
+        keyed = grams.withColumns({"suffix": suffix, "context": context})
         found = attach(keyed, self.shares, ["suffix"], "left")
         found = attach(found, self.leftovers, ["context"], "left")
         chance = F.nvl("share", F.lit(0)) + F.nvl("leftover", F.lit(1)) * F.col(name)
@@ -133,7 +141,7 @@ class StoredModels:
     """``ClassModels`` as scratch tables, for more n-grams than a task should hold."""
 
     def __init__(self, counts: DataFrame, order: int, symbols: int, discount: float) -> None:
-        """Take three columns: different n-grams, and their counts in classes 0 and 1."""
+        """Take three columns: different n-grams as lists, and their counts in classes 0 and 1."""
         self._symbols = symbols
         gram, *classes = counts.columns
         self._own = [

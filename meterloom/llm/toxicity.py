@@ -5,8 +5,9 @@ labels show to mark toxic texts. Words without such a stem share one symbol, sin
 differences would drown a few abusive words in a long text. A logistic curve turns the
 log-likelihood ratio per word into a probability.
 
-All counting is done by Spark, and no n-gram is pruned. Models that a count shows to be small are
-broadcast, so that scoring shuffles nothing. Larger ones stay in tables and are joined.
+All counting is done by Spark, and neither stems nor n-grams are limited in number. A vocabulary and
+models that a count shows to be small are broadcast, so that scoring shuffles nothing. Larger ones
+stay in tables and are joined.
 """
 
 import math
@@ -23,20 +24,30 @@ from pyspark.sql import functions as F
 
 from meterloom.llm import arrays
 from meterloom.llm.corpus import spare_name, whole_text
-from meterloom.llm.kneser_ney import MAX_ORDER, SYMBOL_BITS, ClassModels, StoredModels, ngrams
+from meterloom.llm.kneser_ney import (
+    BEGINNING,
+    MAX_ORDER,
+    SYMBOL_BITS,
+    ClassModels,
+    StoredModels,
+    ngrams,
+    unpacked,
+)
 from meterloom.llm.labelled import draw_examples
 from meterloom.llm.minhash import SKETCH_SCHEMA, Banding, sketch
 from meterloom.llm.tasks import annotate, kernel_column, share, slices
-from meterloom.operators.keys import attach
+from meterloom.operators.keys import among, attach, not_among
 from meterloom.sinks.scratch import materialize
 
 MIN_TOXICITY = 0.5
 
 # Symbol 0 begins a text, symbol 1 is any word without a telling stem, and the stems follow.
-_FIRST_STEM = 2
+_OTHER_WORD, _FIRST_STEM = 1, 2
 # About the ratio of a text with one abusive word in a thousand.
 _RATIO_UNIT = 0.01
 _STRENGTH_DECIMALS = 2
+# A chance of less than 1e-44, which is significant among any number of stems.
+_CERTAIN_EVIDENCE = 200
 
 
 @dataclass(frozen=True)
@@ -47,37 +58,33 @@ class ToxicitySettings:
         order: The length of the longest n-grams.
         discount: What is taken from each count and passed to the shorter n-grams.
         stem_lengths: The leading characters that may stand for a word, so that its forms add up.
-        min_evidence: The G statistic from which a stem is telling; 6.63 is a chance of 1%.
-        stems_per_text: How many of its stems each toxic text adds to the vocabulary, the most
-            telling first. This keeps out those that merely happen to stand beside abuse.
+        min_evidence: The G statistic from which a single stem is significant; 6.63 is a chance of
+            1%. The test that is corrected for the number of stems allows the same chance.
         max_labels: The most labelled documents to learn from, drawn at random.
         broadcast_ngrams: The most n-grams in models that are broadcast. It affects no score.
+        broadcast_stems: The most stems in a vocabulary that is broadcast. It affects no score.
     """
 
     order: int = 3
     discount: float = 0.75
     stem_lengths: tuple[int, ...] = (4, 5, 6, 8)
     min_evidence: float = 6.63
-    stems_per_text: int = 2
     max_labels: int = 500_000
     broadcast_ngrams: int = 500_000
+    broadcast_stems: int = 500_000
 
     def __post_init__(self) -> None:
-        if not 1 <= self.order <= MAX_ORDER or self.max_stems + _FIRST_STEM > 1 << SYMBOL_BITS:
+        symbols = self.broadcast_stems + _FIRST_STEM
+        if not 1 <= self.order <= MAX_ORDER or symbols > 1 << SYMBOL_BITS:
             raise ValueError("n-grams of this order and vocabulary don't fit into 64 bits")
 
-    @property
-    def max_stems(self) -> int:
-        """The most stems that the sample can yield, as at most half of its labels are toxic."""
-        return self.stems_per_text * (self.max_labels // 2)
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The two language models, and the curve that maps their ratio to a probability."""
 
     settings: ToxicitySettings
-    vocabulary: pa.Array
+    vocabulary: pa.Array | DataFrame
     models: ClassModels | StoredModels
     base_rate: float
     slope: float = 0.0
@@ -94,7 +101,7 @@ def fit_toxicity(
     """
     drawn = draw_examples(docs, labels, settings.max_labels)
     examples = materialize(_without_near_copies(drawn.rows), "examples")
-    vocabulary = _vocabulary(examples, _telling_stems(examples, settings), settings)
+    vocabulary = _vocabulary(_telling_stems(examples, settings), settings)
     models = _class_models(examples, vocabulary, settings)
     return _calibrated(ToxicityModel(settings, vocabulary, models, drawn.base_rate), examples)
 
@@ -119,13 +126,18 @@ def with_log_ratios(docs: DataFrame, model: ToxicityModel, name: str = "ratio")
 
 
 def _class_models(
-    examples: DataFrame, vocabulary: pa.Array, settings: ToxicitySettings
+    examples: DataFrame, vocabulary: pa.Array | DataFrame, settings: ToxicitySettings
 ) -> ClassModels | StoredModels:
+    if isinstance(vocabulary, DataFrame):
+        grams = _ngrams_by_join(settings, vocabulary, examples, ["label", "least"])
+        by_class = (F.count_if(F.col("label") == n).alias(f"class{n}") for n in (0, 1))
+        counted = materialize(grams.groupBy("gram").agg(*by_class), "ngrams")
+        return StoredModels(counted, settings.order, vocabulary.count() + 1, settings.discount)
     counted = _count(examples, lambda texts: _ngrams(settings, vocabulary, texts)[0], "long")
     counted = materialize(counted, "ngrams")
     shape = settings.order, len(vocabulary) + 1, settings.discount
     if counted.count() > settings.broadcast_ngrams:
-        return StoredModels(counted, *shape)
+        return StoredModels(counted.withColumn("item", unpacked("item", settings.order)), *shape)
     grams, *counts = map(np.asarray, counted.toArrow().columns)
     return ClassModels(grams, np.array(counts), *shape)
 
@@ -142,11 +154,18 @@ def _ratios_in_memory(model: ToxicityModel, texts: pa.Array) -> pa.Array:
 def _ratios_by_join(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
     """Look each different n-gram of the corpus up once, and average over those of each text."""
     key, digest = spare_name(), F.unhex(F.sha2(whole_text(), 256))
-    tally = partial(_tally, model.settings, model.vocabulary)
-    tallied = kernel_column(tally, "grams array<struct<gram: long, times: long>>")["grams"]
-    # Selected beside the generator, the digest would be computed anew for each n-gram.
-    per_text = docs.select(digest.alias(key), tallied.alias("grams"))
-    uses = materialize(per_text.select(key, F.inline("grams")).distinct(), "uses")
+    if isinstance(model.vocabulary, DataFrame):
+        texts = docs.select(digest.alias(key), "text").dropDuplicates([key])
+        grams = _ngrams_by_join(model.settings, model.vocabulary, texts, [key])
+        uses = grams.groupBy(key, "gram").agg(F.count("*").alias("times"))
+    else:
+        tally = partial(_tally, model.settings, model.vocabulary)
+        tallied = kernel_column(tally, "grams array<struct<gram: long, times: long>>")["grams"]
+        # Selected beside the generator, the digest would be computed anew for each n-gram.
+        per_text = docs.select(digest.alias(key), tallied.alias("grams"))
+        packed = per_text.select(key, F.inline("grams")).distinct()
+        uses = packed.withColumn("gram", unpacked("gram", model.settings.order))
+    uses = materialize(uses, "uses")
     rated = attach(uses, model.models.log_ratios(uses.select("gram").distinct()), ["gram"])
     mean = F.sum(F.col("times") * F.col("log_ratio")) / F.sum("times")
     ratios = materialize(rated.groupBy(key).agg(mean.alias(name)), "ratios")
@@ -182,6 +201,30 @@ def _ngrams(
     return ngrams(symbols[words.ids], words.offsets, settings.order), words.offsets
 
 
+def _ngrams_by_join(
+    settings: ToxicitySettings, vocabulary: DataFrame, texts: DataFrame, key: list[str]
+) -> DataFrame:
+    """For each word, the ``key`` that tells its text apart and the ``gram`` that ends with it."""
+
+    def bare_words(batch: pa.Array) -> list[pa.Array]:
+        words = arrays.split_words(batch)
+        return [pa.ListArray.from_arrays(words.offsets, _bare(words).take(words.ids))]
+
+    words = kernel_column(bare_words, "words array<string>")["words"]
+    placed = texts.select(*key, F.posexplode(words).alias("place", "word"))
+    stems = placed.select("word").distinct().withColumn("stem", _each_stem(settings, "word"))
+    best = F.min_by("symbol", "rank").alias("symbol")
+    symbols = materialize(attach(stems, vocabulary, ["stem"]).groupBy("word").agg(best), "symbols")
+    read = attach(placed, symbols, ["word"], "left").fillna({"symbol": _OTHER_WORD})
+    in_text = Window.partitionBy(*key).orderBy("place")
+    backwards = [F.lag("symbol", back, BEGINNING).over(in_text) for back in range(settings.order)]
+    return read.select(*key, F.array(*reversed(backwards)).alias("gram"))
+
+
+def _each_stem(settings: ToxicitySettings, word: str) -> Column:
+    return F.explode(F.array(*(F.left(word, F.lit(length)) for length in settings.stem_lengths)))
+
+
 def _without_near_copies(examples: DataFrame) -> DataFrame:
     """One text per label and least 5-gram hash, or a much copied text would vouch for its words."""
     sketched = kernel_column(partial(sketch, 5, Banding(bands=1, rows=1)), SKETCH_SCHEMA)
@@ -205,53 +248,89 @@ def _count(examples: DataFrame, items_of: Callable, item_type: str) -> DataFrame
     return partial_counts.groupBy("item").agg(*(F.sum(c).alias(c) for c in ("ordinary", "toxic")))
 
 
+def _different_stems(settings: ToxicitySettings, texts: pa.Array) -> pa.Array:
+    """For each text, a list of its different stems."""
+    words = arrays.split_words(texts)
+    stems = pa.concat_arrays(_stems(settings, words)).dictionary_encode()
+    by_length = stems.indices.to_numpy().reshape(len(settings.stem_lengths), -1)
+    found = np.sort(arrays.owners(words.offsets) << 32 | by_length[:, words.ids], axis=None)
+    found = found[np.diff(found, prepend=-1) > 0]
+    offsets = np.searchsorted(found, np.arange(len(texts) + 1) << 32)
+    return pa.ListArray.from_arrays(offsets, stems.dictionary.take(found & 0xFFFFFFFF))
+
+
 def _telling_stems(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """Each ``stem`` that significantly more toxic texts have, and a ``rank``; the least is best."""
+    """Each ``stem`` that significantly more toxic texts have, and a ``rank``; the least is best.
+
+    Of many stems, some are significant by chance. All that pass a test corrected for their number
+    stay, whatever stands beside them. So do rarer ones that are also significant for the toxic
+    texts which have none of the former, since something must account for those labels.
+    """
+    stems_of = partial(_different_stems, settings)
+
+    def counted(texts: DataFrame) -> tuple[DataFrame, int, int, int]:
+        counts = materialize(_count(texts, lambda t: stems_of(t).flatten(), "string"), "stems")
+        totals = counts.agg(F.count("*"), F.sum("ordinary"), F.sum("toxic")).first()
+        return counts, *(total or 1 for total in totals)
+
+    counts, tested, ordinary, toxic = counted(examples)
+    significant = materialize(_significant(counts, ordinary, toxic, settings), "significant")
+    is_sure = _passes_correction(significant, tested, settings)
+
+    toxic_texts = examples.where(F.col("label") == 1)
+    stems = kernel_column(lambda texts: [stems_of(texts)], "stems array<string>")["stems"]
+    uses = toxic_texts.select("least", F.explode(stems).alias("item"))
+    explained = among(uses, significant.where(is_sure), ["item"]).select("least").distinct()
+    rest, *_, unexplained = counted(not_among(toxic_texts, explained, ["least"]))
+    doubtful = significant.where(~is_sure)
+    recounted = attach(rest.drop("ordinary"), doubtful.select("item", "ordinary"), ["item"])
+    confirmed = among(doubtful, _significant(recounted, ordinary, unexplained, settings), ["item"])
+
+    rank = F.struct((-F.col("evidence")).alias("doubt"), "item").alias("rank")
+    return significant.where(is_sure).union(confirmed).select(F.col("item").alias("stem"), rank)
 
-    def once_per_text(texts: pa.Array) -> pa.Array:
-        words = arrays.split_words(texts)
-        stems = pa.concat_arrays(_stems(settings, words)).dictionary_encode()
-        by_length = stems.indices.to_numpy().reshape(len(settings.stem_lengths), -1)
-        found = np.sort(arrays.owners(words.offsets) << 32 | by_length[:, words.ids], axis=None)
-        return stems.dictionary.take(found[np.diff(found, prepend=-1) > 0] & 0xFFFFFFFF)
 
-    counts = materialize(_count(examples, once_per_text, "string"), "stems")
-    ordinary, toxic = (total or 1 for total in counts.groupBy().sum("ordinary", "toxic").first())
+def _significant(
+    counts: DataFrame, ordinary: int, toxic: int, settings: ToxicitySettings
+) -> DataFrame:
+    """The counts that lean to toxic texts with enough ``evidence``, given the classes' totals."""
 
     def surprise(seen: Column, class_total: int) -> Column:
         expected = (F.col("ordinary") + F.col("toxic")) * (class_total / (ordinary + toxic))
         return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0)
 
     evidence = surprise(F.col("ordinary"), ordinary) + surprise(F.col("toxic"), toxic)
-    leans_toxic = F.col("toxic") / toxic > F.col("ordinary") / ordinary
-    return counts.where(leans_toxic & (evidence >= settings.min_evidence)).select(
-        F.col("item").alias("stem"), F.struct((-evidence).alias("doubt"), "item").alias("rank")
-    )
-
-
-def _vocabulary(examples: DataFrame, telling: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The stems of each toxic text's most telling words, by rank."""
-
-    def different_words(texts: pa.Array) -> list[pa.Array]:
-        words = arrays.split_words(texts)
-        in_text = arrays.pair_ids(arrays.owners(words.offsets), words.ids)
-        firsts = np.unique(in_text, return_index=True)[1]
-        spelled = _bare(words).take(words.ids[firsts])
-        return [pa.ListArray.from_arrays(np.searchsorted(firsts, words.offsets), spelled)]
-
-    words = kernel_column(different_words, "words array<string>")["words"]
-    stems = F.array(*(F.left("word", F.lit(length)) for length in settings.stem_lengths))
-    uses = (
-        examples.where(F.col("label") == 1)
-        .select("least", F.explode(words).alias("word"))
-        .withColumn("stem", F.explode(stems))
-    )
-    best = attach(uses, telling, ["stem"]).groupBy("least", "word").agg(F.min("rank").alias("rank"))
-    place = F.dense_rank().over(Window.partitionBy("least").orderBy("rank"))
-    chosen = best.withColumn("place", place).where(F.col("place") <= settings.stems_per_text)
-    # Only different texts under one labelled id could reach beyond this limit.
-    ranked = chosen.select("rank").distinct().orderBy("rank").limit(settings.max_stems)
-    return ranked.select("rank.item").toArrow()["item"].combine_chunks()
+    leaning = counts.where(F.col("toxic") / toxic > F.col("ordinary") / ordinary)
+    return leaning.withColumn("evidence", evidence).where(evidence >= settings.min_evidence)
+
+
+def _passes_correction(significant: DataFrame, tested: int, settings: ToxicitySettings) -> Column:
+    """The test of Benjamini and Hochberg (1995), on a histogram of ``evidence`` in hundredths."""
+
+    def chance(evidence: float) -> float:
+        return math.erfc(math.sqrt(evidence / 2))
+
+    step = F.floor(100 * F.least("evidence", F.lit(_CERTAIN_EVIDENCE)))
+    least, stronger = math.inf, 0
+    for hundredths, stems in sorted(significant.groupBy(step).count().collect(), reverse=True):
+        stronger += stems
+        if chance(hundredths / 100) <= chance(settings.min_evidence) * stronger / tested:
+            least = hundredths
+    return step >= least
+
+
+def _vocabulary(telling: DataFrame, settings: ToxicitySettings) -> pa.Array | DataFrame:
+    """The stems by rank, or if they are many a table of ``stem``, ``rank`` and ``symbol``."""
+    telling = materialize(telling, "telling")
+    # No word is ever read as a stem whose own beginning ranks better.
+    beginnings = telling.withColumn("beginning", _each_stem(settings, "stem"))
+    rivals = attach(beginnings, telling.toDF("beginning", "rival"), ["beginning"])
+    stems = not_among(telling, rivals.where("rival < rank"), ["stem"])
+    symbol = F.monotonically_increasing_id() + _FIRST_STEM
+    stems = materialize(stems.withColumn("symbol", symbol), "vocabulary")
+    if stems.count() > settings.broadcast_stems:
+        return stems
+    return stems.orderBy("rank").select("stem").toArrow()["stem"].combine_chunks()
 
 
 def _strength(ratio: str) -> Column:

@@ -177,8 +177,22 @@ def test_insults_count_in_contexts_that_no_example_has(spark):
     assert min(abusive) > 0.9 and greeting < 0.1
 
 
-def test_each_toxic_text_adds_its_most_telling_stems_to_the_vocabulary(spark):
-    # The insults are made up for the test. "Lighthouse" only ever stands beside two stronger ones.
+def test_insults_count_that_the_labels_only_show_beside_commoner_ones(spark):
+    # The insults are made up for the test.
+    rare = ["fuddlehead", "muckwit", "dribblechin"]
+    endings = [f"grumblewort snarlpot {' '.join(rare)}"] * 9 + ["grumblewort snarlpot"] * 31
+    insults = [f"{prose(number)} {ending}" for number, ending in enumerate(endings)]
+    docs = corpus(spark, [*insults, *map(prose, range(100, 300))])
+    model = fit_toxicity(docs, labels_of(spark, [1] * 40 + [0] * 200))
+    assert model.vocabulary.to_pylist() == ["grum", "snar", "drib", "fudd", "muck"]
+    texts = [f"{prose(999, 20)} {ending}" for ending in [*rare, ""]]
+    *abusive, plain = by_id(score_toxicity(corpus(spark, texts), model), "score")
+    assert min(abusive) > 0.5 > plain
+
+
+def test_stems_that_may_be_chance_count_where_nothing_else_explains_the_label(spark):
+    # The insults are made up for the test. With so few ordinary texts, "lighthouse" and
+    # "fuddlehead" are both significant only before the correction for the number of stems.
     endings = ["grumblewort snarlpot lighthouse"] * 9 + ["grumblewort snarlpot"] * 9
     endings += ["grumblewort"] * 9 + ["fuddlehead"] * 5
     insults = [f"{prose(number)} {ending}" for number, ending in enumerate(endings)]
@@ -203,3 +217,19 @@ def test_toxicity_models_too_large_to_broadcast_give_the_same_scores(spark, odd_
     joined = rows_of(scored, "text", "score")
     assert len(joined) == len(expected) and dict(joined) == pytest.approx(dict(expected))
     assert score_toxicity(corpus(spark, []), model).isEmpty()
+
+
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_scores(spark, odd_docs, set_option):
+    # "Grumblewort" and "snarlpot" are insults made up for the test.
+    insults = [f"{prose(n, 30)} {'grumblewort ' * (n % 3)}snarlpot {prose(-n)}" for n in range(40)]
+    docs = corpus(spark, [*insults, *map(prose, range(100, 200))])
+    labels = labels_of(spark, [1] * 40 + [0] * 100)
+    unseen = corpus(spark, ["Snarlpot! - snarl grumblewort", "grumblers", insults[5], insults[5]])
+    rows = odd_docs.unionByName(unseen, allowMissingColumns=True)
+    expected = rows_of(score_toxicity(rows, fit_toxicity(docs, labels)), "text", "score")
+
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    model = fit_toxicity(docs, labels, ToxicitySettings(broadcast_stems=1))
+    assert rows_of(model.vocabulary, "stem") == [("grum",), ("snar",)]
+    joined = rows_of(score_toxicity(rows, model), "text", "score")
+    assert len(joined) == len(expected) and dict(joined) == pytest.approx(dict(expected))
