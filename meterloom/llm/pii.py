@@ -5,8 +5,8 @@ model adds what takes context or has no fixed form: disguised addresses, local p
 account numbers, secrets, names, streets and dates of birth.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from meterloom.llm import arrays
 from meterloom.llm.corpus import sample_at_most
 from meterloom.llm.pii_examples import Annotated, invent_examples
-from meterloom.llm.pii_features import ANCHOR, Tokens
-from meterloom.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
+from meterloom.llm.pii_features import ScoreBound, Tokens
+from meterloom.llm.pii_patterns import PATTERN_KINDS, PATTERN_MARKS, Span, pattern_spans
 from meterloom.llm.semi_crf import Candidates, Lattice, SemiCrf
 from meterloom.llm.tasks import annotate, share, valid_text
 
@@ -29,11 +29,11 @@ _SPANS = "spans array<struct<kind: string, start: long, end: long, by_pattern: b
 _PASSAGE_CHARS = 160
 
 
-@dataclass(frozen=True)
 class PiiModel:
-    """A random field whose labels are the ``KINDS``."""
+    """A random field whose labels are the ``KINDS``, and a bound on its scores."""
 
-    field: SemiCrf
+    def __init__(self, field: SemiCrf) -> None:
+        self.field, self.bound = field, ScoreBound(field)
 
     @classmethod
     def fit(cls, examples: Iterable[Annotated]) -> "PiiModel":
@@ -45,30 +45,26 @@ class PiiModel:
         tokens = Tokens(text)
         return [
             Span(KINDS[label], int(tokens.starts[start]), int(tokens.ends[end - 1]))
-            for start, end, label in self.field.decode(tokens.candidates())
+            for start, end, label in self.field.decode(tokens.candidates(self.bound))
         ]
 
     def find(self, texts: pa.Array) -> list[list[tuple[str, int, int, bool]]]:
         """For each text its spans by kind and start, and whether a pattern found them."""
-        # No span crosses a line feed or lacks an anchor, so one text of those lines stands for all.
-        lines, offsets = arrays.flattened(pc.split_pattern(texts, "\n"))
-        chosen = np.flatnonzero(pc.match_substring_regex(lines, ANCHOR))
-        excerpt = "\n".join(lines.take(chosen).to_pylist())
-        widths = pc.utf8_length(lines).to_numpy() + 1
-        in_batch, in_excerpt = arrays.offsets_of(widths), arrays.offsets_of(widths[chosen])
-        owners = arrays.owners(offsets)[chosen]
-        shifts = (in_batch[chosen] - in_batch[offsets[owners]] - in_excerpt[:-1]).tolist()
-
-        certain, is_covered = list(pattern_spans(excerpt)), np.zeros(len(excerpt), bool)
+        # No span crosses a line feed, so one text of all the lines stands for the texts.
+        texts = texts.fill_null("")
+        joined = "\n".join(texts.to_pylist())
+        places = arrays.offsets_of(pc.utf8_length(texts).to_numpy() + 1).tolist()
+
+        certain, is_covered = list(_certain_spans(texts)), np.zeros(len(joined), bool)
         for span in certain:
             is_covered[span.start : span.end] = True
-        added = [s for s in self.model_spans(excerpt) if not is_covered[s.start : s.end].all()]
+        added = [s for s in self.model_spans(joined) if not is_covered[s.start : s.end].all()]
         spans = [(*span, True) for span in certain] + [(*span, False) for span in added]
 
         found: list[list] = [[] for _ in range(len(texts))]
         for kind, start, end, by_pattern in sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1:])):
-            line = in_excerpt.searchsorted(start, side="right") - 1
-            found[owners[line]].append((kind, start + shifts[line], end + shifts[line], by_pattern))
+            owner = bisect_right(places, start) - 1
+            found[owner].append((kind, start - places[owner], end - places[owner], by_pattern))
         return found
 
 
@@ -110,6 +106,18 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     return annotate(docs, search, f"{_SPANS}, masked string")
 
 
+def _certain_spans(texts: pa.Array) -> Iterator[Span]:
+    """The spans of the patterns, placed as if line feeds joined the texts."""
+    lines = pc.split_pattern(texts, "\n").flatten()
+    chosen = np.flatnonzero(pc.match_substring_regex(lines, PATTERN_MARKS))
+    widths = pc.utf8_length(lines).to_numpy() + 1
+    in_excerpt = arrays.offsets_of(widths[chosen])
+    shifts = (arrays.offsets_of(widths)[chosen] - in_excerpt[:-1]).tolist()
+    for kind, start, end in pattern_spans("\n".join(lines.take(chosen).to_pylist())):
+        shift = shifts[in_excerpt.searchsorted(start, side="right") - 1]
+        yield Span(kind, start + shift, end + shift)
+
+
 def _mask(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
     """Overlapping spans become one placeholder, named after the first and longest."""
     parts, done = [], 0
@@ -123,7 +131,7 @@ def _mask(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
 def _lattices(examples: list[Annotated]) -> Iterator[Lattice]:
     """The candidates of each example. A true span that is no candidate can't be learned."""
     tokens = Tokens("\n".join(text for text, _ in examples))
-    if not len(tokens.starts):
+    if not any(text.strip() for text, _ in examples):
         return
     starts, lengths, features = map(np.concatenate, zip(*tokens.candidates(), strict=True))
     order = np.argsort(starts, kind="stable")

@@ -22,6 +22,10 @@ from meterloom.llm.pii_patterns import Span
 Annotated = tuple[str, list[Span]]
 
 _FULL_NAMES = ["{Word} {Word}", "{given} {Word}"]
+_OTHER_NAMES = [
+    *("{given}", "{Word}", "{WORD}", "{GIVEN} {WORD}", "{WORD} {WORD}", "{Word} {WORD}"),
+    *("{Word} O'{Word}", "{given} O'{Word}", "{Word} Mc{Word}", "{Word} {Word}-{Word}"),
+]
 # By kind: the phrases around an entity, which takes the place of the star, and its formats.
 _TEMPLATES = [
     (
@@ -31,6 +35,7 @@ _TEMPLATES = [
             *("{word}@{word}.{zone}", "{word}.{word}@{word}.{zone}"),
             *("{word}.{d2}@{word}{d1}.{word}.{zone}", "{word} [at] {word} [dot] {zone}"),
             *("{word}(at){word}.{zone}", "{word} (at) {word} (dot) {zone}"),
+            *("{word} [AT] {word} [DOT] {zone}", "{word} (AT) {word} (DOT) {zone}"),
         ],
     ),
     (
@@ -69,19 +74,23 @@ _TEMPLATES = [
     (
         "secret",
         ['token = "*"', "token: *", 'api_key = "*"', "key=*", "secret: '*'", "Bearer *"],
-        ["{x32}", "{x40}", "{x64}", "{b24}7", "{word}_{b30}3"],
+        ["{x32}", "{x40}", "{x64}", "{b24}7", "{word}_{b30}3", "{L24}"],
     ),
     ("secret", ["*", "*", "access key *"], ["AKIA{K16}", "ASIA{K16}", "AIza{b35}"]),
     (
         "secret",
         ["password: *", 'password = "*"', "password is *", "password=*"],
-        ["{word}{d4}", "{b9}4", "{b20}5"],
+        ["{word}{d4}", "{b9}4", "{b20}5", "{b10}", "{L10}", "{L16}", "{Word}{Word}"],
     ),
+    ("secret", ["password: *", 'password = "*"', "password=*"], ["{word}", "{Word}", "{U10}"]),
     ("name", ["*", "*", "by *", "Dear *,"], ["{given} {Word}", "{given} {U1}. {Word}"]),
     ("name", ["{short_title}. *"], ["{Word}", "{given} {Word}"]),
     ("name", ["{full_title} *"], ["{Word}", "{given} {Word}"]),
     ("name", ["my name is *", "Name: *", "Patient: *", "Signed, *", "Regards, *"], _FULL_NAMES),
     ("name", ["ich heiße *", "je m'appelle *", "me llamo *"], _FULL_NAMES),
+    ("name", ["my name is *", "Name: *", "Patient: *"], _OTHER_NAMES),
+    ("name", ["ich heiße *", "je m'appelle *", "me llamo *", "Regards, *"], _OTHER_NAMES),
+    ("name", ["{short_title}. *", "{full_title} *"], ["{WORD}", "O'{Word}", "Mc{Word}"]),
     (
         "address",
         ["*", "*", "lives at *", "address: *", "Adresse: *", "habite *", "vive en *"],
@@ -121,6 +130,12 @@ _TEMPLATES = [
         ["*", "*", "the *", "{Word}. *", "so it is. *", "this is *"],
         ["{Word} {Word}", "{Word} {Word} {Word}", "{Word} {Word} {Word} {Word} {Word} {Word}"],
     ),
+    (
+        None,
+        ["*", "{Word}: *", '{word} = "*"', "{word}={word}(*)", "{word}=*", "my {word} is *"],
+        ["{word}", "{Word}", "{WORD}", "{WORD} {WORD}", "{word}{Word}", "{Word}{Word}", "{Word}'s"],
+    ),
+    (None, ["password *", "the password is *", "the name is *", "patient *", "name *"], ["{word}"]),
 ]
 _DATES = [
     *("{d2}/{d2}/{year}", "{year}-{d2}-{d2}", "{d2}.{d2}.{year}"),
@@ -130,6 +145,7 @@ _ALPHABETS = {
     "d": string.digits,
     "x": "0123456789abcdef",
     "b": string.ascii_letters + string.digits,
+    "L": string.ascii_letters,
     "U": string.ascii_uppercase,
     "K": string.ascii_uppercase + "234567",
 }
@@ -170,7 +186,9 @@ def _fill(template: str, words: Sequence[str], random: Random) -> str:
     named = {
         "word": lambda: random.choice(plain).lower(),
         "Word": lambda: random.choice(plain).capitalize(),
+        "WORD": lambda: random.choice(plain).upper(),
         "given": lambda: random.choice(GIVEN_NAMES),
+        "GIVEN": lambda: random.choice(GIVEN_NAMES).upper(),
         "short_title": lambda: random.choice(SHORT_TITLES),
         "full_title": lambda: random.choice(FULL_TITLES),
         "street": lambda: random.choice(STREET_WORDS),

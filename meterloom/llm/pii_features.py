@@ -1,30 +1,25 @@
 """Candidate segments for personal data, and the features that describe each as a whole.
 
-A token is a run of letters and digits, or any other visible character. A candidate is a run of
-tokens within a line that touches an anchor, which is something that every kind of entity has.
+A token is a run of letters and digits, or any other visible character. Every run of up to
+``MAX_TOKENS`` tokens within a line is a candidate. A search passes over only those that an upper
+bound on their score rules out, which changes no result.
 """
 
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import regex
 
 from meterloom.llm import arrays
-from meterloom.llm.semi_crf import FEATURE_BITS, Candidates
+from meterloom.llm.semi_crf import FEATURE_BITS, Candidates, SemiCrf
 
 # Forms of address in English, Spanish, German and French, with and without a full stop.
 SHORT_TITLES = "Mr Mrs Ms Dr Prof Sr Sra".split()
 FULL_TITLES = "Señor Señora Herr Frau Monsieur Madame Mme".split()
 # How the access keys of public cloud services begin. They needn't hold a digit.
 _KEY_START = r"(?:AKIA|ASIA|AIza)[A-Za-z0-9]{16}"
-# A digit, an at sign even if spelled out, an access key, or a capitalised word after another, an
-# initial or a title.
-ANCHOR = (
-    rf"[0-9]+|@|[\[(]at[\])]|{_KEY_START}"
-    rf"|(?:(?:{'|'.join(SHORT_TITLES)})\. "
-    r"|\p{Lu}\p{Ll}+ (?:\p{Lu}\. )?){1,2}\p{Lu}\p{Ll}"
-)
 MAX_TOKENS = 16
 
 # Common given names, kinds of street, the endings of German street names, and the months.
@@ -41,20 +36,31 @@ MONTHS = """
 
 _CONTEXT_TOKENS = 4
 _ENTITY_MARKS = "@.-+:()[]_"
-# So many candidates are described at once, however dense with anchors a text is.
+# So many candidates are described at once, however long a text is.
 _BATCH = 1 << 14
+# How many values each measure of a segment takes: its width, digits, gaps, plain words, at signs
+# and odd marks. They are few, so they also judge segments of a form never seen.
+_MEASURE_VALUES = (7, 25, MAX_TOKENS, 4, 4, 4)
+# The number of the first feature of each group.
+_LENGTH, _MEASURES, _FORMS, _LEADING, _TRAILING = 0, 2, 8, 11, 18
+# A quarter of the weights is shared. In the rest, each feature of form has a range for each length,
+# so that the greatest weight in the range bounds it closely.
+_SHARED_SLOTS = 1 << FEATURE_BITS - 2
+_FORM_SLOTS = _SHARED_SLOTS // MAX_TOKENS
+# More than a score can change when its terms are added in another order.
+_ROUNDING = 1e-2
 _LISTED = (
-    dict.fromkeys(GIVEN_NAMES, "given")
+    dict.fromkeys([*GIVEN_NAMES, *map(str.upper, GIVEN_NAMES)], "given")
     | dict.fromkeys([*STREET_WORDS, "rue", "Calle"], "street")
     | dict.fromkeys(MONTHS, "month")
-    | {"at": "at", "dot": "dot"}
+    | {"at": "at", "AT": "at", "dot": "dot", "DOT": "dot"}
     | dict.fromkeys([*SHORT_TITLES, *FULL_TITLES], "title")
 )
 _is_key = regex.compile(_KEY_START).match
 
 
 class Tokens:
-    """The tokens of a text that lie within reach of an anchor.
+    """All tokens of a text.
 
     Attributes:
         starts: Where each begins, in code points.
@@ -62,67 +68,62 @@ class Tokens:
     """
 
     def __init__(self, text: str) -> None:
-        starts, ends = _token_bounds(text)
-        found = np.array([match.span() for match in regex.finditer(ANCHOR, text)], int)
-        anchors = np.searchsorted(starts, found.reshape(-1, 2) - [0, 1], side="right").ravel() - 1
-        is_anchor = np.bincount(anchors, minlength=len(starts)) > 0
-        reach = MAX_TOKENS + _CONTEXT_TOKENS
-        so_far = np.pad(arrays.offsets_of(is_anchor), reach, mode="edge")
-        is_near = so_far[2 * reach + 1 :] > so_far[: -2 * reach - 1]
-        self.starts, self.ends = starts[is_near], ends[is_near]
-
-        spelled = [text[a:b] for a, b in zip(self.starts.tolist(), self.ends.tolist(), strict=True)]
-        traits = {token: _traits(token) for token in set(spelled)}
-        word, shape, outline, digits, is_word, opens, breaks = (
-            np.array([traits[token] for token in spelled], np.int64).reshape(-1, 7).T
-        )
+        self.starts, self.ends, different, which = _split(text)
+        word = np.array([zlib.crc32(t.lower().encode()) for t in different], np.int64)[which]
+        shape, outline, digits, is_word, breaks = _all_traits(different).take(which, axis=1)
         is_glued = self.starts == np.roll(self.ends, 1)
         is_glued &= (breaks | np.roll(breaks, 1)) == 0
         self._shapes, self._outlines = 2 * shape + is_glued, 2 * outline + is_glued
-        self._can_begin, self._can_end = (is_word | opens) > 0, is_word > 0
-        self._anchors, self._breaks, self._digits, self._gaps = map(
-            arrays.offsets_of, (is_anchor[is_near], breaks, digits, ~is_glued)
-        )
+        self._breaks = arrays.offsets_of(breaks)
+
         is_prose = _shaped_like(shape, "word") & ~is_glued
         is_at_sign = _shaped_like(shape, "@") | _shaped_like(shape, "at") & is_glued
         is_odd_mark = (is_word == 0) & ~_shaped_like(shape, *_ENTITY_MARKS)
-        contents = ~is_glued, is_prose, is_at_sign, is_odd_mark
-        self._contents = np.vstack([arrays.offsets_of(marks) for marks in contents])
-        self._edges = self._edge_features(word, is_word)
-
-    def candidates(self) -> Iterator[Candidates]:
-        """The candidates of each length in turn, in batches of bounded size."""
-        shapes, outlines = self._shapes // 2, self._outlines // 2
-        for length in range(1, min(MAX_TOKENS, len(self.starts)) + 1):
-            if length > 1:
-                shapes = _joined(shapes[:-1], self._shapes[length - 1 :])
-                outlines = _joined(outlines[:-1], self._outlines[length - 1 :])
-            firsts = np.flatnonzero(
-                (self._anchors[length:] > self._anchors[:-length])
-                & (self._breaks[length:] == self._breaks[:-length])
-                & self._can_begin[: len(shapes)]
-                & self._can_end[length - 1 :]
-            )
-            for first in np.split(firsts, range(_BATCH, len(firsts), _BATCH)):
-                yield self._described(first, length, shapes[first], outlines[first])
+        contents = np.cumsum([~is_glued, is_prose, is_at_sign, is_odd_mark], axis=1)
+        so_far = arrays.offsets_of(digits)
+        self._from = np.vstack([self.starts, so_far[:-1], contents], dtype=np.int32)
+        self._until = np.vstack([self.ends, so_far[1:], contents], dtype=np.int32)
+
+        leading, trailing = self._edge_features(word, is_word)
+        self._cues = leading[0]
+        self._edges = _slots(leading, _LEADING), _slots(trailing, _TRAILING)
+
+    def candidates(self, bound: "ScoreBound | None" = None) -> Iterator[Candidates]:
+        """All candidates, or those that the bound admits, in batches of limited size."""
+        for low in range(0, len(self.starts), _BATCH):
+            high = min(low + _BATCH + MAX_TOKENS - 1, len(self.starts))
+            tokens = np.vstack([self._shapes[low:high], self._outlines[low:high]])
+            forms = tokens // 2
+            if bound:
+                leading, trailing = (bound.total(edge[:, low:high]) for edge in self._edges)
+            for length in range(1, min(MAX_TOKENS, high - low) + 1):
+                count = min(_BATCH, high - low - length + 1)
+                first, last = slice(count), slice(length - 1, length - 1 + count)
+                forms = forms[:, first]
+                if length > 1:
+                    forms = forms * 1_000_003 + tokens[:, last]
+                measures = _coarse(self._until[:, low:][:, last] - self._from[:, low:][:, first])
+                stays = self._breaks[low:][first] == self._breaks[low + 1 :][last]
+                if bound:
+                    stays &= bound.admits(length, measures, leading[:, first] + trailing[:, last])
+                if len(at := np.flatnonzero(stays)):
+                    yield self._described(low + at, length, measures[:, at], forms[:, at])
 
     def _described(
-        self, first: np.ndarray, length: int, shapes: np.ndarray, outlines: np.ndarray
+        self, first: np.ndarray, length: int, measures: np.ndarray, forms: np.ndarray
     ) -> Candidates:
         """Hash what each segment is as a whole, and what stands at and around its ends."""
-        last, lengths = first + length - 1, np.full_like(first, length)
-        digits = np.minimum(self._digits[last + 1] - self._digits[first], 24)
-        gaps = self._gaps[last + 1] - self._gaps[first + 1]
-        width = np.minimum((self.ends[last] - self.starts[first]) // 8, 6)
-        # Few values, all met in training, so these also judge segments of a form never seen.
-        rough = np.minimum(self._contents[:, last + 1] - self._contents[:, first + 1], 3)
-        leading, trailing = self._edges[0][:, first], self._edges[1][:, last]
-        whole = [np.zeros_like(first), lengths, digits, 32 * width + gaps, *rough, shapes, outlines]
-        values = np.vstack([*whole, _joined(outlines, leading[0]), leading, trailing])
-        slots = _joined(values, np.arange(len(values))[:, None]) & ((1 << FEATURE_BITS) - 1)
-        return Candidates(first, lengths, slots.T.astype(np.int32))
-
-    def _edge_features(self, word: np.ndarray, is_word: np.ndarray) -> list[np.ndarray]:
+        lengths, (shapes, outlines) = np.full_like(first, length), forms
+        slots = [
+            _length_slots(lengths),
+            *_measure_slots(*measures),
+            _form_slots([shapes, outlines, _joined(outlines, self._cues[first])], length),
+            self._edges[0][:, first],
+            self._edges[1][:, first + length - 1],
+        ]
+        return Candidates(first, lengths, np.vstack(slots).T)
+
+    def _edge_features(self, word: np.ndarray, is_word: np.ndarray) -> tuple[list, list]:
         """What each token says about a segment that begins with it, and one that ends with it."""
         here, line = np.arange(len(word)), self._breaks[1:] + self._breaks[:-1]
 
@@ -139,22 +140,98 @@ class Tokens:
             *(at(word, cue), at(word, np.where(cue >= 0, cue[cue], -1)), word, shapes),
             _joined(at(outlines, here - 1), outlines),
             _joined(at(shapes, cue) // 2, shapes // 2),
+            # The mark after a cue tells "name: Orla" from "name, Orla".
+            _joined(at(word, cue), at(outlines, here - 1)),
         ]
         trailing = [word, shapes, at(word, here + 1), following, at(shapes, here + 1)]
-        return [np.vstack(leading), np.vstack(trailing)]
+        return leading, trailing
+
+
+class ScoreBound:
+    """An upper bound on scores: the true weights of all features but those of a segment's form.
+
+    Each of those counts as the greatest weight in its range, which no form can exceed.
+    """
+
+    def __init__(self, field: SemiCrf) -> None:
+        self._field, labels = field, len(field.transitions)
+        each_value = np.ix_(*map(np.arange, _MEASURE_VALUES))
+        parts = (field.weights.T[:, slots] for slots in reversed(_measure_slots(*each_value)))
+        self._by_measures = np.ascontiguousarray(sum(parts)).reshape(labels, -1)
+        forms = field.weights[_SHARED_SLOTS:].reshape(-1, MAX_TOKENS, _FORM_SLOTS, labels)
+        self._by_length = self.total(_length_slots(np.arange(1, MAX_TOKENS + 1)))
+        self._by_length += forms.max(axis=2).sum(axis=0).T
+
+    def total(self, slots: np.ndarray) -> np.ndarray:
+        """By label and column, the summed weights of some rows of features."""
+        return np.ascontiguousarray(self._field.scores(slots.T).T)
+
+    def admits(self, length: int, measures: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Whether each segment might be worth a label, given the scores of its ``edges``."""
+        entry = measures[0]
+        for measure, values in zip(measures[1:], _MEASURE_VALUES[1:], strict=True):
+            entry = entry * values + measure
+        most = self._by_measures.take(entry, axis=1, mode="clip")
+        most += edges
+        most += self._by_length[:, length - 1, None]
+        return most.max(axis=0) > self._field.floor - _ROUNDING
+
 
+def _coarse(measures: np.ndarray) -> np.ndarray:
+    """Widths in steps of eight characters, and each measure's last value for all that are more."""
+    measures[0] >>= 3
+    return np.minimum(measures, np.array(_MEASURE_VALUES, np.int32)[:, None] - 1)
 
-def _token_bounds(text: str) -> tuple[np.ndarray, np.ndarray]:
+
+def _length_slots(lengths: np.ndarray) -> np.ndarray:
+    return _slots([np.zeros_like(lengths), lengths], _LENGTH)
+
+
+def _measure_slots(*measures: np.ndarray) -> list[np.ndarray]:
+    width, digits, gaps, *contents = (measure.astype(np.int64) for measure in measures)
+    features = digits, 32 * width + gaps, np.minimum(gaps, 3), *contents
+    return [_slot(values, number) for number, values in enumerate(features, _MEASURES)]
+
+
+def _form_slots(forms: list[np.ndarray], length: int) -> np.ndarray:
+    ranges = _SHARED_SLOTS * np.arange(1, len(forms) + 1) + _FORM_SLOTS * (length - 1)
+    return _slots(forms, _FORMS) % _FORM_SLOTS + ranges[:, None].astype(np.int32)
+
+
+def _slots(features: list[np.ndarray], first: int) -> np.ndarray:
+    return np.vstack([_slot(values, number) for number, values in enumerate(features, first)])
+
+
+def _slot(values: np.ndarray, feature: int) -> np.ndarray:
+    """Where the weights for these values of a feature are."""
+    return (_joined(values, feature) & (_SHARED_SLOTS - 1)).astype(np.int32)
+
+
+def _split(text: str) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
+    """Where tokens start and end, the different ones, and which of those each token is."""
     characters = np.frombuffer(text.encode("utf-32-le"), "U1")
-    in_word = np.strings.isalnum(characters)
-    is_token = ~np.strings.isspace(characters) | (characters == "\n")
+    points, in_word = characters.view(np.uint32), np.strings.isalnum(characters)
+    is_token = ~np.strings.isspace(characters) | (points == ord("\n"))
     continues = np.zeros(len(characters) + 1, bool)
     continues[1:-1] = in_word[1:] & in_word[:-1]
-    return np.flatnonzero(is_token & ~continues[:-1]), np.flatnonzero(is_token & ~continues[1:]) + 1
+    starts = np.flatnonzero(is_token & ~continues[:-1])
+    ends = np.flatnonzero(is_token & ~continues[1:]) + 1
+    flat, offsets, which = arrays.distinct_parts(points[is_token], arrays.offsets_of(ends - starts))
+    spelled = flat.tobytes().decode("utf-32-le")
+    return starts, ends, [spelled[a:b] for a, b in pairwise(offsets.tolist())], which
+
+
+def _all_traits(tokens: list[str]) -> np.ndarray:
+    """By trait and token. Most tokens are unlisted words in lower case, which all look alike."""
+    traits = np.tile(np.array(_traits("word"), np.int64), (len(tokens), 1))
+    others = [n for n, t in enumerate(tokens) if not (t.islower() and t.isalpha()) or t in _LISTED]
+    if others:
+        traits[others] = [_traits(tokens[number]) for number in others]
+    return traits.T
 
 
 def _traits(token: str) -> tuple[int, ...]:
-    """Hashes of a token's word, shape and rougher outline, its digits, and what it can be."""
+    """Hashes of a token's shape and rougher outline, its digits, and what it can be."""
     digits = 0
     if _is_key(token):
         shape = outline = "key"
@@ -162,6 +239,8 @@ def _traits(token: str) -> tuple[int, ...]:
         shape, outline = "street name", "Aa"
     elif token.isalpha():
         outline = "Aa" if token.istitle() and len(token) > 1 else "A" if token.isupper() else "a"
+        if outline == "a" and token != token.lower():
+            outline = "aA"
         shape = _LISTED.get(token, f"A{min(len(token), 3)}" if outline == "A" else outline)
     elif token.isdigit():
         digits, outline = len(token), "0"
@@ -170,13 +249,13 @@ def _traits(token: str) -> tuple[int, ...]:
         shape = outline = "a0" if len(token) <= 4 else "a0a0" if len(token) < 20 else "a0a0a0"
     else:
         shape = outline = token
-    hashes = (zlib.crc32(trait.encode()) for trait in (token.lower(), shape, outline))
-    return *hashes, digits, token.isalnum(), token in "+(", token == "\n"
+    hashes = zlib.crc32(shape.encode()), zlib.crc32(outline.encode())
+    return *hashes, digits, token.isalnum(), token == "\n"
 
 
 def _shaped_like(shapes: np.ndarray, *tokens: str) -> np.ndarray:
-    return np.isin(shapes, [_traits(token)[1] for token in tokens])
+    return np.isin(shapes, [_traits(token)[0] for token in tokens])
 
 
-def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _joined(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     return arrays.scramble(left * 1_000_003 + right).view(np.int64)

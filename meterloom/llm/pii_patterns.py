@@ -45,6 +45,8 @@ _PATTERNS: dict[str, tuple[str, Callable[[str], bool]]] = {
 }
 
 PATTERN_KINDS = tuple(_PATTERNS)
+# Each of the patterns needs one of these characters, and none matches a line feed.
+PATTERN_MARKS = "[0-9@]"
 
 
 def pattern_spans(text: str) -> Iterator[Span]:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-FEATURE_BITS = 17
+FEATURE_BITS = 19
 
 _IMPOSSIBLE = -1e9
 
@@ -70,6 +70,11 @@ class SemiCrf:
             model.transitions[:] -= rate * by_transition / np.sqrt(transition_squares)
         return model
 
+    @property
+    def floor(self) -> float:
+        """The score up to which a segment gains nothing, even with the best transitions."""
+        return -2 * float(self.transitions.max(initial=0))
+
     def scores(self, features: np.ndarray) -> np.ndarray:
         """By candidate and label."""
         return self.weights.take(features.T, axis=0).sum(axis=0)
@@ -80,7 +85,7 @@ class SemiCrf:
         A segment that scores below zero even with the best transitions on both sides loses to
         leaving its tokens out. Dropping those first is exact, and leaves very few.
         """
-        floor, hopeful = -2 * self.transitions.max(initial=0), []
+        floor, hopeful = self.floor, []
         for starts, lengths, features in batches:
             scores = self.scores(features)
             rows, labels = np.nonzero(scores > floor)

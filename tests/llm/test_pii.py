@@ -13,6 +13,7 @@ import pytest
 
 from meterloom.llm.pii import PiiModel, find_pii
 from meterloom.llm.pii_examples import invent_examples
+from meterloom.llm.pii_features import MAX_TOKENS, Tokens
 from meterloom.llm.pii_patterns import pattern_spans
 from meterloom.llm.queries import personal_data
 from meterloom.llm.semi_crf import Candidates, Lattice, SemiCrf
@@ -149,6 +150,54 @@ def test_names_streets_and_numbers_in_four_languages(model, text, expected):
     assert [text[span.start : span.end] for span in model.model_spans(text)] == expected
 
 
+# The passwords, names and address are made up for the test.
+@pytest.mark.parametrize(
+    ("line", "kind", "entity"),
+    [
+        ('password = "XkqTrmWpaB"', "secret", "XkqTrmWpaB"),
+        ("password: quillfeather", "secret", "quillfeather"),
+        ("Name: JOHN SMITH", "name", "JOHN SMITH"),
+        ("Name: ORLA QUILL", "name", "ORLA QUILL"),
+        ("Patient: Sean O'Brien", "name", "Sean O'Brien"),
+        ("my name is Olga", "name", "Olga"),
+        ("kim [AT] example [DOT] org", "email", "kim [AT] example [DOT] org"),
+    ],
+)
+def test_entities_need_no_digit_at_sign_or_two_capitalised_words(model, line, kind, entity):
+    text = f"{prose(1)}\n{line}\n{prose(2)}"
+    start = text.index(entity)
+    found = model.find(pa.array([prose(3), None, text]))
+    assert found == [[], [], [(kind, start, start + len(entity), False)]]
+
+
+def test_every_bounded_segment_of_every_line_is_a_candidate(monkeypatch):
+    monkeypatch.setattr("meterloom.llm.pii_features._BATCH", 7)
+    words = ["plain"] * 20 + ["!", "\n", "-", "more", "words"]
+    batches = Tokens(" ".join(words)).candidates()
+    found = [pair for batch in batches for pair in zip(batch.starts, batch.lengths, strict=True)]
+    assert sorted(found) == [
+        (start, length)
+        for start in range(len(words))
+        for length in range(1, min(MAX_TOKENS, len(words) - start) + 1)
+        if "\n" not in words[start : start + length]
+    ]
+
+
+def test_the_score_bound_drops_no_segment_that_could_be_chosen(model, sample_texts):
+    examples = [text for text, _ in invent_examples([prose(1)], 500, seed=2)]
+    tokens, field = Tokens("\n".join([*examples, *sample_texts[:50]])), model.field
+
+    def hopeful(batches):
+        return {
+            (starts[row], lengths[row])
+            for starts, lengths, features in batches
+            for row in np.flatnonzero(field.scores(features).max(axis=1) > field.floor)
+        }
+
+    assert hopeful(tokens.candidates(model.bound)) == hopeful(tokens.candidates()) != set()
+    assert field.decode(tokens.candidates(model.bound)) == field.decode(tokens.candidates())
+
+
 def test_odd_rows_without_personal_data_are_left_alone(odd_docs, model):
     found = find_pii(odd_docs, model)
     assert sorted(found.columns) == sorted(odd_docs.columns)
