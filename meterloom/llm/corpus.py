@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom.functions.evaluation import computed_once
 from meterloom.sinks.scratch import materialize
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -17,6 +18,8 @@ ROW_NO = "row_no"
 
 # So many row keys make a broadcast table of some 60 MB.
 _BROADCAST_KEYS = 1_000_000
+# So many words of 64 bits make one of a few MB.
+_FILTER_WORDS = 1 << 17
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,6 +80,21 @@ def matching_rows(docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> D
     return docs.join(side, row_key(docs).eqNullSafe(F.col(key)), how)
 
 
+def possible_matches(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``row_key`` and ``text`` of every document whose key is in a table, and of some others.
+
+    This spares a join on the key most of the texts. All that is broadcast is a bitmap of the keys'
+    hashes, whose size is bounded: more keys only let more of the others through.
+    """
+    hashed = F.xxhash64(ROW_KEY)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    keyed = docs.select(computed_once(**{ROW_KEY: row_key(docs)}), "text")
+    return keyed.join(F.broadcast(bitmap), is_set).select(ROW_KEY, "text")
+
+
 def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents that stay, given ``row_key`` and ``kept`` for each; of twins, one at most."""
     fates = decisions.groupBy(ROW_KEY).agg(

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.llm.corpus import ROW_KEY, ROW_NO, kept_rows, ledger, matching_rows, row_key
+from meterloom.llm.corpus import ROW_KEY, ROW_NO, kept_rows, ledger, possible_matches
 from meterloom.llm.minhash import SKETCH_SCHEMA, Banding, sketch
 from meterloom.llm.tasks import kernel_column, valid_text
 from meterloom.llm.tiles import TILE_SCHEMA, verify_tile
@@ -128,13 +128,11 @@ class _Search:
         seat = F.struct("bucket", "band", "block", partners.alias("partners"))
         seated = seats.groupBy("node").agg(F.collect_list(seat).alias("seats"))
         nodes = self.nodes.select("node", "copies", "bands", f"first.{ROW_KEY}")
-        wanted = materialize(nodes.join(seated, "node"), "candidates")
-        texts = matching_rows(self._docs, wanted).select(
-            row_key(self._docs).alias(ROW_KEY), valid_text().alias("text")
-        )
+        wanted = materialize(nodes.hint("merge").join(seated, "node"), "candidates")
+        texts = possible_matches(self._docs, wanted).select(ROW_KEY, valid_text().alias("text"))
         visits = (
             texts.dropDuplicates([ROW_KEY])
-            .join(wanted, ROW_KEY)
+            .join(wanted.hint("merge"), ROW_KEY)
             .select("node", "copies", "bands", "text", F.inline("seats"))
             .withColumn("partner", F.explode("partners"))
             .select(
@@ -174,7 +172,9 @@ class _Search:
             .agg(F.min("band").alias("band"), F.min_by("bucket", "band").alias("bucket"))
         )
         block = F.pmod(F.hash("node", "band"), "blocks").alias("block")
-        seats = attach(members, different, ["band", "bucket"])
+        # Spark sizes an array as one element and ignores its explosion, so it would take the
+        # members for a small table and broadcast a row per text and band.
+        seats = attach(members, different.hint("merge"), ["band", "bucket"])
         return seats.select("node", "band", "bucket", "blocks", block)
 
 

@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from meterloom.llm import corpus as corpus_module
 from meterloom.llm import jaccard_join
 from meterloom.llm.jaccard_join import JoinSettings, drop_near_copies, similarity_classes
 from meterloom.llm.minhash import Banding, sketch
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.llm.documents import corpus, odd_rows, prose
 
 TINY_BLOCKS = JoinSettings(block_rows=8)
@@ -114,3 +115,22 @@ def test_dropping_a_flood_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert rows_of(drop_near_copies(flood, TINY_BLOCKS), "doc_id") == [(0,)]
     # Every pair of blocks would make some 37 visits per text and band.
     assert sum(visits) <= 4 * 300 * TINY_BLOCKS.banding.bands
+
+
+def test_band_hashes_are_never_broadcast(spark, crowded, monkeypatch):
+    plans, materialize = {}, jaccard_join.materialize
+
+    def explained(rows, label):
+        plans[label] = plan_of(rows)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(jaccard_join, "materialize", explained)
+    assert Counter(rows_of(similarity_classes(corpus(spark, crowded)))) == brute_force(crowded)
+    assert "Broadcast" not in plans["seats"] + plans["candidates"]
+    # Only the bitmap of row keys is.
+    assert plans["links"].count("BroadcastExchange") == 1
+
+
+def test_more_candidates_than_the_bitmap_has_bits_change_nothing(spark, crowded, monkeypatch):
+    monkeypatch.setattr(corpus_module, "_FILTER_WORDS", 1)
+    assert Counter(rows_of(similarity_classes(corpus(spark, crowded)))) == brute_force(crowded)
