@@ -31,9 +31,19 @@ def touched_hours(load: Load, readings: DataFrame) -> Scope:
     return load.scope(placed(readings).select(*DEVICE_HOUR), "hour_utc", "device_id")
 
 
-def remeter(load: Load, hours: Scope, readings: DataFrame, settings: Settings) -> DataFrame:
-    """Restate the hours from all their readings, deleting those left without; returns changes."""
-    return load.restate(HOURLY, load.before.read(HOURLY, hours), device_hours(readings, settings))
+def remeter(
+    load: Load,
+    hours: Scope,
+    readings: DataFrame,
+    settings: Settings,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Restate the hours from all their readings, deleting those left without; returns changes.
+
+    ``sized_by`` is as for ``Series.of``.
+    """
+    metered = device_hours(readings, settings, sized_by)
+    return load.restate(HOURLY, load.before.read(HOURLY, hours), metered)
 
 
 def rebill(load: Load, affected: DataFrame, rate_card: DataFrame) -> None:

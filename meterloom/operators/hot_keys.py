@@ -68,7 +68,7 @@ def find_hot_keys(rows: DataFrame, by: Sequence[str]) -> HotKeys | None:
 
 
 def attach_salted(
-    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = True
 ) -> DataFrame:
     """Like ``attach``, for rows that are cheap to read and may be copies of one another.
 
@@ -78,7 +78,7 @@ def attach_salted(
     """
     hot = None if _is_broadcast_size(facts) else find_hot_keys(rows, on)
     if hot is None:
-        return attach(rows, facts, on, how)
+        return attach(rows, facts, on, how, null_safe)
     parts = F.when(hot.holds_row, math.ceil(hot.most_rows / hot.part_rows)).otherwise(1)
     # Copies have no content to tell them apart, and a retried task keeps its partition's number.
     scattered = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), parts))

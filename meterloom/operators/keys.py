@@ -6,16 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = True
+) -> DataFrame:
     """Join per-key ``facts`` to ``rows``, of which one key may hold a large share.
 
     There is no broadcast hint: Spark broadcasts the facts if it finds them small. Otherwise
     adaptive execution splits the hot partition, but it only does so when both sides come
     straight from a shuffle and nothing above relies on the join's partitioning. Null-safe
     equality ensures both, because it hashes other expressions than a ``groupBy`` on the keys.
+
+    Without ``null_safe``, null matches nothing, and a window or aggregate over the same keys
+    shares the join's shuffle. That suits keys that are known to be neither null nor hot.
     """
     aliases = {key: f"_other_{key}" for key in on}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    pairs = [(F.col(key), F.col(alias)) for key, alias in aliases.items()]
+    same_key = [own.eqNullSafe(other) if null_safe else own == other for own, other in pairs]
     return rows.join(facts.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

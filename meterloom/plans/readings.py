@@ -31,7 +31,12 @@ def device_series(readings: DataFrame, reach: int = 1) -> Series:
 
 
 def hour_series(readings: DataFrame, sized_by: DataFrame | None = None) -> Series:
-    """The readings of each device and UTC hour (``hour_utc``) in order."""
-    by_hour = placed(readings).withColumn("hour_utc", hour_of("ts"))
+    """The readings of each device and UTC hour (``hour_utc``) in order.
+
+    Readings that already carry their hour keep it, and with it any partitioning by it.
+    """
+    by_hour = placed(readings)
+    if "hour_utc" not in readings.columns:
+        by_hour = by_hour.withColumn("hour_utc", hour_of("ts"))
     # Spark sorts by a short prefix of the first key, and device ids tend to begin alike.
     return Series.of(by_hour, ["hour_utc", "device_id"], reading_order(readings), sized_by=sized_by)

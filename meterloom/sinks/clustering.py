@@ -23,6 +23,10 @@ COLUMNS = record(**{EVENT_DAY: DateType(), EVENT_HOUR: WHOLE, BUCKET: WHOLE})
 _BUCKETS = 1 << 16
 # A filter has at most so many ranges. Beyond that the narrowest gaps are read too.
 _RANGES = 64
+# More than these can make a scan's generated method too long for the JVM to compile, so they are
+# used only if they narrow what is left by a factor that makes up for it.
+_CHEAP_RANGES = 4
+_WORTHWHILE_FACTOR = 32
 
 
 @dataclass(frozen=True)
@@ -33,6 +37,7 @@ class Scope:
     hours: Collection[int | None] | None = None
     lookup: str | None = None
     buckets: Collection[int] = ()
+    has_nulls: bool = True
 
     @classmethod
     def of(cls, keys: DataFrame, time: str | None = None, lookup: str | None = None) -> "Scope":
@@ -40,9 +45,10 @@ class Scope:
         found = keys.agg(
             F.collect_set(F.struct(hour_number(time) if time else F.lit(0))),
             F.collect_set(_bucket(lookup) if lookup else F.lit(0)),
+            F.count("*") > F.call_function("count", *keys.columns),
         )
-        hours, buckets = found.first()
-        return cls(keys, [hour for (hour,) in hours] if time else None, lookup, buckets)
+        hours, buckets, has_nulls = found.first()
+        return cls(keys, [hour for (hour,) in hours] if time else None, lookup, buckets, has_nulls)
 
     def as_filter(self, time: str | None, lookup: str | None) -> str:
         """A condition that the scope's rows meet in a table clustered by these columns."""
@@ -89,6 +95,13 @@ def _ranges(name: str, values: Collection[int], literal: str = "{}") -> str:
         return "false"
     gaps = [(low, high) for low, high in pairwise(sorted(values)) if high > low + 1]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _RANGES - 1]
+
+    def covered(skipped: list[tuple[int, int]]) -> int:
+        return max(values) - min(values) + 1 - sum(high - low - 1 for low, high in skipped)
+
+    few = widest[: _CHEAP_RANGES - 1]
+    if covered(few) < _WORTHWHILE_FACTOR * covered(widest):
+        widest = few
     ends = sorted([min(values), max(values), *(end for gap in widest for end in gap)])
     bounds = [literal.format(end) for end in ends]
     return " OR ".join(f"{name} BETWEEN {a} AND {b}" for a, b in zip(bounds[::2], bounds[1::2]))

@@ -14,13 +14,13 @@ from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from meterloom.operators.hot_keys import attach_salted
-from meterloom.operators.keys import attach, last_per_key
-from meterloom.schemas import WHOLE, record
+from meterloom.operators.keys import attach
+from meterloom.schemas import INSTANT, WHOLE, record
 from meterloom.sinks import clustering, files
 from meterloom.sinks.clustering import Scope
 from meterloom.sinks.scratch import cached
@@ -126,16 +126,22 @@ class Version:
 
     def read(self, table: Table, scope: Scope | None = None) -> DataFrame:
         """The table's rows. A scope on a keyed table must name key columns only."""
-        rows = _scan(self.store, table, self.runs)
+        rows = self.around(table, scope)
         if scope is not None:
-            rows = rows.where(scope.as_filter(table.time, table.lookup))
-            # Only a log can hold a flood of copies.
+            on = _time_first(table, scope.keys.columns)
+            # Only a log can hold a flood of copies, and a whole key has one row per run at most.
             join = attach if table.key else attach_salted
-            rows = join(rows, scope.keys, scope.keys.columns, "left_semi")
+            null_safe = scope.has_nulls or len(on) < len(table.key)
+            rows = join(rows, scope.keys, on, "left_semi", null_safe)
         if table.key:
-            rows = last_per_key(rows, table.key, [_LOAD]).where(~F.col(_DELETED))
+            rows = _latest(rows, table).where(~F.col(_DELETED))
         return rows.select(*table.schema.names)
 
+    def around(self, table: Table, scope: Scope | None) -> DataFrame:
+        """A plain scan of the scope's rows and some others, by which to size up keys cheaply."""
+        rows = _scan(self.store, table, self.runs)
+        return rows if scope is None else rows.where(scope.as_filter(table.time, table.lookup))
+
     def appended_in(self, table: Table, loads: Sequence[int]) -> DataFrame:
         """The rows that the given loads added to a log."""
         return Version(self.store, tuple((number, number) for number in loads)).read(table)
@@ -205,12 +211,23 @@ class Load:
             if table.key:
                 # A deletion has to stay on record as long as an older run may hold its row.
                 has_older = F.lit(self._to_fold[0][0] > 1)
-                latest = last_per_key(folded, table.key, [_LOAD])
-                folded = latest.where(has_older | ~F.col(_DELETED))
+                folded = _latest(folded, table).where(has_older | ~F.col(_DELETED))
             write(folded.select(*rows.columns), is_snapshot=True)
         return written.select(*table.schema.names)
 
 
+def _latest(rows: DataFrame, table: Table) -> DataFrame:
+    """Each key's row from its last load. A window shuffles only the columns that get used."""
+    versions = Window.partitionBy(*_time_first(table, table.key)).orderBy(_LOAD)
+    followed = rows.withColumn("_next_load", F.lead(_LOAD).over(versions))
+    return followed.where(F.isnull("_next_load")).drop("_next_load")
+
+
+def _time_first(table: Table, names: Sequence[str]) -> list[str]:
+    """Spark sorts by a short prefix of the first key, and ids tend to begin alike."""
+    return sorted(names, key=lambda name: table.schema[name].dataType != INSTANT)
+
+
 def _folded(runs: tuple[Run, ...], at_once: int) -> tuple[Run, ...]:
     """Join the latest runs for as long as enough of them are about as short as the very last."""
 

@@ -39,4 +39,5 @@ class HourlyFromFeed(IncrementalJob):
 
     def apply(self, load: Load, rows: DataFrame) -> None:
         hours = touched_hours(load, load.append(METERED, rows))
-        remeter(load, hours, load.after.read(METERED, hours), self.settings)
+        readings = load.after.read(METERED, hours)
+        remeter(load, hours, readings, self.settings, load.after.around(METERED, hours))

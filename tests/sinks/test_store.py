@@ -112,3 +112,11 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     (file,) = materialize(spark.range(1, numPartitions=1), "probe").inputFiles()
     assert (shared or spark.sparkContext.getCheckpointDir()).removeprefix("file:") in file
+
+
+def test_a_filter_has_many_ranges_only_where_they_skip_nearly_everything():
+    def ranges(buckets):
+        return Scope(None, lookup="name", buckets=buckets).as_filter(None, "name").count("BETWEEN")
+
+    assert ranges(range(0, 60_000, 20)) == 4
+    assert ranges(range(0, 60_000, 2000)) == 30

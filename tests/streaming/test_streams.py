@@ -5,8 +5,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meterloom.incremental.intake import CuratedReadings
+from meterloom.incremental.metering import touched_hours
 from meterloom.operators.series import Series
 from meterloom.plans.definitions import definition
+from meterloom.plans.metering.hourly import device_hours
 from meterloom.plans.quality.spikes import spikes_in
 from meterloom.sinks import files
 from meterloom.sinks.store import Store
@@ -14,7 +16,7 @@ from meterloom.sources.tables import read_feed, read_table, read_tables
 from meterloom.streaming.alerts import RuleAlerts, SilenceAlerts, SpikeAlerts
 from meterloom.streaming.episodes import FaultRecoveries, ReportingSessions
 from meterloom.streaming.lines import LineQuarantine
-from meterloom.streaming.metering import HourlyFromFeed
+from meterloom.streaming.metering import METERED, HourlyFromFeed
 from meterloom.streaming.paging import OverduePages
 from meterloom.streaming.runner import catch_up
 from meterloom.streaming.status import DeviceStatus, SiteHealth
@@ -59,6 +61,16 @@ def test_hourly_table(spark, awkward_dir, store, deliver):
     assert_same(stored, run_sql(definition("feed_hours"), awkward_dir))
 
 
+def test_selecting_and_metering_hours_share_one_shuffle(spark, store, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = HourlyFromFeed(store).prepare(feed(spark, sample(0), sample(9), sample(HOUR)))
+    with store.load() as load:
+        hours = touched_hours(load, load.append(METERED, rows))
+        metered = device_hours(load.after.read(METERED, hours))
+        assert "Exchange" not in plan_of(metered).partition("SortMergeJoin")[0]
+        assert rows_of(metered, "samples_count", "delivered_units") == [(1, 0.0), (2, 9.0)]
+
+
 def test_silence_alerts(spark, awkward_dir, store, deliver):
     readings, devices = read_tables(spark, awkward_dir, "flat_readings", "devices")
     stored = deliver(SilenceAlerts(store, devices), *scattered(readings, "ts"))
