@@ -36,6 +36,8 @@ RECOVERIES = Table(
     lookup="device_id",
 )
 
+_DEVICE_PERIOD = ("period", "device_id")
+
 
 @dataclass
 class ReportingSessions(IncrementalJob):
@@ -90,10 +92,13 @@ class FaultRecoveries(IncrementalJob):
         faults = load.keep(faults.union(reopened.select(*RECOVERIES.key)).distinct())
 
         ahead = self._periods_of(load, faults, and_step=1)
-        active = load.after.read(ACTIVE_TIMES, ahead).drop("period")
+        active = load.keep(load.after.read(ACTIVE_TIMES, ahead))
+        # Of the following period, only the first active reading can be a fault's recovery.
+        firsts = active.groupBy(*_DEVICE_PERIOD).agg(F.min("ts").alias("ts"))
+        lent = firsts.withColumn("period", shifted("period", -self.limit_s))
         in_time = F.col("recovery.ts") <= shifted("ts", self.limit_s)
         matched = (
-            with_next(faults, active, ["device_id"], "recovery")
+            with_next(faults, active.unionByName(lent), _DEVICE_PERIOD, "recovery")
             .withColumn("recovered_at", F.when(in_time, F.col("recovery.ts")))
             .withColumn("recovery_seconds", seconds_between("ts", "recovered_at"))
         )
@@ -105,4 +110,5 @@ class FaultRecoveries(IncrementalJob):
     def _periods_of(self, load: Load, rows: DataFrame, and_step: int) -> Scope:
         """The rows' own periods on their devices, and those so many steps away."""
         periods = F.explode(F.array("period", shifted("period", and_step * self.limit_s)))
-        return load.scope(rows.select("device_id", periods.alias("period")), "period", "device_id")
+        own = rows.select(*_DEVICE_PERIOD).distinct()
+        return load.scope(own.select("device_id", periods.alias("period")), "period", "device_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from meterloom.incremental.intake import CuratedReadings
 from meterloom.incremental.metering import touched_hours
 from meterloom.operators.series import Series
+from meterloom.operators.slicing import Slicing
 from meterloom.plans.definitions import definition
 from meterloom.plans.metering.hourly import device_hours
 from meterloom.plans.quality.spikes import spikes_in
@@ -158,6 +159,16 @@ def test_faults_and_recoveries_meet_whichever_comes_first(spark, store, deliver)
     ]
 
 
+def test_a_long_timeline_is_matched_by_period_without_passes_to_cut_it(
+    spark, store, tiny_groups, monkeypatch
+):
+    monkeypatch.setattr(Slicing, "assign", lambda *_: pytest.fail("the timeline was cut"))
+    faults = [sample(hour * HOUR - 1, state="FAULT") for hour in range(40)]
+    job = FaultRecoveries(store)
+    job.update(feed(spark, *faults, *(sample(n * HOUR // 2 + 1) for n in range(80))))
+    assert rows_of(job.read(), "recovery_seconds") == [(2.0,)] * 40
+
+
 def test_a_page_opens_while_the_device_is_silent_and_closes_when_it_is_heard(spark, store, deliver):
     def others(*minutes):
         return [sample(minute * 60, device_id="d2") for minute in minutes]
