@@ -4,29 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.instants import day_of
+from meterloom.operators.hot_keys import find_hot_keys, task_count
 from meterloom.operators.keys import attach
 from meterloom.schemas import MEASURES
 from meterloom.sinks.outputs import OutputFolder
-from meterloom.sinks.tables import EVENT_DAY, write_by_event_day
+from meterloom.sinks.tables import EVENT_DAY, write_days
 
 ARCHIVE = "reading_archive"
 
 _DELIVERY = ("reading_id", "ingested_at")
-_FILE_ORDER = ("device_id", "ts", "batch_id", "reading_id")
+_FILE_ORDER = ("device_id", "ts", "batch_id")
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Of rows that differ only in ``reading_id`` and ``ingested_at``, the one with the least id."""
-    content = [name for name in feed.columns if name not in _DELIVERY]
     # Grouping turns a negative zero into zero, so measures are taken from the kept row itself.
-    keys = [F.col(name).alias(f"_{name}") if name in MEASURES else name for name in content]
+    keys = [F.col(name).alias(f"_{name}") if name in MEASURES else name for name in _content(feed)]
     kept = (F.min_by(name, "reading_id").alias(name) for name in (*_DELIVERY, *MEASURES))
     return feed.groupBy(*keys).agg(*kept).select(*feed.columns)
 
 
+def archive_rows(feed: DataFrame) -> DataFrame:
+    """The ``first_deliveries`` with their day, divided into files and sorted, in one shuffle.
+
+    Copies fall into the same range of the file order, so the task that writes them can also drop
+    them. Only floods of copies are thinned out beforehand, as a range can't divide those.
+    """
+    content, tasks = _content(feed), task_count(feed)
+    floods = find_hot_keys(feed, content)
+    if floods is not None:
+        feed = feed.where(~floods.holds_row).union(first_deliveries(feed.where(floods.holds_row)))
+    # The hash lets a crowd of different readings at one place in the order spread over tasks.
+    placed = feed.withColumns({EVENT_DAY: day_of("ts"), "_scatter": F.xxhash64(*content)})
+    order = [EVENT_DAY, *map(F.asc_nulls_last, _FILE_ORDER)]
+    kept = first_deliveries(placed.repartitionByRange(tasks, *order, "_scatter"))
+    return kept.drop("_scatter").sortWithinPartitions(*order, "reading_id")
+
+
 def compact(feed: DataFrame, out: OutputFolder) -> DataFrame:
     """Replace the folder's archive, and return each day's rows that went in and that it holds."""
-    archive = write_by_event_day(first_deliveries(feed), out.table_path(ARCHIVE), "ts", _FILE_ORDER)
+    archive = write_days(archive_rows(feed), out.table_path(ARCHIVE))
     received = feed.groupBy(day_of("ts").alias("day_utc")).agg(F.count("*").alias("rows_in"))
     stored = archive.groupBy(F.col(EVENT_DAY).alias("day_utc")).agg(
         F.count("*").alias("rows_kept"),
@@ -35,3 +52,7 @@ def compact(feed: DataFrame, out: OutputFolder) -> DataFrame:
         F.max("reading_id").alias("last_reading_id"),
     )
     return attach(received, stored, ["day_utc"])
+
+
+def _content(feed: DataFrame) -> list[str]:
+    return [name for name in feed.columns if name not in _DELIVERY]

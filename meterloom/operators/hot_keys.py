@@ -11,7 +11,8 @@ from meterloom.operators.keys import attach
 
 GROUP_ROWS_OPTION = "spark.meterloom.groupRows"
 PARTS_OPTION = "spark.meterloom.partsPerPartition"
-_DEFAULTS = {GROUP_ROWS_OPTION: 100_000, PARTS_OPTION: 4}
+TASK_ROWS_OPTION = "spark.meterloom.taskRows"
+_DEFAULTS = {GROUP_ROWS_OPTION: 100_000, PARTS_OPTION: 4, TASK_ROWS_OPTION: 500_000}
 
 # This bounds the number of hot keys and of their parts, whatever the size of the data.
 _MAX_PARTS = 20_000
@@ -39,6 +40,17 @@ def group_rows(spark: SparkSession) -> int:
     return _option(spark, GROUP_ROWS_OPTION)
 
 
+def task_count(rows: DataFrame) -> int:
+    """Count the rows, and return how many tasks can each hold their share in memory.
+
+    Adaptive execution goes by compressed bytes, and never adds to the shuffle partitions. Smaller
+    tables still get a task per core, as far as that leaves each one ``group_rows``.
+    """
+    spark, count = rows.sparkSession, rows.count()
+    busy_cores = min(spark.sparkContext.defaultParallelism, count // group_rows(spark))
+    return max(1, busy_cores, math.ceil(count / _option(spark, TASK_ROWS_OPTION)))
+
+
 def find_hot_keys(rows: DataFrame, by: Sequence[str]) -> HotKeys | None:
     """Size up the keys, in one job that reads only the key columns; ``None`` if none is hot.
 

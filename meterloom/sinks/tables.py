@@ -35,7 +35,11 @@ def by_event_day(rows: DataFrame, time: str, sort_by: Sequence[str]) -> DataFram
 
 def write_by_event_day(rows: DataFrame, path: str, time: str, sort_by: Sequence[str]) -> DataFrame:
     """Write a folder per UTC day with sorted files, and return the rows as stored."""
-    arranged = by_event_day(rows, time, sort_by)
+    return write_days(by_event_day(rows, time, sort_by), path)
+
+
+def write_days(arranged: DataFrame, path: str) -> DataFrame:
+    """Like ``write_by_event_day``, for rows that have their day and are sorted by it first."""
     writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(EVENT_DAY).parquet(path)
     return _stored(arranged, path)

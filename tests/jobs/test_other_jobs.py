@@ -3,9 +3,11 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from meterloom import cli
 from meterloom.jobs import archive, backfill, ingest
+from meterloom.operators.hot_keys import TASK_ROWS_OPTION
 from meterloom.plans.ingest.drift import member_fill
 from meterloom.sinks.outputs import CURATED, OutputFolder
 from tests.builders import (
@@ -134,6 +136,20 @@ def test_the_archive_keeps_first_deliveries_sorted_by_day(spark, tmp_path):
     assert rows_of(again, "rows_in", "rows_kept") == [(1, 1), (3, 3)]
 
 
+def test_the_archive_takes_one_shuffle_into_tasks_of_bounded_size(spark, set_option):
+    set_option(TASK_ROWS_OPTION, 50)
+    kept = archive.archive_rows(feed(spark, *(sample(n % 200) for n in range(400))))
+    assert plan_of(kept).count("Exchange") == 1
+    assert rows_of(kept, "reading_id") == [(n,) for n in range(200)]
+    assert max(size for _, size in rows_of(kept.groupBy(F.spark_partition_id()).count())) <= 50
+
+
+def test_a_flood_of_copies_is_archived_once(spark, tmp_path, tiny_groups):
+    readings = feed(spark, sample(1), *[sample(0, value=-0.0), sample(0, value=0.0)] * 50)
+    counts = archive.compact(readings, OutputFolder(spark, str(tmp_path)))
+    assert rows_of(counts, "rows_in", "rows_kept", "last_reading_id") == [(101, 2, 1)]
+
+
 def test_the_command_writes_any_query_by_name(spark, awkward_dir, tmp_path, capsys):
     cli.main(["query", awkward_dir, str(tmp_path), "device_last_seen"])
     report = json.loads(capsys.readouterr().out)
