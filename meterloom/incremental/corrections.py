@@ -1,8 +1,9 @@
 """Carries corrections of the registry into stored readings, anomalies, hours and bills.
 
 A device's entry decides which of its readings count and which hours are expected of it, for all
-its history. So the devices whose entries changed are curated and judged again from their batches,
-and only what comes out differently is written.
+its history. So the devices whose commissioning changed are curated and judged again from their
+batches. The rest of an entry bears on silent hours alone, which follow from the stored hours. Only
+what comes out differently is written.
 """
 
 from dataclasses import dataclass
@@ -17,13 +18,15 @@ from meterloom.functions.instants import day_of
 from meterloom.functions.measures import total
 from meterloom.incremental.anomalies import ANOMALIES
 from meterloom.incremental.metering import BILLING, HOURLY, rebill, remeter
-from meterloom.operators.keys import among
-from meterloom.plans.ingest.curation import curate
-from meterloom.plans.quality.anomalies import detect_anomalies
+from meterloom.operators.keys import among, not_among
+from meterloom.plans.ingest.curation import commissioning, curate, first_copies
+from meterloom.plans.quality.anomalies import SILENCE, detect_anomalies, silence_anomalies
+from meterloom.plans.readings import having
 from meterloom.schemas import POSITION, READING_POS, record
 from meterloom.session import side_by_side
 from meterloom.settings import DEFAULTS, Settings
-from meterloom.sinks.store import Store, Table, Version
+from meterloom.sinks.clustering import Scope
+from meterloom.sinks.store import Load, Store, Table, Version
 
 # The registry that the other tables stand under, which is committed together with them.
 APPLIED = Table("applied_registry", schemas.DEVICES, key=("device_id",))
@@ -51,24 +54,38 @@ class CorrectableTables:
         The first call builds them. Repeating a call changes nothing.
         """
         with self.store.load() as load:
-            corrected = load.restate(APPLIED, load.before.read(APPLIED), devices)
-            concerned = self.batches if load.number == 1 else corrected
-            scope = load.scope(concerned.select("device_id"), lookup="device_id")
-            readings = load.keep(self._readings_of(scope.keys, devices))
-
-            def update(table: Table, rows: DataFrame) -> None:
-                load.restate(table, load.before.read(table, scope), rows)
+            applied = load.before.read(APPLIED)
+            corrections = load.restate(APPLIED, applied, devices)
+            if load.number == 1:
+                corrected = redated = _devices_of(load, self.batches)
+                readings = load.keep(curate(self.batches, devices))
+                in_question = (load.before.read(CURATED), readings)
+            else:
+                dates = load.keep(_differing_dates(applied, devices))
+                corrected, redated = _devices_of(load, corrections), _devices_of(load, dates)
+                readings = load.keep(self._readings_of(redated.keys, devices))
+                stored = load.before.read(CURATED, redated)
+                in_question = (_preceding(stored, dates), _preceding(readings, dates))
+
+            def flag() -> None:
+                is_silence = F.col("rule_id") == SILENCE
+                old = load.before.read(ANOMALIES, redated).where(~is_silence)
+                old = old.union(load.before.read(ANOMALIES, corrected).where(is_silence))
+                new = detect_anomalies(readings, devices, self.settings)
+                hours = not_among(load.before.read(HOURLY, corrected), redated.keys, ["device_id"])
+                new = new.unionByName(silence_anomalies(hours, devices, self.settings))
+                load.restate(ANOMALIES, old, new)
 
             def meter_and_bill() -> None:
-                changed = remeter(load, scope, readings, self.settings)
-                earlier = among(load.before.read(HOURLY, scope), changed, HOURLY.key)
+                changed = remeter(load, redated, readings, self.settings)
+                earlier = among(load.before.read(HOURLY, redated), changed, HOURLY.key)
                 rebill(load, earlier.unionByName(changed), self.rate_card)
 
             side_by_side(
                 self.store.spark,
                 meter_and_bill,
-                lambda: update(CURATED, readings),
-                lambda: update(ANOMALIES, detect_anomalies(readings, devices, self.settings)),
+                lambda: load.restate(CURATED, *in_question),
+                flag,
             )
 
     def effect_since(self, load_number: int) -> DataFrame:
@@ -85,8 +102,25 @@ class CorrectableTables:
 
     def _readings_of(self, chosen: DataFrame, devices: DataFrame) -> DataFrame:
         """Another device's batch can be the first copy of an id, so all copies take part."""
-        ids = among(self.batches, chosen, ["device_id"]).select("batch_id").distinct()
-        return among(curate(among(self.batches, ids, ["batch_id"]), devices), chosen, ["device_id"])
+        firsts = first_copies(self.batches.select("batch_id", *POSITION))
+        own = among(self.batches, chosen, ["device_id"])
+        return curate(among(own, firsts, ["batch_id", *POSITION]), devices)
+
+
+def _devices_of(load: Load, rows: DataFrame) -> Scope:
+    return load.scope(rows.select("device_id"), lookup="device_id")
+
+
+def _differing_dates(*registries: DataFrame) -> DataFrame:
+    """The commissioning dates that only one of two registries has."""
+    old, new = (having(commissioning(devices), "commissioned_at") for devices in registries)
+    return old.exceptAll(new).union(new.exceptAll(old))
+
+
+def _preceding(readings: DataFrame, dates: DataFrame) -> DataFrame:
+    """The readings before one of their device's dates. The others count under either registry."""
+    is_before = (F.col("device_id") == F.col("dated")) & (F.col("ts") < F.col("commissioned_at"))
+    return readings.join(dates.withColumnRenamed("device_id", "dated"), is_before, "left_semi")
 
 
 def _figures(version: Version) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterloom import cli, schemas
-from meterloom.incremental.anomalies import HOUR_COUNTS, AnomaliesFromBatches
+from meterloom.incremental.anomalies import ANOMALIES, HOUR_COUNTS, AnomaliesFromBatches
 from meterloom.incremental.corrections import CURATED, CorrectableTables
 from meterloom.incremental.intake import ADMITTED, READINGS
 from meterloom.incremental.ledger import LEDGER, FileIngest
@@ -245,3 +245,27 @@ def test_a_corrected_date_restates_its_device_alone_even_after_a_stop(spark, sto
     assert rows_of(tables.effect_since(2)) == [("s1", at(0).date(), 4, 4, 0, 0, 14, 14, 7, 7)]
     tables.restate(registry(spark, device("d2")))
     assert rows_of(tables.effect_since(2)) == [("s1", at(0).date(), 4, 6, 0, 0, 14, 24, 7, 12)]
+
+
+def test_a_correction_that_keeps_the_date_restates_silences_without_curating(
+    spark, store, monkeypatch
+):
+    def noting(tables, chosen, devices):
+        curated_again.extend(rows_of(chosen))
+        return readings_of(tables, chosen, devices)
+
+    curated_again, readings_of = [], CorrectableTables._readings_of
+    readings = [reading(0, state="FAULT"), reading(2 * HOUR)]
+    sent = batches(spark, *(upload(name, readings, device_id=name) for name in "abc"))
+    tables = CorrectableTables(store, sent, prices(spark))
+    tables.restate(registry(spark, *map(device, "abc")))
+    monkeypatch.setattr(CorrectableTables, "_readings_of", noting)
+    moved, slowed = device("a", site_id="s2"), device("b", expected_interval_s=900)
+    tables.restate(registry(spark, moved, slowed, device("c", commissioned_at=at(1))))
+    assert curated_again == [("c",)]
+    assert rows_of(store.current().read(ANOMALIES), "device_id", "rule_id", "site_id") == [
+        ("a", "R2", "s1"),
+        ("a", "R4", "s2"),
+        ("b", "R2", "s1"),
+        ("c", "R4", "s1"),
+    ]
