@@ -34,6 +34,9 @@ RECENT_HOURS = Table(
     lookup="device_id",
 )
 
+# The columns that the rules use.
+_JUDGED = ("batch_id", "device_id", "site_id", schemas.READING_POS, "ts", "value", "state")
+
 
 @dataclass
 class AnomaliesFromBatches(IncrementalJob):
@@ -72,7 +75,9 @@ class AnomaliesFromBatches(IncrementalJob):
 
         stored = load.before.read(ANOMALIES, replace(needed, keys=touched.keys))
         old = in_question(stored.where(F.col("rule_id") != SILENCE), "earlier_readings")
-        judged = reading_anomalies(live_readings(load.after, needed), self.settings)
+        # The rules make several passes, each of which would repeat the joins that pick readings.
+        readings = load.keep(live_readings(load.after, needed).select(*_JUDGED))
+        judged = reading_anomalies(readings, self.settings)
         side_by_side(
             self.store.spark,
             lambda: load.restate(ANOMALIES, old, in_question(judged, "readings")),

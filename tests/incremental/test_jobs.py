@@ -12,6 +12,7 @@ from meterloom.incremental.intake import ADMITTED, READINGS
 from meterloom.incremental.ledger import LEDGER, FileIngest
 from meterloom.incremental.metering import HOURLY, BillingFromBatches, HourlyFromBatches
 from meterloom.incremental.registry import Registry
+from meterloom.operators import slicing
 from meterloom.plans.definitions import definition
 from meterloom.plans.fleet.registry import history
 from meterloom.plans.ingest.curation import first_copies, ingest_funnel, screen
@@ -52,6 +53,26 @@ def feed_out_of_order(spark, awkward_dir):
     return feed
 
 
+@pytest.fixture
+def sizing_plans(monkeypatch):
+    """The plans by which ordered windows look for hot keys, down to the first cached table."""
+    plans, find = [], slicing.find_hot_keys
+
+    def explained(rows, by):
+        plans.append(plan_of(rows).partition("InMemoryTableScan")[0])
+        return find(rows, by)
+
+    monkeypatch.setattr(slicing, "find_hot_keys", explained)
+    return plans
+
+
+def test_the_rules_do_not_pick_their_readings_anew_for_each_pass(spark, store, sizing_plans):
+    job = AnomaliesFromBatches(store, registry(spark))
+    job.update(batches(spark, upload("b1", [reading(0, state="FAULT")])))
+    assert ["Join" in plan for plan in sizing_plans] == [False]
+    assert rows_of(job.read(), "rule_id", "site_id", "batch_id") == [("R2", "s1", "b1")]
+
+
 def test_billing_and_its_hours(spark, awkward_dir, store, devices, feed_out_of_order):
     rate_card = read_table(spark, awkward_dir, "rate_card")
     job = feed_out_of_order(BillingFromBatches(store, devices, rate_card))
