@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from meterloom import schemas
-from meterloom.incremental.intake import live_readings, take_in
+from meterloom.incremental.intake import READINGS, live_readings, take_in
 from meterloom.incremental.job import IncrementalJob
 from meterloom.operators.keys import among
 from meterloom.plans.metering.billing import bill
@@ -84,7 +84,13 @@ class BillingFromBatches(IncrementalJob):
 
     def apply(self, load: Load, rows: DataFrame) -> None:
         hours = touched_hours(load, take_in(load, rows, self.devices).reading_changes())
-        changed = remeter(load, hours, live_readings(load.after, hours), self.settings)
+        changed = _remeter_stored(load, hours, self.settings)
 
         # A new first reading can move an hour to another site or type, so both lines are redone.
         rebill(load, load.before.read(HOURLY, hours).unionByName(changed), self.rate_card)
+
+
+def _remeter_stored(load: Load, hours: Scope, settings: Settings) -> DataFrame:
+    """``remeter`` from the store's live readings, which are picked out only once."""
+    readings = live_readings(load.after, hours)
+    return remeter(load, hours, readings, settings, load.after.around(READINGS, hours))

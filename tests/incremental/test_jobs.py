@@ -290,3 +290,10 @@ def test_a_correction_that_keeps_the_date_restates_silences_without_curating(
         ("b", "R2", "s1"),
         ("c", "R4", "s1"),
     ]
+
+
+def test_billing_sizes_up_its_hours_without_joining_readings(spark, store, sizing_plans):
+    job = BillingFromBatches(store, registry(spark), prices(spark))
+    job.update(batches(spark, upload("b1", [reading(0), reading(10)])))
+    assert ["Join" in plan for plan in sizing_plans] == [False]
+    assert rows_of(job.read(), "amount") == [(5.0,)]
