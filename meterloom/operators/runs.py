@@ -14,9 +14,8 @@ def with_run_numbers(series: Series, column: str, name: str) -> DataFrame:
     """
     changed = ~F.col(column).eqNullSafe(F.col(f"previous_{column}"))
     opens_run = F.col("previous_ts").isNull() | changed
-    numbered = series.with_neighbours(previous=["ts", column], following=["ts"]).with_running(
-        **{name: Running(SUM, opens_run.cast("long"))}
-    )
+    paired = series.in_bounded_tasks().with_neighbours(previous=["ts", column], following=["ts"])
+    numbered = paired.with_running(**{name: Running(SUM, opens_run.cast("long"))})
     return numbered.rows.withColumn("opens_run", opens_run)
 
 

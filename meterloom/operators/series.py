@@ -14,6 +14,7 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from meterloom.operators.hot_keys import task_count
 from meterloom.operators.keys import attach
 from meterloom.operators.slicing import MARGIN, SLICE, Slicing, plan_slices
 
@@ -63,6 +64,8 @@ class Series:
     _order: tuple[str, ...]
     _reach: int
     _slicing: Slicing | None
+    _sized_by: DataFrame
+    _tasks: int | None = None
 
     @classmethod
     def of(
@@ -85,10 +88,15 @@ class Series:
                 It needs the key columns and about as many rows per key, or more. It affects
                 the balance of tasks only, never the result.
         """
-        slicing = plan_slices(rows, by, order, reach, rows if sized_by is None else sized_by)
+        sized_by = rows if sized_by is None else sized_by
+        slicing = plan_slices(rows, by, order, reach, sized_by)
         if slicing is not None:
             rows = slicing.assign(rows)
-        return cls(rows, tuple(by), tuple(order), reach, slicing)
+        return cls(rows, tuple(by), tuple(order), reach, slicing, sized_by)
+
+    def in_bounded_tasks(self) -> "Series":
+        """Count the rows, so that frames of fixed length get more tasks rather than larger ones."""
+        return replace(self, _tasks=task_count(self._sized_by))
 
     @property
     def rows(self) -> DataFrame:
@@ -119,7 +127,7 @@ class Series:
         if max(before, after) > self._reach:
             raise ValueError(f"the series was cut for a reach of {self._reach} rows")
         if self._slicing is None:
-            return replace(self, _rows=add_columns(self._rows))
+            return replace(self, _rows=add_columns(self._dealt(self._rows)))
         # A row in a margin goes to its own slice and, if that looks its way, to the one beyond.
         margin = F.col(MARGIN)
         wanted = margin.isin([side for side, rows in ((1, before), (-1, after)) if rows])
@@ -127,7 +135,8 @@ class Series:
         padded = self._rows.withColumn(_LENT, F.explode(steps)).withColumn(
             SLICE, F.col(SLICE) + F.col(_LENT)
         )
-        return replace(self, _rows=add_columns(padded).where(F.col(_LENT) == 0).drop(_LENT))
+        extended = add_columns(self._dealt(padded))
+        return replace(self, _rows=extended.where(F.col(_LENT) == 0).drop(_LENT))
 
     def with_running(self, **aggregates: Running) -> "Series":
         """Add a column for each running aggregate, under a name that the rows don't have."""
@@ -148,9 +157,14 @@ class Series:
         whole = attach(local, carried, [*self._by, SLICE], "left").withColumns(combined)
         return replace(self, _rows=whole.drop(*map(_carry, aggregates)))
 
+    def _slice_key(self) -> tuple[str, ...]:
+        return self._by if self._slicing is None else (SLICE, *self._by)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows if self._tasks is None else rows.repartition(self._tasks, *self._slice_key())
+
     def _partition(self, *within: str) -> WindowSpec:
-        slice_number = [] if self._slicing is None else [SLICE]
-        return Window.partitionBy(*slice_number, *self._by, *within)
+        return Window.partitionBy(*self._slice_key(), *within)
 
     def _reversed_window(self) -> WindowSpec:
         return self._partition().orderBy(*map(F.desc_nulls_first, self._order))
