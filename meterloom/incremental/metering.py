@@ -67,7 +67,7 @@ class HourlyFromBatches(IncrementalJob):
 
     def apply(self, load: Load, rows: DataFrame) -> None:
         hours = touched_hours(load, take_in(load, rows, self.devices).reading_changes())
-        remeter(load, hours, live_readings(load.after, hours), self.settings)
+        _remeter_stored(load, hours, self.settings)
 
 
 @dataclass

@@ -297,3 +297,10 @@ def test_billing_sizes_up_its_hours_without_joining_readings(spark, store, sizin
     job.update(batches(spark, upload("b1", [reading(0), reading(10)])))
     assert ["Join" in plan for plan in sizing_plans] == [False]
     assert rows_of(job.read(), "amount") == [(5.0,)]
+
+
+def test_the_hourly_table_sizes_up_its_hours_without_joining_readings(spark, store, sizing_plans):
+    job = HourlyFromBatches(store, registry(spark))
+    job.update(batches(spark, upload("b1", [reading(0), reading(10)])))
+    assert ["Join" in plan for plan in sizing_plans] == [False]
+    assert rows_of(job.read(), "delivered_units") == [(10.0,)]
