@@ -9,16 +9,17 @@ import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterloom import schemas
 from meterloom.jobs.ingest import QUARANTINE
 from meterloom.plans.ingest import drift, validation
-from meterloom.plans.ingest.curation import first_copies, kept_readings, screen
+from meterloom.plans.ingest.curation import cached_screen, first_copies, kept_readings
 from meterloom.plans.metering.billing import bill, restatements
-from meterloom.plans.metering.hourly import PAIRED, hours_of_pairs
+from meterloom.plans.metering.hourly import PAIRED, hours_of_pairs, split_aside
 from meterloom.plans.quality.anomalies import reading_anomalies, silence_anomalies
-from meterloom.plans.quality.spikes import with_baseline
+from meterloom.plans.quality.spikes import is_spike, with_baseline
 from meterloom.plans.quality.summary import RunSummary, count_anomalies, count_ingest
 from meterloom.session import side_by_side
 from meterloom.settings import DEFAULTS, Settings
@@ -33,6 +34,8 @@ _STATUS_FILE = "_run_status"
 _WRITING, _FINISHED = "writing", "finished"
 # The columns that the rules and metering use.
 _JUDGED = ("batch_id", "device_id", "site_id", "device_type", schemas.READING_POS, "value", *PAIRED)
+# What the anomaly table needs of a reading that spikes.
+_SPIKE = ("device_id", "site_id", "ts", "batch_id", schemas.READING_POS, "value", "mu", "sigma")
 
 _log = logging.getLogger(__name__)
 
@@ -58,7 +61,7 @@ def run(
     """
     job = _Run(spark, data_dir, out_dir, settings, on_written)
     batches, devices, rate_card = job.read(lambda uploads: uploads.batches(schema))
-    with cached(screen(first_copies(batches), devices)) as screened:
+    with cached_screen(first_copies(batches), devices) as screened:
         return job.write(screened, devices, rate_card)
 
 
@@ -74,7 +77,7 @@ def run_lossless(
     lines, devices, rate_card = job.read(UploadFiles.lines)
     with (
         cached(validation.judge_lines(lines)) as judged,
-        cached(screen(first_copies(drift.batches_with_extras(judged)), devices)) as screened,
+        cached_screen(first_copies(drift.batches_with_extras(judged)), devices) as screened,
     ):
         members, rejected = drift.undeclared_members(screened), validation.rejected_lines(judged)
         return job.write(screened, devices, rate_card, members, rejected)
@@ -131,12 +134,12 @@ class _Run:
         members: Sequence[drift.Member] = (),
         rejected: DataFrame | None = None,
     ) -> RunSummary:
-        """Write all outputs. The spike rule and metering share one shuffle of the readings."""
+        """Write all outputs. The spike rule and metering share one pass over the readings."""
         spark, settings, readings = self._spark, self._settings, kept_readings(screened)
         ingest, traced = side_by_side(
             spark,
             lambda: count_ingest(screened),
-            lambda: with_baseline(readings.select(*_JUDGED), settings, previous=PAIRED),
+            lambda: with_baseline(readings.select(*_JUDGED), settings, PAIRED, bounded_tasks=True),
         )
         _log.info("read %d files: %s", len(self._uploads.names), ingest)
         self._set_status(_WRITING)
@@ -157,7 +160,7 @@ class _Run:
         self, readings: DataFrame, traced: DataFrame, devices: DataFrame, rate_card: DataFrame
     ) -> dict[str, int]:
         def flag() -> dict[str, int]:
-            anomalies = reading_anomalies(readings, self._settings, traced)
+            anomalies = reading_anomalies(readings, self._settings, spiking)
             silences = silence_anomalies(hourly, devices, self._settings)
             return count_anomalies(self._publish(outputs.ANOMALIES, anomalies.union(silences)))
 
@@ -165,7 +168,9 @@ class _Run:
             self._publish(outputs.HOURLY, hourly)
             self._publish(outputs.BILLING, bill(hourly, rate_card))
 
-        with cached(traced), cached(hours_of_pairs(traced, self._settings)) as hourly:
+        spike = F.when(is_spike(self._settings), F.struct(*_SPIKE))
+        with cached(hours_of_pairs(traced, self._settings, aside=spike)) as metered:
+            hourly, spiking = split_aside(metered)
             return side_by_side(self._spark, flag, meter)[0]
 
     def _publish(self, table: OutputTable, rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.plans.ingest import drift, validation
-from meterloom.plans.ingest.curation import first_copies, kept_readings, screen
+from meterloom.plans.ingest.curation import cached_screen, first_copies, kept_readings
 from meterloom.plans.quality.summary import count_ingest
 from meterloom.schemas import POSITION
 from meterloom.session import side_by_side
@@ -35,7 +35,7 @@ class SortedLines:
 
 def write_curated(batches: DataFrame, devices: DataFrame, out: OutputFolder) -> dict[str, int]:
     """Write the curated readings; write and return the counts of what was kept and dropped."""
-    with cached(screen(first_copies(batches), devices)) as screened:
+    with cached_screen(first_copies(batches), devices) as screened:
         report = count_ingest(screened)
         out.write(CURATED, kept_readings(screened))
     out.write_report(CURATION_REPORT, report)
@@ -79,6 +79,6 @@ def write_evolving(lines: DataFrame, devices: DataFrame, out: OutputFolder) -> D
     """
     with cached(validation.judge_lines(lines)) as judged:
         write_table(validation.rejected_lines(judged), out.table_path(QUARANTINE))
-        with cached(screen(first_copies(drift.batches_with_extras(judged)), devices)) as screened:
+        with cached_screen(first_copies(drift.batches_with_extras(judged)), devices) as screened:
             members = drift.undeclared_members(screened)
             return out.write(CURATED, drift.widen(kept_readings(screened), members))

@@ -43,12 +43,12 @@ def with_preceding_moments(
     lagged = {f"previous_{name}": F.lag(name).over(window) for name in previous}
 
     def add_moments(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("_value", value).withColumns(summary).withColumns(earlier | lagged)
+        rows = rows.withColumns(summary).withColumns(earlier | lagged)
         for length in lengths:
             rows = rows.select("*", computed_once(**_pooled(length // block, length)))
         return rows.drop("_value", *summary, *earlier)
 
-    return series.with_context(add_moments, before=max(lengths)).rows
+    return series.with_column("_value", value).with_context(add_moments, before=max(lengths)).rows
 
 
 def _pooled(blocks: int, length: int) -> dict[str, Column]:

@@ -96,7 +96,9 @@ class Series:
 
     def in_bounded_tasks(self) -> "Series":
         """Count the rows, so that frames of fixed length get more tasks rather than larger ones."""
-        return replace(self, _tasks=task_count(self._sized_by))
+        tasks = task_count(self._sized_by)
+        # Asking for a single partition would keep all later steps in that one task too.
+        return replace(self, _tasks=tasks if tasks > 1 else None)
 
     @property
     def rows(self) -> DataFrame:
@@ -107,6 +109,10 @@ class Series:
         """The ordered window over a slice, or over its parts that agree in ``within``."""
         return self._partition(*within).orderBy(*map(F.asc_nulls_last, self._order))
 
+    def with_column(self, name: str, value: Column) -> "Series":
+        """Add a column that depends on the row alone."""
+        return replace(self, _rows=self._rows.withColumn(name, value))
+
     def with_neighbours(
         self, previous: Sequence[str] = (), following: Sequence[str] = ()
     ) -> "Series":

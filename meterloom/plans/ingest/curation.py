@@ -1,14 +1,18 @@
 """Turns retried, nested batches into the wide table of readings."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from meterloom.functions.instants import parse_instant
 from meterloom.functions.measures import nan_to_null, total
 from meterloom.operators.keys import attach, first_per_key
 from meterloom.plans.readings import having
-from meterloom.schemas import MEASURES, POSITION, READING_POS
-from meterloom.sinks.scratch import materialize
+from meterloom.schemas import INSTANT, MEASURES, POSITION, READING_POS
+from meterloom.sinks.scratch import cached, materialize
 
 
 def curate(batches: DataFrame, devices: DataFrame) -> DataFrame:
@@ -50,24 +54,25 @@ def screen(batches: DataFrame, devices: DataFrame) -> DataFrame:
     A batch without readings leaves one row with a null ``reading_pos``, so that this one table
     yields both ``kept_readings`` and the counts of ``ingest_funnel``.
     """
-    envelope = [name for name in batches.columns if name != "readings"]
-    members = batches.schema["readings"].dataType.elementType.names
-    return (
-        attach(batches, commissioning(devices), ["device_id"], "left")
-        .select(
-            *envelope,
-            "commissioned_at",
-            F.array_size("readings").alias("reading_count"),
-            F.posexplode_outer("readings").alias(READING_POS, "reading"),
-        )
-        .select(
-            *envelope,
-            *(_typed(F.col("reading")[name], name).alias(name) for name in members),
-            READING_POS,
-            "reading_count",
-            "commissioned_at",
-        )
+    return _unnested(_with_commissioning(batches, devices))
+
+
+@contextmanager
+def cached_screen(batches: DataFrame, devices: DataFrame) -> Iterator[DataFrame]:
+    """The rows of ``screen``, cheap to read many times for the length of a block.
+
+    The cache holds whole batches with their times parsed, as unnesting them again costs far less
+    than storing the envelope with every reading. It is ordered by device and time within each
+    partition, so that later sorts only merge long runs.
+    """
+    timed = F.transform("readings", lambda one: one.withField("ts", parse_instant(one.ts, "ts")))
+    ordered = (
+        _with_commissioning(batches, devices)
+        .withColumn("readings", timed)
+        .sortWithinPartitions("device_id", F.get("readings", 0).ts)
     )
+    with cached(ordered, nested=True):
+        yield _unnested(ordered)
 
 
 def kept_readings(screened: DataFrame) -> DataFrame:
@@ -110,7 +115,29 @@ def _is_kept() -> Column:
     return F.col(READING_POS).isNotNull() & ~is_premature()
 
 
-def _typed(member: Column, name: str) -> Column:
-    if name == "ts":
-        return parse_instant(member, "ts")
-    return nan_to_null(member) if name in MEASURES else member
+def _with_commissioning(batches: DataFrame, devices: DataFrame) -> DataFrame:
+    return attach(batches, commissioning(devices), ["device_id"], "left")
+
+
+def _unnested(batches: DataFrame) -> DataFrame:
+    envelope = [name for name in batches.columns if name not in ("readings", "commissioned_at")]
+    members = batches.schema["readings"].dataType.elementType
+    return batches.select(
+        *envelope,
+        "commissioned_at",
+        F.array_size("readings").alias("reading_count"),
+        F.posexplode_outer("readings").alias(READING_POS, "reading"),
+    ).select(
+        *envelope,
+        *(_typed(member).alias(member.name) for member in members),
+        READING_POS,
+        "reading_count",
+        "commissioned_at",
+    )
+
+
+def _typed(member: StructField) -> Column:
+    value = F.col("reading")[member.name]
+    if member.name == "ts" and member.dataType != INSTANT:
+        return parse_instant(value, "ts")
+    return nan_to_null(value) if member.name in MEASURES else value

@@ -1,5 +1,7 @@
 """Statistics, delivered units and active time per device and UTC hour."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,13 +10,29 @@ from meterloom.functions.instants import MICROS, hour_of, micros_between, whole_
 from meterloom.functions.measures import nan_to_null, total
 from meterloom.operators.hot_keys import find_hot_keys
 from meterloom.plans.ingest.curation import curate, curate_once
-from meterloom.plans.readings import hour_series, placed
+from meterloom.plans.readings import hour_series
 from meterloom.settings import DEFAULTS, Settings
 from meterloom.sources.tables import no_rows
 
 # What metering needs to know of the reading before.
 PAIRED = ("ts", "rate", "state")
 
+_HOUR = ("hour_utc", "device_id")
+_LABELS = ("site_id", "device_type")
+_ASIDE = "_aside"
+# The tallies of an hour, each with the aggregate that both makes it and combines its parts.
+_TALLIES = {
+    "samples_count": total,
+    "value_count": F.sum,
+    "value_sum": F.sum,
+    "value_min": F.min,
+    "value_max": F.max,
+    "rate_count": F.sum,
+    "integral": F.sum,
+    "active_micros": total,
+    "opens_hour": F.max,
+}
+
 
 def device_hours(
     readings: DataFrame, settings: Settings = DEFAULTS, sized_by: DataFrame | None = None
@@ -28,7 +46,8 @@ def device_hours(
     type are those of the hour's first reading. ``sized_by`` is as for ``Series.of``.
     """
     measured = readings.withColumns({name: nan_to_null(name) for name in ("value", "rate")})
-    return _metered(hour_series(measured, sized_by).with_neighbours(previous=PAIRED).rows, settings)
+    paired = hour_series(measured, sized_by).with_neighbours(previous=PAIRED).rows
+    return _metered(_tallied(paired, settings))
 
 
 def hours_of_batches(
@@ -46,12 +65,32 @@ def hours_of_batches(
     return device_hours(curate(batches.drop("ingested_at"), devices), settings, nothing_hot)
 
 
-def hours_of_pairs(paired: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """``device_hours`` for curated readings that carry ``PAIRED`` of their device's one before."""
+def hours_of_pairs(
+    paired: DataFrame, settings: Settings = DEFAULTS, aside: Column | None = None
+) -> DataFrame:
+    """``device_hours`` for curated readings that carry ``PAIRED`` of their device's one before.
+
+    ``aside`` is a struct that is null for most readings. The same pass then adds a row for each
+    of its distinct values in a device's hour, and ``split_aside`` tells those from the hours.
+    """
     hour = hour_of("ts")
     within_hour = F.when(F.col("previous_ts") >= hour, F.col("previous_ts"))
-    by_hour = placed(paired).withColumns({"hour_utc": hour, "previous_ts": within_hour})
-    return _metered(by_hour, settings)
+    by_hour = paired.withColumns({"hour_utc": hour, "previous_ts": within_hour})
+    by, wanted = _HOUR, F.col("hour_utc").isNotNull() & F.col("device_id").isNotNull()
+    if aside is not None:
+        # Such a reading counts for its hour, if it has one, and for a group of its own.
+        groups = F.when(aside.isNotNull(), F.array(F.lit(None), aside))
+        by_hour = by_hour.withColumn(_ASIDE, F.explode_outer(groups))
+        by, wanted = (*by, _ASIDE), wanted | F.col(_ASIDE).isNotNull()
+    # With text among the aggregates rather than the keys, Spark would sort all readings again.
+    parts = _tallied(by_hour.where(wanted), settings).groupBy(*by, *_LABELS).agg(*_added_up())
+    return _metered(parts, by)
+
+
+def split_aside(metered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The hours among the rows of ``hours_of_pairs``, and the fields of what it set aside."""
+    is_hour = F.col(_ASIDE).isNull()
+    return metered.where(is_hour).drop(_ASIDE), metered.where(~is_hour).select(f"{_ASIDE}.*")
 
 
 def trapezoid(start_rate: Column | str, end_rate: Column | str, seconds: Column) -> Column:
@@ -60,27 +99,42 @@ def trapezoid(start_rate: Column | str, end_rate: Column | str, seconds: Column)
     return (start + end) / 2 * seconds
 
 
-def _metered(paired: DataFrame, settings: Settings) -> DataFrame:
-    opens_hour = F.col("previous_ts").isNull()
+def _tallied(paired: DataFrame, settings: Settings) -> DataFrame:
+    """Add what each reading contributes to the tallies of its hour."""
     if settings.whole_seconds:
         micros = whole_seconds_between("previous_ts", "ts") * MICROS
     else:
         micros = micros_between("previous_ts", "ts")
-    samples = F.count("*")
-    integral = nan_to_null(F.sum(trapezoid("previous_rate", "rate", micros / MICROS)))
-    units = F.when(samples == 1, 0.0).when(F.count("rate") == samples, integral)
-    active_micros = total(F.when(settings.is_active("previous_state"), micros))
+    return paired.withColumns(
+        {
+            "samples_count": F.lit(1),
+            "value_count": F.col("value").isNotNull().cast("int"),
+            **dict.fromkeys(("value_sum", "value_min", "value_max"), F.col("value")),
+            "rate_count": F.col("rate").isNotNull().cast("int"),
+            "integral": trapezoid("previous_rate", "rate", micros / MICROS),
+            "active_micros": F.when(settings.is_active("previous_state"), micros),
+            "opens_hour": F.col("previous_ts").isNull(),
+        }
+    )
+
+
+def _added_up() -> list[Column]:
+    return [aggregate(name).alias(name) for name, aggregate in _TALLIES.items()]
+
+
+def _metered(tallies: DataFrame, by: Sequence[str] = _HOUR) -> DataFrame:
+    labels = (F.max(F.when(F.col("opens_hour"), F.col(name))).alias(name) for name in _LABELS)
+    samples = F.col("samples_count")
+    units = F.when(samples == 1, 0.0).when(F.col("rate_count") == samples, nan_to_null("integral"))
     return (
-        paired.groupBy("hour_utc", "device_id")
-        .agg(
-            F.max(F.when(opens_hour, F.col("site_id"))).alias("site_id"),
-            F.max(F.when(opens_hour, F.col("device_type"))).alias("device_type"),
-            samples.alias("samples_count"),
-            F.avg("value").alias("value_avg"),
-            F.min("value").alias("value_min"),
-            F.max("value").alias("value_max"),
-            units.alias("delivered_units"),
-            F.bround(active_micros / MICROS).cast("long").alias("active_seconds"),
+        tallies.groupBy(*by)
+        .agg(*labels, *_added_up())
+        .withColumns(
+            {
+                "value_avg": F.try_divide("value_sum", "value_count"),
+                "delivered_units": units,
+                "active_seconds": F.bround(F.col("active_micros") / MICROS).cast("long"),
+            }
         )
-        .select(*schemas.HOURLY.names)
+        .select(*dict.fromkeys([*schemas.HOURLY.names, *by]))
     )

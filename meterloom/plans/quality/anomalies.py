@@ -39,6 +39,7 @@ def reading_anomalies(
     """The anomalies of R1 to R3. Of hits at one instant the first by batch and position stays.
 
     ``baselined`` is what ``with_baseline`` makes of the readings, if the caller has it already.
+    It needs to hold only the readings that spike.
     """
     if baselined is None:
         baselined = with_baseline(readings, settings)

@@ -9,7 +9,6 @@ from meterloom.plans.ingest import curation
 from meterloom.plans.quality import anomalies, reports, silence, spikes, summary
 from meterloom.session import side_by_side
 from meterloom.sinks.outputs import ANOMALIES, SUMMARY, OutputFolder
-from meterloom.sinks.scratch import cached
 from meterloom.sources.tables import read_feed, read_tables
 
 _WHERE_AND_WHEN = ("device_id", "site_id", "ts", "batch_id")
@@ -26,7 +25,7 @@ def dq_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the run summary as JSON, and return its counters as one row."""
     started = time.monotonic()
     batches, devices = read_tables(spark, tables_dir, "raw_batches", "devices")
-    with cached(curation.screen(curation.first_copies(batches), devices)) as screened:
+    with curation.cached_screen(curation.first_copies(batches), devices) as screened:
         readings = curation.kept_readings(screened)
         counts = side_by_side(
             spark,

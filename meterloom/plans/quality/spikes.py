@@ -13,15 +13,20 @@ from meterloom.settings import DEFAULTS, Settings
 
 
 def with_baseline(
-    readings: DataFrame, settings: Settings = DEFAULTS, previous: Sequence[str] = ()
+    readings: DataFrame,
+    settings: Settings = DEFAULTS,
+    previous: Sequence[str] = (),
+    bounded_tasks: bool = False,
 ) -> DataFrame:
     """Add ``history_values``, ``mu`` and ``sigma`` to the readings that have a device.
 
     The history is a fixed number of readings, however old and whether or not they are anomalous.
     ``mu`` and the population deviation ``sigma`` are null unless all of them have a finite value.
     The same pass adds ``previous_<name>`` for the columns named in ``previous``.
+    ``bounded_tasks`` asks for ``Series.in_bounded_tasks``, which counts the readings first.
     """
-    return _baselined(device_series(readings, settings.spike_history), settings, previous)
+    series = device_series(readings, settings.spike_history)
+    return _baselined(series.in_bounded_tasks() if bounded_tasks else series, settings, previous)
 
 
 def spikes(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -36,10 +41,15 @@ def spikes_in(series: Series, settings: Settings = DEFAULTS) -> DataFrame:
 
 def spikes_among(baselined: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The readings that spike against the baseline they carry. A flat history judges nothing."""
-    spiking = baselined.where(_is_spike("mu", "sigma", settings.spike_sigmas))
+    spiking = baselined.where(is_spike(settings))
     return spiking.withColumn("z_score", F.try_divide(F.col("value") - F.col("mu"), "sigma"))
 
 
+def is_spike(settings: Settings = DEFAULTS) -> Column:
+    """Whether a reading spikes against the baseline it carries."""
+    return _is_spike("mu", "sigma", settings.spike_sigmas)
+
+
 def threshold_sweep(
     readings: DataFrame,
     histories: Sequence[int] = (15, 30, 60),

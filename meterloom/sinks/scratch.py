@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,12 @@ from meterloom.session import session_option
 from meterloom.sinks.tables import write_table
 
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_FOR_NESTED_ROWS = {
+    # Spark fills a buffer by its count of rows, however long their lists are.
+    "spark.sql.inMemoryColumnarStorage.batchSize": 200,
+    # Each task that reads a partition gets many times its rows by unnesting them.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -31,10 +37,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in memory or on disk for the length of a block; lost parts are recomputed."""
+def cached(rows: DataFrame, nested: bool = False) -> Iterator[DataFrame]:
+    """Keep rows in memory or on disk for the length of a block; lost parts are recomputed.
+
+    ``nested`` rows, which each hold a list of records, get smaller buffers and partitions.
+    """
     # Otherwise Spark keeps every shuffle partition of a cached plan, however few its rows.
-    with session_option(rows.sparkSession, _COALESCE_CACHED, True):
+    options = {_COALESCE_CACHED: True, **(_FOR_NESTED_ROWS if nested else {})}
+    with ExitStack() as changed:
+        for name, value in options.items():
+            changed.enter_context(session_option(rows.sparkSession, name, value))
         rows.persist()
     try:
         yield rows

@@ -8,12 +8,15 @@ from pyspark.errors import PySparkException
 from meterloom import cli, schemas
 from meterloom.jobs import full_run
 from meterloom.jobs.controls import control_counts
+from meterloom.plans.ingest.curation import curate
+from meterloom.plans.metering.hourly import device_hours
+from meterloom.plans.quality.anomalies import detect_anomalies
 from meterloom.plans.quality.summary import written_counters
 from meterloom.schemas import TEXT, record
 from meterloom.session import session_option
 from meterloom.sinks import outputs
 from meterloom.sinks.outputs import OutputFolder
-from tests.builders import HOUR, at, reading, upload, write_data_folder
+from tests.builders import HOUR, at, batches, reading, registry, upload, write_data_folder
 from tests.compare import plan_of, rows_of
 
 FIRST = upload("b1", [reading(-1), reading(0), reading(10, value=1001.0)])
@@ -156,3 +159,46 @@ def test_the_spike_rule_and_metering_share_one_exchange(spark, tmp_path, out, mo
         full_run.run(spark, write_data_folder(tmp_path, EARLY), out.path)
     assert exchanges["dq_anomalies"] == exchanges["hourly_billing"]
     assert len(exchanges["dq_anomalies"]) == 1
+
+
+def steady(seconds):
+    return [reading(second, value=50.0 + second % 2) for second in seconds]
+
+
+@pytest.mark.parametrize("run", [full_run.run, full_run.run_lossless])
+def test_a_run_caches_no_row_per_reading(spark, tmp_path, out, monkeypatch, run):
+    frame = type(spark.range(0))
+    cached_rows, unpersist = [], frame.unpersist
+
+    def counted(rows):
+        cached_rows.append(rows.count())
+        return unpersist(rows)
+
+    monkeypatch.setattr(frame, "unpersist", counted)
+    sent = [upload("b1", steady(range(100))), upload("b2", [reading(100, value=900.0)])]
+    summary = run(spark, write_data_folder(tmp_path, {"00.ndjson": sent}), out.path)
+    assert (summary.ingest["readings_kept"], summary.anomalies_by_rule["R3"]) == (101, 1)
+    # Two batches; one hour and one spike.
+    assert set(cached_rows) == {2}
+
+
+def test_spikes_are_metered_once_and_flagged_even_without_a_time(spark, tmp_path, out, either_way):
+    moved = [reading(40, value=900.0), *steady(range(41, 80))]
+    sent = [
+        upload("b3", [*steady(range(HOUR, HOUR + 40)), reading(None, value=900.0)]),
+        upload("b2", moved, site_id="s2"),
+        upload("b1", steady(range(40))),
+    ]
+    full_run.run(spark, write_data_folder(tmp_path, {"00.ndjson": sent}), out.path)
+    anomalies, hourly = out.read(outputs.ANOMALIES), out.read(outputs.HOURLY)
+    assert rows_of(anomalies, "ts", "rule_id", "site_id") == [
+        (at(40), "R3", "s2"),
+        (None, "R3", "s1"),
+    ]
+    assert rows_of(hourly, "hour_utc", "site_id", "samples_count", "delivered_units") == [
+        (at(0), "s1", 80, 79),
+        (at(HOUR), "s1", 40, 39),
+    ]
+    readings = curate(batches(spark, *sent), registry(spark))
+    assert rows_of(anomalies) == rows_of(detect_anomalies(readings, registry(spark)))
+    assert rows_of(hourly) == rows_of(device_hours(readings))
